@@ -67,9 +67,13 @@ class RankingModel:
         rows = training.rows if fold is None else training.rows.where(fold.trains_on)
         return cls(learner.fit(rows), training.features, params)
 
+    def vectorize(self, panel: DataFrame) -> DataFrame:
+        """Add the vector `features` in this model's order."""
+        return with_vectors(panel, self.features)
+
     def score(self, panel: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of outperforming. Features are found by name and may be null."""
-        return self.score_vectors(with_vectors(panel, self.features), name).drop("features")
+        return self.score_vectors(self.vectorize(panel), name).drop("features")
 
     def score_vectors(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """`score` for rows that already hold the vector `features`."""

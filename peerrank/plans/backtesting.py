@@ -14,7 +14,7 @@ from peerrank.evaluation.report import backtest_summary, render_report
 from peerrank.functions.sql import derive
 from peerrank.model.classifier import RankingModel
 from peerrank.model.importance import permutation_importance, unmeasured_importance
-from peerrank.model.training import TrainingSet, with_vectors
+from peerrank.model.training import TrainingSet
 from peerrank.model.validation import search_params
 from peerrank.operators.selection import split_by_date
 from peerrank.plans import tables
@@ -54,7 +54,7 @@ def backtest(panel: DataFrame, store: TableStore, settings: Settings) -> Report:
 
     def top_features() -> DataFrame:
         importance = permutation_importance(
-            model, with_vectors(test), settings.importance_repeats, settings.seed
+            model, model.vectorize(test), settings.importance_repeats, settings.seed
         )
         store.replace(tables.BACKTEST_IMPORTANCE, importance.coalesce(1))
         return importance.where("in_top").select("feature", "importance")

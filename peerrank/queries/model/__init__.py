@@ -115,7 +115,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     if derived.model is None:
         return importance.unmeasured_importance(spark, FEATURES)
     _, test = derived.train_and_test
-    return importance.permutation_importance(derived.model, training.with_vectors(test))
+    return importance.permutation_importance(derived.model, derived.model.vectorize(test))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from peerrank.operators.groups import Grouping
 from peerrank.operators.timeseries import forward_fill, relative_changes
 from peerrank.runtime import materialize
 from peerrank.sources.facts import AMOUNTS
+from peerrank.sources.universe import per_ticker
 
 # Numerator and divisor of each ratio within one report.
 RATIO_PARTS = {
@@ -108,7 +109,7 @@ def attach_filed_figures(
         "cik", "filed", "revenue.report_date", *(f"{field}.val AS {field}" for field in fields)
     )
     matched_months = months.join(companies, "ticker", "left_semi")
-    known = companies.join(snapshots, "cik").drop("cik")
+    known = per_ticker(companies, snapshots).drop("cik")
     return asof_join(matched_months, known, right_on="filed").drop("filed")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,6 +19,8 @@ from peerrank.settings import Settings
 # Candidate thresholds per feature.
 SPLIT_BINS = 64
 
+_SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
+
 
 @dataclass(frozen=True)
 class TreeParams:
@@ -81,9 +84,12 @@ class RankingModel:
         scored = scored.withColumn(name, vector_to_array("_chances")[1])
         return scored.drop("rawPrediction", "_chances", "prediction")
 
-    def used_features(self) -> list[int]:
-        """The positions of the features that some tree splits on."""
-        return self.trees.featureImportances.toArray().nonzero()[0].tolist()
+    def split_points(self) -> dict[int, list[float]]:
+        """For the position of each feature that the trees use, the values they split it at."""
+        points: dict[int, list[float]] = {}
+        for position, value in sorted(set(_SPLIT.findall(self.trees.toDebugString))):
+            points.setdefault(int(position), []).append(float(value))
+        return points
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""

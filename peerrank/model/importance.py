@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -35,18 +36,18 @@ def permutation_importance(
 ) -> DataFrame:
     """One ranked row per feature, from labelled `rows` that hold the panel's key and `features`.
 
-    All features and repeats are scored in one job. A feature that no tree uses, or a row that
-    draws its own value again, cannot change a prediction and is not scored.
+    All features and repeats are scored in one job. A drawn value that lies between the same split
+    points as the row's own cannot change its prediction, so that case needs no scoring.
     """
     judged = derive(model.score_vectors(rows), was_right=_IS_RIGHT)
     n_rows, baseline = aggregate(judged, n_rows="count(*)", accuracy="avg(was_right)").first()
     lost = {}
-    if n_rows and (used := model.used_features()):
-        variants = _one_feature_swapped(shuffled_partners(judged, n_rows, repeats, seed), used)
+    if n_rows and (splits := model.split_points()):
+        variants = _one_feature_swapped(shuffled_partners(judged, n_rows, repeats, seed), splits)
         losses = aggregate(
             model.score_vectors(variants), ["position"], lost=f"sum(was_right - {_IS_RIGHT})"
         )
-        lost = {position: n / (n_rows * repeats) for position, n in losses.take(len(used))}
+        lost = {position: n / (n_rows * repeats) for position, n in losses.take(len(splits))}
     importances = {name: lost.get(position, 0.0) for position, name in enumerate(model.features)}
     return _ranked(rows.sparkSession, importances, baseline)
 
@@ -75,12 +76,16 @@ def shuffled_partners(rows: DataFrame, n_rows: int, repeats: int, seed: int) ->
     return derive(dealt, drawn=f"coalesce(lead(own) {ring}, first(own) {ring})")
 
 
-def _one_feature_swapped(partners: DataFrame, positions: list[int]) -> DataFrame:
+def _one_feature_swapped(partners: DataFrame, splits: dict[int, list[float]]) -> DataFrame:
+    """Each row once per feature whose drawn value lies across a split point from its own."""
+    listed = json.dumps([{"at": position, "points": points} for position, points in splits.items()])
+    crossed = f"""filter(
+        from_json({literal(listed)}, 'array<struct<at: int, points: array<double>>>'),
+        f -> exists(f.points, point -> (own[f.at] <= point) <> (drawn[f.at] <= point))).at"""
     before, after = "slice(own, 1, position)", "slice(own, position + 2, size(own))"
     swapped = f"concat({before}, array(drawn[position]), {after})"
     return (
-        partners.selectExpr("*", f"explode({literal(positions)}) AS position")
-        .where("own[position] <> drawn[position]")
+        partners.selectExpr("*", f"explode({crossed}) AS position")
         .selectExpr("position", LABEL, "was_right", f"{swapped} AS features")
         .withColumn("features", array_to_vector("features"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from peerrank.functions.numeric import clip, finite_or_null
-from peerrank.functions.sql import derive, literal, quoted
+from peerrank.functions.sql import aggregate, derive, literal, quoted
 from peerrank.operators.groups import Grouping, with_aggregates
 from peerrank.operators.quantiles import quantiles_of, with_quantiles
 
@@ -36,9 +36,16 @@ def winsorize(
 def impute_median(
     df: DataFrame, columns: Sequence[str], by: Grouping | Sequence[str] = ()
 ) -> DataFrame:
-    """Fill each column's nulls with the exact median of its group, if that has any value."""
-    filled = {c: f"coalesce({quoted(c)}, {quoted(quantiles_of(c))}[0])" for c in columns}
-    return derive(with_quantiles(df, columns, [0.5], by), **filled).drop(*map(quantiles_of, columns))
+    """Fill each column's nulls with the exact median of its group, if that has any value.
+
+    Looking for nulls costs far less than a median, so complete columns are found first.
+    """
+    has_nulls = aggregate(df, **{c: f"bool_or({quoted(c)} IS NULL)" for c in columns}).first()
+    gappy = [column for column in columns if has_nulls[column]]
+    if not gappy:
+        return df
+    filled = {c: f"coalesce({quoted(c)}, {quoted(quantiles_of(c))}[0])" for c in gappy}
+    return derive(with_quantiles(df, gappy, [0.5], by), **filled).drop(*map(quantiles_of, gappy))
 
 
 def winsorize_and_impute(
@@ -71,8 +78,10 @@ def zscores(
     statistics, scores = {}, {}
     for i, column in enumerate(columns):
         value = quoted(column)
-        statistics |= {f"_mean_{i}": f"avg({value})", f"_spread_{i}": f"stddev_samp({value})"}
-        distance = f"({value} - _mean_{i}) / (_spread_{i} + {literal(ZSCORE_EPSILON)})"
-        scores[column + suffix] = f"IF(_spread_{i} = 0 AND {value} IS NOT NULL, 0D, {distance})"
+        for statistic in ("avg", "stddev_samp", "min", "max"):
+            statistics[f"_{statistic}_{i}"] = f"{statistic}({value})"
+        mean = f"IF(_min_{i} = _max_{i}, _min_{i}, _avg_{i})"
+        spread = f"_stddev_samp_{i} + {literal(ZSCORE_EPSILON)}"
+        scores[column + suffix] = f"({value} - {mean}) / ({spread})"
     described = with_aggregates(df, Grouping.of(df, by), **statistics)
     return derive(described, **scores).drop(*statistics)

@@ -9,12 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerrank.functions.sql import aggregate, derive, literal, over, quoted
-from peerrank.runtime import collect_bounded, materialize
+from peerrank.functions.sql import aggregate, derive, literal, name_list, over
+from peerrank.operators.joins import salted_join
+from peerrank.runtime import collect_bounded, materialize, max_group_rows
 
-# The most rows of one group that a single task may hold, and the setting that changes it.
-MAX_GROUP_ROWS = 250_000
-MAX_GROUP_ROWS_SETTING = "spark.peerrank.maxGroupRows"
 # A table with one row per group is broadcast up to this many groups, and shuffled beyond.
 MAX_BROADCAST_GROUPS = 100_000
 # More distinct days than a thousand years hold.
@@ -51,8 +49,7 @@ class Grouping:
 
     def fits_one_task(self, df: DataFrame) -> bool:
         """Whether the session of `df` lets one task hold the largest group."""
-        limit = df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS))
-        return self.largest <= int(limit)
+        return self.largest <= max_group_rows(df.sparkSession)
 
     def attach(self, df: DataFrame, per_group: DataFrame) -> DataFrame:
         """Give each row the other columns of its group's row in `per_group`, or nulls.
@@ -61,12 +58,12 @@ class Grouping:
         """
         if not self.keys:
             return with_constants(df, per_group)
-        twins = {key: f"_twin_{key}" for key in self.keys}
-        same = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
-        per_group = per_group.withColumnsRenamed(twins)
+        # Inside a struct, null keys are equal to each other.
+        group = f"struct({name_list(self.keys)})"
+        rows, lookup = derive(df, _group=group), derive(per_group, _group=group).drop(*self.keys)
         if self.count <= MAX_BROADCAST_GROUPS:
-            per_group = F.broadcast(per_group)
-        return df.join(per_group, F.expr(same), "left").drop(*twins.values())
+            return rows.join(F.broadcast(lookup), "_group", "left").drop("_group")
+        return salted_join(rows, lookup, ["_group"], "left").drop("_group")
 
 
 def with_constants(df: DataFrame, single_row: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ def running_totals(
     # Range bounds come from a sample, so both readers below must see the same stored ranges.
     ranged = derive(df.repartitionByRange(*keys, *order_by), _range="spark_partition_id()")
     ranged = materialize(ranged, "ranges")
-    ranges = grouping.refine("_range")
+    # Each range starts at most one part beyond the groups' own, and lies in at least one file.
+    parts = grouping.count + len(ranged.inputFiles())
+    ranges = Grouping((*keys, "_range"), count=parts, largest=grouping.largest)
     sums = aggregate(ranged, ranges.keys, **{name: f"sum({name})" for name in counts})
     offsets = derive(
         _windowed_totals(sums, counts, keys, "_range"),

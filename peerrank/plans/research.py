@@ -41,7 +41,7 @@ class Research:
     def companies(self) -> DataFrame:
         """(ticker, cik) of the listed stocks that have a company number."""
         listed = universe.match_universe(self.landed["universe_pages"], self.landed["cik_maps"])
-        return listed.where("cik IS NOT NULL")
+        return materialize(listed.where("cik IS NOT NULL"), "companies")
 
     @cached_property
     def quarterly_facts(self) -> DataFrame:
@@ -51,7 +51,12 @@ class Research:
     @cached_property
     def financials(self) -> DataFrame:
         """The table of stage 1."""
-        return materialize(facts.build_financials(self.companies, self.quarterly_facts), "financials")
+        companies, reports = concurrently(
+            self.landed.spark,
+            lambda: self.companies,
+            lambda: materialize(facts.company_reports(self.quarterly_facts), "reports"),
+        )
+        return materialize(facts.build_financials(companies, reports), "financials")
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -67,8 +72,7 @@ class Research:
     @cached_property
     def reporting_companies(self) -> DataFrame:
         """(ticker, cik) of the stocks that have financials."""
-        lookup = universe.cik_lookup(self.landed["cik_maps"])
-        return filings.reporting_companies(lookup, self.financials)
+        return filings.reporting_companies(self.companies, self.financials)
 
     @cached_property
     def filings(self) -> DataFrame:
@@ -80,39 +84,44 @@ class Research:
     @cached_property
     def uncached_filings(self) -> DataFrame:
         """The selected filings that the landed text cache does not know."""
-        return documents.uncached_filings(self.filings, self.landed["filing_text_cache"])
+        uncached = documents.uncached_filings(self.filings, self.landed["filing_text_cache"])
+        return materialize(uncached, "uncached")
 
     @cached_property
     def filing_texts(self) -> DataFrame:
         """The selected filings, each with the text to score."""
-        landed_documents = self.landed["filing_documents"]
-        chosen = documents.chosen_documents(self.uncached_filings, landed_documents)
-        texts = documents.all_texts(
-            self.landed["filing_text_cache"],
-            spread(chosen, "accession", scan=landed_documents),
-            self.settings.max_text_chars,
-        )
+        chosen = documents.chosen_documents(self.uncached_filings, self.landed["filing_documents"])
+        cache, max_chars = self.landed["filing_text_cache"], self.settings.max_text_chars
+        texts = documents.all_texts(cache, spread(chosen, "accession"), max_chars)
         phrases = documents.item_phrases(self.landed["item_descriptions"])
-        return materialize(documents.with_score_text(self.filings, texts, phrases), "texts")
+        described = documents.with_score_text(self.filings, texts, phrases)
+        return materialize(spread(described, "ticker", "pos"), "texts")
 
     @cached_property
-    def filing_sentiment(self) -> DataFrame:
-        """The first table of stage 5."""
-        return quarterly.score_filings(self.filing_texts, word_traits(self.landed["lexicon_terms"]))
+    def word_traits(self) -> DataFrame:
+        """The valences, boosters and negators that sentiment is scored with."""
+        return word_traits(self.landed["lexicon_terms"])
 
     @cached_property
     def stop_words(self) -> list[str]:
         """The words that topic models ignore."""
         return stop_words(self.landed["lexicon_terms"])
 
+    @cached_property
+    def filing_sentiment(self) -> DataFrame:
+        """The first table of stage 5."""
+        return quarterly.score_filings(self.filing_texts, self.word_traits)
+
     @cached_property
     def sentiment_features(self) -> DataFrame:
         """The second table of stage 5."""
-        corpus = quarterly.topic_documents(self.filing_texts)
+        spark = self.landed.spark
+        texts, ignored = concurrently(spark, lambda: self.filing_texts, lambda: self.stop_words)
+        corpus = quarterly.topic_documents(texts)
         scores, fit = concurrently(
-            self.landed.spark,
+            spark,
             lambda: materialize(self.filing_sentiment, "scores"),
-            lambda: fit_topics(corpus, "score_text", self.stop_words, self.settings.seed),
+            lambda: fit_topics(corpus, "score_text", ignored, self.settings.seed),
         )
         return quarterly.sentiment_features(scores, fit.document_topics())
 

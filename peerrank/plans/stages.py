@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from peerrank.columns import RATIOS
 from peerrank.factors import dataset, fundamentals, panel, prices
 from peerrank.functions.sql import aggregate
+from peerrank.operators.joins import salted_join
 from peerrank.operators.profile import null_rates
 from peerrank.plans import backtesting, checks, ranking, tables, upkeep
 from peerrank.plans.reports import Report, excerpt, extent
-from peerrank.runtime import concurrently, materialize
+from peerrank.runtime import concurrently, materialize, spread
 from peerrank.settings import Settings
 from peerrank.sources import facts, filings, quotes, universe
 from peerrank.sources.landed import LandedTables
@@ -40,25 +41,23 @@ class Run:
 def build_financials(run: Run) -> Report:
     """Stage 1: quarterly amounts of every listed stock that has a company number."""
     landed, store = run.landed, run.store
+    matches = universe.match_universe(landed["universe_pages"], landed["cik_maps"])
+    figures = facts.quarterly_facts(landed["company_facts"], run.settings.min_year)
+    listed, reports, rejected = concurrently(
+        store.spark,
+        lambda: materialize(matches, "universe"),
+        lambda: materialize(facts.company_reports(figures), "reports"),
+        lambda: _quarantine(run, "facts", "cik_maps", "company_facts"),
+    )
+    report = universe_counts(listed) | rejected
 
-    def build() -> Report:
-        listed = universe.match_universe(landed["universe_pages"], landed["cik_maps"])
-        listed = materialize(listed, "universe")
-        figures = facts.quarterly_facts(landed["company_facts"], run.settings.min_year)
-        report: Report = {}
-
-        def audit(written: DataFrame) -> None:
-            report.update(extent(written, "report_date"))
-            if not report["n_rows"]:
-                checks.Check("facts_found", figures.join(listed, "cik").count()).require()
-
-        store.replace(tables.FINANCIALS, facts.build_financials(listed, figures), audit=audit)
-        return report | universe_counts(listed)
+    def audit(written: DataFrame) -> None:
+        report.update(extent(written, "report_date"))
+        if not report["n_rows"]:
+            checks.Check("facts_found", figures.join(listed, "cik", "left_semi").count()).require()
 
-    report, rejected = concurrently(
-        store.spark, build, lambda: _quarantine(run, "facts", "cik_maps", "company_facts")
-    )
-    return report | rejected
+    store.replace(tables.FINANCIALS, facts.build_financials(listed, reports), audit=audit)
+    return report
 
 
 def build_prices(run: Run) -> Report:
@@ -123,7 +122,8 @@ def filing_sentiment(run: Run) -> Report:
         store, selected, landed["filing_documents"], settings.max_text_chars
     )
     texts = documents.with_score_text(selected, documents.current_texts(cache), phrases)
-    stored = store.replace(tables.FILING_SENTIMENT, quarterly.score_filings(texts, traits))
+    scores = quarterly.score_filings(spread(texts, "ticker", "pos"), traits)
+    stored = store.replace(tables.FILING_SENTIMENT, scores)
     return documents.text_coverage(stored).first().asDict() | rejected
 
 
@@ -132,9 +132,8 @@ def sentiment_features(run: Run) -> Report:
     store = run.store
     scored = store.read(tables.FILING_SENTIMENT)
     texts = documents.current_texts(store.read(tables.TEXT_CACHE))
-    corpus = quarterly.topic_documents(
-        scored.join(texts, "accession").withColumnRenamed("cached_text", "score_text")
-    )
+    matched = salted_join(scored, texts, ["accession"]).withColumnRenamed("cached_text", "score_text")
+    corpus = spread(quarterly.topic_documents(matched), "ticker", "pos")
     fit = fit_topics(corpus, "score_text", stop_words(run.landed["lexicon_terms"]), run.settings.seed)
 
     def build() -> Report:

@@ -75,7 +75,7 @@ def refresh_price_factors(store: TableStore, daily_quotes: DataFrame) -> DataFra
     prices = upsert_quotes(store, daily_quotes).drop("fetched_at")
     touched = quoted_tickers(daily_quotes)
     fresh = price_factors(prices.join(touched, "ticker", "left_semi"))
-    layout = hash_buckets(store.spark, "ticker")
+    layout = hash_buckets(store.spark, "ticker", per_core=3)
     return store.replace_keys(tables.LIVE_PRICE_FACTORS, fresh, touched, layout)
 
 
@@ -101,8 +101,10 @@ def update_text_cache(
     spark = store.spark
     cache = open_text_cache(store, empty_table(spark, SCHEMAS["filing_text_cache"]))
     group = files_per_commit or WAVES_PER_COMMIT * spark.sparkContext.defaultParallelism
-    chosen = chosen_documents(uncached_filings(filings, cache), documents)
-    with staged(chosen.select("accession", "body"), spark) as pending:
+    with (
+        staged(uncached_filings(filings, cache), spark) as uncached,
+        staged(chosen_documents(uncached, documents), spark) as pending,
+    ):
         files = sorted(pending.inputFiles())
         for first in range(0, len(files), group):
             bodies = spark.read.schema(pending.schema).parquet(*files[first : first + group])

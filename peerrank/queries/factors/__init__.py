@@ -75,8 +75,7 @@ def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock-month with only the accounting figures that were public by then."""
     derived = research(spark, data_dir)
     months = derived.quoted_months.select("ticker", "date")
-    companies = materialize(derived.companies, "companies")
-    return fundamentals.attach_filed_figures(months, companies, derived.quarterly_facts)
+    return fundamentals.attach_filed_figures(months, derived.companies, derived.quarterly_facts)
 
 
 def lagged_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

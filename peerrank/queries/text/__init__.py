@@ -58,8 +58,7 @@ def merged_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and label of every cleaned document."""
     derived = research(spark, data_dir)
-    traits = lexicon.word_traits(derived.landed["lexicon_terms"])
-    return score_sentiment(derived.clean_documents, traits, "clean_text")
+    return score_sentiment(derived.clean_documents, derived.word_traits, "clean_text")
 
 
 def document_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,10 +27,19 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, which whole-stage code over wide panels can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One full run generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The most rows of one group that a single task may hold, and the setting that changes it.
+MAX_GROUP_ROWS = 250_000
+MAX_GROUP_ROWS_SETTING = "spark.peerrank.maxGroupRows"
+
+# By default Spark cuts no file into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 _SCRATCH_ROOTS: dict[str, str] = {}
 _SCRATCH_LOCK = threading.Lock()
 
@@ -47,6 +56,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The size beyond which operators split a group over several tasks."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
@@ -102,16 +116,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Share out rows from a scan with too few splits to occupy the cores, ahead of heavy parsing.
+def spread(df: DataFrame, *unique_key: str) -> DataFrame:
+    """Share out rows whose files are too small to occupy the cores, ahead of heavy parsing.
 
-    `scan` is the table that `df` was read from, if that is not `df` itself. A large table has
-    enough splits of its own and is left as it is, without a shuffle.
+    Larger inputs have enough splits of their own and are left as they are, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if 2 * (df if scan is None else scan).rdd.getNumPartitions() > cores:
-        return df
-    return df.repartition(cores, *unique_key)
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    return df.repartition(cores, *unique_key) if size < cores * _SMALLEST_SPLIT_BYTES else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

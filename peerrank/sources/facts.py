@@ -11,6 +11,7 @@ from peerrank.functions.sql import aggregate, literal, quoted
 from peerrank.runtime import spread
 from peerrank.settings import Settings
 from peerrank.sources.payloads import parse_payloads
+from peerrank.sources.universe import per_ticker
 
 # The US GAAP tags that report each amount, in order of preference.
 FIELD_TAGS = {
@@ -96,17 +97,19 @@ def quarterly_facts(
     )
 
 
-def build_financials(
-    companies: DataFrame, facts: DataFrame, fields: Sequence[str] = AMOUNTS
-) -> DataFrame:
-    """One row of amounts per ticker and report date that has a revenue.
+def company_reports(facts: DataFrame, fields: Sequence[str] = AMOUNTS) -> DataFrame:
+    """One row of amounts per company and report date that has a revenue.
 
     Figures are keyed on the period's end alone and the last one listed wins, even a null. A
     year-to-date or restated figure therefore replaces the three-month figure before it.
     """
-    last_listed = {field: f"max_by(val, IF(field = {literal(field)}, pos, NULL))" for field in fields}
-    reports = aggregate(facts, ["cik", "report_date"], **last_listed).dropna(subset="revenue")
-    return companies.join(reports, "cik").select("ticker", "report_date", *fields)
+    last = {field: f"max_by(val, IF(field = {literal(field)}, pos, NULL))" for field in fields}
+    return aggregate(facts, ["cik", "report_date"], **last).dropna(subset="revenue")
+
+
+def build_financials(companies: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each ticker with its company's reports; share classes of one company all get them."""
+    return per_ticker(companies, reports).drop("cik")
 
 
 def _concepts(company_facts: DataFrame, concepts_type: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from peerrank.functions.dates import strict_date
 from peerrank.functions.sql import derive, literal
 from peerrank.operators.selection import top_per_group
+from peerrank.runtime import spread
 from peerrank.settings import Settings
 from peerrank.sources.payloads import parse_payloads
+from peerrank.sources.universe import per_ticker
 
 EVENT_FORM = "8-K"
 
@@ -22,7 +24,7 @@ def filing_index(submissions: DataFrame) -> DataFrame:
 
     The other three arrays may be short or absent; what they lack becomes the empty string.
     """
-    arrays = parse_payloads(submissions, SUBMISSION_SCHEMA).selectExpr(
+    arrays = parse_payloads(spread(submissions, "cik"), SUBMISSION_SCHEMA).selectExpr(
         "cik", *(f"coalesce(document.filings.recent.{name}, array()) AS {name}" for name in _ARRAYS)
     )
     zipped = f"slice(arrays_zip({', '.join(_ARRAYS)}), 1, least(size(form), size(filingDate)))"
@@ -37,9 +39,9 @@ def filing_index(submissions: DataFrame) -> DataFrame:
     )
 
 
-def reporting_companies(cik_lookup: DataFrame, financials: DataFrame) -> DataFrame:
+def reporting_companies(companies: DataFrame, financials: DataFrame) -> DataFrame:
     """(ticker, cik) of the stocks that have financials."""
-    return cik_lookup.join(financials, "ticker", "left_semi")
+    return companies.join(financials, "ticker", "left_semi")
 
 
 def select_filings(
@@ -56,6 +58,6 @@ def select_filings(
     events = events.where(f"year(date) >= {min_year}")
     if max_filings is not None:
         events = top_per_group(events, ["cik"], "pos", max_filings)
-    return companies.join(events, "cik").select(
+    return per_ticker(companies, events).select(
         "ticker", "cik", "pos", "date", "items", "accession", "primary_document"
     )

@@ -8,6 +8,7 @@ from peerrank.functions.dates import utc_date, wall_clock_date
 from peerrank.functions.numeric import is_finite
 from peerrank.functions.sql import aggregate, derive_once, literal
 from peerrank.functions.strings import to_number, to_whole_number
+from peerrank.runtime import spread
 from peerrank.sources.quotes import PRICE_KEY
 
 _LINE_END = literal(r"\r?\n")
@@ -19,7 +20,7 @@ def unpivot_sheets(sheets: DataFrame) -> DataFrame:
 
     The header is matched once per sheet and a line is split once for all its tickers.
     """
-    lines = _with_layout(sheets).selectExpr(
+    lines = _with_layout(spread(sheets, "sheet_id")).selectExpr(
         "sheet_id",
         f"filter(layout, stock -> {_HAS_BOTH_COLUMNS}) AS layout",
         f"posexplode(split(sheet, {_LINE_END})) AS (line_no, line)",

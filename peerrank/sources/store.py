@@ -218,9 +218,10 @@ class TableStore:
         }
 
 
-def hash_buckets(spark: SparkSession, column: str) -> str:
+def hash_buckets(spark: SparkSession, column: str, per_core: float = 0.25) -> str:
     """A layout of hash buckets whose number grows with the cluster that creates the table."""
-    return f"pmod(xxhash64({column}), {max(2, spark.sparkContext.defaultParallelism // 4)})"
+    buckets = max(2, int(per_core * spark.sparkContext.defaultParallelism))
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
 def _partitions_of(rows: DataFrame, partition_by: str | None) -> set[str]:

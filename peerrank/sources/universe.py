@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from peerrank.functions.markup import cell_text, first_table_rows, row_cells
 from peerrank.functions.sql import aggregate, derive, derive_once, literal
 from peerrank.functions.strings import normalize_ticker, pad_cik
+from peerrank.operators.joins import salted_join
 from peerrank.sources.payloads import parse_payloads
 
-CIK_MAP_SCHEMA = "map<string, struct<ticker: string, cik_str: string>>"
+# Entries are parsed one by one, so that a stray value costs its map no other entry.
+CIK_MAP_SCHEMA = "map<string, string>"
+CIK_ENTRY_SCHEMA = "ticker string, cik_str string"
 
 
 def page_listings(pages: DataFrame, header: str = "Symbol") -> DataFrame:
@@ -35,7 +38,7 @@ def cik_lookup(cik_maps: DataFrame) -> DataFrame:
     entries = (
         parse_payloads(cik_maps, CIK_MAP_SCHEMA)
         .selectExpr("map_id", "posexplode(map_values(document)) AS (pos, entry)")
-        .selectExpr("map_id", "pos", "entry.*")
+        .selectExpr("map_id", "pos", f"inline(array(from_json(entry, '{CIK_ENTRY_SCHEMA}')))")
         .dropna()
     )
     latest = aggregate(entries, ["ticker"], cik="max_by(cik_str, struct(map_id, pos))")
@@ -48,7 +51,12 @@ def match_universe(pages: DataFrame, cik_maps: DataFrame) -> DataFrame:
     return listed.join(cik_lookup(cik_maps), "ticker", "left")
 
 
+def per_ticker(companies: DataFrame, by_company: DataFrame) -> DataFrame:
+    """The rows of `by_company` once for each ticker of their `cik`, however many share it."""
+    matched = companies.where("cik IS NOT NULL")
+    return salted_join(matched, by_company, ["cik"]).select("ticker", *by_company.columns)
+
+
 def with_share_classes(companies: DataFrame) -> DataFrame:
     """The matched stocks, each with the number of tickers that share its company number."""
-    classes = aggregate(companies, ["cik"], share_classes="count(*)")
-    return companies.join(classes, "cik").select("ticker", "cik", "share_classes")
+    return per_ticker(companies, aggregate(companies, ["cik"], share_classes="count(*)"))

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from peerrank.functions.sql import derive_once
+from peerrank.operators.joins import salted_join
 from peerrank.plans import tables
 from peerrank.runtime import concurrently, materialize, staged
 from peerrank.settings import Settings
 from peerrank.sources.filings import filing_index, select_filings
 from peerrank.sources.landed import LandedTables
-from peerrank.sources.payloads import rejected_payloads
+from peerrank.sources.payloads import parse_payloads, rejected_payloads
 from peerrank.sources.store import TableStore, hash_buckets
+from peerrank.sources.universe import per_ticker
 from peerrank.streaming.base import start_merging
 from peerrank.text import documents as docs
 from peerrank.text.cleaning import clean_text
@@ -93,26 +96,25 @@ class QuarterlySentimentStream:
         """Follow a stream of submission documents, at most one per company and batch."""
         return start_merging(submissions, self.store, tables.LIVE_QUARTERS, self.merge, every)
 
-    def merge(self, submissions: DataFrame) -> None:
+    def merge(self, batch: DataFrame) -> None:
         """Apply one batch. An unreadable document is set aside and withdraws nothing."""
-        store, spark = self.store, self.store.spark
-        rejected = self._quarantine(submissions)
-        readable = submissions.select("cik").subtract(rejected.selectExpr("record_key AS cik"))
-        resubmitted = self.companies.join(readable, "cik", "left_semi").select("ticker")
-        limits = self.settings.min_year, self.settings.max_filings
-        arrived = select_filings(self.companies, filing_index(submissions), *limits)
-        with (
-            staged(self._with_joint_listings(arrived, resubmitted), spark) as listings,
-            staged(listings.select("ticker").union(resubmitted).distinct(), spark) as touched,
-        ):
-            def swap(stored: DataFrame, scored: DataFrame) -> DataFrame:
-                others = stored.join(resubmitted, "ticker", "left_anti")
-                return scored.unionByName(others.join(listings, ["ticker", "pos"], "left_anti"))
-
-            layout = hash_buckets(spark, "ticker")
-            filings = store.merge(tables.LIVE_FILINGS, self._score(listings), swap, layout, touched)
-            quarters = quarterly_sentiment(filings.join(touched, "ticker", "left_semi"))
-            store.replace_keys(tables.LIVE_QUARTERS, quarters, touched, layout)
+        with ExitStack() as scratch:
+
+            def stage(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(staged(rows, self.store.spark))
+
+            limits = self.settings.min_year, self.settings.max_filings
+            readable = parse_payloads(batch, "struct<>").select("cik")
+            arrived, resubmitted, _ = concurrently(
+                self.store.spark,
+                lambda: stage(select_filings(self.companies, filing_index(batch), *limits)),
+                lambda: stage(per_ticker(self.companies, readable).select("ticker")),
+                lambda: self._quarantine(batch),
+            )
+            listings = stage(self._with_joint_listings(arrived, resubmitted))
+            uncached = stage(docs.uncached_filings(listings, self.landed["filing_text_cache"]))
+            touched = stage(listings.select("ticker").union(resubmitted).distinct())
+            self._store(stage(self._score(listings, uncached)), resubmitted, touched)
 
     def _with_joint_listings(self, arrived: DataFrame, resubmitted: DataFrame) -> DataFrame:
         """The arrived filings, and other stocks' stored listings of the same accessions."""
@@ -121,21 +123,37 @@ class QuarterlySentimentStream:
         stored = self.store.read(tables.LIVE_FILINGS).select(*arrived.columns)
         replaced = stored.join(resubmitted, "ticker", "left_semi")
         changed = arrived.unionByName(replaced).where("accession <> ''").select("accession")
-        others = stored.join(resubmitted, "ticker", "left_anti")
-        return arrived.unionByName(others.join(changed.distinct(), "accession", "left_semi"))
+        joint = salted_join(stored, changed.distinct(), ["accession"])
+        return arrived.unionByName(joint.join(resubmitted, "ticker", "left_anti"))
 
-    def _score(self, listings: DataFrame) -> DataFrame:
-        cache = self.landed["filing_text_cache"]
-        uncached = docs.uncached_filings(listings, cache)
+    def _score(self, listings: DataFrame, uncached: DataFrame) -> DataFrame:
         chosen = docs.chosen_documents(uncached, self.landed["filing_documents"])
-        texts = docs.all_texts(cache, chosen, self.settings.max_text_chars)
+        cache, max_chars = self.landed["filing_text_cache"], self.settings.max_text_chars
+        texts = docs.all_texts(cache, chosen, max_chars)
         described = docs.with_score_text(listings, texts, self.phrases)
         return score_sentiment(described, self.traits, "score_text")
 
-    def _quarantine(self, submissions: DataFrame) -> DataFrame:
-        rejected = rejected_payloads(submissions, "company_submissions", "cik")
+    def _store(self, scored: DataFrame, resubmitted: DataFrame, touched: DataFrame) -> None:
+        """Replace the touched stocks' quarters, and only then their filings.
+
+        The stored filings tell whom a withdrawn joint filing concerns. A batch that is repeated
+        after a stop between the two writes must still find them as they were.
+        """
+        store, filings = self.store, scored
+        if store.has(tables.LIVE_FILINGS):
+            unchanged = (
+                store.read(tables.LIVE_FILINGS)
+                .join(touched.subtract(resubmitted), "ticker", "left_semi")
+                .join(scored, ["ticker", "pos"], "left_anti")
+            )
+            filings = scored.unionByName(unchanged)
+        layout = hash_buckets(store.spark, "ticker")
+        store.replace_keys(tables.LIVE_QUARTERS, quarterly_sentiment(filings), touched, layout)
+        store.replace_keys(tables.LIVE_FILINGS, filings, touched, layout)
+
+    def _quarantine(self, batch: DataFrame) -> None:
+        rejected = rejected_payloads(batch, "company_submissions", "cik")
         if count := rejected.count():
             log.warning("skipped %d unreadable payloads; see table %s", count, REJECTED_SUBMISSIONS)
-            layout = hash_buckets(self.store.spark, "record_key")
-            self.store.replace_keys(REJECTED_SUBMISSIONS, rejected, rejected.select("record_key"), layout)
-        return rejected
+            keys, layout = rejected.select("record_key"), hash_buckets(self.store.spark, "record_key")
+            self.store.replace_keys(REJECTED_SUBMISSIONS, rejected, keys, layout)

@@ -29,9 +29,10 @@ BOILERPLATE = (
 
 DOCUMENT_KEY = ("accession", "pos")
 
-# Looking at the first letter alone rules out most positions before any phrase is tried.
-_INITIALS = "".join(sorted({phrase[0] for phrase in BOILERPLATE}))
-_BOILERPLATE = literal(f"(?iu)(?=[{_INITIALS}])(?:{'|'.join(BOILERPLATE)})")
+# A look at the next three letters rules out most positions before any phrase is tried.
+_LEADING_LETTERS = ["".join(sorted({phrase[at] for phrase in BOILERPLATE})) for at in range(3)]
+_COULD_START = "".join(rf"[{letters}{letters.upper()}\P{{ASCII}}]" for letters in _LEADING_LETTERS)
+_BOILERPLATE = literal(f"(?={_COULD_START})(?iu:{'|'.join(BOILERPLATE)})")
 
 
 def readable_text(body: str) -> str:
@@ -52,7 +53,7 @@ def clean_text(body: str, max_chars: int | None = Settings.max_text_chars) -> st
 def distinct_bodies(documents: DataFrame) -> DataFrame:
     """(accession, pos, body) once per available document; copies collapse before the shuffle."""
     available = documents.where("body IS NOT NULL").select(*DOCUMENT_KEY, "body")
-    return spread(available.distinct(), *DOCUMENT_KEY, scan=available)
+    return spread(available.distinct(), *DOCUMENT_KEY)
 
 
 def clean_documents(
@@ -67,4 +68,5 @@ def _without_tags(text: str) -> str:
     """No tag lies beyond the last '>'. Searching there would take quadratic time in each '<'."""
     tail = f"substring_index({text}, '>', -1)"
     head = f"substring({text}, 1, length({text}) - length({tail}))"
-    return f"concat(regexp_replace({head}, '<[^>]+>', ' '), {tail})"
+    whole, guarded = (f"regexp_replace({part}, '<[^>]+>', ' ')" for part in (text, head))
+    return f"IF(contains({tail}, '<'), {guarded} || {tail}, {whole})"

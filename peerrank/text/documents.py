@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerrank.functions.numeric import share
 from peerrank.functions.sql import aggregate, derive, derive_once, literal, lookup
 from peerrank.functions.strings import document_path, index_path, strip
+from peerrank.operators.joins import salted_join
 from peerrank.runtime import collect_bounded
 from peerrank.settings import Settings
 from peerrank.text.cleaning import clean_text
@@ -15,7 +17,9 @@ from peerrank.text.topics import MIN_DOCUMENTS
 # The text of a filing that has neither a document nor a known item code.
 UNDESCRIBED_FILING = "company filing announcement"
 MAX_ITEM_CODES = 10_000
+MAX_BROADCAST_FILINGS = 1_000_000
 
+_LAST_SEQ = str(2**63 - 1)
 _IS_PRIMARY = "doc_name = primary_document AND body IS NOT NULL"
 _IS_MAIN_ENTRY = "doc_type IN ('8-K', '8-K/A') OR doc_sequence = '1'"
 
@@ -46,11 +50,19 @@ def uncached_filings(filings: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def document_candidates(uncached: DataFrame, documents: DataFrame) -> DataFrame:
-    """(accession, fallback, pos, doc_name, body) of the documents that could stand for a filing."""
-    return (
-        documents.join(uncached.select("accession", "primary_document"), "accession")
-        .where(f"({_IS_PRIMARY}) OR {_IS_MAIN_ENTRY}")
-        .selectExpr("accession", f"NOT ({_IS_PRIMARY}) AS fallback", "pos", "doc_name", "body")
+    """(accession, fallback, pos, doc_name, body) of the documents that could stand for a filing.
+
+    A routine run has few uncached filings; they are broadcast and no unwanted body is shuffled.
+    The documents themselves never are: compressed text looks far smaller than it is. `uncached`
+    is read more than once, so it should be a stored table.
+    """
+    wanted = uncached.select("accession", "primary_document")
+    if wanted.count() <= MAX_BROADCAST_FILINGS:
+        matched = documents.join(F.broadcast(wanted), "accession")
+    else:
+        matched = salted_join(documents, wanted.hint("merge"), ["accession"])
+    return matched.where(f"({_IS_PRIMARY}) OR {_IS_MAIN_ENTRY}").selectExpr(
+        "accession", f"NOT ({_IS_PRIMARY}) AS fallback", "pos", "doc_name", "body"
     )
 
 
@@ -90,7 +102,7 @@ def all_texts(
     cache: DataFrame, chosen: DataFrame, max_chars: int | None = Settings.max_text_chars
 ) -> DataFrame:
     """(accession, cached_text) as the cache would read with the chosen documents appended."""
-    return current_texts(cache).unionByName(new_texts(chosen, max_chars))
+    return current_texts(cache.unionByName(derive(new_texts(chosen, max_chars), seq=_LAST_SEQ)))
 
 
 def item_phrases(item_descriptions: DataFrame) -> dict[str, str]:
@@ -109,7 +121,7 @@ def with_score_text(filings: DataFrame, texts: DataFrame, phrases: dict[str, str
     """Add `score_source` and `score_text`, so that no filing is lost for lack of a document."""
     usable = texts.where("cached_text <> ''").select("accession", "cached_text")
     return derive(
-        filings.join(usable, "accession", "left"),
+        salted_join(filings, usable, ["accession"], "left"),
         score_source="IF(cached_text IS NULL, 'items', 'text')",
         score_text=f"coalesce(cached_text, {describe_items('items', phrases)})",
     ).drop("cached_text")

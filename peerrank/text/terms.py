@@ -67,11 +67,28 @@ def build_vocabulary(
 
 
 def tfidf(counted: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and vocabulary term; the squares of a document's weights add up to 1.
+    """One row per document and vocabulary term; the squares of a document's weights add up to 1."""
+    length = f"sqrt(sum(weight * weight) {over(document_keys(counted))})"
+    return derive(_raw_weights(counted, vocabulary), weight=f"weight / {length}")
+
 
-    `vocabulary` comes from `build_vocabulary`. Its size bounds the broadcast, and also the rows
-    of any one document.
+def tfidf_matrix(counted: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The same weights as sparse rows: the arrays `term_ids` and `weights`, one pair per document.
+
+    A document's row is packed in the task that reads it, so single terms are never shuffled.
     """
+    packed = aggregate(
+        _raw_weights(counted, vocabulary),
+        document_keys(counted),
+        cells="collect_list(struct(term_id, weight))",
+        length="sqrt(sum(weight * weight))",
+    )
+    return packed.selectExpr(
+        "cells.term_id AS term_ids", "transform(cells.weight, weight -> weight / length) AS weights"
+    )
+
+
+def _raw_weights(counted: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary's fixed size bounds the broadcast, and also the rows of any one document."""
     known = term_rows(counted).join(vocabulary.hint("broadcast"), "term")
-    length = f"sqrt(sum(weight * weight) {over(document_keys(counted))})"
-    return derive(derive(known, weight=RAW_WEIGHT), weight=f"weight / {length}")
+    return derive(known, weight=RAW_WEIGHT)

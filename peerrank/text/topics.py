@@ -19,12 +19,20 @@ from peerrank.operators.selection import top_per_group
 from peerrank.runtime import materialize
 from peerrank.settings import Settings
 from peerrank.text.svd import truncated_svd
-from peerrank.text.terms import RAW_WEIGHT, build_vocabulary, count_terms, document_keys, tfidf
+from peerrank.text.terms import (
+    RAW_WEIGHT,
+    build_vocabulary,
+    count_terms,
+    document_keys,
+    tfidf_matrix,
+)
 
 log = logging.getLogger(__name__)
 
 MIN_DOCUMENTS = 50
 
+# Each task of the decomposition returns a row per term, which few documents would not repay.
+_FEWEST_ROWS_PER_TASK = 5000
 # A projection shorter than this part of the document's length is zero but for numerical error.
 _NEGLIGIBLE = 1e-7
 
@@ -155,14 +163,10 @@ def fit_topics(
     n_terms = vocabulary.num_rows
     term_ids = pa.array(np.arange(n_terms, dtype=np.int32))
     vocabulary = vocabulary.sort_by("term").add_column(0, "term_id", term_ids)
-    matrix = aggregate(
-        tfidf(counted, spark.createDataFrame(vocabulary)),
-        document_keys(counted),
-        cells="collect_list(struct(term_id, weight))",
-    ).selectExpr("cells.term_id AS term_ids", "cells.weight AS weights")
+    matrix = tfidf_matrix(counted, spark.createDataFrame(vocabulary))
 
     if n_documents >= MIN_DOCUMENTS:
-        matrix = materialize(matrix, "tfidf")
+        matrix = materialize(matrix, "tfidf").coalesce(2 + n_documents // _FEWEST_ROWS_PER_TASK)
         singular_values, loadings = truncated_svd(matrix, n_terms, N_TOPICS, seed)
     else:
         log.warning("only %d documents, topics need %d: all are 0", n_documents, MIN_DOCUMENTS)

@@ -6,8 +6,7 @@ from functools import partial
 
 import pytest
 
-from peerrank.operators.groups import MAX_GROUP_ROWS_SETTING
-from peerrank.runtime import get_session, small_table
+from peerrank.runtime import MAX_GROUP_ROWS_SETTING, get_session, small_table
 from peerrank.sources.store import TableStore
 
 pytest.register_assert_rewrite("tests.helpers")

@@ -8,10 +8,12 @@ import pytest
 from pytest import approx
 
 from peerrank.operators import cross_section, groups, profile, selection
-from peerrank.operators.groups import MAX_GROUP_ROWS_SETTING, Grouping
+from peerrank.operators.groups import Grouping
+from peerrank.operators.joins import salted_join
 from peerrank.operators.quantiles import median, quantiles_of, with_quantiles
 from peerrank.operators.running import percentile_rank, running_totals
-from tests.helpers import rows_of
+from peerrank.runtime import MAX_GROUP_ROWS_SETTING
+from tests.helpers import assert_same_rows, rows_of
 
 INF = math.inf
 
@@ -87,6 +89,19 @@ def test_no_task_holds_a_large_group(spark, skewed, configure):
     assert per_task.max() < len(skewed) / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, table, skewed, configure, how):
+    configure(MAX_GROUP_ROWS_SETTING, "1000")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = as_spark(spark, skewed)
+    lookup = table([("hot", 1), ("hot", 2), ("lone", 3), (None, 4), ("no", 5)], "g string, v int")
+    joined = salted_join(rows, lookup, ["g"], how)
+    assert_same_rows(joined, rows.join(lookup, "g", how))
+    per_task = joined.selectExpr("spark_partition_id() AS task").toPandas().task.value_counts()
+    assert per_task.max() < per_task.sum() / 3
+
+
 def test_zscores_agree_with_pandas(spark, skewed, either_plan, monkeypatch):
     monkeypatch.setattr(groups, "MAX_BROADCAST_GROUPS", 0)
     scored = cross_section.zscores(as_spark(spark, skewed), ["x"], "_z", ["g"])

@@ -131,6 +131,11 @@ def test_importance_agrees_with_shuffling_in_memory(spark, panel, model):
     assert rows_of(again) == rows_of(ranked)
 
 
+def test_split_points_cover_the_features_that_the_trees_use(model):
+    used = model.trees.featureImportances.toArray().nonzero()[0]
+    assert sorted(model.split_points()) == used.tolist()
+
+
 def test_every_value_is_drawn_once_per_shuffle(panel, monkeypatch):
     monkeypatch.setattr(importance, "BLOCK_ROWS", 100)
     partners = importance.shuffled_partners(with_vectors(panel, FEATURES), 2700, repeats=2, seed=1)

@@ -100,9 +100,15 @@ def test_the_last_entry_of_the_latest_map_wins(table):
         (2, '{"9": {"ticker": "A", "cik_str": 2}, "0": {"ticker": "A", "cik_str": 3}}'),
         (3, '{"0": {"ticker": "A", "cik_str": null}, "1": {"cik_str": 5}, "2": null}'),
         (4, '{"0": {"ticker": "A", "cik_str": 6}, "1": {"tick'),
+        (5, '{"note": "stray", "0": {"ticker": "C", "cik_str": 7}, "0": {"ticker": "D", "cik_str": 8}}'),
     ]
     found = universe.cik_lookup(table(maps, SCHEMAS["cik_maps"]))
-    assert rows_of(found) == [("A", "0000000003"), ("B", "123456789012")]
+    assert rows_of(found) == [
+        ("A", "0000000003"),
+        ("B", "123456789012"),
+        ("C", "0000000007"),
+        ("D", "0000000008"),
+    ]
 
 
 def test_flattening_keeps_positions_and_counts_empty_units(payloads):
@@ -148,7 +154,8 @@ def test_the_last_listed_figure_wins_even_if_null(payloads, table):
         Assets={"USD": [fact(7), fact(None)]},
     )
     companies = table([("A", "0"), ("A-B", "0"), ("NONE", "9")], "ticker string, cik string")
-    built = facts.build_financials(companies, facts.quarterly_facts(payloads(document)))
+    reports = facts.company_reports(facts.quarterly_facts(payloads(document)))
+    built = facts.build_financials(companies, reports)
     assert rows_of(built, "ticker", "report_date", "revenue", "total_assets") == [
         ("A", date(2020, 3, 31), 0, None),
         ("A-B", date(2020, 3, 31), 0, None),

@@ -178,7 +178,9 @@ def test_a_later_document_replaces_or_withdraws_an_earlier_choice(store, land, t
     assert rows_of(filings.read_new_texts(store)) == [("kept", "first"), ("replaced", "second")]
 
 
-def test_streamed_quarters_follow_joint_filings_and_resubmissions(spark, store, land, table, tmp_path):
+def test_streamed_quarters_follow_joint_filings_and_resubmissions(
+    spark, store, land, table, tmp_path, stop_after
+):
     def submission(day, document):
         arrays = {"form": "8-K", "filingDate": day, "accessionNumber": "J", "primaryDocument": document}
         return json.dumps({"filings": {"recent": {name: [one] for name, one in arrays.items()}}})
@@ -201,7 +203,10 @@ def test_streamed_quarters_follow_joint_filings_and_resubmissions(spark, store,
         ("B", q2, 0.6124),
     ]
     assert rows_of(store.read(filings.REJECTED_SUBMISSIONS), "record_key") == [("1",)]
-    assert after(("2", "{}")) == [("A", q1, 0)]
+    stop_after("replace_keys", 1)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        after(("2", "{}"))
+    assert after() == [("A", q1, 0)]
 
 
 def test_a_call_repeated_in_another_batch_counts_once(store, land, table, stop_after):

@@ -1,61 +1,6 @@
-"""The command line: `python -m peerrank --inputs FOLDER --store FOLDER [--from N | --only N]`."""
-
-from __future__ import annotations
-
-import argparse
-import logging
-from collections.abc import Sequence
-from datetime import date
-
-from peerrank.plans.checks import InputCheckError
-from peerrank.plans.dashboard import publish_dashboard
-from peerrank.plans.runner import JOBS, LAST_STAGE, run_stages, summarize_store
-from peerrank.plans.stages import Run
-from peerrank.runtime import get_session
-from peerrank.settings import Settings
-from peerrank.sources.landed import LandedTables
-from peerrank.sources.store import MissingTableError, TableStore
-
-
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """Read the command line."""
-    parser = argparse.ArgumentParser(
-        prog="peerrank",
-        description="Build features from landed inputs, rank stocks and backtest the ranking.",
-        epilog="stages: " + ", ".join(f"{job.stage} {job.name}" for job in JOBS),
-    )
-    parser.add_argument("--inputs", required=True, help="folder of the landed Parquet tables")
-    parser.add_argument("--store", required=True, help="folder for tables, models and reports")
-    which = parser.add_mutually_exclusive_group()
-    which.add_argument("--from", dest="start", type=int, metavar="N", help="start at stage N")
-    which.add_argument("--only", type=int, metavar="N", help="run stage N alone")
-    parser.add_argument("--through", type=int, default=LAST_STAGE, metavar="N", help="stop after N")
-    parser.add_argument("--dashboard", action="store_true", help="then publish dashboard tables")
-    parser.add_argument(
-        "--run-date", type=date.fromisoformat, default=date.today(), help="first day left out"
-    )
-    parser.add_argument("--trials", type=int, default=Settings.trials, help="parameter sets to try")
-    parser.add_argument("--max-trees", type=int, help="lower the trees per fit, for a quick run")
-    return parser.parse_args(argv)
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the chosen stages and show what the store holds."""
-    arguments = parse_arguments(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("peerrank").setLevel(logging.INFO)
-    spark = get_session()
-    store = TableStore(spark, arguments.store)
-    settings = Settings(arguments.run_date, trials=arguments.trials, max_trees=arguments.max_trees)
-    run = Run(LandedTables(spark, arguments.inputs), store, settings)
-    try:
-        if run_stages(run, arguments.start, arguments.only, arguments.through):
-            summarize_store(store).show(truncate=False)
-        if arguments.dashboard:
-            publish_dashboard(store).drop("column_names").show(truncate=False)
-    except (InputCheckError, MissingTableError) as problem:
-        raise SystemExit(f"peerrank: {problem}") from None
+"""Runs the command line: `python -m peerrank --help`."""
 
+from peerrank.cli import main
 
 if __name__ == "__main__":
     main()

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 N_TOPICS = 15
 
+
+def topic_names(n_topics: int = N_TOPICS) -> tuple[str, ...]:
+    """The columns that hold the weights of that many topics."""
+    return tuple(f"topic_{topic}" for topic in range(n_topics))
+
+
 PANEL_KEY = ("ticker", "date", "sector")
 FORWARD_RETURN = "fwd_6m_return"
 LABEL = "outperforms"
@@ -28,7 +34,7 @@ SENTIMENT = (
     "sentiment_vol",
     "sentiment_count",
 )
-TOPICS = tuple(f"topic_{topic}" for topic in range(N_TOPICS))
+TOPICS = topic_names()
 COMPOSITES = (
     "mom_reversal",
     "quality_spread",

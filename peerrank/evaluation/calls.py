@@ -17,7 +17,9 @@ HIGH_CONFIDENCE = 0.60
 MEDIUM_CONFIDENCE = 0.45
 MIN_SNAPSHOT_CALLS = 20
 
-IS_SETTLED = f"{is_finite('pred_prob')} AND {is_finite('realized_return')} AND actual_class IN (0, 1)"
+IS_SETTLED = (
+    f"{is_finite('pred_prob')} AND {is_finite('realized_return')} AND actual_class IN (0, 1)"
+)
 
 
 def settled_calls(scored_calls: DataFrame) -> DataFrame:
@@ -30,15 +32,17 @@ def backtest_calls(results: DataFrame) -> DataFrame:
     return results.withColumnsRenamed({"date": "call_date", FORWARD_RETURN: "realized_return"})
 
 
-def predicted_class(probability: str) -> str:
-    """1 from an even chance on, else 0."""
-    return f"int({probability} >= {literal(CLASS_THRESHOLD)})"
+def predicted_class(probability: str, threshold: float = CLASS_THRESHOLD) -> str:
+    """1 from the threshold on, else 0."""
+    return f"int({probability} >= {literal(threshold)})"
 
 
-def confidence_tier(probability: str) -> str:
+def confidence_tier(
+    probability: str, high: float = HIGH_CONFIDENCE, medium: float = MEDIUM_CONFIDENCE
+) -> str:
     """'HIGH', 'MED' or 'LOW'; each tier includes its lower bound."""
-    return f"""CASE WHEN {probability} >= {literal(HIGH_CONFIDENCE)} THEN 'HIGH'
-                    WHEN {probability} >= {literal(MEDIUM_CONFIDENCE)} THEN 'MED'
+    return f"""CASE WHEN {probability} >= {literal(high)} THEN 'HIGH'
+                    WHEN {probability} >= {literal(medium)} THEN 'MED'
                     ELSE 'LOW' END"""
 
 

@@ -21,8 +21,12 @@ def score_histogram(calls: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
     padding = "IF(min(pred_prob) = max(pred_prob), 0.5D, 0D)"
     ranges = aggregate(
-        calls, ["actual_class"], low=f"min(pred_prob) - {padding}", high=f"max(pred_prob) + {padding}"
+        calls,
+        ["actual_class"],
+        low=f"min(pred_prob) - {padding}",
+        high=f"max(pred_prob) + {padding}",
     )
+    # There are two classes, so the broadcast has two rows.
     guessed = derive(
         calls.join(F.broadcast(ranges), "actual_class"),
         guess=f"int(floor((pred_prob - low) / (high - low) * {bins}))",
@@ -31,7 +35,8 @@ def score_histogram(calls: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     checked = f"guess + int(pred_prob >= {edge('guess')}) + int(pred_prob >= {edge('guess + 1')})"
     binned = derive(guessed, bin=f"least({checked}, {bins})")
     counts = aggregate(binned, [*ranges.columns, "bin"], n="count(*)")
-    per_class = aggregate(counts, ranges.columns, n="map_from_entries(collect_list(struct(bin, n)))")
+    count_by_bin = "map_from_entries(collect_list(struct(bin, n)))"
+    per_class = aggregate(counts, ranges.columns, n=count_by_bin)
     return per_class.selectExpr("*", f"explode(sequence(1, {bins})) AS bin").selectExpr(
         "actual_class",
         "bin",
@@ -42,33 +47,37 @@ def score_histogram(calls: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 
 def estimate_metrics(calls: DataFrame) -> DataFrame:
-    """AUC and long-short spread from two aggregates, without sorting or shuffling the calls.
+    """AUC and long-short spread from two aggregates, without sorting the calls.
 
     The AUC compares the two classes' sketched quantiles. Each stands for its class to within
     1 / (2 * CLASS_QUANTILES) + 1 / SKETCH_ACCURACY, so the estimate is off by at most 0.0012. The
     returns are exact for the estimated cuts.
     """
+
+    def sketch(value: str, probabilities: str) -> str:
+        return f"approx_percentile({value}, {probabilities}, {SKETCH_ACCURACY})"
+
     midpoints = ",".join(str((i + 0.5) / CLASS_QUANTILES) for i in range(CLASS_QUANTILES))
     grid = f"CAST(split({literal(midpoints)}, ',') AS ARRAY<DOUBLE>)"
     sketches = aggregate(
         calls,
-        cuts=f"approx_percentile(pred_prob, array(0.2D, 0.8D), {SKETCH_ACCURACY})",
-        winners=f"approx_percentile(IF(actual_class = 1, pred_prob, NULL), {grid}, {SKETCH_ACCURACY})",
-        losers=f"approx_percentile(IF(actual_class = 0, pred_prob, NULL), {grid}, {SKETCH_ACCURACY})",
+        cuts=sketch("pred_prob", "array(0.2D, 0.8D)"),
+        winners=sketch("IF(actual_class = 1, pred_prob, NULL)", grid),
+        losers=sketch("IF(actual_class = 0, pred_prob, NULL)", grid),
     )
     lead = """aggregate(winners, 0D, (total, winner) ->
         aggregate(losers, total, (lead, loser) -> lead + sign(winner - loser)))"""
-    auc, low_cut, high_cut = sketches.selectExpr(
-        f"(1 + {lead} / {CLASS_QUANTILES**2}) / 2", "cuts[0]", "cuts[1]"
-    ).first()
+    auc = f"(1 + {lead} / {CLASS_QUANTILES**2}) / 2"
+    # As a subquery the first pass shares its shuffles with the second.
+    estimates = sketches.selectExpr(f"array({auc}, cuts[0], cuts[1])").scalar()
     metrics = aggregate(
-        calls,
+        calls.withColumn("estimates", estimates),
         n_calls="count(*)",
         market_return="avg(realized_return)",
-        auc=f"double({literal(auc)})",
-        low_cut=f"double({literal(low_cut)})",
-        high_cut=f"double({literal(high_cut)})",
-        top_return=f"avg(IF(pred_prob >= {literal(high_cut)}, realized_return, NULL))",
-        bottom_return=f"avg(IF(pred_prob <= {literal(low_cut)}, realized_return, NULL))",
+        auc="max(estimates[0])",
+        low_cut="max(estimates[1])",
+        high_cut="max(estimates[2])",
+        top_return="avg(IF(pred_prob >= estimates[2], realized_return, NULL))",
+        bottom_return="avg(IF(pred_prob <= estimates[1], realized_return, NULL))",
     )
     return derive(metrics, spread="top_return - bottom_return")

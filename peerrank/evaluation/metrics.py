@@ -68,9 +68,16 @@ def ranking_metrics(calls: DataFrame, by: Grouping | Sequence[str] = ()) -> Data
     return derive(metrics, spread="top_return - bottom_return", grade=grade("auc"))
 
 
+def roc_auc(df: DataFrame, score: str, label: str, by: Grouping | Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact `auc` of any score column against a label of 0 or 1."""
+    grouping = Grouping.of(df, by)
+    calls = derive(df, pred_prob=quoted(score), actual_class=quoted(label), realized_return="0D")
+    return ranking_metrics(calls, grouping).select(*grouping.keys, "auc")
+
+
 def grade(auc: str) -> str:
     """The strength of a signal in words; null if the AUC is."""
-    bands = (f"WHEN {auc} >= {literal(least)} THEN {literal(name)}" for name, least in GRADES.items())
+    bands = (f"WHEN {auc} >= {literal(low)} THEN {literal(name)}" for name, low in GRADES.items())
     return f"CASE {' '.join(bands)} END"
 
 
@@ -119,7 +126,8 @@ def quintile_returns(calls: DataFrame, by: Grouping | Sequence[str] = ()) -> Dat
         f"int({_FIRST_RANK} > {_rank_at_or_below(edge)})" for edge in range(1, QUINTILES)
     )
     fills_a_fifth = " OR ".join(
-        f"{_FIRST_RANK} <= {_rank_at_or_below(edge)} AND {_LAST_RANK} >= {_rank_at_or_above(edge + 1)}"
+        f"{_FIRST_RANK} <= {_rank_at_or_below(edge)} "
+        f"AND {_LAST_RANK} >= {_rank_at_or_above(edge + 1)}"
         for edge in range(QUINTILES)
     )
     fifths = aggregate(

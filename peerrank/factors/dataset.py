@@ -33,19 +33,18 @@ NEUTRAL_TEXT = dict.fromkeys((*SENTIMENT, *TOPICS), 0.0) | {
 
 
 def numeric_panel(
-    price_factors: DataFrame,
-    fundamental_factors: DataFrame,
-    microcap_floor: float = Settings.microcap_floor,
-    horizon_months: int = Settings.horizon_months,
+    price_factors: DataFrame, fundamental_factors: DataFrame, settings: Settings
 ) -> DataFrame:
     """Stock-months above the size floor, with their factors filled and clipped within each month.
 
     Forward returns are taken before the floor applies, so a stock that later shrinks keeps its
     label. Recent months, whose forward return is not known yet, stay.
     """
-    months = month_end_returns(price_factors, ("close", "volume", *PRICE_FACTORS), horizon_months)
+    daily_columns = ("close", "volume", *PRICE_FACTORS)
+    months = month_end_returns(price_factors, daily_columns, settings.horizon_months)
     reports = fundamental_factors.select("ticker", "report_date", "shares_outstanding", *RATIOS)
-    sizeable = attach_reports(months, reports).where(f"market_cap > {literal(microcap_floor)}")
+    valued = attach_reports(months, reports, settings.report_lag_days)
+    sizeable = valued.where(f"market_cap > {literal(settings.microcap_floor)}")
     panel = materialize(
         sizeable.select(*NUMERIC_COLUMNS, FORWARD_RETURN).fillna(0.0, GROWTH_RATES), "stock-months"
     )
@@ -54,15 +53,18 @@ def numeric_panel(
     return winsorize(filled, (*RATIOS, *PRICE_FACTORS, "log_market_cap"), by_date)
 
 
-def attach_sentiment(panel: DataFrame, sentiment_features: DataFrame | None) -> DataFrame:
-    """Add the text features of the latest quarter that has begun; all zero without the table.
+def attach_sentiment(
+    panel: DataFrame, sentiment_features: DataFrame | None, wait_for_quarter_end: bool = False
+) -> DataFrame:
+    """Add the text features of the latest quarter; all zero without the table.
 
-    A quarter counts from its first day, so January already sees the filings of March.
-    `attach_finished_quarters` has no such look-ahead.
+    By default a quarter counts from its first day, so January already sees the filings of March.
     """
     if sentiment_features is None:
         return panel.selectExpr("*", *(f"0D AS {column}" for column in NEUTRAL_TEXT))
     quarters = sentiment_features.select("ticker", "date", *NEUTRAL_TEXT)
+    if wait_for_quarter_end:
+        return attach_finished_quarters(panel, quarters).drop("quarter_start")
     return asof_join(panel, quarters).fillna(NEUTRAL_TEXT)
 
 
@@ -75,9 +77,10 @@ def attach_finished_quarters(panel: DataFrame, quarters: DataFrame) -> DataFrame
     return asof_join(panel, finished).fillna({column: NEUTRAL_TEXT[column] for column in columns})
 
 
-def model_dataset(numeric: DataFrame, sentiment_features: DataFrame | None) -> DataFrame:
+def model_dataset(numeric: DataFrame, sentiment: DataFrame | None, settings: Settings) -> DataFrame:
     """The numeric panel with its text features, in the stored column order."""
-    return attach_sentiment(numeric, sentiment_features).select(*DATASET_COLUMNS)
+    rows = attach_sentiment(numeric, sentiment, settings.wait_for_quarter_end)
+    return rows.select(*DATASET_COLUMNS)
 
 
 def sentiment_coverage(panel: DataFrame, quarters: DataFrame) -> DataFrame:

@@ -79,13 +79,14 @@ def sector_filled_factors(financials: DataFrame, sectors: DataFrame) -> DataFram
     return null_non_finite(impute_median(by_sector, RATIOS, ["sector"]), RATIOS)
 
 
-def attach_reports(months: DataFrame, reports: DataFrame) -> DataFrame:
-    """Give each stock-month its latest report by period end, and the market value it implies.
+def attach_reports(months: DataFrame, reports: DataFrame, lag_days: int = 0) -> DataFrame:
+    """Give each stock-month its latest report, and the market value that this implies.
 
-    A report counts from the end of its period, weeks before it is published.
-    `attach_filed_figures` has no such look-ahead.
+    A report counts from `lag_days` after the end of its period, so by default weeks before it is
+    published. `attach_filed_figures` goes by the true filing dates.
     """
-    matched = asof_join(months, reports, right_on="report_date")
+    available = derive(reports, date=f"date_add(report_date, {lag_days})")
+    matched = asof_join(months, available)
     valued = derive(matched, market_cap="close * shares_outstanding")
     return derive(valued, log_market_cap=floored_log("market_cap", 1.0))
 

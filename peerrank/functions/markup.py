@@ -16,7 +16,7 @@ _NAMED |= {name[:-1]: text for name, text in html5.items() if name.endswith(";")
 # The names that also count without a closing semicolon.
 _BARE = {name: text for name, text in html5.items() if not name.endswith(";")}
 # Character numbers that do not stand for themselves: controls, Windows-1252, non-characters.
-_PLANE_ENDS = [plane + end for plane in range(0, sys.maxunicode, 0x10000) for end in (0xFFFE, 0xFFFF)]
+_PLANE_ENDS = [plane * 0x10000 + end for plane in range(17) for end in (0xFFFE, 0xFFFF)]
 _REMAPPED = {
     str(code): html.unescape(f"&#{code};")
     for code in (*range(0xA0), *range(0xFDD0, 0xFDF0), *_PLANE_ENDS)

@@ -33,7 +33,7 @@ def divide_to_infinity(top: str, bottom: str) -> str:
 
 def clip(value: str, low: str, high: str) -> str:
     """The value moved into [low, high]. A null value stays null; a null bound is no bound."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def floored_log(value: str, floor: float) -> str:

@@ -31,7 +31,8 @@ def to_number(text: str) -> str:
 def to_whole_number(text: str) -> str:
     """The bigint that the text spells, such as '1200' or '1200.0', else null."""
     exact = f"try_cast({text} AS DECIMAL(38, 18))"
-    return f"IF({text} RLIKE {_NUMBER} AND {exact} = floor({exact}), try_cast({exact} AS BIGINT), NULL)"
+    is_whole = f"{text} RLIKE {_NUMBER} AND {exact} = floor({exact})"
+    return f"IF({is_whole}, try_cast({exact} AS BIGINT), NULL)"
 
 
 def normalize_ticker(symbol: str) -> str:

@@ -91,7 +91,9 @@ def _one_feature_swapped(partners: DataFrame, splits: dict[int, list[float]]) ->
     )
 
 
-def _ranked(spark: SparkSession, importances: dict[str, float], baseline: float | None) -> DataFrame:
+def _ranked(
+    spark: SparkSession, importances: dict[str, float], baseline: float | None
+) -> DataFrame:
     ordered = sorted(importances, key=lambda name: (-importances[name], name))
     rows = [
         (name, baseline, importances[name], rank, rank <= TOP_FEATURES)

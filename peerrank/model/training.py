@@ -54,7 +54,8 @@ def with_recency_weights(
     panel: DataFrame, dates: Mapping[date, int], half_life_months: float = Settings.half_life_months
 ) -> DataFrame:
     """The rows on `dates`, with a `weight` that doubles every half-life from the first of them."""
-    months = f"datediff(date, date({literal(min(dates, default=None))})) / {literal(DAYS_PER_MONTH)}"
+    first = min(dates, default=None)
+    months = f"datediff(date, date({literal(first)})) / {literal(DAYS_PER_MONTH)}"
     weight = f"{literal(OLDEST_WEIGHT)} * pow(2, {months} / {literal(half_life_months)})"
     return derive(panel.where(is_in("date", dates)), weight=weight)
 

@@ -14,7 +14,7 @@ from statistics import fmean, pstdev
 from pyspark.sql import DataFrame, SparkSession
 
 from peerrank.columns import LABEL
-from peerrank.evaluation.metrics import ranking_metrics
+from peerrank.evaluation.metrics import roc_auc
 from peerrank.model.classifier import RankingModel, TreeParams
 from peerrank.model.folds import Fold, plan_folds
 from peerrank.model.training import TrainingSet
@@ -32,7 +32,9 @@ LEARNING_RATE_RANGE = (0.02, 0.12)
 LEAF_ROWS_RANGE = (10, 60)
 
 _TRIALS_AT_ONCE = 3
-_FOLDS_SCHEMA = "fold int, n_train bigint, n_test bigint, auc double, mean_auc double, std_auc double"
+_FOLDS_SCHEMA = (
+    "fold int, n_train bigint, n_test bigint, auc double, mean_auc double, std_auc double"
+)
 _TRIALS_SCHEMA = (
     "trial int, n_trees int, max_depth int, learning_rate double, min_leaf_rows int, "
     "l2_penalty double, max_leaves int, fold_aucs array<double>, mean_auc double, "
@@ -125,17 +127,16 @@ def cross_validate(
     """Fit the folds side by side, then take all their exact, unweighted AUCs in one job."""
     folds = plan_folds(training.dates, k, gap_months)
 
-    def test_calls(fold: Fold) -> DataFrame:
+    def test_scores(fold: Fold) -> DataFrame:
         model = RankingModel.fit(training, params, seed, fold)
-        return model.score_vectors(training.rows.where(fold.tests_on), "pred_prob").selectExpr(
-            f"{fold.number} AS fold", "pred_prob", f"{LABEL} AS actual_class", "0D AS realized_return"
-        )
+        scored = model.score_vectors(training.rows.where(fold.tests_on))
+        return scored.selectExpr(f"{fold.number} AS fold", "probability", LABEL)
 
     aucs = {}
-    if fits := [partial(test_calls, fold) for fold in folds if fold.n_train]:
-        calls = union_all(concurrently(training.rows.sparkSession, *fits))
+    if fits := [partial(test_scores, fold) for fold in folds if fold.n_train]:
+        scores = union_all(concurrently(training.rows.sparkSession, *fits))
         by_fold = Grouping(("fold",), count=k, largest=folds[0].n_test)
-        aucs = dict(ranking_metrics(calls, by_fold).select("fold", "auc").take(k))
+        aucs = dict(roc_auc(scores, "probability", LABEL, by_fold).take(k))
     return Validation(params, folds, [aucs.get(number) for number in range(1, k + 1)])
 
 
@@ -154,9 +155,9 @@ def draw_params(trials: int, seed: int) -> Iterator[TreeParams]:
 def search_params(training: TrainingSet, settings: Settings) -> Search:
     """Score random parameter sets on time-ordered folds. No trial waits for another's result."""
     report_budget(settings)
-    validate = partial(cross_validate, training, k=settings.search_folds, seed=settings.seed)
+    folds = settings.search_folds, settings.seed, settings.fold_gap_months
     trials = [
-        partial(validate, params.within(settings.max_trees))
+        partial(cross_validate, training, params.within(settings.max_trees), *folds)
         for params in draw_params(settings.trials, settings.seed)
     ]
     search = Search(concurrently(training.rows.sparkSession, *trials, at_once=_TRIALS_AT_ONCE))

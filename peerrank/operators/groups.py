@@ -85,7 +85,8 @@ def with_aggregates(df: DataFrame, grouping: Grouping, /, **aggregates: str) ->
     if not grouping.keys:
         return grouping.attach(df, aggregate(df, **aggregates))
     if grouping.fits_one_task(df):
-        return derive(df, **{name: f"{sql} {over(grouping.keys)}" for name, sql in aggregates.items()})
+        group = over(grouping.keys)
+        return derive(df, **{name: f"{sql} {group}" for name, sql in aggregates.items()})
     return grouping.attach(df, materialize(aggregate(df, grouping.keys, **aggregates), "groups"))
 
 

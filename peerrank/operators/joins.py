@@ -14,24 +14,29 @@ from peerrank.runtime import max_group_rows, small_table
 # the rows, and is joined whole.
 MAX_HOT_KEYS = 100_000
 
+# The partition's number tells copies of a row apart, and a retried task has the same one.
+_ONE_SALT = "pmod(xxhash64(*) ^ xxhash64(spark_partition_id()), coalesce(_parts, 1))"
+_EVERY_SALT = "explode(sequence(0, coalesce(_parts, 1) - 1))"
+
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: str | None = None,
 ) -> DataFrame:
     """An inner or left join that cuts each hot key of `rows` into parts that fit one task.
 
     One pass over the key columns finds the hot keys. Their rows are dealt over several salts and
     only their `lookup` rows are repeated, once per salt. Without a hot key this is a plain join.
+    `strategy` is a join hint, such as "merge" where neither side may be broadcast.
     """
     keys, limit = list(keys), max(1, max_group_rows(rows.sparkSession))
     parts = aggregate(rows, keys, _parts=f"ceil(count(*) / {limit})").where("_parts > 1")
-    hottest = parts.orderBy("_parts", ascending=False).take(MAX_HOT_KEYS)
-    if not hottest:
-        return rows.join(lookup, keys, how)
-
-    hot = F.broadcast(small_table(rows.sparkSession, hottest, parts.schema))
-    # The partition's number tells copies of a row apart, and a retried task has the same one.
-    salt = "pmod(xxhash64(*) ^ xxhash64(spark_partition_id()), coalesce(_parts, 1))"
-    dealt = derive(rows.join(hot, keys, "left"), _salt=salt)
-    repeated = derive(lookup.join(hot, keys, "left"), _salt="explode(sequence(0, nvl(_parts, 1) - 1))")
-    return dealt.drop("_parts").join(repeated.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+    if hottest := parts.orderBy("_parts", ascending=False).take(MAX_HOT_KEYS):
+        hot = F.broadcast(small_table(rows.sparkSession, hottest, parts.schema))
+        rows = derive(rows.join(hot, keys, "left"), _salt=_ONE_SALT).drop("_parts")
+        lookup = derive(lookup.join(hot, keys, "left"), _salt=_EVERY_SALT).drop("_parts")
+        keys.append("_salt")
+    return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how).drop("_salt")

@@ -28,7 +28,7 @@ def panel_summary(
 
 def null_rates(df: DataFrame, columns: Sequence[str], tolerated: float = 0.0) -> DataFrame:
     """One row per column with its nulls, flagged if their share is above `tolerated`."""
-    nulls = ", ".join(f"{literal(column)}, count_if({quoted(column)} IS NULL)" for column in columns)
+    nulls = ", ".join(f"{literal(name)}, count_if({quoted(name)} IS NULL)" for name in columns)
     return (
         aggregate(df, n_rows="count(*)", nulls=f"map({nulls})")
         .selectExpr("n_rows", "explode(nulls) AS (column_name, n_nulls)")
@@ -51,10 +51,11 @@ def estimate_clip_bounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     An estimate's rank is off by at most one part in `SKETCH_ACCURACY`. `df` is read twice.
     """
     low, high = CLIP_QUANTILES
+    wanted = literal([low, 0.5, high])
     sketches, rows = {}, []
     for i, column in enumerate(columns):
         value, cuts = quoted(column), f"_cuts_{i}"
-        sketches[cuts] = f"approx_percentile({value}, {literal([low, 0.5, high])}, {SKETCH_ACCURACY})"
+        sketches[cuts] = f"approx_percentile({value}, {wanted}, {SKETCH_ACCURACY})"
         rows.append(
             f"""struct(
                 {literal(column)} AS factor,

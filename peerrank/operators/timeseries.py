@@ -81,9 +81,10 @@ def rolling_std(
     blocks = derive(derive(derive(numbered, _block=f"(_row - 1) DIV {rows}"), **tail), **head)
     history = over([entity], f"_block, {day}")
     # On a block's last row the head is the whole frame.
+    ends_block = f"_row = (_block + 1) * {rows}"
     framed = derive(
         blocks,
-        **{part: f"IF(_row % {rows} = 0, 0, lag({part}, {rows - 1}, 0) {history})" for part in tail},
+        **{part: f"IF({ends_block}, 0, lag({part}, {rows - 1}, 0) {history})" for part in tail},
     )
     n = "(_head_n + _tail_n)"
     squares = f"""_head_n * _head_var + _tail_n * _tail_var

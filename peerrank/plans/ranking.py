@@ -48,7 +48,7 @@ def train_and_rank(panel: DataFrame, store: TableStore, settings: Settings) -> R
     """Search, validate and fit on the well-covered dates; store the model and its predictions.
 
     The predictions are for the latest labelled month, which is months old and part of the
-    training rows. Score the newest month with the stored model for a true forecast.
+    training rows. `stages.forecast` scores the newest month with the stored model.
     """
     spark = store.spark
     training = TrainingSet.prepare(panel, settings.min_rows_per_date, settings.half_life_months)
@@ -63,23 +63,25 @@ def train_and_rank(panel: DataFrame, store: TableStore, settings: Settings) -> R
 
     def fit_and_explain() -> tuple[RankingModel, DataFrame]:
         model = RankingModel.fit(training, best.params, settings.seed)
-        folds = plan_folds(training.dates, settings.validation_folds)
-        last_fold = training.rows.where(folds[-1].tests_on if folds else "false")
+        planned = plan_folds(training.dates, settings.validation_folds)
+        last_fold = training.rows.where(planned[-1].tests_on if planned else "false")
         return model, permutation_importance(
             model, last_fold, settings.importance_repeats, settings.seed
         )
 
+    folds = settings.validation_folds, settings.seed, settings.fold_gap_months
     validation, (model, importance), balance = concurrently(
         spark,
-        lambda: cross_validate(training, best.params, settings.validation_folds, settings.seed),
+        lambda: cross_validate(training, best.params, *folds),
         fit_and_explain,
         lambda: excerpt(value_shares(panel, ["sector", LABEL])),
     )
     latest = model.score(panel.where(f"date = {literal(max(training.dates))}"), "outperform_prob")
+    record = validation.record(training, best.mean_auc)
     concurrently(
         spark,
         lambda: store.publish(tables.RANKING_MODEL, lambda path: model.save(spark, path)),
-        lambda: store.write_text(tables.VALIDATION_RECORD, validation.record(training, best.mean_auc)),
+        lambda: store.write_text(tables.VALIDATION_RECORD, record),
         lambda: store.replace(tables.RANKING_IMPORTANCE, importance.coalesce(1)),
         lambda: store.replace(tables.PREDICTIONS, latest.select(*PREDICTION_COLUMNS)),
     )

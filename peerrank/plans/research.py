@@ -79,7 +79,8 @@ class Research:
         """The event filings selected for scoring."""
         index = filings.filing_index(self.landed["company_submissions"])
         limits = self.settings.min_year, self.settings.max_filings
-        return materialize(filings.select_filings(self.reporting_companies, index, *limits), "filings")
+        selected = filings.select_filings(self.reporting_companies, index, *limits)
+        return materialize(selected, "filings")
 
     @cached_property
     def uncached_filings(self) -> DataFrame:
@@ -128,17 +129,14 @@ class Research:
     @cached_property
     def numeric_panel(self) -> DataFrame:
         """The table of stage 6 without its text features."""
-        return dataset.numeric_panel(
-            prices.price_factors(self.prices),
-            self.fundamental_factors,
-            self.settings.microcap_floor,
-            self.settings.horizon_months,
-        )
+        daily = prices.price_factors(self.prices)
+        return dataset.numeric_panel(daily, self.fundamental_factors, self.settings)
 
     @cached_property
     def model_dataset(self) -> DataFrame:
         """The table of stage 6."""
-        return dataset.model_dataset(*self._beside_sentiment(lambda: self.numeric_panel))
+        numeric, sentiment = self._beside_sentiment(lambda: self.numeric_panel)
+        return dataset.model_dataset(numeric, sentiment, self.settings)
 
     @cached_property
     def text_free_panel(self) -> DataFrame:
@@ -149,7 +147,8 @@ class Research:
     @cached_property
     def feature_panel(self) -> DataFrame:
         """All features of every stock-month. No engineered factor uses text, so it comes last."""
-        rows = dataset.attach_sentiment(*self._beside_sentiment(lambda: self.text_free_panel))
+        numeric, sentiment = self._beside_sentiment(lambda: self.text_free_panel)
+        rows = dataset.attach_sentiment(numeric, sentiment, self.settings.wait_for_quarter_end)
         return materialize(rows, "feature-panel")
 
     @cached_property
@@ -190,11 +189,18 @@ class Research:
         daily = quotes.daily_prices(self.landed["daily_quotes"]).repartition("ticker")
         return prices.month_end_returns(daily, horizon_months=self.settings.horizon_months)
 
+    @cached_property
+    def monthly_returns(self) -> DataFrame:
+        """`quoted_months` without the volume, which makes it far cheaper."""
+        closes = quotes.monthly_closes(self.landed["daily_quotes"]).repartition("ticker")
+        return prices.month_end_returns(closes, ["close"], self.settings.horizon_months)
+
     @cached_property
     def sector_labels(self) -> DataFrame:
         """The label of every quoted stock-month that has a sector and a forward return."""
-        rows = panel.attach_sectors(panel.labelled(self.quoted_months), self.landed["ticker_sectors"])
-        return panel.label_outperformance(materialize(rows.drop("close", "volume"), "labels"))
+        known = panel.labelled(self.monthly_returns).drop("close")
+        rows = panel.attach_sectors(known, self.landed["ticker_sectors"])
+        return panel.label_outperformance(materialize(rows, "labels"))
 
     @cached_property
     def clean_documents(self) -> DataFrame:

@@ -40,7 +40,7 @@ class Job:
             report = self.build(run)
         except MissingTableError as missing:
             raise MissingTableError(
-                f"stage {self.stage} ({self.name}) needs an earlier stage to finish first: {missing}"
+                f"stage {self.stage} ({self.name}) needs an earlier stage's result: {missing}"
             ) from None
         file_report(run.store, self.name, report)
         return run.store.read(self.table)

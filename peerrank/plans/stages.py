@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from peerrank.columns import RATIOS
 from peerrank.factors import dataset, fundamentals, panel, prices
 from peerrank.functions.sql import aggregate
+from peerrank.model.classifier import RankingModel
 from peerrank.operators.joins import salted_join
 from peerrank.operators.profile import null_rates
+from peerrank.operators.selection import latest_snapshot
 from peerrank.plans import backtesting, checks, ranking, tables, upkeep
 from peerrank.plans.reports import Report, excerpt, extent
 from peerrank.runtime import concurrently, materialize, spread
@@ -132,9 +134,10 @@ def sentiment_features(run: Run) -> Report:
     store = run.store
     scored = store.read(tables.FILING_SENTIMENT)
     texts = documents.current_texts(store.read(tables.TEXT_CACHE))
-    matched = salted_join(scored, texts, ["accession"]).withColumnRenamed("cached_text", "score_text")
+    matched = salted_join(scored, texts.toDF("accession", "score_text"), ["accession"])
     corpus = spread(quarterly.topic_documents(matched), "ticker", "pos")
-    fit = fit_topics(corpus, "score_text", stop_words(run.landed["lexicon_terms"]), run.settings.seed)
+    ignored = stop_words(run.landed["lexicon_terms"])
+    fit = fit_topics(corpus, "score_text", ignored, run.settings.seed)
 
     def build() -> Report:
         features = quarterly.sentiment_features(scored, fit.document_topics())
@@ -153,16 +156,14 @@ def model_dataset(run: Run) -> Report:
     """Stage 6: merge the three feature tables into the monthly panel."""
     store, settings = run.store, run.settings
     numeric = dataset.numeric_panel(
-        store.read(tables.PRICE_FACTORS),
-        store.read(tables.FUNDAMENTAL_FACTORS),
-        settings.microcap_floor,
-        settings.horizon_months,
+        store.read(tables.PRICE_FACTORS), store.read(tables.FUNDAMENTAL_FACTORS), settings
     )
     has_sentiment = store.has(tables.SENTIMENT_FEATURES)
     if not has_sentiment:
         log.warning("sentiment is missing, so all text features are 0; stage 5 builds it")
     sentiment = store.read(tables.SENTIMENT_FEATURES) if has_sentiment else None
-    stored = store.replace(tables.MODEL_DATASET, dataset.model_dataset(numeric, sentiment))
+    rows = dataset.model_dataset(numeric, sentiment, settings)
+    stored = store.replace(tables.MODEL_DATASET, rows)
     report, gaps = concurrently(
         store.spark, lambda: extent(stored), lambda: _flagged(null_rates(stored, stored.columns))
     )
@@ -179,6 +180,17 @@ def backtest(run: Run) -> Report:
     return backtesting.backtest(_training_panel(run), run.store, run.settings)
 
 
+def forecast(run: Run) -> DataFrame:
+    """Store and return the saved model's scores for the newest month, whose outcome is open."""
+    store = run.store
+    model = RankingModel.load(store.spark, store.location(tables.RANKING_MODEL))
+    # Engineered factors only compare stocks of one date, so older months need not be read.
+    newest = latest_snapshot(store.read(tables.MODEL_DATASET))
+    features = panel.feature_panel(newest, run.landed["ticker_sectors"])
+    scored = model.score(features, "outperform_prob")
+    return store.replace(tables.FORECAST, scored.select(*ranking.PREDICTION_COLUMNS))
+
+
 def universe_counts(listed: DataFrame) -> Report:
     """How many tickers the pages list, and how many of them have a company number."""
     return aggregate(listed, n_listed="count(*)", n_matched="count(cik)").first().asDict()

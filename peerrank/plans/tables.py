@@ -35,6 +35,7 @@ LIVE_QUARTERS = "live_quarters"
 LIVE_HIT_RATES = "live_hit_rates"
 
 # Written on request.
+FORECAST = "forecast"
 TOPIC_MODEL = "topic_model"
 TRAINING_ROWS = "training_rows"
 TEST_ROWS = "test_rows"

@@ -33,7 +33,9 @@ def calendar_layout(spark: SparkSession, day: str = "date") -> str:
     return f"concat(year({day}), '-', {hash_buckets(spark, 'ticker')})"
 
 
-def upsert_quotes(store: TableStore, daily_quotes: DataFrame, layout: str | None = None) -> DataFrame:
+def upsert_quotes(
+    store: TableStore, daily_quotes: DataFrame, layout: str | None = None
+) -> DataFrame:
     """Merge downloads into the live price table and return it.
 
     The table keeps each row's download time and the later one wins, so neither the order of

@@ -79,8 +79,8 @@ def approx_call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_factor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each composite factor alone would have ranked the test window."""
     derived = research(spark, data_dir)
-    test = labelled(derived.text_free_panel).where(f"date >= {literal(derived.settings.test_start)}")
-    return metrics.factor_metrics(test, COMPOSITES)
+    test = derived.text_free_panel.where(f"date >= {literal(derived.settings.test_start)}")
+    return metrics.factor_metrics(labelled(test), COMPOSITES)
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from peerrank.factors.price_history import MOMENTUM_ROWS
 from peerrank.functions.dates import quarter_start
 from peerrank.functions.sql import derive, literal
 from peerrank.operators import profile
+from peerrank.plans.research import Research
 from peerrank.plans.stages import TOLERATED_NULL_RATE
-from peerrank.queries.context import research
-from peerrank.runtime import concurrently, materialize
+from peerrank.queries.context import QUERY_SETTINGS, research
+from peerrank.runtime import materialize
 from peerrank.sources.landed import LandedTables
 from peerrank.sources.quotes import daily_prices
 from peerrank.text.quarterly import quarterly_sentiment
@@ -61,7 +62,7 @@ def month_end_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock-month with its latest report, its market value and whether that is large enough."""
+    """Each stock-month with its latest report and its market value against the size floor."""
     derived = research(spark, data_dir)
     valued = fundamentals.attach_reports(
         derived.quoted_months.select("ticker", "date", "close"),
@@ -74,20 +75,28 @@ def asof_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock-month with only the accounting figures that were public by then."""
     derived = research(spark, data_dir)
-    months = derived.quoted_months.select("ticker", "date")
+    months = derived.monthly_returns.select("ticker", "date")
     return fundamentals.attach_filed_figures(months, derived.companies, derived.quarterly_facts)
 
 
 def lagged_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock-month with the sentiment of the latest quarter that was over by then."""
-    return dataset.attach_finished_quarters(*_months_and_quarters(spark, data_dir))
+    derived = research(spark, data_dir)
+    months = derived.monthly_returns.select("ticker", "date")
+    return dataset.attach_finished_quarters(months, quarterly_sentiment(derived.filing_sentiment))
+
+
+def lagged_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model dataset with reports counted from their filing deadline, quarters once over."""
+    cautious = QUERY_SETTINGS.with_publication_lags()
+    return Research(LandedTables(spark, data_dir), cautious).model_dataset
 
 
 def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the share of quoted stocks whose sentiment features rest on actual filings."""
     derived = research(spark, data_dir)
     quarters = derive(derived.filings, date=quarter_start("date"))
-    return dataset.sentiment_coverage(derived.quoted_months, quarters)
+    return dataset.sentiment_coverage(derived.monthly_returns, quarters)
 
 
 def engineered_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +123,3 @@ def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_prices(LandedTables(spark, data_dir)["daily_quotes"]).drop("volume")
-
-
-def _months_and_quarters(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    derived = research(spark, data_dir)
-    return concurrently(
-        spark,
-        lambda: materialize(derived.quoted_months.select("ticker", "date"), "months"),
-        lambda: quarterly_sentiment(derived.filing_sentiment),
-    )

@@ -90,7 +90,8 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a parameter search on the training window."""
-    return validation.search_params(research(spark, data_dir).training_set, QUERY_SETTINGS).table(spark)
+    search = validation.search_params(research(spark, data_dir).training_set, QUERY_SETTINGS)
+    return search.table(spark)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, gap_months: int = 0) -> DataFrame:

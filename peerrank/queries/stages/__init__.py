@@ -108,7 +108,7 @@ def resume_from_stage(
     run_stages(earlier, through=stage - 1)
     before = {job: run.store.version(job.table) for job in runner.JOBS}
     run_stages(run, start=stage)
-    rebuilt = [job.name for job, version in before.items() if run.store.version(job.table) > version]
+    rebuilt = [job.name for job in runner.JOBS if run.store.version(job.table) > before[job]]
     return derive(summarize_store(run.store), rebuilt=is_in("job", rebuilt))
 
 

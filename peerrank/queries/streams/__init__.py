@@ -59,4 +59,5 @@ def stream_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(LandedTables(spark, data_dir), "daily_quotes", "fetched_at", "trade_date", "ticker")
+    landed = LandedTables(spark, data_dir)
+    return replay(landed, "daily_quotes", "fetched_at", "trade_date", "ticker")

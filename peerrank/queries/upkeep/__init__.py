@@ -26,7 +26,7 @@ def update_text_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored prices after their gaps were filled from wide downloads, with each row's origin."""
+    """The stored prices with their gaps filled from wide downloads, and each row's origin."""
     landed, store = LandedTables(spark, data_dir), scratch_store(spark)
     upkeep.upsert_quotes(store, landed["daily_quotes"])
     prices = upkeep.backfill_from_sheets(store, landed["quote_sheets"])

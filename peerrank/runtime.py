@@ -142,7 +142,9 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = 8
         return [job.result() for job in running]
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
+) -> DataFrame:
     """A DataFrame over a few rows at hand, sent as Arrow so that no Python worker has to start."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
+# A quarterly report is due this many days after its period ends, at the latest.
+FILING_DEADLINE_DAYS = 45
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -18,6 +21,10 @@ class Settings:
         max_text_chars: Length of the cleaned text kept per filing. None keeps all of it.
         microcap_floor: Stock-months at or under this market value leave the panel.
         horizon_months: How far ahead the forward return looks.
+        report_lag_days: Days after its period's end from which a report counts. With 0 the panel
+            sees reports before they were filed.
+        wait_for_quarter_end: Whether a quarter's text features count only once it is over.
+            Otherwise they count from its first day, and January sees the filings of March.
         min_rows_per_date: Months with fewer labelled rows are left out of the ranking model.
         train_end: Last day the backtest's model may learn from.
         test_start: First day the backtest predicts.
@@ -26,6 +33,8 @@ class Settings:
         max_trees: Lowers the number of trees of every fit, for quick runs. None lowers nothing.
         search_folds: Time-ordered folds that score one trial.
         validation_folds: Time-ordered folds that validate the best trial.
+        fold_gap_months: Months left out before each fold's test rows. With less than the horizon,
+            training labels reach into the test period.
         importance_repeats: Shuffles per feature when measuring importance.
         seed: Seed of the topic model, the search, the trees and the shuffles.
     """
@@ -37,6 +46,8 @@ class Settings:
     max_text_chars: int | None = 6000
     microcap_floor: float = 300_000_000.0
     horizon_months: int = 6
+    report_lag_days: int = 0
+    wait_for_quarter_end: bool = False
     min_rows_per_date: int = 80
     train_end: date = date(2022, 12, 31)
     test_start: date = date(2023, 1, 1)
@@ -45,6 +56,7 @@ class Settings:
     max_trees: int | None = None
     search_folds: int = 3
     validation_folds: int = 8
+    fold_gap_months: int = 0
     importance_repeats: int = 10
     seed: int = 42
 
@@ -53,3 +65,12 @@ class Settings:
             raise ValueError("test_start must lie after train_end, or rows would be on both sides")
         if self.trials < 1:
             raise ValueError("the search needs at least one trial")
+
+    def with_publication_lags(self) -> Settings:
+        """The same settings, but reports, quarters and labels count only once they are known."""
+        return replace(
+            self,
+            report_lag_days=FILING_DEADLINE_DAYS,
+            wait_for_quarter_end=True,
+            fold_gap_months=self.horizon_months,
+        )

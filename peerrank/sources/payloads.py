@@ -29,8 +29,13 @@ def parse_payloads(landed: DataFrame, schema: str) -> DataFrame:
     return derive(readable, document="_envelope.content[0]").drop("payload", "_envelope")
 
 
+def readable_payloads(landed: DataFrame) -> DataFrame:
+    """The rows whose payload is one complete JSON object, unchanged."""
+    return landed.where(_is_json_object())
+
+
 def rejected_payloads(landed: DataFrame, source_table: str, key: str) -> DataFrame:
-    """The rows that `parse_payloads` leaves out, each with a reason and its payload."""
+    """All other rows, each with a reason and its payload."""
     return landed.where(f"NOT coalesce({_is_json_object()}, false)").selectExpr(
         f"{literal(source_table)} AS source_table",
         f"string({key}) AS record_key",

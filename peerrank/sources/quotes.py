@@ -19,6 +19,8 @@ from peerrank.settings import Settings
 PRICE_KEY = ("ticker", "date")
 
 _LAST_FETCHED = {"close": "max_by(close, fetched_at)", "volume": "max_by(volume, fetched_at)"}
+# More than the years 1 to 9999 hold; sixteen times as many still fit a bigint.
+_MICROSECONDS_OF_ALL_TIME = 32 * 10**16
 # 2**14 registers give a distinct count a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
@@ -40,6 +42,21 @@ def daily_prices(daily_quotes: DataFrame) -> DataFrame:
     return aggregate(usable_quotes(daily_quotes), PRICE_KEY, **_LAST_FETCHED)
 
 
+def monthly_closes(daily_quotes: DataFrame) -> DataFrame:
+    """(ticker, date, close): each month's last daily price, dated at the month's end.
+
+    That is the latest download of the latest day, so one aggregate finds it and no daily row is
+    shuffled. Day and download time share one number, as a struct would force a sort.
+    """
+    fetched = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', fetched_at)"
+    months = derive(
+        usable_quotes(daily_quotes),
+        recency=f"(day(date) - 16) * {_MICROSECONDS_OF_ALL_TIME} + {fetched}",
+        date="last_day(date)",
+    )
+    return aggregate(months, PRICE_KEY, close="max_by(close, recency)")
+
+
 def price_revisions(daily_quotes: DataFrame) -> DataFrame:
     """The daily prices, with how often each was downloaded and whether its close ever changed."""
     return aggregate(
@@ -60,7 +77,8 @@ def build_prices(
     broadcast. Otherwise it joins the reduced rows, among which no stock is hot.
     """
     in_range = daily_quotes.where(f"trade_date >= {literal(start)} AND trade_date < {literal(end)}")
-    return daily_prices(in_range).join(financials.select("ticker").distinct(), "ticker", "left_semi")
+    reporting = financials.select("ticker").distinct()
+    return daily_prices(in_range).join(reporting, "ticker", "left_semi")
 
 
 def unquoted_tickers(financials: DataFrame, prices: DataFrame) -> DataFrame:

@@ -45,6 +45,9 @@ class _Commit:
     partition_by: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
+    def followed_by(self, folders: dict[str, list[str]]) -> _Commit:
+        return _Commit(self.version + 1, self.schema, self.partition_by, folders)
+
 
 class TableStore:
     """The tables, models and reports that runs keep under `root`."""
@@ -104,7 +107,7 @@ class TableStore:
         folders = dict(last.folders)
         for label, added in self._write(name, last.version + 1, rows, last.partition_by).items():
             folders[label] = folders.get(label, []) + added
-        return self._commit(name, _Commit(last.version + 1, last.schema, last.partition_by, folders))
+        return self._commit(name, last.followed_by(folders))
 
     def merge(
         self,
@@ -129,7 +132,7 @@ class TableStore:
         merged = combine(self._scan(name, last, labels), changes)
         folders = {label: kept for label, kept in last.folders.items() if label not in labels}
         folders |= self._write(name, last.version + 1, merged, last.partition_by)
-        return self._commit(name, _Commit(last.version + 1, last.schema, last.partition_by, folders))
+        return self._commit(name, last.followed_by(folders))
 
     def replace_keys(
         self, name: str, rows: DataFrame, keys: DataFrame, partition_by: str

@@ -16,7 +16,7 @@ from peerrank.runtime import concurrently, materialize, staged
 from peerrank.settings import Settings
 from peerrank.sources.filings import filing_index, select_filings
 from peerrank.sources.landed import LandedTables
-from peerrank.sources.payloads import parse_payloads, rejected_payloads
+from peerrank.sources.payloads import readable_payloads, rejected_payloads
 from peerrank.sources.store import TableStore, hash_buckets
 from peerrank.sources.universe import per_ticker
 from peerrank.streaming.base import start_merging
@@ -104,7 +104,7 @@ class QuarterlySentimentStream:
                 return scratch.enter_context(staged(rows, self.store.spark))
 
             limits = self.settings.min_year, self.settings.max_filings
-            readable = parse_payloads(batch, "struct<>").select("cik")
+            readable = readable_payloads(batch).select("cik")
             arrived, resubmitted, _ = concurrently(
                 self.store.spark,
                 lambda: stage(select_filings(self.companies, filing_index(batch), *limits)),
@@ -112,9 +112,13 @@ class QuarterlySentimentStream:
                 lambda: self._quarantine(batch),
             )
             listings = stage(self._with_joint_listings(arrived, resubmitted))
-            uncached = stage(docs.uncached_filings(listings, self.landed["filing_text_cache"]))
-            touched = stage(listings.select("ticker").union(resubmitted).distinct())
-            self._store(stage(self._score(listings, uncached)), resubmitted, touched)
+            cache, touched = concurrently(
+                self.store.spark,
+                lambda: stage(docs.cache_rows_of(self.landed["filing_text_cache"], listings)),
+                lambda: stage(listings.select("ticker").union(resubmitted).distinct()),
+            )
+            uncached = stage(docs.uncached_filings(listings, cache))
+            self._store(stage(self._score(listings, cache, uncached)), resubmitted, touched)
 
     def _with_joint_listings(self, arrived: DataFrame, resubmitted: DataFrame) -> DataFrame:
         """The arrived filings, and other stocks' stored listings of the same accessions."""
@@ -126,10 +130,9 @@ class QuarterlySentimentStream:
         joint = salted_join(stored, changed.distinct(), ["accession"])
         return arrived.unionByName(joint.join(resubmitted, "ticker", "left_anti"))
 
-    def _score(self, listings: DataFrame, uncached: DataFrame) -> DataFrame:
+    def _score(self, listings: DataFrame, cache: DataFrame, uncached: DataFrame) -> DataFrame:
         chosen = docs.chosen_documents(uncached, self.landed["filing_documents"])
-        cache, max_chars = self.landed["filing_text_cache"], self.settings.max_text_chars
-        texts = docs.all_texts(cache, chosen, max_chars)
+        texts = docs.all_texts(cache, chosen, self.settings.max_text_chars)
         described = docs.with_score_text(listings, texts, self.phrases)
         return score_sentiment(described, self.traits, "score_text")
 
@@ -155,5 +158,6 @@ class QuarterlySentimentStream:
         rejected = rejected_payloads(batch, "company_submissions", "cik")
         if count := rejected.count():
             log.warning("skipped %d unreadable payloads; see table %s", count, REJECTED_SUBMISSIONS)
-            keys, layout = rejected.select("record_key"), hash_buckets(self.store.spark, "record_key")
+            keys = rejected.select("record_key")
+            layout = hash_buckets(self.store.spark, "record_key")
             self.store.replace_keys(REJECTED_SUBMISSIONS, rejected, keys, layout)

@@ -25,7 +25,9 @@ def keep_prices(quotes: DataFrame, store: TableStore, every: str | None = None)
     return start_merging(quotes, store, tables.LIVE_PRICES, partial(upsert_quotes, store), every)
 
 
-def keep_month_ends(quotes: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def keep_month_ends(
+    quotes: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep the live prices as `keep_prices` does, and also the last price of each month."""
     return start_merging(quotes, store, tables.LIVE_MONTH_ENDS, partial(merge_months, store), every)
 
@@ -67,8 +69,8 @@ def merge_momentum(store: TableStore, daily_quotes: DataFrame) -> None:
     def keep_recent(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return recent_prices(last_fetched(stored.unionByName(arrived))).drop("age")
 
-    layout = hash_buckets(store.spark, "ticker")
-    recent = store.merge(tables.LIVE_RECENT_PRICES, usable_quotes(daily_quotes), keep_recent, layout)
+    quotes, layout = usable_quotes(daily_quotes), hash_buckets(store.spark, "ticker")
+    recent = store.merge(tables.LIVE_RECENT_PRICES, quotes, keep_recent, layout)
     touched = quoted_tickers(daily_quotes)
     fresh = current_momentum(recent.join(touched, "ticker", "left_semi"))
     store.replace_keys(tables.LIVE_MOMENTUM, fresh, touched, layout)

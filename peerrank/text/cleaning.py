@@ -53,7 +53,7 @@ def clean_text(body: str, max_chars: int | None = Settings.max_text_chars) -> st
 def distinct_bodies(documents: DataFrame) -> DataFrame:
     """(accession, pos, body) once per available document; copies collapse before the shuffle."""
     available = documents.where("body IS NOT NULL").select(*DOCUMENT_KEY, "body")
-    return spread(available.distinct(), *DOCUMENT_KEY)
+    return spread(available.dropDuplicates(list(DOCUMENT_KEY)), *DOCUMENT_KEY)
 
 
 def clean_documents(

@@ -12,7 +12,7 @@ from peerrank.operators.joins import salted_join
 from peerrank.runtime import collect_bounded
 from peerrank.settings import Settings
 from peerrank.text.cleaning import clean_text
-from peerrank.text.topics import MIN_DOCUMENTS
+from peerrank.text.topics import documents_needed
 
 # The text of a filing that has neither a document nor a known item code.
 UNDESCRIBED_FILING = "company filing announcement"
@@ -30,6 +30,12 @@ def current_texts(cache: DataFrame, **more: str) -> DataFrame:
     return aggregate(keyed, ["accession"], cached_text="max_by(cached_text, seq)", **more)
 
 
+def cache_rows_of(cache: DataFrame, filings: DataFrame) -> DataFrame:
+    """The part of the cache that concerns `filings`, so a small job need not shuffle it all."""
+    wanted = filings.select("accession").distinct()
+    return derive(cache, accession=strip("accession")).join(wanted, "accession", "left_semi")
+
+
 def uncached_filings(filings: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per filing that names a document and is not in the cache, with where to fetch it.
 
@@ -60,7 +66,7 @@ def document_candidates(uncached: DataFrame, documents: DataFrame) -> DataFrame:
     if wanted.count() <= MAX_BROADCAST_FILINGS:
         matched = documents.join(F.broadcast(wanted), "accession")
     else:
-        matched = salted_join(documents, wanted.hint("merge"), ["accession"])
+        matched = salted_join(documents, wanted, ["accession"], strategy="merge")
     return matched.where(f"({_IS_PRIMARY}) OR {_IS_MAIN_ENTRY}").selectExpr(
         "accession", f"NOT ({_IS_PRIMARY}) AS fallback", "pos", "doc_name", "body"
     )
@@ -72,8 +78,8 @@ def best_candidates(candidates: DataFrame) -> DataFrame:
     The best of the best is the best of all, so this can be applied batch after batch.
     """
     fields = ", ".join(column for column in candidates.columns if column != "accession")
-    best = aggregate(candidates, ["accession"], best=f"min_by(struct({fields}), struct(fallback, pos))")
-    return best.select("accession", "best.*")
+    best = f"min_by(struct({fields}), struct(fallback, pos))"
+    return aggregate(candidates, ["accession"], best=best).select("accession", "best.*")
 
 
 def resolve_documents(uncached: DataFrame, documents: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def resolve_documents(uncached: DataFrame, documents: DataFrame) -> DataFrame:
     chosen = chosen_documents(uncached, documents)
     return uncached.join(chosen, "accession", "left").selectExpr(
         "accession",
-        "CASE fallback WHEN false THEN 'primary' WHEN true THEN 'index' ELSE 'none' END resolved_by",
+        "IF(body IS NULL, 'none', IF(fallback, 'index', 'primary')) AS resolved_by",
         "doc_name",
         "body",
     )
@@ -136,5 +142,5 @@ def text_coverage(filings: DataFrame) -> DataFrame:
         n_text=f"count_if({has_text})",
         n_items=f"count_if(NOT {has_text})",
         text_share=share(has_text),
-        enough_for_topics=f"count_if({has_text}) >= {MIN_DOCUMENTS}",
+        enough_for_topics=f"count_if({has_text}) >= {documents_needed()}",
     )

@@ -55,9 +55,8 @@ def score_with_full_rules(texts: DataFrame, traits: DataFrame, column: str) -> D
     The other columns of `texts` must tell its rows apart.
     """
     keys = [name for name in texts.columns if name != column]
-    placed = words_in_context(
-        _tokenize(texts, column), [*keys, "_n_words", "_emphasis", "_mixed_case", "_but_at"], _OFFSETS
-    )
+    of_whole_text = ["_n_words", "_emphasis", "_mixed_case", "_but_at"]
+    placed = words_in_context(_tokenize(texts, column), [*keys, *of_whole_text], _OFFSETS)
     placed = _rate_words(placed, traits)
     for distance in BOOST_BY_DISTANCE:
         placed = _apply_earlier_word(placed, traits, distance)
@@ -152,7 +151,8 @@ def _apply_phrases(placed: DataFrame) -> DataFrame:
     idioms = ", ".join(lookup(_phrase(*span), IDIOMS, "double") for span in _IDIOM_SPANS)
     hedged = f"{is_in(_phrase(-3, -2), HEDGES)} OR {is_in(_phrase(-2, -1), HEDGES)}"
     idiomatic = f"coalesce({idioms}, _value) + IF({hedged}, {literal(HEDGE_STEP)}, 0D)"
-    placed = derive(placed, _value=f"IF(_back_3_unrated AND _value IS NOT NULL, {idiomatic}, _value)")
+    applies = "_back_3_unrated AND _value IS NOT NULL"
+    placed = derive(placed, _value=f"IF({applies}, {idiomatic}, _value)")
     least = "_back_1 = 'least' AND _back_1_unrated AND coalesce(_back_2, '') NOT IN ('at', 'very')"
     return derive(placed, _value=f"_value * IF({least}, {literal(NEGATION)}, 1D)")
 

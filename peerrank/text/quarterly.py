@@ -53,7 +53,7 @@ def sentiment_features(scored: DataFrame, filing_topics: DataFrame) -> DataFrame
     Filings without text count as zero topic weights. Scores and weights are therefore stacked
     and meet in one aggregate, with no join.
     """
-    mean_topics = {topic: f"coalesce(sum({topic}), 0D) / count(sentiment_score)" for topic in TOPICS}
+    mean_topics = {name: f"coalesce(sum({name}), 0D) / count(sentiment_score)" for name in TOPICS}
     quarters = quarterly_sentiment(union_all([scored, filing_topics]), **mean_topics)
     features = quarters.select("ticker", "date", *SENTIMENT, "text_coverage", *TOPICS)
     return winsorize(materialize(features, "quarters"), ["sentiment_avg", "sentiment_vol"])

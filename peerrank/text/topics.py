@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerrank.columns import N_TOPICS, TOPICS
+from peerrank.columns import N_TOPICS, topic_names
 from peerrank.files import SharedPath
 from peerrank.functions.sql import aggregate, derive, literal, quoted
 from peerrank.operators.selection import top_per_group
@@ -45,16 +45,18 @@ class TopicModel:
         terms: (term_id, term, idf, loadings), at most one row per place in the vocabulary.
         stop_words: The words left out when terms were counted.
         n_documents: How many documents it was fitted on. With too few, all loadings are 0.
+        n_topics: How many loadings each term has.
     """
 
     terms: DataFrame
     stop_words: tuple[str, ...]
     n_documents: int
+    n_topics: int
 
     @property
     def has_topics(self) -> bool:
         """Whether there were enough documents to fit topics."""
-        return self.n_documents >= MIN_DOCUMENTS
+        return self.n_documents >= documents_needed(self.n_topics)
 
     def transform(self, documents: DataFrame, column: str) -> DataFrame:
         """Replace the text column by `known_terms` and the topic weights, scaled to length 1."""
@@ -62,7 +64,7 @@ class TopicModel:
 
     def project(self, counted: DataFrame) -> DataFrame:
         """`transform` for documents whose terms are counted. One row per document is shuffled."""
-        keys = document_keys(counted)
+        keys, topics = document_keys(counted), topic_names(self.n_topics)
         terms = counted.selectExpr("* EXCEPT (terms)", "inline_outer(terms)")
         weighted = derive(terms.join(F.broadcast(self.terms), "term", "left"), weight=RAW_WEIGHT)
         sums = aggregate(
@@ -70,14 +72,14 @@ class TopicModel:
             keys,
             known_terms="count(weight)",
             _document_length="sqrt(sum(weight * weight))",
-            **{topic: f"sum(weight * loadings[{i}])" for i, topic in enumerate(TOPICS)},
+            **{topic: f"sum(weight * loadings[{i}])" for i, topic in enumerate(topics)},
         )
-        length = f"sqrt({' + '.join(f'{topic} * {topic}' for topic in TOPICS)})"
+        length = f"sqrt({' + '.join(f'{topic} * {topic}' for topic in topics)})"
         has_direction = f"_length > {literal(_NEGLIGIBLE)} * _document_length"
         return derive(sums, _length=length).selectExpr(
             *map(quoted, keys),
             "known_terms",
-            *(f"IF({has_direction}, {topic} / _length, 0D) AS {topic}" for topic in TOPICS),
+            *(f"IF({has_direction}, {topic} / _length, 0D) AS {topic}" for topic in topics),
         )
 
     def leading_terms(self, topics: int = 5, per_topic: int = 8) -> DataFrame:
@@ -91,7 +93,7 @@ class TopicModel:
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.terms.write.parquet(f"{path}/terms")
-        about = {"stop_words": self.stop_words, "n_documents": self.n_documents}
+        about = {name: getattr(self, name) for name in ("stop_words", "n_documents", "n_topics")}
         SharedPath(self.terms.sparkSession, f"{path}/about.json").create_text(json.dumps(about))
 
     @classmethod
@@ -99,7 +101,7 @@ class TopicModel:
         """Read a model written by `save`."""
         about = json.loads(SharedPath(spark, f"{path}/about.json").read_text())
         terms = spark.read.parquet(f"{path}/terms")
-        return cls(terms, tuple(about["stop_words"]), about["n_documents"])
+        return cls(terms, tuple(about["stop_words"]), about["n_documents"], about["n_topics"])
 
 
 @dataclass(frozen=True)
@@ -132,14 +134,14 @@ class TopicFit:
         moments = aggregate(
             cells, ["term_id"], mean=f"sum(weight) / {n}", square=f"sum(weight * weight) / {n}"
         )
-        topic_means = ", ".join(f"sum(mean * loadings[{i}])" for i in range(N_TOPICS))
+        topic_means = ", ".join(f"sum(mean * loadings[{i}])" for i in range(self.model.n_topics))
         totals = aggregate(
             moments.join(F.broadcast(self.model.terms), "term_id"),
             total="sum(square - mean * mean)",
             means=f"array({topic_means})",
         )
         singular = literal(self.singular_values)
-        variances = f"zip_with({singular}, means, (s, mean) -> greatest(s * s / {n} - mean * mean, 0D))"
+        variances = f"zip_with({singular}, means, (s, m) -> greatest(s * s / {n} - m * m, 0D))"
         so_far = "aggregate(slice(variances, 1, topic + 1), 0D, (so_far, next) -> so_far + next)"
         return (
             derive(totals.where(literal(self.model.has_topics)), variances=variances)
@@ -152,26 +154,40 @@ class TopicFit:
         )
 
 
+def documents_needed(n_topics: int = N_TOPICS) -> int:
+    """The fewest documents that topics are fitted on."""
+    return max(MIN_DOCUMENTS, 3 * n_topics)
+
+
 def fit_topics(
-    documents: DataFrame, column: str, stop_words: Sequence[str], seed: int = Settings.seed
+    documents: DataFrame,
+    column: str,
+    stop_words: Sequence[str],
+    seed: int = Settings.seed,
+    n_topics: int = N_TOPICS,
+    **vocabulary_limits: float,
 ) -> TopicFit:
-    """Fit vocabulary, idf and topics. The other columns of `documents` must tell them apart."""
+    """Fit vocabulary, idf and topics. The other columns of `documents` must tell them apart.
+
+    `vocabulary_limits` are passed on to `build_vocabulary`.
+    """
     spark = documents.sparkSession
     counted = materialize(count_terms(documents, column, stop_words), "term-counts")
     n_documents = counted.count()
-    vocabulary = build_vocabulary(counted, n_documents).toArrow().select(["term", "idf"])
+    chosen = build_vocabulary(counted, n_documents, **vocabulary_limits)
+    vocabulary = chosen.toArrow().select(["term", "idf"])
     n_terms = vocabulary.num_rows
     term_ids = pa.array(np.arange(n_terms, dtype=np.int32))
     vocabulary = vocabulary.sort_by("term").add_column(0, "term_id", term_ids)
     matrix = tfidf_matrix(counted, spark.createDataFrame(vocabulary))
 
-    if n_documents >= MIN_DOCUMENTS:
+    if n_documents >= documents_needed(n_topics):
         matrix = materialize(matrix, "tfidf").coalesce(2 + n_documents // _FEWEST_ROWS_PER_TASK)
-        singular_values, loadings = truncated_svd(matrix, n_terms, N_TOPICS, seed)
+        singular_values, loadings = truncated_svd(matrix, n_terms, n_topics, seed)
     else:
-        log.warning("only %d documents, topics need %d: all are 0", n_documents, MIN_DOCUMENTS)
-        singular_values, loadings = np.zeros(N_TOPICS), np.zeros((n_terms, N_TOPICS))
+        log.warning("%d documents are too few for topics: all weights are 0", n_documents)
+        singular_values, loadings = np.zeros(n_topics), np.zeros((n_terms, n_topics))
 
     terms = vocabulary.append_column("loadings", pa.array(list(loadings), pa.list_(pa.float64())))
-    model = TopicModel(spark.createDataFrame(terms), tuple(stop_words), n_documents)
+    model = TopicModel(spark.createDataFrame(terms), tuple(stop_words), n_documents, n_topics)
     return TopicFit(model, counted, matrix, tuple(singular_values.tolist()))

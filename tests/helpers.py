@@ -34,7 +34,7 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both have the same columns, types and rows, in any row order and up to floating-point error."""
+    """Both have the same columns, types and rows, up to row order and floating-point error."""
     actual, expected = _sorted_table(actual), _sorted_table(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

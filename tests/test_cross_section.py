@@ -90,7 +90,7 @@ def test_no_task_holds_a_large_group(spark, skewed, configure):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark, table, skewed, configure, how):
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, table, skewed, configure, how):
     configure(MAX_GROUP_ROWS_SETTING, "1000")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -174,7 +174,8 @@ def test_dates_are_kept_by_their_row_counts(table):
 
 def test_an_alias_applies_only_where_the_current_name_is_absent(table):
     old = table([(1, 2, 3)], "a int, old int, b int")
-    assert rows_of(selection.conform_columns(old, ["b", "no", "new", "b"], {"old": "new"})) == [(3, 2)]
+    conformed = selection.conform_columns(old, ["b", "no", "new", "b"], {"old": "new"})
+    assert (conformed.columns, rows_of(conformed)) == (["b", "new"], [(3, 2)])
     both = old.toDF("Sector", "sector", "b")
     assert rows_of(selection.conform_columns(both, ["sector"], {"Sector": "sector"})) == [(2,)]
 

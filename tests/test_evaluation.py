@@ -37,8 +37,8 @@ def random_calls(n, tied_share):
 
 
 def auc_by_pairs(probabilities, classes):
-    losers = np.sort(probabilities[~classes])
-    beaten = sum(np.searchsorted(losers, probabilities[classes], side) for side in ("left", "right"))
+    winners, losers = probabilities[classes], np.sort(probabilities[~classes])
+    beaten = sum(np.searchsorted(losers, winners, side) for side in ("left", "right"))
     return beaten.mean() / 2 / len(losers)
 
 
@@ -60,7 +60,7 @@ def test_ties_count_half(calls_of):
 def test_a_call_exactly_at_the_cut_is_in_the_fifth(calls_of):
     ranks = np.arange(16)
     found = metrics.ranking_metrics(calls_of(ranks / 16, ranks % 2, ranks)).first()
-    assert (found.bottom_return, found.top_return) == (np.mean([0, 1, 2, 3]), np.mean([12, 13, 14, 15]))
+    assert (found.bottom_return, found.top_return) == (ranks[:4].mean(), ranks[12:].mean())
 
 
 def test_metrics_without_calls_or_without_both_classes(calls_of, either_plan):
@@ -127,14 +127,16 @@ def test_estimated_metrics_without_calls_or_without_both_classes(calls_of):
 
 
 def test_only_distinct_settled_calls_count(table):
-    odd = [(0.5, 0.1, 1)] * 2 + [(math.nan, 0.1, 1), (0.5, math.inf, 1), (0.5, 0.1, 2), (None, 0.1, 0)]
+    odd = [(math.nan, 0.1, 1), (0.5, math.inf, 1), (0.5, 0.1, 2), (None, 0.1, 0)]
+    odd += [(0.5, 0.1, 1)] * 2
     scored = table([("A", DAY, None, *call) for call in odd], SCHEMAS["scored_calls"])
     assert rows_of(calls.settled_calls(scored)) == [("A", DAY, None, 0.5, 0.1, 1)]
 
 
 def test_tiers_apply_before_the_percentage_is_shortened(calls_of):
     classified = calls.classify(calls_of([0.125, 0.449, 0.45, 0.5, 0.599, 0.6], [1] * 6))
-    assert [row[1:] for row in rows_of(classified, "ticker", "correct", "tier", "whole_percent")] == [
+    found = rows_of(classified, "ticker", "correct", "tier", "whole_percent")
+    assert [row[1:] for row in found] == [
         (False, "LOW", 12),
         (False, "LOW", 45),
         (False, "MED", 45),
@@ -150,14 +152,15 @@ def test_the_snapshot_is_the_latest_date_with_enough_calls(calls_of):
     thin = calls_of([0.9] * 19, [1] * 19, day=date(2023, 2, 28))
     top_calls = calls.snapshot(named.union(nameless).union(thin))
     assert rows_of(calls.snapshot_accuracy(top_calls)) == [(DAY, 5, 3, 0.6, 2, 1, 0.5)]
-    assert rows_of(calls.snapshot_accuracy(calls.snapshot(thin))) == [(None, 0, 0, None, 0, 0, None)]
+    no_calls = calls.snapshot(thin)
+    assert rows_of(calls.snapshot_accuracy(no_calls)) == [(None, 0, 0, None, 0, 0, None)]
 
 
 def test_the_text_report_shows_the_summary(calls_of):
     windows = date(2022, 12, 31), date(2023, 1, 1)
     graded = calls_of([0.1, 0.4, 0.4, 0.8], [0, 0, 1, 1], [-0.02, 0, 0, 0.12345])
     text = render_report(backtest_summary(graded, *windows, '{"a": 1}').first(), date(2010, 1, 1))
-    for shown in ("2010-01-01 to 2022-12-31", "2023-01-01 to 2023-01-31", "0.8750", "75.0%", "+12.35%"):
+    assert "2010-01-01 to 2022-12-31" in text and "2023-01-01 to 2023-01-31" in text
+    for shown in ("0.8750", "75.0%", "+12.35%", '{"a": 1}'):
         assert shown in text
-    assert '{"a": 1}' in text
     assert "n/a" in render_report(backtest_summary(calls_of([], []), *windows, "{}").first(), DAY)

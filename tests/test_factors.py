@@ -14,6 +14,7 @@ from peerrank.operators.cross_section import impute_median, winsorize
 from peerrank.sources.facts import AMOUNTS
 from tests.helpers import assert_same_rows, rows_of
 
+FACTS = "cik string, field string, pos int, report_date date, val double, filed date"
 PRICES = "ticker string, date date, close double, volume bigint"
 
 
@@ -94,10 +95,11 @@ def test_only_figures_filed_by_then_are_attached(table):
         ("1", "total_debt", 1, q2, None, date(2020, 9, 30)),
     ]
     month_ends = [date(2020, 4, 30), date(2020, 5, 31), q2, date(2020, 8, 31), date(2020, 9, 30)]
+    months = [(ticker, end) for ticker in ("A", "UNLISTED") for end in month_ends]
     known = fundamentals.attach_filed_figures(
-        table([(t, end) for t in ("A", "UNLISTED") for end in month_ends], "ticker string, date date"),
+        table(months, "ticker string, date date"),
         table([("A", "1")], "ticker string, cik string"),
-        table(figures, "cik string, field string, pos int, report_date date, val double, filed date"),
+        table(figures, FACTS),
     )
     assert [row[1:] for row in rows_of(known, "date", "report_date", "revenue", "total_debt")] == [
         (None, None, 5),
@@ -151,9 +153,8 @@ def test_only_returns_strictly_above_the_sector_median_outperform(table, either_
 def test_older_column_names_need_an_explicit_alias(table):
     rows = [("A", day(0), 0.1), ("A", day(1), 0.2), ("B", day(0), 0.3)]
     stored = table(rows, "ticker string, date date, fwd_3m_return double")
-    sectors = table(
-        [("A", "x"), ("A", "x"), ("A", "y"), ("B", None), (None, "x")], "ticker string, Sector string"
-    )
+    listed = [("A", "x"), ("A", "x"), ("A", "y"), ("B", None), (None, "x")]
+    sectors = table(listed, "ticker string, Sector string")
     wanted = ["ticker", "date", "roa", "fwd_6m_return"]
     aliases = {"fwd_3m_return": "fwd_6m_return", "Sector": "sector"}
     loaded = panel.load_panel(stored, sectors, wanted, aliases, cutoff=day(0))
@@ -165,5 +166,6 @@ def test_older_column_names_need_an_explicit_alias(table):
 
 def test_leaders_break_ties_by_ticker_and_put_nulls_last(table):
     scores = [("x", "a", 1.0), ("x", "B", 1.0), ("x", "A", None), ("x", "C", 2.0), ("y", "D", None)]
-    leaders = panel.sector_leaders(table(scores, "sector string, ticker string, s double"), "s", k=3)
+    stocks = table(scores, "sector string, ticker string, score double")
+    leaders = panel.sector_leaders(stocks, "score", k=3)
     assert [row[-1] for row in rows_of(leaders, "sector", "sector_rank", "ticker")] == list("CBaD")

@@ -44,7 +44,8 @@ def test_literals_come_back_unchanged(evaluate, value):
 def test_membership_and_lookup_cope_with_no_entries(evaluate):
     assert evaluate(is_in("x", []), ["a"]) == [False]
     assert evaluate(lookup("x", {}), ["a"]) == [None]
-    assert evaluate(lookup("x", {"a": "it's \"é\""}), ["a", "b", None]) == ["it's \"é\"", None, None]
+    awkward = "it's \"é\""
+    assert evaluate(lookup("x", {"a": awkward}), ["a", "b", None]) == [awkward, None, None]
 
 
 def test_a_filter_does_not_repeat_a_column_derived_once(spark):
@@ -55,7 +56,8 @@ def test_a_filter_does_not_repeat_a_column_derived_once(spark):
 def test_division_by_zero_is_null_or_signed_infinity(evaluate):
     tops = [2.0, -2.0, 0.0, None]
     assert evaluate(numeric.divide("x", "0D"), tops, "double") == [None] * 4
-    assert evaluate(numeric.divide_to_infinity("x", "0D"), tops, "double") == [INF, -INF, None, None]
+    over_zero = evaluate(numeric.divide_to_infinity("x", "0D"), tops, "double")
+    assert over_zero == [INF, -INF, None, None]
     assert evaluate(numeric.divide_to_infinity("x", "-4D"), tops, "double") == [-0.5, 0.5, 0, None]
 
 
@@ -112,7 +114,8 @@ def test_numbers_in_text(evaluate):
     texts = ["12", "12.0", "12.5", "1e3", "9007199254740993", "12d", "NaN", "", None]
     assert evaluate(strings.to_number("x"), texts)[:4] == [12, 12, 12.5, 1000]
     assert evaluate(strings.to_number("x"), texts)[5:] == [None] * 4
-    assert evaluate(strings.to_whole_number("x"), texts) == [12, 12, None, 1000, 2**53 + 1] + [None] * 4
+    whole = evaluate(strings.to_whole_number("x"), texts)
+    assert whole == [12, 12, None, 1000, 2**53 + 1, None, None, None, None]
 
 
 def test_company_numbers_and_archive_paths(evaluate):
@@ -125,7 +128,8 @@ def test_company_numbers_and_archive_paths(evaluate):
 
 
 def test_every_named_and_many_numbered_escapes_decode_as_in_python(evaluate):
-    codes = [*range(0x200), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF, 1 << 70]
+    codes = [*range(0x200), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF]
+    codes += [0x110000, 1 << 70]
     texts = [
         " ".join(f"a&{name}z" for name in html5),
         " ".join(f"&#{code};&#x{code:x} &#X000000{code:X};" for code in codes),
@@ -135,7 +139,7 @@ def test_every_named_and_many_numbered_escapes_decode_as_in_python(evaluate):
 
 def test_random_broken_escapes_decode_as_in_python(evaluate):
     # Made-up fragments, joined at random into mostly broken markup.
-    fragments = ["&", "&", "#", "x", ";", "amp", "lt", "not", "in", "65", "4a", " ", "é", "\n", "AMP"]
+    fragments = [*"&&#x; é\n", "amp", "AMP", "lt", "not", "in", "65", "4a"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(fragments, k=12)) for _ in range(3000)]
     assert evaluate(markup.unescape("x"), [*texts, None]) == [*map(html.unescape, texts), None]

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from peerrank.evaluation.metrics import ranking_metrics
+from peerrank.evaluation.metrics import roc_auc
 from peerrank.model import folds, importance, validation
 from peerrank.model.classifier import RankingModel, TreeParams
 from peerrank.model.training import TrainingSet, feature_matrix, with_recency_weights, with_vectors
@@ -31,7 +31,8 @@ def panel(spark):
     rows = rows.set_axis(["ticker", "date"], axis=1).assign(sector="x", constant=1.0, absent=np.nan)
     rows["noise"], rows["signal"], luck = chance.normal(size=(3, len(rows)))
     rows["telling_gap"] = np.where(chance.random(len(rows)) < 0.3, np.nan, rows.noise[::-1])
-    rows["outperforms"] = (2 * rows.signal + 2 * rows.telling_gap.isna() + luck > 0.6).astype("int32")
+    merit = 2 * rows.signal + 2 * rows.telling_gap.isna()
+    rows["outperforms"] = (merit + luck > 0.6).astype("int32")
     return spark.createDataFrame(pa.Table.from_pandas(rows))
 
 
@@ -94,8 +95,7 @@ def test_the_feature_matrix_keeps_missing_values(panel):
 
 def test_the_model_finds_a_planted_signal_in_later_months(panel, model):
     later = model.score(panel.where(f"NOT {EARLY}"), "pred_prob")
-    calls = later.selectExpr("pred_prob", "outperforms AS actual_class", "0D AS realized_return")
-    assert ranking_metrics(calls).first().auc > 0.9
+    assert roc_auc(later, "pred_prob", "outperforms").first().auc > 0.9
     assert later.where("pred_prob BETWEEN 0 AND 1").count() == 900
 
 
@@ -121,7 +121,7 @@ def test_importance_agrees_with_shuffling_in_memory(spark, panel, model):
 
     def accuracy(frame):
         rows = spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
-        return model.score(rows).selectExpr("avg(int(int(probability >= 0.5) = outperforms))").first()[0]
+        return model.score(rows).where("int(probability >= 0.5) = outperforms").count() / len(frame)
 
     frame, chance = later.toPandas(), np.random.default_rng(0)
     shuffled = pd.concat(frame.assign(signal=chance.permutation(frame.signal)) for _ in range(10))
@@ -151,10 +151,11 @@ def test_cross_validation_scores_each_fold_by_its_own_model(spark, training):
     last = result.folds[-1]
     tested = RankingModel.fit(training, PARAMS, fold=last).score_vectors(training.rows)
     frame = tested.where(last.tests_on).select("probability", "outperforms").toPandas()
-    winners, losers = (frame.probability[frame.outperforms == actual].to_numpy() for actual in (1, 0))
+    losers, winners = (group.to_numpy() for _, group in frame.groupby("outperforms").probability)
     assert result.aucs[0] is None
     assert result.aucs[2] == approx((np.sign(winners[:, None] - losers).mean() + 1) / 2)
-    assert (result.mean_auc, result.std_auc) == approx((np.mean(result.aucs[1:]), np.std(result.aucs[1:])))
+    assert result.mean_auc == approx(np.mean(result.aucs[1:]))
+    assert result.std_auc == approx(np.std(result.aucs[1:]))
     record = json.loads(result.record(training))
     assert (record["n_rows"], record["latest_date"]) == (1800, "2020-12-31")
     assert [row.auc for row in result.table(spark).collect()] == record["fold_aucs"]

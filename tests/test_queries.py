@@ -1,6 +1,5 @@
 """Every ready-made query on the sample tables: against its SQL, or else against its properties."""
 
-import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -11,17 +10,12 @@ import pytest
 from pytest import approx
 
 from peerrank.columns import FEATURES, PANEL_KEY, TOPICS
-from peerrank.queries import evaluation, factors, ingest, model, stages, streams, text, upkeep
+from peerrank.queries.catalog import all_queries
 from peerrank.queries.statements import statement, statement_names, with_dependencies
 from tests.helpers import assert_same_rows, data_dir, run_sql
 
 SCALE = "sf0.01"
-QUERIES = {
-    name: function
-    for area in (stages, model, streams, upkeep, factors, text, ingest, evaluation)
-    for name, function in inspect.getmembers(area, inspect.isfunction)
-    if function.__module__ == area.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & statement_names())
 PARTLY_STATED = [name for name in QUERIES if f"{name}_without_topics" in statement_names()]
 KEY = list(PANEL_KEY)
@@ -33,7 +27,8 @@ def checks(*names):
 
 
 def each_of(names):
-    return pytest.mark.parametrize("name", [pytest.param(name, marks=checks(name)) for name in names])
+    cases = [pytest.param(name, marks=checks(name)) for name in names]
+    return pytest.mark.parametrize("name", cases)
 
 
 @pytest.fixture(scope="module")
@@ -104,13 +99,22 @@ def test_a_resumed_run_equals_an_unbroken_one_of_the_first_run_date(result, fram
     assert frame("resume_from_stage").eval("rebuilt == (stage >= 3)").all()
 
 
+@checks("lagged_model_dataset")
+def test_the_lagged_dataset_sees_reports_and_quarters_later(result):
+    lagged = (
+        statement("model_dataset_without_topics")
+        .replace(">= reports.report_date", ">= reports.report_date + 45")
+        .replace(">= quarters.date", ">= last_day(quarters.date + INTERVAL 2 MONTH)")
+    )
+    found = result("lagged_model_dataset").drop_columns(TOPICS)
+    assert_same_rows(found, run_sql(lagged, data_dir(SCALE)))
+
+
 @checks("refresh_price_factors")
 def test_refreshed_factors_equal_a_full_computation(result):
     factors_of_all = statement("price_factors").replace("FROM build_prices", "FROM latest_quotes")
-    expected = f"""
-        SELECT *, ticker IN (SELECT ticker FROM daily_quotes
-                             WHERE fetched_at >= '2025-01-01' AND isfinite(close_price)) AS refreshed
-        FROM ({factors_of_all})"""
+    late = "SELECT ticker FROM daily_quotes WHERE year(fetched_at) > 2024 AND isfinite(close_price)"
+    expected = f"SELECT *, ticker IN ({late}) AS refreshed FROM ({factors_of_all})"
     assert_same_rows(result("refresh_price_factors"), run_sql(expected, data_dir(SCALE)))
 
 
@@ -260,8 +264,9 @@ def test_rankings_are_repeatable_and_favour_the_outperformers(frame):
     assert means[1] > means[0]
 
     peers = ranked.groupby("sector").roic_proxy
-    ranked["shown"] = (ranked.roic_proxy - peers.transform("mean")) / (peers.transform("std") + 1e-8)
-    ordered = ranked.sort_values(["sector", "outperform_prob", "ticker"], ascending=[True, False, True])
+    distance = ranked.roic_proxy - peers.transform("mean")
+    ranked["shown"] = distance / (peers.transform("std") + 1e-8)
+    ordered = ranked.sort_values(["sector", "outperform_prob", "ticker"], ascending=[1, 0, 1])
     expected = ordered.groupby("sector").head(5)
     picks = frame("top_picks_per_sector").sort_values(["sector", "sector_rank"])
     assert picks.ticker.tolist() == expected.ticker.tolist()

@@ -77,7 +77,8 @@ def test_each_payload_is_either_parsed_or_rejected(payloads):
 def test_universe_reads_the_symbol_column_of_the_first_table(table):
     pages = [
         """<!-- <table><tr><th>Symbol<tr><td>HIDDEN</table> -->
-           <TABLE title="a > b"><thead><TR><TH>Name</TH><th><a href="x">Symbol</a>\n</th></TR></thead>
+           <TABLE title="a > b">
+           <thead><TR><TH>Name</TH><th><a href="x">Symbol</a>\n</th></TR></thead>
            <tr><td>One</td><td> <b>AB</b>C&nbsp;</td></tr>
            <tr><td>Two</td><td>DEF&#46;B</td></tr>
            <tr><td>Repeat</td><td>ABC</td></tr>
@@ -100,7 +101,7 @@ def test_the_last_entry_of_the_latest_map_wins(table):
         (2, '{"9": {"ticker": "A", "cik_str": 2}, "0": {"ticker": "A", "cik_str": 3}}'),
         (3, '{"0": {"ticker": "A", "cik_str": null}, "1": {"cik_str": 5}, "2": null}'),
         (4, '{"0": {"ticker": "A", "cik_str": 6}, "1": {"tick'),
-        (5, '{"note": "stray", "0": {"ticker": "C", "cik_str": 7}, "0": {"ticker": "D", "cik_str": 8}}'),
+        (5, '{"n": 2, "0": {"ticker": "C", "cik_str": 7}, "0": {"ticker": "D", "cik_str": 8}}'),
     ]
     found = universe.cik_lookup(table(maps, SCHEMAS["cik_maps"]))
     assert rows_of(found) == [
@@ -112,8 +113,8 @@ def test_the_last_entry_of_the_latest_map_wins(table):
 
 
 def test_flattening_keeps_positions_and_counts_empty_units(payloads):
-    landed = payloads(company(Odd={"EUR": [], "USD": [fact(1), fact(1), {"end": ""}]}), {"facts": {}})
-    flat = facts.flatten_facts(landed)
+    document = company(Odd={"EUR": [], "USD": [fact(1), fact(1), {"end": ""}]})
+    flat = facts.flatten_facts(payloads(document, {"facts": {}}))
     assert rows_of(flat, "unit", "unit_pos", "pos", "period_end", "val") == [
         ("USD", 1, 0, "2020-03-31", 1),
         ("USD", 1, 1, "2020-03-31", 1),
@@ -177,10 +178,8 @@ def test_filing_arrays_are_cut_and_padded(payloads):
 
 
 def test_filings_are_selected_in_list_order(payloads, table):
-    listed = submission(
-        form=["8-K/A", "8-k", "8-K", "8-K", "8-K", "8-K", "8-K"],
-        filingDate=["2020-01-01"] * 2 + ["2009-12-31", "n/a", "2010-01-01", "2011-01-01", "2024-01-01"],
-    )
+    days = ["2009-12-31", "n/a", "2010-01-01", "2011-01-01", "2024-01-01"]
+    listed = submission(form=["8-K/A", "8-k"] + ["8-K"] * 5, filingDate=["2020-01-01"] * 2 + days)
     index = filings.filing_index(payloads(listed))
     companies = table([("A", "0")], "ticker string, cik string")
     assert rows_of(filings.select_filings(companies, index, max_filings=2), "pos") == [(4,), (5,)]

@@ -1,12 +1,12 @@
 import json
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
-from peerrank.__main__ import main, parse_arguments
+from peerrank.cli import main
 from peerrank.columns import FEATURES
+from peerrank.functions.sql import derive
 from peerrank.model.classifier import RankingModel
 from peerrank.plans import backtesting, ranking, runner, tables
 from peerrank.plans.checks import InputCheckError
@@ -74,7 +74,7 @@ def test_stages_are_chosen_by_start_or_alone(caplog):
     with pytest.raises(ValueError, match="not both"):
         runner.choose_jobs(start=3, only=6)
     with pytest.raises(SystemExit):
-        parse_arguments(["--inputs", "a", "--store", "b", "--from", "3", "--only", "6"])
+        main(["run", "--inputs", "a", "--store", "b", "--from", "3", "--only", "6"])
 
 
 def test_overlapping_windows_are_refused():
@@ -149,7 +149,7 @@ def test_a_run_without_filings_stops(store, landed_without, research):
 
 
 def test_logged_amounts_stop_the_ratio_stage(store, landed, research):
-    logged = research.financials.selectExpr("* EXCEPT (total_assets)", "ln(total_assets) total_assets")
+    logged = derive(research.financials, total_assets="ln(total_assets)")
     store.replace(tables.FINANCIALS, logged)
     with pytest.raises(InputCheckError, match="assets_scale"):
         runner.run_stages(Run(landed, store, SETTINGS), only=3)
@@ -158,7 +158,23 @@ def test_logged_amounts_stop_the_ratio_stage(store, landed, research):
 def test_the_command_line_runs_a_stage_or_says_what_is_missing(store, landed, capsys):
     folders = ["--inputs", landed.folder, "--store", store.root]
     with pytest.raises(SystemExit, match="needs an earlier stage"):
-        main([*folders, "--only", "2"])
-    main([*folders, "--through", "1"])
+        main(["run", *folders, "--only", "2"])
+    main(["run", *folders, "--through", "1"])
     assert "build_financials" in capsys.readouterr().out
-    assert (Path(store.root) / tables.FINANCIALS).is_dir()
+    assert store.has(tables.FINANCIALS) and not store.has(tables.PRICES)
+
+
+def test_the_forecast_scores_the_newest_month_as_the_full_panel_would(spark, finished, research):
+    store = finished.store
+    main(["forecast", "--inputs", finished.landed.folder, "--store", store.root])
+    model = RankingModel.load(spark, store.location(tables.RANKING_MODEL))
+    expected = model.score(research.feature_panel.where("date = '2024-12-31'"), "outperform_prob")
+    assert expected.count() > 0
+    assert_same_rows(store.read(tables.FORECAST), expected.select(*ranking.PREDICTION_COLUMNS))
+
+
+def test_the_command_line_writes_a_query_and_lists_all(spark, landed, tmp_path, capsys):
+    main(["query", "merged_lexicon", "--inputs", landed.folder, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).columns == ["term", "valence", "origin"]
+    main(["list-queries"])
+    assert "sector_momentum_leaders" in capsys.readouterr().out

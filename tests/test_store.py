@@ -38,7 +38,8 @@ def test_replacing_leaves_earlier_readers_and_files_alone(store, table):
 
 def test_appending_matches_columns_by_name(store, table):
     store.append("t", table([(1, "a")], PAIRS))
-    assert rows_of(store.append("t", table([("b", 2)], "value string, key int"))) == [(1, "a"), (2, "b")]
+    store.append("t", table([("b", 2)], "value string, key int"))
+    assert rows_of(store.read("t")) == [(1, "a"), (2, "b")]
 
 
 @pytest.mark.parametrize("layout", [None, "key % 2"])

@@ -18,7 +18,9 @@ from tests.helpers import rows_of
 VALENCES = {"good": 1.9, "bad": -2.5, "meh": 0.1, "kind": 2.4, "bomb": -2.2, ":)": 2.0, "no": -1.2}
 BOOSTS = {"very": 0.293, "barely": -0.293, "quite": None, "hardly": -0.293}
 NEGATORS = ("not", "never", "no", "hardly")
-LISTINGS = "ticker string, pos int, cik string, items string, accession string, primary_document string"
+LISTINGS = (
+    "ticker string, pos int, cik string, items string, accession string, primary_document string"
+)
 
 
 @pytest.fixture(scope="module")
@@ -176,9 +178,9 @@ def plain_sum(text):
     return total
 
 
-@pytest.mark.parametrize("broadcast_limit", [lexicon.MAX_BROADCAST_WORDS, 0])
-def test_sentiment_agrees_with_a_word_by_word_loop(texts, lexicon_terms, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(lexicon, "MAX_BROADCAST_WORDS", broadcast_limit)
+@pytest.mark.parametrize("limit", [lexicon.MAX_BROADCAST_WORDS, 0])
+def test_sentiment_agrees_with_a_word_by_word_loop(texts, lexicon_terms, monkeypatch, limit):
+    monkeypatch.setattr(lexicon, "MAX_BROADCAST_WORDS", limit)
     chance, pool = random.Random(2), [*VALENCES, *BOOSTS, *NEGATORS, "but", "x", "plain", "void"]
     samples = [" ".join(chance.choices(pool, k=chance.randint(3, 25))) for _ in range(500)]
     scored = score_sentiment(texts(samples), lexicon.word_traits(lexicon_terms), "text")

@@ -9,6 +9,8 @@ from peerrank.operators import timeseries
 from peerrank.operators.asof import asof_join
 from tests.helpers import rows_of
 
+SERIES = "ticker string, date int, x double"
+
 
 def test_asof_join_agrees_with_pandas(table):
     chance = np.random.default_rng(3)
@@ -48,7 +50,8 @@ def test_resampling_takes_each_column_on_its_own_and_fills_gaps(table):
         ("B", date(2021, 2, 1), 4, None),
         ("B", date(2021, 3, 1), 5, None),
     ]
-    months = timeseries.resample_month_end(table(days, "ticker string, date date, a int, b int"), "ab")
+    daily = table(days, "ticker string, date date, a int, b int")
+    months = timeseries.resample_month_end(daily, ["a", "b"])
     assert rows_of(months) == [
         ("A", date(2019, 11, 30), 2, 7),
         ("A", date(2019, 12, 31), None, None),
@@ -65,7 +68,7 @@ def test_rolling_deviation_equals_a_recomputation_of_every_frame(table, frame):
     chance = np.random.default_rng(frame)
     series = [None if chance.random() < 0.2 else chance.normal() for _ in range(300)]
     series += [1e9] + [0.0] * 130
-    rows = table([("A", day, x) for day, x in enumerate(series)], "ticker string, date int, x double")
+    rows = table([("A", day, x) for day, x in enumerate(series)], SERIES)
     rolled = timeseries.rolling_std(rows, "x", "deviation", "n", frame, min_values=2)
     for day, n, deviation in rows_of(rolled, "date", "n", "deviation"):
         known = [x for x in series[max(0, day + 1 - frame) : day + 1] if x is not None]
@@ -74,7 +77,7 @@ def test_rolling_deviation_equals_a_recomputation_of_every_frame(table, frame):
 
 
 def test_forward_change_is_null_at_zero_and_at_the_end(table):
-    rows = table([("A", t, x) for t, x in enumerate([2, 0, 3, 1])], "ticker string, date int, x double")
+    rows = table([("A", t, x) for t, x in enumerate([2, 0, 3, 1])], SERIES)
     changed = timeseries.forward_change(rows, "x", "ahead", 2)
     assert [row[-1] for row in rows_of(changed)] == [0.5, None, None, None]
 

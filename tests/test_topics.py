@@ -45,7 +45,11 @@ def weights_of(projected):
 
 @pytest.fixture(scope="module")
 def fit_on(table):
-    return lambda texts: fit_topics(table(list(enumerate(texts)), "id int, text string"), "text", [])
+    def run(texts, **options):
+        documents = table(list(enumerate(texts)), "id int, text string")
+        return fit_topics(documents, "text", [], **options)
+
+    return run
 
 
 @pytest.fixture(scope="module")
@@ -110,10 +114,16 @@ def test_topics_beyond_the_rank_are_zero(fit_on):
     np.testing.assert_allclose(np.linalg.norm(weights, axis=1), 1)
 
 
+def test_the_number_of_topics_and_terms_can_be_chosen(fit_on, corpus):
+    small = fit_on(corpus, n_topics=2, size=5)
+    assert small.document_topics().columns == ["id", "known_terms", "topic_0", "topic_1"]
+    assert small.model.terms.count() == 5
+
+
 def test_an_empty_vocabulary_explains_nothing(fit_on):
     identical = fit_on(["always the same"] * 60)
     assert not weights_of(identical.document_topics()).any()
-    assert rows_of(identical.explained_variance()) == [(topic, 0, None) for topic in range(N_TOPICS)]
+    assert rows_of(identical.explained_variance()) == [(k, 0, None) for k in range(N_TOPICS)]
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)

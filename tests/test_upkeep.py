@@ -103,7 +103,9 @@ def test_a_refresh_equals_a_full_computation(store, quotes):
     assert rows_of(upkeep.quoted_tickers(quotes(*late))) == [("A",), ("NEW",)]
 
 
-def test_a_stopped_cache_update_keeps_its_appends_and_repeats_none(store, table, configure, stop_after):
+def test_a_stopped_cache_update_keeps_its_appends_and_repeats_none(
+    store, table, configure, stop_after
+):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     bodies = {f"new-{i}": "<p>Fresh</p>" for i in range(30)} | {"blank": "<hr>", "known": "other"}
     listed = table([("A", i, "1", name, "main") for i, name in enumerate(bodies)], LISTINGS)
@@ -159,12 +161,14 @@ def test_streamed_momentum_equals_the_batch_result_for_shuffled_arrivals(store,
     chance.shuffle(rows)
     stream = land("daily_quotes", rows[:800], [quote("LONG", 999, None)], rows[700:])
     prices.keep_momentum(stream, store).awaitTermination()
-    assert_same_rows(store.read(tables.LIVE_MOMENTUM), current_momentum(daily_prices(quotes(*rows))))
+    at_once = current_momentum(daily_prices(quotes(*rows)))
+    assert_same_rows(store.read(tables.LIVE_MOMENTUM), at_once)
 
 
 def test_a_later_document_replaces_or_withdraws_an_earlier_choice(store, land, table):
     names = ("replaced", "withdrawn", "kept", "blocked")
-    uncached = table([(name, "main") for name in names], "accession string, primary_document string")
+    wanted = [(name, "main") for name in names]
+    uncached = table(wanted, "accession string, primary_document string")
     first = [(name, 5, "entry", "8-K", None, "First") for name in names[:3]]
     second = [
         ("replaced", 9, "main", None, None, "Second"),
@@ -182,8 +186,9 @@ def test_streamed_quarters_follow_joint_filings_and_resubmissions(
     spark, store, land, table, tmp_path, stop_after
 ):
     def submission(day, document):
-        arrays = {"form": "8-K", "filingDate": day, "accessionNumber": "J", "primaryDocument": document}
-        return json.dumps({"filings": {"recent": {name: [one] for name, one in arrays.items()}}})
+        joint = {"form": ["8-K"], "accessionNumber": ["J"]}
+        recent = joint | {"filingDate": [day], "primaryDocument": [document]}
+        return json.dumps({"filings": {"recent": recent}})
 
     land("filing_documents", [("J", 0, "main", None, None, "Sales beat plans")])
     for name in ("filing_text_cache", "item_descriptions", "lexicon_terms"):
@@ -212,8 +217,9 @@ def test_streamed_quarters_follow_joint_filings_and_resubmissions(
 def test_a_call_repeated_in_another_batch_counts_once(store, land, table, stop_after):
     chance = random.Random(13)
     rows = [
-        (f"T{i}", date(2022 + i % 2, 1, 31), chance.choice(["x", "y", None]), chance.random(), 0.1, actual)
-        for i, actual in enumerate(chance.choices([0, 1, None], k=200))
+        (f"T{i}", day, chance.choice(["x", "y", None]), chance.random(), 0.1, actual)
+        for i, actual in enumerate(chance.choices([0, 1, None], k=100))
+        for day in (date(2022, 1, 31), date(2023, 1, 31))
     ]
     stream = land("scored_calls", rows[:120], rows[80:])
     stop_after("merge", 2)

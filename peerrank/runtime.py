@@ -27,8 +27,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM never compiles a longer method, which whole-stage code over wide panels can reach.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One full run generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

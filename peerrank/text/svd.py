@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 BLOCK_PER_COMPONENT = 3
 MAX_PASSES = 30
+# The shares of up to this many tasks, a few megabytes each, are added up without a shuffle.
+MAX_FETCHED_SHARES = 4
 # A component has converged when its residual is this small a part of its eigenvalue.
 TOLERANCE = 1e-3
 # Eigenvalues and directions this far below the largest are numerical noise.
@@ -40,7 +42,8 @@ def truncated_svd(
     """
     values, vectors = np.zeros(components), np.zeros((n_terms, components))
     if n_terms:
-        found, basis = leading_eigenpairs(partial(_gram_product, rows), n_terms, components, seed)
+        multiply = partial(_gram_product, rows, rows.rdd.getNumPartitions() <= MAX_FETCHED_SHARES)
+        found, basis = leading_eigenpairs(multiply, n_terms, components, seed)
         rank = np.count_nonzero(found > _NOISE * found[0])
         largest = basis[np.abs(basis).argmax(axis=0), np.arange(len(found))]
         values[:rank] = np.sqrt(found[:rank])
@@ -54,37 +57,41 @@ def leading_eigenpairs(
     """The largest eigenpairs of a positive semi-definite matrix known only through `multiply`."""
     width = min(size, BLOCK_PER_COMPONENT * wanted)
     basis = images = np.empty((size, 0))
-    block = _new_directions(np.random.default_rng(seed).standard_normal((size, width)), basis, 0.0)
+    candidates = np.random.default_rng(seed).standard_normal((size, width))
     for _ in range(MAX_PASSES):
+        block = _new_directions(candidates, basis)
         basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
         values, mixtures = np.linalg.eigh(basis.T @ images)
         values, mixtures = values[::-1][:width], mixtures[:, ::-1][:, :width].copy()
         vectors = basis @ mixtures
         residuals = images @ mixtures - vectors * values
-        noise = _NOISE * values[0]
-        settled = np.linalg.norm(residuals, axis=0) <= TOLERANCE * values + noise
-        if settled[:wanted].all():
+        errors, noise = np.linalg.norm(residuals, axis=0), _NOISE * values[0]
+        if (errors <= TOLERANCE * values + noise)[:wanted].all():
             break
-        block = _new_directions(residuals, basis, noise)
+        candidates = residuals[:, errors > noise]
     else:
         log.warning("topics have not fully converged after %d passes", MAX_PASSES)
     return values[:wanted], vectors[:, :wanted]
 
 
-def _new_directions(candidates: np.ndarray, basis: np.ndarray, noise: float) -> np.ndarray:
-    """An orthonormal basis of what `candidates` add to `basis`, leaving out noise."""
-    directions, lengths, _ = np.linalg.svd(candidates, full_matrices=False)
-    directions = directions[:, lengths > noise]
-    return np.linalg.qr(directions - basis @ (basis.T @ directions)).Q
+def _new_directions(candidates: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of what `candidates` add to `basis`; the second sweep polishes it."""
+    for _ in range(2):
+        candidates = candidates - basis @ (basis.T @ candidates)
+        candidates /= np.linalg.norm(candidates, axis=0)
+        squares, axes = np.linalg.eigh(candidates.T @ candidates)
+        independent = squares > _NOISE
+        candidates = candidates @ (axes[:, independent] / np.sqrt(squares[independent]))
+    return candidates
 
 
-def _gram_product(rows: DataFrame, block: np.ndarray) -> np.ndarray:
-    """AᵀA times `block`: every task adds up its rows, then the shares are summed per term."""
+def _gram_product(rows: DataFrame, few_tasks: bool, block: np.ndarray) -> np.ndarray:
+    """AᵀA times `block`. Every task adds up its rows, and many tasks' shares meet in a shuffle."""
     columns = [f"x{i}" for i in range(block.shape[1])]
     schema = ", ".join(["term_id int", *(f"{column} double" for column in columns)])
     task = partial(sparse_product.partial_gram_product, np.ascontiguousarray(block.T))
-    sums = rows.mapInArrow(task, schema).groupBy("term_id").sum(*columns).toArrow()
-    term_ids, *products = (column.to_numpy() for column in sums.columns)
-    result = np.zeros_like(block)
-    result[term_ids] = np.column_stack(products)
-    return result
+    shares = rows.mapInArrow(task, schema)
+    if not few_tasks:
+        shares = shares.groupBy("term_id").sum(*columns)
+    term_ids, *products = (column.to_numpy() for column in shares.toArrow().columns)
+    return np.column_stack([np.bincount(term_ids, product, len(block)) for product in products])

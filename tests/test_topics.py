@@ -84,7 +84,8 @@ def test_topics_agree_with_a_dense_decomposition(fit, corpus):
     assert leaders == [vocabulary[i] for i in np.argsort(-loadings[:, 1])[:8]]
 
 
-def test_a_second_fit_gives_the_same_weights(fit, fit_on, corpus):
+def test_a_second_fit_through_a_shuffle_gives_the_same(fit, fit_on, corpus, monkeypatch):
+    monkeypatch.setattr("peerrank.text.svd.MAX_FETCHED_SHARES", 0)
     assert_same_rows(fit_on(corpus).document_topics(), fit.document_topics())
 
 

@@ -16,10 +16,11 @@ from peerrank.plans.dashboard import publish_dashboard
 from peerrank.plans.ranking import top_picks
 from peerrank.plans.reports import extent
 from peerrank.plans.research import Research
-from peerrank.plans.runner import JOBS, LAST_STAGE, run_stages, summarize_store
+from peerrank.plans.runner import JOBS, LAST_STAGE, export_stage_tables, run_stages, summarize_store
 from peerrank.queries.catalog import all_queries
 from peerrank.runtime import get_session
 from peerrank.settings import Settings
+from peerrank.sources.database import Database
 from peerrank.sources.landed import LandedTables
 from peerrank.sources.store import MissingTableError, TableStore
 from peerrank.streaming import calls, filings, prices
@@ -80,6 +81,7 @@ def build_parser() -> ArgumentParser:
 
     add(_forecast, "--inputs", "--store")
     add(_dashboard, "--store")
+    add(_export, "--store").add_argument("--url", required=True, help="the JDBC address")
     add(_merge_quotes, "--inputs", "--store")
     add(_backfill, "--inputs", "--store")
 
@@ -113,6 +115,12 @@ def _dashboard(arguments: Namespace) -> None:
     _show(publish_dashboard(TableStore(get_session(), arguments.store)).drop("column_names"))
 
 
+def _export(arguments: Namespace) -> None:
+    """Copy the finished stage tables into a relational database."""
+    spark = get_session()
+    export_stage_tables(TableStore(spark, arguments.store), Database(spark, arguments.url))
+
+
 def _merge_quotes(arguments: Namespace) -> None:
     """Merge a batch of daily quotes into the live prices and refresh their factors."""
     run = _open(arguments)

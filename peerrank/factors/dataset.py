@@ -32,16 +32,20 @@ NEUTRAL_TEXT = dict.fromkeys((*SENTIMENT, *TOPICS), 0.0) | {
 }
 
 
+def monthly_factors(price_factors: DataFrame, settings: Settings) -> DataFrame:
+    """The daily price factors on the month-end grid, with the forward return."""
+    daily_columns = ("close", "volume", *PRICE_FACTORS)
+    return month_end_returns(price_factors, daily_columns, settings.horizon_months)
+
+
 def numeric_panel(
-    price_factors: DataFrame, fundamental_factors: DataFrame, settings: Settings
+    months: DataFrame, fundamental_factors: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Stock-months above the size floor, with their factors filled and clipped within each month.
+    """The `monthly_factors` above the size floor, filled and clipped within each month.
 
-    Forward returns are taken before the floor applies, so a stock that later shrinks keeps its
+    Forward returns were taken before the floor applies, so a stock that later shrinks keeps its
     label. Recent months, whose forward return is not known yet, stay.
     """
-    daily_columns = ("close", "volume", *PRICE_FACTORS)
-    months = month_end_returns(price_factors, daily_columns, settings.horizon_months)
     reports = fundamental_factors.select("ticker", "report_date", "shares_outstanding", *RATIOS)
     valued = attach_reports(months, reports, settings.report_lag_days)
     sizeable = valued.where(f"market_cap > {literal(settings.microcap_floor)}")

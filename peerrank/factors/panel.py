@@ -89,7 +89,7 @@ def label_outperformance(
 
 def feature_panel(dataset: DataFrame, sectors: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Every stock-month that has a sector, with its engineered factors and its label, if known."""
-    panel = materialize(attach_sectors(dataset, sectors, cutoff), "sector-panel")
+    panel = attach_sectors(dataset, sectors, cutoff)
     by_date = Grouping.of(panel, ["date"])
     return label_outperformance(engineer_factors(panel, by_date), by_date)
 

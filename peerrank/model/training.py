@@ -88,10 +88,8 @@ class TrainingSet:
         their index alone, so that the same rows always give the same model.
         """
         dates = rows_per_date(panel, min_rows=min_rows_per_date)
-        numbered = number_rows(with_recency_weights(panel, dates, half_life_months), dates)
-        rows = with_vectors(numbered, features).select(
-            *PANEL_KEY, "row_index", LABEL, "weight", "features"
-        )
+        vectors = with_vectors(panel, features).select(*PANEL_KEY, LABEL, "features")
+        rows = number_rows(with_recency_weights(vectors, dates, half_life_months), dates)
         n_rows = sum(dates.values())
         cores = panel.sparkSession.sparkContext.defaultParallelism
         tasks = max(

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import partial, wraps
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +28,20 @@ from peerrank.text.topics import TopicFit, fit_topics
 log = logging.getLogger(__name__)
 
 
+def _built_once(build: Callable[[Research], Any]) -> property:
+    """Like `cached_property`, but threads that ask at the same time share one build."""
+    name = build.__name__
+
+    @wraps(build)
+    def built(research: Research) -> Any:
+        with research._locks.setdefault(name, Lock()):
+            if name not in research._built:
+                research._built[name] = build(research)
+        return research._built[name]
+
+    return property(built)
+
+
 @dataclass(frozen=True)
 class Research:
     """Each table is built when first asked for, and once per instance.
@@ -36,45 +52,52 @@ class Research:
 
     landed: LandedTables
     settings: Settings = field(default_factory=Settings)
+    _built: dict[str, Any] = field(default_factory=dict, init=False, repr=False)
+    _locks: dict[str, Lock] = field(default_factory=dict, init=False, repr=False)
 
-    @cached_property
+    def side_by_side(self, *names: str) -> list[Any]:
+        """The named tables, built at the same time. What they have in common is built once."""
+        return concurrently(self.landed.spark, *(partial(getattr, self, name) for name in names))
+
+    @_built_once
     def companies(self) -> DataFrame:
         """(ticker, cik) of the listed stocks that have a company number."""
         listed = universe.match_universe(self.landed["universe_pages"], self.landed["cik_maps"])
         return materialize(listed.where("cik IS NOT NULL"), "companies")
 
-    @cached_property
+    @_built_once
     def quarterly_facts(self) -> DataFrame:
         """The usable figures of every company."""
         return facts.quarterly_facts(self.landed["company_facts"], self.settings.min_year)
 
-    @cached_property
+    @_built_once
+    def company_reports(self) -> DataFrame:
+        """The amounts of every company per report date."""
+        return materialize(facts.company_reports(self.quarterly_facts), "reports")
+
+    @_built_once
     def financials(self) -> DataFrame:
         """The table of stage 1."""
-        companies, reports = concurrently(
-            self.landed.spark,
-            lambda: self.companies,
-            lambda: materialize(facts.company_reports(self.quarterly_facts), "reports"),
-        )
+        companies, reports = self.side_by_side("companies", "company_reports")
         return materialize(facts.build_financials(companies, reports), "financials")
 
-    @cached_property
+    @_built_once
     def prices(self) -> DataFrame:
         """The table of stage 2."""
         window = self.settings.run_date, self.settings.price_start
         return quotes.build_prices(self.landed["daily_quotes"], self.financials, *window)
 
-    @cached_property
+    @_built_once
     def fundamental_factors(self) -> DataFrame:
         """The table of stage 3."""
         return fundamentals.fundamental_factors(self.financials)
 
-    @cached_property
+    @_built_once
     def reporting_companies(self) -> DataFrame:
         """(ticker, cik) of the stocks that have financials."""
         return filings.reporting_companies(self.companies, self.financials)
 
-    @cached_property
+    @_built_once
     def filings(self) -> DataFrame:
         """The event filings selected for scoring."""
         index = filings.filing_index(self.landed["company_submissions"])
@@ -82,92 +105,105 @@ class Research:
         selected = filings.select_filings(self.reporting_companies, index, *limits)
         return materialize(selected, "filings")
 
-    @cached_property
+    @_built_once
     def uncached_filings(self) -> DataFrame:
         """The selected filings that the landed text cache does not know."""
         uncached = documents.uncached_filings(self.filings, self.landed["filing_text_cache"])
         return materialize(uncached, "uncached")
 
-    @cached_property
+    @_built_once
+    def item_phrases(self) -> dict[str, str]:
+        """The description of each item code."""
+        return documents.item_phrases(self.landed["item_descriptions"])
+
+    @_built_once
     def filing_texts(self) -> DataFrame:
         """The selected filings, each with the text to score."""
-        chosen = documents.chosen_documents(self.uncached_filings, self.landed["filing_documents"])
+        uncached, phrases = self.side_by_side("uncached_filings", "item_phrases")
+        chosen = documents.chosen_documents(uncached, self.landed["filing_documents"])
         cache, max_chars = self.landed["filing_text_cache"], self.settings.max_text_chars
         texts = documents.all_texts(cache, spread(chosen, "accession"), max_chars)
-        phrases = documents.item_phrases(self.landed["item_descriptions"])
         described = documents.with_score_text(self.filings, texts, phrases)
         return materialize(spread(described, "ticker", "pos"), "texts")
 
-    @cached_property
+    @_built_once
     def word_traits(self) -> DataFrame:
         """The valences, boosters and negators that sentiment is scored with."""
         return word_traits(self.landed["lexicon_terms"])
 
-    @cached_property
+    @_built_once
     def stop_words(self) -> list[str]:
         """The words that topic models ignore."""
         return stop_words(self.landed["lexicon_terms"])
 
-    @cached_property
+    @_built_once
     def filing_sentiment(self) -> DataFrame:
         """The first table of stage 5."""
-        return quarterly.score_filings(self.filing_texts, self.word_traits)
+        scores = quarterly.score_filings(*self.side_by_side("filing_texts", "word_traits"))
+        return materialize(scores, "scores")
 
-    @cached_property
+    @_built_once
+    def filing_topics(self) -> DataFrame:
+        """The topic weights of the selected filings that have real text."""
+        texts, ignored = self.side_by_side("filing_texts", "stop_words")
+        corpus = quarterly.topic_documents(texts)
+        return fit_topics(corpus, "score_text", ignored, self.settings.seed).document_topics()
+
+    @_built_once
     def sentiment_features(self) -> DataFrame:
         """The second table of stage 5."""
-        spark = self.landed.spark
-        texts, ignored = concurrently(spark, lambda: self.filing_texts, lambda: self.stop_words)
-        corpus = quarterly.topic_documents(texts)
-        scores, fit = concurrently(
-            spark,
-            lambda: materialize(self.filing_sentiment, "scores"),
-            lambda: fit_topics(corpus, "score_text", ignored, self.settings.seed),
-        )
-        return quarterly.sentiment_features(scores, fit.document_topics())
-
-    @cached_property
+        return quarterly.sentiment_features(*self.side_by_side("filing_sentiment", "filing_topics"))
+
+    @_built_once
+    def monthly_factors(self) -> DataFrame:
+        """Stage 4's factors at month end, for all matched stocks so as not to wait for stage 1."""
+        window = self.settings.run_date, self.settings.price_start
+        daily = quotes.build_prices(self.landed["daily_quotes"], self.companies, *window)
+        months = dataset.monthly_factors(prices.price_factors(daily), self.settings)
+        return materialize(months, "monthly-factors")
+
+    @_built_once
     def numeric_panel(self) -> DataFrame:
         """The table of stage 6 without its text features."""
-        daily = prices.price_factors(self.prices)
-        return dataset.numeric_panel(daily, self.fundamental_factors, self.settings)
+        months, reports = self.side_by_side("monthly_factors", "fundamental_factors")
+        return dataset.numeric_panel(months, reports, self.settings)
 
-    @cached_property
+    @_built_once
     def model_dataset(self) -> DataFrame:
         """The table of stage 6."""
-        numeric, sentiment = self._beside_sentiment(lambda: self.numeric_panel)
+        numeric, sentiment = self.side_by_side("numeric_panel", "sentiment_features")
         return dataset.model_dataset(numeric, sentiment, self.settings)
 
-    @cached_property
+    @_built_once
     def text_free_panel(self) -> DataFrame:
         """The numeric panel with sectors, engineered factors and, where known, the label."""
         rows = panel.feature_panel(self.numeric_panel, self.landed["ticker_sectors"])
         return materialize(rows, "text-free-panel")
 
-    @cached_property
+    @_built_once
     def feature_panel(self) -> DataFrame:
         """All features of every stock-month. No engineered factor uses text, so it comes last."""
-        numeric, sentiment = self._beside_sentiment(lambda: self.text_free_panel)
+        numeric, sentiment = self.side_by_side("text_free_panel", "sentiment_features")
         rows = dataset.attach_sentiment(numeric, sentiment, self.settings.wait_for_quarter_end)
         return materialize(rows, "feature-panel")
 
-    @cached_property
+    @_built_once
     def training_panel(self) -> DataFrame:
         """The labelled rows of the feature panel."""
         return panel.labelled(self.feature_panel)
 
-    @cached_property
+    @_built_once
     def train_and_test(self) -> tuple[DataFrame, DataFrame]:
         """The labelled rows of the training window, and those of the test window."""
         return split_by_date(self.training_panel, self.settings.train_end, self.settings.test_start)
 
-    @cached_property
+    @_built_once
     def training_set(self) -> TrainingSet:
         """The rows of the training window, ready to be fitted."""
         train, _ = self.train_and_test
         return TrainingSet.prepare(train, half_life_months=self.settings.half_life_months)
 
-    @cached_property
+    @_built_once
     def params(self) -> TreeParams:
         """The tree settings used where no search is run."""
         report_budget(self.settings)
@@ -175,49 +211,44 @@ class Research:
         log.info("fitting with %s", params.to_json())
         return params
 
-    @cached_property
+    @_built_once
     def model(self) -> RankingModel | None:
         """The classifier fitted on the training window; None if that is empty."""
         if not self.training_set.n_rows:
             return None
         return RankingModel.fit(self.training_set, self.params, self.settings.seed)
 
-    @cached_property
+    @_built_once
     def quoted_months(self) -> DataFrame:
         """The month-end grid of every quoted stock, with or without financials."""
         # One shuffle by ticker then serves the monthly aggregate and both windows.
         daily = quotes.daily_prices(self.landed["daily_quotes"]).repartition("ticker")
         return prices.month_end_returns(daily, horizon_months=self.settings.horizon_months)
 
-    @cached_property
+    @_built_once
     def monthly_returns(self) -> DataFrame:
         """`quoted_months` without the volume, which makes it far cheaper."""
         closes = quotes.monthly_closes(self.landed["daily_quotes"]).repartition("ticker")
         return prices.month_end_returns(closes, ["close"], self.settings.horizon_months)
 
-    @cached_property
+    @_built_once
     def sector_labels(self) -> DataFrame:
         """The label of every quoted stock-month that has a sector and a forward return."""
         known = panel.labelled(self.monthly_returns).drop("close")
         rows = panel.attach_sectors(known, self.landed["ticker_sectors"])
         return panel.label_outperformance(materialize(rows, "labels"))
 
-    @cached_property
+    @_built_once
     def clean_documents(self) -> DataFrame:
         """The cleaned text of every landed document, whether or not a filing selects it."""
         return clean_documents(self.landed["filing_documents"], self.settings.max_text_chars)
 
-    @cached_property
+    @_built_once
     def document_corpus(self) -> DataFrame:
         """The cleaned documents that hold any word."""
         return self.clean_documents.where("clean_text <> ''")
 
-    @cached_property
+    @_built_once
     def corpus_fit(self) -> TopicFit:
         """Topics fitted on the whole document corpus."""
         return fit_topics(self.document_corpus, "clean_text", self.stop_words, self.settings.seed)
-
-    def _beside_sentiment(self, numeric: Callable[[], DataFrame]) -> list[DataFrame]:
-        """Build a numeric table and the sentiment features side by side, from shared financials."""
-        spark = self.financials.sparkSession
-        return concurrently(spark, numeric, lambda: self.sentiment_features)

@@ -14,6 +14,7 @@ from peerrank.operators.selection import union_all
 from peerrank.plans import stages, tables
 from peerrank.plans.reports import Report, file_report
 from peerrank.plans.stages import Run
+from peerrank.sources.database import Database
 from peerrank.sources.store import MissingTableError, TableStore
 
 log = logging.getLogger(__name__)
@@ -94,14 +95,26 @@ def run_stages(
     return jobs
 
 
-def summarize_store(store: TableStore) -> DataFrame:
-    """Rows, tickers and date range of every finished stage table, as read back."""
+def finished_jobs(store: TableStore) -> list[Job]:
+    """The jobs whose tables the store holds; there has to be one."""
     finished = [job for job in JOBS if store.has(job.table)]
     if not finished:
         raise MissingTableError(f"no stage has finished under {store.root}")
+    return finished
+
+
+def export_stage_tables(store: TableStore, database: Database) -> None:
+    """Replace the database's copy of every finished stage table."""
+    for job in finished_jobs(store):
+        database.replace(job.table, store.read(job.table), keys=["ticker", "sector"])
+        log.info("exported %s", job.table)
+
+
+def summarize_store(store: TableStore) -> DataFrame:
+    """Rows, tickers and date range of every finished stage table, as read back."""
     return union_all(
         panel_summary(store.read(job.table), time=job.time_column).selectExpr(
             f"{job.stage} AS stage", f"{literal(job.name)} AS job", "*"
         )
-        for job in finished
+        for job in finished_jobs(store)
     )

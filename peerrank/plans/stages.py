@@ -155,9 +155,8 @@ def sentiment_features(run: Run) -> Report:
 def model_dataset(run: Run) -> Report:
     """Stage 6: merge the three feature tables into the monthly panel."""
     store, settings = run.store, run.settings
-    numeric = dataset.numeric_panel(
-        store.read(tables.PRICE_FACTORS), store.read(tables.FUNDAMENTAL_FACTORS), settings
-    )
+    months = dataset.monthly_factors(store.read(tables.PRICE_FACTORS), settings)
+    numeric = dataset.numeric_panel(months, store.read(tables.FUNDAMENTAL_FACTORS), settings)
     has_sentiment = store.has(tables.SENTIMENT_FEATURES)
     if not has_sentiment:
         log.warning("sentiment is missing, so all text features are 0; stage 5 builds it")

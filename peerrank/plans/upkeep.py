@@ -53,8 +53,12 @@ def backfill_from_sheets(store: TableStore, sheets: DataFrame) -> DataFrame:
     """Append the sheets' prices for the days that the live price table lacks, and return it."""
     skipped = store.replace(tables.SKIPPED_SHEET_TICKERS, skipped_tickers(sheets))
     report_skipped(skipped)
-    gaps = sheet_prices(sheets).join(store.read(tables.LIVE_PRICES), list(PRICE_KEY), "left_anti")
-    return store.append(tables.LIVE_PRICES, derive(gaps, fetched_at=SHEET_FETCH_TIME))
+    with staged(sheet_prices(sheets), store.spark) as offered:
+        # An anti join cannot broadcast its small left side, so the stored rows are narrowed first.
+        key = list(PRICE_KEY)
+        known = store.read(tables.LIVE_PRICES, like=offered).join(offered, key, "left_semi")
+        gaps = derive(offered.join(known, key, "left_anti"), fetched_at=SHEET_FETCH_TIME)
+        return store.append(tables.LIVE_PRICES, gaps)
 
 
 def report_skipped(skipped: DataFrame) -> None:
@@ -75,10 +79,10 @@ def refresh_price_factors(store: TableStore, daily_quotes: DataFrame) -> DataFra
     A touched stock's whole history is replaced, since its medians and clip bounds may move.
     """
     prices = upsert_quotes(store, daily_quotes).drop("fetched_at")
-    touched = quoted_tickers(daily_quotes)
-    fresh = price_factors(prices.join(touched, "ticker", "left_semi"))
     layout = hash_buckets(store.spark, "ticker", per_core=3)
-    return store.replace_keys(tables.LIVE_PRICE_FACTORS, fresh, touched, layout)
+    with staged(quoted_tickers(daily_quotes), store.spark) as touched:
+        fresh = price_factors(prices.join(touched, "ticker", "left_semi"))
+        return store.replace_keys(tables.LIVE_PRICE_FACTORS, fresh, touched, layout)
 
 
 def open_text_cache(store: TableStore, earlier_texts: DataFrame) -> DataFrame:

@@ -69,16 +69,15 @@ def price_revisions(daily_quotes: DataFrame) -> DataFrame:
 
 
 def build_prices(
-    daily_quotes: DataFrame, financials: DataFrame, end: date, start: date = Settings.price_start
+    daily_quotes: DataFrame, stocks: DataFrame, end: date, start: date = Settings.price_start
 ) -> DataFrame:
-    """Daily prices of the stocks that have financials, from `start` up to but excluding `end`.
+    """Daily prices of the tickers in `stocks`, from `start` up to but excluding `end`.
 
     Spark moves the ticker filter below the aggregate only if the tickers are few enough to
     broadcast. Otherwise it joins the reduced rows, among which no stock is hot.
     """
     in_range = daily_quotes.where(f"trade_date >= {literal(start)} AND trade_date < {literal(end)}")
-    reporting = financials.select("ticker").distinct()
-    return daily_prices(in_range).join(reporting, "ticker", "left_semi")
+    return daily_prices(in_range).join(stocks.select("ticker").distinct(), "ticker", "left_semi")
 
 
 def unquoted_tickers(financials: DataFrame, prices: DataFrame) -> DataFrame:

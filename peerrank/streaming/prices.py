@@ -69,8 +69,8 @@ def merge_momentum(store: TableStore, daily_quotes: DataFrame) -> None:
     def keep_recent(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return recent_prices(last_fetched(stored.unionByName(arrived))).drop("age")
 
-    quotes, layout = usable_quotes(daily_quotes), hash_buckets(store.spark, "ticker")
+    quotes, layout = usable_quotes(daily_quotes), hash_buckets(store.spark, "ticker", per_core=1)
     recent = store.merge(tables.LIVE_RECENT_PRICES, quotes, keep_recent, layout)
-    touched = quoted_tickers(daily_quotes)
-    fresh = current_momentum(recent.join(touched, "ticker", "left_semi"))
-    store.replace_keys(tables.LIVE_MOMENTUM, fresh, touched, layout)
+    with staged(quoted_tickers(daily_quotes), store.spark) as touched:
+        fresh = current_momentum(recent.join(touched, "ticker", "left_semi"))
+        store.replace_keys(tables.LIVE_MOMENTUM, fresh, touched, layout)

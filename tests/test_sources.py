@@ -194,6 +194,21 @@ def test_a_download_without_a_close_hides_no_earlier_one(table):
     assert rows_of(quotes.price_revisions(archive)) == [("A", day, 0.0, None, 2, True)]
 
 
+def test_a_month_closes_with_the_latest_download_of_its_latest_day(table):
+    rows = [
+        ("A", date(2020, 1, 1), 1.0, 0, datetime.max),
+        ("A", date(2020, 1, 30), 2.0, 0, datetime.max),
+        ("A", date(2020, 1, 31), 3.0, 0, datetime.min),
+        ("A", date(2020, 1, 31), 4.0, 0, datetime.min.replace(microsecond=1)),
+        ("A", date(2020, 3, 1), 5.0, 0, datetime.min),
+        ("A", date(2020, 3, 31), None, 0, datetime.max),
+        ("B", date(2020, 3, 31), 6.0, 0, datetime.max),
+    ]
+    closes = quotes.monthly_closes(table(rows, SCHEMAS["daily_quotes"]))
+    january, march = date(2020, 1, 31), date(2020, 3, 31)
+    assert rows_of(closes) == [("A", january, 4), ("A", march, 5), ("B", march, 6)]
+
+
 def test_prices_end_before_the_run_date(table):
     days = [date(2009, 12, 31), date(2010, 1, 1), date(2020, 1, 1), date(2020, 1, 2)]
     rows = [(ticker, day, 1.0, 1, datetime(2021, 1, 1)) for ticker in ("A", "a") for day in days]

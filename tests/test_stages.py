@@ -15,6 +15,7 @@ from peerrank.plans.reports import read_report
 from peerrank.plans.research import Research
 from peerrank.plans.stages import Run
 from peerrank.settings import Settings
+from peerrank.sources.database import Database
 from peerrank.sources.landed import SCHEMAS, LandedTables
 from peerrank.sources.store import MissingTableError, TableStore
 from tests.helpers import assert_same_rows, data_dir, rows_of
@@ -173,6 +174,13 @@ def test_the_forecast_scores_the_newest_month_as_the_full_panel_would(spark, fin
     assert_same_rows(store.read(tables.FORECAST), expected.select(*ranking.PREDICTION_COLUMNS))
 
 
+def test_stage_tables_are_exported_to_a_database(spark, finished):
+    database = Database.in_process(spark)
+    main(["export", "--store", finished.store.root, "--url", database.url])
+    for name in (tables.FILING_SENTIMENT, tables.MODEL_DATASET, tables.BACKTEST_RESULTS):
+        assert_same_rows(database.read(name), finished.store.read(name))
+
+
 def test_the_command_line_writes_a_query_and_lists_all(spark, landed, tmp_path, capsys):
     main(["query", "merged_lexicon", "--inputs", landed.folder, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["term", "valence", "origin"]

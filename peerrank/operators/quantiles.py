@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from peerrank.functions.sql import aggregate, derive, literal, quoted
+from peerrank.functions.sql import aggregate, derive, literal, name_list, quoted
 from peerrank.operators.groups import Grouping, with_aggregates
 from peerrank.operators.running import running_totals
 from peerrank.runtime import materialize
@@ -46,9 +46,9 @@ def with_quantiles(
     return grouping.attach(df, materialize(per_group, "quantiles"))
 
 
-def median(df: DataFrame, column: str, by: Grouping | Sequence[str] = ()) -> float | None:
+def median(df: DataFrame, column: str) -> float | None:
     """The exact median of a whole table's column, or None if it has no values."""
-    grouping = Grouping.of(df, by)
+    grouping = Grouping.of(df)
     if grouping.fits_one_task(df):
         found = aggregate(df, **_percentiles([column], [0.5]))
     else:
@@ -64,60 +64,61 @@ def _percentiles(columns: Sequence[str], probabilities: Sequence[float]) -> dict
 def _bracketed_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], grouping: Grouping
 ) -> DataFrame:
-    """One row per group with an array of quantiles per column. A target is one such quantile."""
+    """One row per group with an array of quantiles per column.
+
+    A target is one quantile of one column. Targets are numbered column by column, from 0.
+    """
+    per_column = len(probabilities)
     targets = Grouping(
-        (*grouping.keys, "_column", "_probability"),
-        count=grouping.count * len(columns) * len(probabilities),
+        (*grouping.keys, "_target"),
+        count=grouping.count * len(columns) * per_column,
         largest=min(grouping.largest, SKETCH_ACCURACY) + int(3 * _MARGIN * grouping.largest),
     )
     brackets = materialize(_brackets(df, columns, probabilities, grouping.keys), "brackets")
-    candidates = _candidates(grouping.attach(df, brackets), columns, probabilities, grouping.keys)
+    candidates = _candidates(grouping.attach(df, brackets), columns, per_column, grouping.keys)
     counted = aggregate(candidates, [*targets.keys, "_side", "_value"], _rows="count(*)")
-    ranked = running_totals(counted, ["_rows"], ["_side", "_value"], targets)
-    found = _interpolate(ranked, targets.keys)
-
-    def gathered(column: str) -> str:
-        picks = (
-            f"max(_quantile) FILTER (WHERE _column = {literal(column)} "
-            f"AND _probability = {literal(float(p))})"
-            for p in probabilities
-        )
+    ranked = derive(
+        running_totals(counted, ["_rows"], ["_side", "_value"], targets),
+        _probability=f"{literal([float(p) for p in probabilities])}[_target % {per_column}]",
+    )
+
+    def gathered(first: int) -> str:
+        picks = (f"max(IF(_target = {first + i}, _quantile, NULL))" for i in range(per_column))
         return f"array({', '.join(picks)})"
 
-    return aggregate(found, grouping.keys, **{quantiles_of(c): gathered(c) for c in columns})
+    arrays = {quantiles_of(column): gathered(i * per_column) for i, column in enumerate(columns)}
+    return aggregate(_interpolate(ranked, targets.keys), grouping.keys, **arrays)
 
 
 def _brackets(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], keys: Sequence[str]
 ) -> DataFrame:
-    """Per group and column, a low and a high end for each quantile; null for few values."""
+    """Per group the array `_ends`: each target's low and high end, or nulls for few values."""
     ends = [min(1.0, max(0.0, p + step)) for p in probabilities for step in (-_MARGIN, _MARGIN)]
-    sketches = {
-        f"_bracket_{i}": f"""IF(
-            count({quoted(column)}) < {SKETCH_ACCURACY}, NULL,
-            approx_percentile(double({quoted(column)}), {literal(ends)}, {SKETCH_ACCURACY}))"""
-        for i, column in enumerate(columns)
-    }
-    return aggregate(df, keys, **sketches)
+    sketches = (
+        f"""IF(count({value}) < {SKETCH_ACCURACY},
+               array_repeat(double(NULL), {len(ends)}),
+               approx_percentile(double({value}), {literal(ends)}, {SKETCH_ACCURACY}))"""
+        for value in map(quoted, columns)
+    )
+    return aggregate(df, keys, _ends=f"concat({', '.join(sketches)})")
 
 
 def _candidates(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], keys: Sequence[str]
+    df: DataFrame, columns: Sequence[str], per_column: int, keys: Sequence[str]
 ) -> DataFrame:
     """One row per value and target: on which side of the bracket it lies, and itself if inside."""
-    trials = ", ".join(
-        f"""struct(
-            {literal(column)} AS _column, {literal(float(p))} AS _probability,
-            double({quoted(column)}) AS _value,
-            _bracket_{i}[{2 * j}] AS _low, _bracket_{i}[{2 * j + 1}] AS _high)"""
-        for i, column in enumerate(columns)
-        for j, p in enumerate(probabilities)
+    row = f"CAST(array({name_list(columns)}) AS ARRAY<DOUBLE>)"
+    values = (
+        df.selectExpr(*map(quoted, keys), "_ends", f"posexplode({row}) AS (_column, _value)")
+        .where("_value IS NOT NULL")
+        .selectExpr("*", f"explode({literal(list(range(per_column)))}) AS _nth")
     )
-    values = df.selectExpr(*map(quoted, keys), f"inline(array({trials}))")
+    below, above = "_value < _ends[2 * _target]", "_value > _ends[2 * _target + 1]"
     return derive(
-        values.where("_value IS NOT NULL"),
-        _side="CASE WHEN _value < _low THEN -1 WHEN _value > _high THEN 1 ELSE 0 END",
-        _value="IF(_value < _low OR _value > _high, NULL, _value)",
+        derive(values, _target=f"_column * {per_column} + _nth"),
+        _side=f"CASE WHEN {below} THEN -1 WHEN {above} THEN 1 ELSE 0 END",
+        _value=f"IF({below} OR {above}, NULL, _value)",
     )
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,17 @@ from peerrank.operators.quantiles import median
 from peerrank.operators.selection import union_all
 from peerrank.runtime import small_table
 from peerrank.sources.landed import LandedTables
-from peerrank.sources.payloads import rejected_payloads
+from peerrank.sources.payloads import readable_payloads, rejected_payloads
+from peerrank.sources.store import TableStore
+
+log = logging.getLogger(__name__)
 
 # A typical company's assets are far above this, unless they were scaled or logged on the way in.
 MIN_MEDIAN_ASSETS = 1000
 
 # The key column of each landed table that holds JSON.
 PAYLOAD_KEYS = {"cik_maps": "map_id", "company_facts": "cik", "company_submissions": "cik"}
+JSON_TABLES = tuple(PAYLOAD_KEYS)
 
 
 class InputCheckError(RuntimeError):
@@ -66,6 +71,28 @@ def check_table(spark: SparkSession, checks: Iterable[Check]) -> DataFrame:
     return small_table(spark, rows, "check_name string, observed double, passed boolean")
 
 
-def unreadable_payloads(landed: LandedTables, sources: Iterable[str] = PAYLOAD_KEYS) -> DataFrame:
-    """The rejected rows of the named landed tables, with their payloads."""
-    return union_all(rejected_payloads(landed[name], name, PAYLOAD_KEYS[name]) for name in sources)
+@dataclass(frozen=True)
+class Screening:
+    """Landed JSON tables, parted into what was set aside and what goes on.
+
+    Attributes:
+        rejected: The stored quarantine table, with each payload and its reason.
+        n_rejected: Its number of rows.
+        readable: The other rows of each table. The parsers skip the same payloads by themselves,
+            so this is for other consumers.
+    """
+
+    rejected: DataFrame
+    n_rejected: int
+    readable: dict[str, DataFrame]
+
+
+def screen_payloads(
+    landed: LandedTables, store: TableStore, quarantine: str, sources: Sequence[str] = JSON_TABLES
+) -> Screening:
+    """Replace the table `quarantine` by the unreadable payloads, and pass all others on."""
+    found = union_all(rejected_payloads(landed[name], name, PAYLOAD_KEYS[name]) for name in sources)
+    rejected = store.replace(quarantine, found)
+    if count := rejected.count():
+        log.warning("skipped %d unreadable payloads; see table %s", count, quarantine)
+    return Screening(rejected, count, {name: readable_payloads(landed[name]) for name in sources})

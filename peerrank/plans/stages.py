@@ -49,7 +49,7 @@ def build_financials(run: Run) -> Report:
         store.spark,
         lambda: materialize(matches, "universe"),
         lambda: materialize(facts.company_reports(figures), "reports"),
-        lambda: _quarantine(run, "facts", "cik_maps", "company_facts"),
+        lambda: _quarantine(run, tables.REJECTED_FACTS, "cik_maps", "company_facts"),
     )
     report = universe_counts(listed) | rejected
 
@@ -115,7 +115,7 @@ def filing_sentiment(run: Run) -> Report:
     selected, rejected, traits, phrases, _ = concurrently(
         store.spark,
         select,
-        lambda: _quarantine(run, "submissions", "company_submissions"),
+        lambda: _quarantine(run, tables.REJECTED_SUBMISSIONS, "company_submissions"),
         lambda: word_traits(landed["lexicon_terms"]),
         lambda: documents.item_phrases(landed["item_descriptions"]),
         lambda: upkeep.open_text_cache(store, landed["filing_text_cache"]),
@@ -200,12 +200,9 @@ def _training_panel(run: Run) -> DataFrame:
     return materialize(panel.labelled(rows), "training-panel")
 
 
-def _quarantine(run: Run, label: str, *sources: str) -> Report:
-    name = f"{tables.QUARANTINE}_{label}"
-    count = run.store.replace(name, checks.unreadable_payloads(run.landed, sources)).count()
-    if count:
-        log.warning("skipped %d unreadable payloads; see table %s", count, name)
-    return {"n_rejected_payloads": count}
+def _quarantine(run: Run, table: str, *sources: str) -> Report:
+    screening = checks.screen_payloads(run.landed, run.store, table, sources)
+    return {"n_rejected_payloads": screening.n_rejected}
 
 
 def _flagged(rates: DataFrame) -> dict[str, float]:

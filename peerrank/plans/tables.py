@@ -19,7 +19,10 @@ BACKTEST_PARAMS = "backtest_params.json"
 BACKTEST_REPORT = "backtest_report.txt"
 
 # Inputs that were set aside, for someone to look into.
-QUARANTINE = "rejected_payloads"
+REJECTED_PAYLOADS = "rejected_payloads"
+REJECTED_FACTS = "rejected_facts"
+REJECTED_SUBMISSIONS = "rejected_submissions"
+REJECTED_FROM_STREAM = "rejected_from_stream"
 UNQUOTED_TICKERS = "unquoted_tickers"
 SKIPPED_SHEET_TICKERS = "skipped_sheet_tickers"
 

@@ -37,8 +37,8 @@ def matched_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON downloads that cannot be read, and why. They are kept in a quarantine table."""
-    rejected = checks.unreadable_payloads(LandedTables(spark, data_dir))
-    return scratch_store(spark).replace(tables.QUARANTINE, rejected).drop("payload")
+    landed, store = LandedTables(spark, data_dir), scratch_store(spark)
+    return checks.screen_payloads(landed, store, tables.REJECTED_PAYLOADS).rejected.drop("payload")
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:

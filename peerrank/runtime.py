@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 import threading
 import uuid
@@ -37,6 +38,8 @@ MAX_GROUP_ROWS_SETTING = "spark.peerrank.maxGroupRows"
 
 # By default Spark cuts no file into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Parsing this much compressed text takes longer than starting a task.
+_BYTES_WORTH_A_TASK = 32 << 10
 
 _SCRATCH_ROOTS: dict[str, str] = {}
 _SCRATCH_LOCK = threading.Lock()
@@ -122,7 +125,9 @@ def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
-    return df.repartition(cores, *unique_key) if size < cores * _SMALLEST_SPLIT_BYTES else df
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    splits = 1 + size // _SMALLEST_SPLIT_BYTES
+    return df.repartition(tasks, *unique_key) if tasks >= 2 * splits else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -134,10 +139,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any], at_once: int = 8) -> list[Any]:
-    """Submit independent Spark jobs side by side and return their results in order."""
+    """Submit independent Spark jobs side by side and return their results in order.
+
+    A failure is raised once the running jobs have ended; those still waiting are not started.
+    """
+    inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        return list(pool.map(operator.call, inheriting))
 
 
 def small_table(

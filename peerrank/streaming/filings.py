@@ -28,8 +28,6 @@ from peerrank.text.sentiment import score_sentiment
 
 log = logging.getLogger(__name__)
 
-REJECTED_SUBMISSIONS = f"{tables.QUARANTINE}_streamed"
-
 
 def keep_new_texts(
     documents: DataFrame,
@@ -41,11 +39,11 @@ def keep_new_texts(
     """Keep, for each uncached filing, the cleaned text of the best document landed so far.
 
     A choice without a usable text stays stored too: it still outranks what lands after it.
+    `uncached` is read for every batch, so it should be a stored table.
     """
-    wanted = materialize(uncached, "uncached")
 
     def merge(batch: DataFrame) -> None:
-        best = docs.best_candidates(docs.document_candidates(wanted, batch))
+        best = docs.best_candidates(docs.document_candidates(uncached, batch))
         cleaned = derive_once(best, cached_text=clean_text("body", max_chars)).drop("body")
         with staged(cleaned, store.spark) as choices:
             store.merge(
@@ -155,9 +153,10 @@ class QuarterlySentimentStream:
         store.replace_keys(tables.LIVE_FILINGS, filings, touched, layout)
 
     def _quarantine(self, batch: DataFrame) -> None:
+        table = tables.REJECTED_FROM_STREAM
         rejected = rejected_payloads(batch, "company_submissions", "cik")
         if count := rejected.count():
-            log.warning("skipped %d unreadable payloads; see table %s", count, REJECTED_SUBMISSIONS)
+            log.warning("skipped %d unreadable payloads; see table %s", count, table)
             keys = rejected.select("record_key")
             layout = hash_buckets(self.store.spark, "record_key")
-            self.store.replace_keys(REJECTED_SUBMISSIONS, rejected, keys, layout)
+            self.store.replace_keys(table, rejected, keys, layout)

@@ -28,7 +28,7 @@ def keep_prices(quotes: DataFrame, store: TableStore, every: str | None = None)
 def keep_month_ends(
     quotes: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the live prices as `keep_prices` does, and also the last price of each month."""
+    """Keep the last price of each month. It includes `keep_prices`, so run only one of them."""
     return start_merging(quotes, store, tables.LIVE_MONTH_ENDS, partial(merge_months, store), every)
 
 

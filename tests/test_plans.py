@@ -24,7 +24,7 @@ def as_if_large(configure, monkeypatch):
     """Plans as for inputs that are too large to broadcast or to be worth spreading."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.maxMetadataStringLength", "1000")
-    monkeypatch.setattr("peerrank.runtime._SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr("peerrank.runtime._SMALLEST_SPLIT_BYTES", 1)
 
 
 def plan_of(df):

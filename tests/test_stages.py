@@ -9,7 +9,7 @@ from peerrank.columns import FEATURES
 from peerrank.functions.sql import derive
 from peerrank.model.classifier import RankingModel
 from peerrank.plans import backtesting, ranking, runner, tables
-from peerrank.plans.checks import InputCheckError
+from peerrank.plans.checks import JSON_TABLES, InputCheckError, screen_payloads
 from peerrank.plans.dashboard import publish_dashboard
 from peerrank.plans.reports import read_report
 from peerrank.plans.research import Research
@@ -83,6 +83,13 @@ def test_overlapping_windows_are_refused():
         Settings(test_start=Settings.train_end)
 
 
+def test_every_payload_is_either_set_aside_or_passed_on(store, landed):
+    screening = screen_payloads(landed, store, "quarantine")
+    passed_on = sum(rows.count() for rows in screening.readable.values())
+    assert screening.n_rejected == store.read("quarantine").count() > 0
+    assert screening.n_rejected + passed_on == sum(landed[name].count() for name in JSON_TABLES)
+
+
 def test_a_run_keeps_its_model_records_and_reports(spark, finished):
     store = finished.store
     assert RankingModel.load(spark, store.location(tables.RANKING_MODEL)).features == FEATURES

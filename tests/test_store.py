@@ -120,6 +120,12 @@ def test_a_cluster_must_name_its_shared_folder_and_database():
         Database.in_process(cluster)
 
 
+def test_concurrent_jobs_keep_their_order_and_raise_their_failure(spark):
+    assert runtime.concurrently(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
+    with pytest.raises(ZeroDivisionError):
+        runtime.concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
 def test_a_table_that_is_not_small_is_not_fetched(spark):
     with pytest.raises(ValueError, match="at most 2 codes"):
         runtime.collect_bounded(spark.range(3), 2, "codes")

@@ -207,7 +207,7 @@ def test_streamed_quarters_follow_joint_filings_and_resubmissions(
         ("A", q1, 0.6124),
         ("B", q2, 0.6124),
     ]
-    assert rows_of(store.read(filings.REJECTED_SUBMISSIONS), "record_key") == [("1",)]
+    assert rows_of(store.read(tables.REJECTED_FROM_STREAM), "record_key") == [("1",)]
     stop_after("replace_keys", 1)
     with pytest.raises(StreamingQueryException, match="stopped"):
         after(("2", "{}"))

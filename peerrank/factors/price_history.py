@@ -37,6 +37,23 @@ def with_factors(prices: pa.Table) -> pa.Table:
     return prices.append_column("vol_6m", pa.array(logarithm))
 
 
+def with_month_end_factors(prices: pa.Table) -> pa.Table:
+    """Those rows of `with_factors` that hold some column's last value of a month."""
+    factors = with_factors(prices)
+    months = factors["date"].to_numpy().astype("datetime64[M]")
+    wanted = _last_of_month(months, np.arange(len(months)))
+    for column in factors.columns:
+        if column.null_count:
+            filled = np.flatnonzero(column.is_valid().to_numpy())
+            wanted = np.union1d(wanted, _last_of_month(months, filled))
+    return factors.take(wanted)
+
+
+def _last_of_month(months: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    newest_first = rows[::-1]
+    return newest_first[np.unique(months[newest_first], return_index=True)[1]]
+
+
 def _quantiles(values: np.ndarray, probabilities: float | tuple[float, ...]) -> np.ndarray:
     positions = np.multiply(probabilities, len(values) - 1)
     return np.interp(positions, np.arange(len(values)), np.sort(values))

@@ -38,17 +38,20 @@ def rolling_volatility(prices: DataFrame) -> DataFrame:
     return rolling_std(returns, "return", "volatility", "n_returns", VOLATILITY_ROWS, MIN_RETURNS)
 
 
-def price_factors(prices: DataFrame) -> DataFrame:
+def price_factors(prices: DataFrame, month_ends_only: bool = False) -> DataFrame:
     """Add the five price factors, filled and clipped per stock, with volatility as a logarithm.
 
     The values equal those of `momentum`, `rolling_volatility`, `impute_median` and `winsorize` by
     ticker. That chain takes four sorts and six exact percentiles over the largest table, so this
     job does the same in one vectorised step per stock, whose history the calendar bounds. Medians
     and bounds use the stock's whole history, later dates too.
+
+    `month_ends_only` returns just the rows that a month-end grid is made of, one in twenty.
     """
     added = [StructField(name, DoubleType()) for name in PRICE_FACTORS]
     schema = StructType([*prices.schema.toNullable(), *added])
-    return prices.groupBy("ticker").applyInArrow(price_history.with_factors, schema)
+    step = price_history.with_month_end_factors if month_ends_only else price_history.with_factors
+    return prices.groupBy("ticker").applyInArrow(step, schema)
 
 
 def recent_prices(prices: DataFrame) -> DataFrame:

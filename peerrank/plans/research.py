@@ -159,8 +159,8 @@ class Research:
         """Stage 4's factors at month end, for all matched stocks so as not to wait for stage 1."""
         window = self.settings.run_date, self.settings.price_start
         daily = quotes.build_prices(self.landed["daily_quotes"], self.companies, *window)
-        months = dataset.monthly_factors(prices.price_factors(daily), self.settings)
-        return materialize(months, "monthly-factors")
+        factors = prices.price_factors(daily, month_ends_only=True)
+        return materialize(dataset.monthly_factors(factors, self.settings), "monthly-factors")
 
     @_built_once
     def numeric_panel(self) -> DataFrame:

@@ -8,11 +8,13 @@ WITH traded AS (
     FROM traded AS this
     LEFT JOIN traded AS later
       ON later.ticker = this.ticker AND later.date = last_day(this.date + INTERVAL 6 MONTH)
+), reports AS (
+    SELECT *, report_date + (SELECT report_lag_days FROM run_settings) AS counts_from
+    FROM fundamental_factors
 ), sizeable AS (
     SELECT months.*, reports.* EXCLUDE (ticker),
            close * shares_outstanding AS market_cap, ln(close * shares_outstanding) AS log_market_cap
-    FROM months ASOF JOIN fundamental_factors AS reports
-      ON months.ticker = reports.ticker AND months.date >= reports.report_date
+    FROM months ASOF JOIN reports ON months.ticker = reports.ticker AND months.date >= counts_from
     WHERE close * shares_outstanding > 300000000
 ), filled AS (
     SELECT ticker, date, factor,

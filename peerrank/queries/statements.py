@@ -2,7 +2,8 @@
 
 The statements are written independently of the Spark code, in the plainest way that works on
 small data, and the tests compare the two. A statement reads the landed tables and may read other
-statements under their file names.
+statements under their file names. A first line `-- Here A means B.` has all of those read B
+wherever they name A.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _READS = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_STANDS_FOR = re.compile(r"^-- Here (\w+) means (\w+)\.")
 
 
 def statement_names() -> list[str]:
@@ -27,17 +29,18 @@ def statement(name: str) -> str:
 
 def with_dependencies(sql: str) -> str:
     """`sql` preceded by every statement that it reads, directly or not, as table expressions."""
+    sources = _sources() | {name: _sources()[other] for name, other in _STANDS_FOR.findall(sql)}
     needs: dict[str, list[str]] = {}
     pending = _statements_read(sql)
     while pending:
         name = pending.pop()
         if name not in needs:
-            needs[name] = _statements_read(_sources()[name])
+            needs[name] = _statements_read(sources[name])
             pending += needs[name]
     if not needs:
         return sql
     ordered = TopologicalSorter(needs).static_order()
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{_sources()[name]})" for name in ordered)
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{sources[name]})" for name in ordered)
     return f"WITH {definitions}\nSELECT * FROM (\n{sql})"
 
 

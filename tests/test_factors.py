@@ -11,6 +11,7 @@ from peerrank.factors.price_history import MOMENTUM_ROWS, VOLATILITY_FLOOR
 from peerrank.functions.numeric import divide_to_infinity, floored_log
 from peerrank.functions.sql import derive
 from peerrank.operators.cross_section import impute_median, winsorize
+from peerrank.settings import Settings
 from peerrank.sources.facts import AMOUNTS
 from tests.helpers import assert_same_rows, rows_of
 
@@ -121,6 +122,14 @@ def test_price_factors_equal_the_chain_of_general_operators(odd_prices):
     assert rows_of(unknown) == [("ALL_ZERO",), ("ONE_DAY",), ("TOO_SHORT",)]
 
 
+def test_month_end_rows_alone_give_the_same_grid(odd_prices):
+    grids = [
+        dataset.monthly_factors(prices.price_factors(odd_prices, month_ends_only), Settings())
+        for month_ends_only in (True, False)
+    ]
+    assert_same_rows(*grids)
+
+
 def test_current_momentum_is_the_last_row_of_the_full_history(odd_prices):
     full = prices.momentum(prices.rolling_volatility(odd_prices))
     current = prices.current_momentum(odd_prices)

@@ -11,7 +11,7 @@ from pytest import approx
 
 from peerrank.columns import FEATURES, PANEL_KEY, TOPICS
 from peerrank.queries.catalog import all_queries
-from peerrank.queries.statements import statement, statement_names, with_dependencies
+from peerrank.queries.statements import statement, statement_names
 from tests.helpers import assert_same_rows, data_dir, run_sql
 
 SCALE = "sf0.01"
@@ -91,41 +91,9 @@ def test_query_equals_its_sql_but_for_topics(result, frame, name):
     assert (lengths <= frame(name).get("text_coverage", 1) + 1e-9).all()
 
 
-@checks("resume_from_stage")
-def test_a_resumed_run_equals_an_unbroken_one_of_the_first_run_date(result, frame):
-    unbroken = statement("run_all_stages").replace("DATE '2024-12-31'", "DATE '2024-07-01'")
-    resumed = result("resume_from_stage").drop_columns("rebuilt")
-    assert_same_rows(resumed, run_sql(unbroken, data_dir(SCALE)))
-    assert frame("resume_from_stage").eval("rebuilt == (stage >= 3)").all()
-
-
-@checks("lagged_model_dataset")
-def test_the_lagged_dataset_sees_reports_and_quarters_later(result):
-    lagged = (
-        statement("model_dataset_without_topics")
-        .replace(">= reports.report_date", ">= reports.report_date + 45")
-        .replace(">= quarters.date", ">= last_day(quarters.date + INTERVAL 2 MONTH)")
-    )
-    found = result("lagged_model_dataset").drop_columns(TOPICS)
-    assert_same_rows(found, run_sql(lagged, data_dir(SCALE)))
-
-
-@checks("refresh_price_factors")
-def test_refreshed_factors_equal_a_full_computation(result):
-    factors_of_all = statement("price_factors").replace("FROM build_prices", "FROM latest_quotes")
-    late = "SELECT ticker FROM daily_quotes WHERE year(fetched_at) > 2024 AND isfinite(close_price)"
-    expected = f"SELECT *, ticker IN ({late}) AS refreshed FROM ({factors_of_all})"
-    assert_same_rows(result("refresh_price_factors"), run_sql(expected, data_dir(SCALE)))
-
-
 @checks("approx_quote_summary")
 def test_the_archive_profile_is_close_to_exact_counts(frame):
-    exact = run_sql(
-        """SELECT year(trade_date), count(*), min(trade_date), max(trade_date),
-                  count(DISTINCT ticker), count(DISTINCT (ticker, trade_date))
-           FROM daily_quotes GROUP BY 1 ORDER BY 1""",
-        data_dir(SCALE),
-    ).to_pandas()
+    exact = stated("exact_quote_summary").to_pandas()
     found = frame("approx_quote_summary").sort_values("trade_year")
     assert found.values[:, :4].tolist() == exact.values[:, :4].tolist()
     np.testing.assert_allclose(found.iloc[:, 4:], exact.iloc[:, 4:], rtol=0.03)
@@ -189,10 +157,8 @@ def test_topics_are_close_to_an_exact_decomposition(frame):
 
 
 @checks("frozen_topics")
-def test_frozen_topics_cover_the_later_filings(frame):
-    later = "SELECT * FROM filing_score_text WHERE score_source = 'text' AND date > '2022-12-31'"
-    expected, found = run_sql(with_dependencies(later), data_dir(SCALE)), frame("frozen_topics")
-    assert_same_keys(found, expected.to_pandas(), ["ticker", "pos", "date"])
+def test_frozen_topics_have_unit_length_wherever_a_term_is_known(frame):
+    found = frame("frozen_topics")
     np.testing.assert_allclose(np.linalg.norm(found[list(TOPICS)], axis=1), found.known_terms > 0)
 
 

@@ -22,6 +22,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The absolute address, which means the same on every machine and outside Hadoop."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def child_names(self) -> list[str]:
         """The names of the files and folders in this folder."""
         return [child.getPath().getName() for child in self._files.listStatus(self._path)]

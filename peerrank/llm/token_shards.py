@@ -83,7 +83,7 @@ def read_token_shards(spark: SparkSession, folder: str, keys: DataFrame | None =
     keys = keys.selectExpr("bigint(doc_id) AS doc_id", "bigint(copy) AS copy")
     asked = _with_part(keys, len(manifest["indexes"]))
     located = (
-        asked.repartition("part")
+        asked.repartitionById(len(manifest["indexes"]), F.col("part").cast("int"))
         .sortWithinPartitions("part")
         .mapInArrow(
             partial(_locate, folder=uri),
@@ -91,7 +91,7 @@ def read_token_shards(spark: SparkSession, folder: str, keys: DataFrame | None =
         )
     )
     return (
-        located.repartition("shard")
+        located.repartitionById(len(manifest["shards"]) or 1, "shard")
         .sortWithinPartitions("shard", "offset")
         .mapInArrow(
             partial(_fetch, folder=uri),

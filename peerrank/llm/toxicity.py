@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerrank.functions.sql import aggregate, derive, over
+from peerrank.functions.sql import aggregate, derive
 from peerrank.llm import crf
 from peerrank.llm.batches import SAFE_TEXT, lists_of, offsets_of, text_column
 from peerrank.llm.words import Words
+from peerrank.runtime import collect_bounded, materialize
 
 log = logging.getLogger(__name__)
 
@@ -171,8 +172,16 @@ def _training_sample(
     chosen = derive(toxic.union(clean), room=f"{max_chars} * IF(toxic, 0.25, 0.75)")
     texts = docs.selectExpr("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = aggregate(texts.where("length(text) <= room"), chosen.columns, text=f"max({SAFE_TEXT})")
-    filled = derive(texts, chars=f"sum(length(text)) {over(['toxic'], 'draw')}")
-    return filled.where("chars <= room").select("draw", "toxic", "text").toArrow().sort_by("draw")
+    texts = materialize(texts, "sample")
+
+    sizes = texts.selectExpr("draw", "toxic", "length(text) / room")
+    filled, last_draw = {True: 0, False: 0}, {True: "NULL", False: "NULL"}
+    for draw, is_toxic, share in sorted(collect_bounded(sizes, max_documents, "sampled documents")):
+        filled[is_toxic] += share
+        if filled[is_toxic] <= 1:
+            last_draw[is_toxic] = draw
+    fitting = texts.where(f"draw <= IF(toxic, {last_draw[True]}, {last_draw[False]})")
+    return fitting.select("draw", "toxic", "text").toArrow().sort_by("draw")
 
 
 def _without_copies(sample: pa.Table) -> pa.Table:

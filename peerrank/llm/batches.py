@@ -7,13 +7,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are some twenty times as large as the text that they describe.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The text as Python sees it: never null, and with broken UTF-8 replaced.
 SAFE_TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -31,7 +32,10 @@ def text_column(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_ty
             work = work or prepare()
             for rows in text_slices(texts):
                 yield work(texts[rows])
+        del work
+        release_memory()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(compute, result_type)(F.expr(SAFE_TEXT))
 
 
@@ -58,6 +62,20 @@ def flat_map(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
     return df.mapInArrow(compute, fields)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python a few slices at a time.
+
+    Spark's default of 64 MB is buffered several times over outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
+def release_memory() -> None:
+    """Hand back what a task has used, since its worker stays alive for later tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive row ranges that hold at most `SLICE_BYTES` besides their last text."""
     return slices_by_size(text_bytes(texts)[1])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,21 @@ from tokenizers import Tokenizer
 
 from peerrank.files import SharedPath
 from peerrank.functions.sql import aggregate, derive
-from peerrank.llm.batches import SAFE_TEXT, offsets_of, slices_by_size, text_slices
+from peerrank.llm.batches import (
+    SAFE_TEXT,
+    limit_batches,
+    offsets_of,
+    release_memory,
+    slices_by_size,
+    text_slices,
+)
 from peerrank.llm.chunks import ChunkCache, keeps_added_tokens, read_tokenizer
 from peerrank.llm.token_files import MANIFEST, SLOT, TokenFiles, new_file, write_index
 from peerrank.runtime import collect_bounded, small_table
 
 MAX_SHARDS = 1_000_000
+# The library keeps about a kilobyte for each chunk that it is given.
+_CHUNKS_AT_ONCE = 2048
 
 # `key_name` in SQL.
 _KEY = "concat(coalesce(string(doc_id), ''), '/', copy)"
@@ -62,6 +71,7 @@ def write_token_shards(
     ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
     ordered = ranged.sortWithinPartitions(*order).selectExpr("doc_id", f"{SAFE_TEXT} AS text")
     write = partial(_write_shard, folder=uri, encoder=partial(Encoder, definition, id_type, end_id))
+    limit_batches(spark)
     ordered.mapInArrow(write, _RECORD).write.parquet(f"{folder}/catalog")
 
     summaries = _shard_summaries(spark, folder)
@@ -109,12 +119,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str, id_type: str, end_id: int) -> None:
+        is_chunked = _is_byte_level(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type, self._end_id = np.dtype(id_type), end_id
-        is_chunked = _is_byte_level(json.loads(definition))
-        self._cache = ChunkCache(self._encode_chunks) if is_chunked else None
+        encode_chunks = partial(_encode_chunks, self._tokenizer, self._id_type)
+        self._cache = ChunkCache(encode_chunks) if is_chunked else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and how many each has."""
@@ -127,11 +138,15 @@ class Encoder:
             ids, offsets = np.concatenate(each), offsets_of(list(map(len, each)))
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoded.ids, self._id_type).tobytes()
-        edges = np.searchsorted(encoded.word_ids, np.arange(len(chunks) + 1))
-        return [data[start:end] for start, end in pairwise((edges * self._id_type.itemsize).tolist())]
+
+def _encode_chunks(tokenizer: Tokenizer, id_type: np.dtype, chunks: list[str]) -> list[bytes]:
+    results = []
+    for some in batched(chunks, _CHUNKS_AT_ONCE):
+        encoded = tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
+        data = np.array(encoded.ids, id_type).tobytes()
+        edges = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * id_type.itemsize
+        results += [data[start:end] for start, end in pairwise(edges.tolist())]
+    return results
 
 
 def _is_byte_level(definition: dict) -> bool:
@@ -168,6 +183,7 @@ def _write_shard(
                 }
                 written += len(ids)
                 yield pa.record_batch(records)
+    release_memory()
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:

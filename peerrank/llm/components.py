@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerrank.functions.sql import aggregate
-from peerrank.operators.groups import Grouping, with_aggregates
-from peerrank.runtime import materialize
+from peerrank.operators.joins import salted_join
+from peerrank.runtime import materialize, max_group_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,15 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("node", "target"), "links")
     n_links = n_changed = links.count()
     while n_changed:
-        # Large star: a node links its larger neighbours to the smallest node that it knows.
-        both_ways = links.select("node", "target").union(links.select("target", "node"))
-        upward = _with_smallest_target(both_ways, n_links).where("target > node")
-        moved = upward.selectExpr("target", "least(best, node)", "best < node")
+        # Large star: a link moves on to the smallest target of its own target.
+        moved = _with_smallest_target(links, "target", n_links).selectExpr(
+            "node", "coalesce(best, target) AS target", "best IS NOT NULL AS changed"
+        )
+        moved = materialize(aggregate(moved, ["node", "target"], changed="max(changed)"), "links")
 
         # Small star: a node keeps its smallest target, and links its other targets to that one.
-        downward = _with_smallest_target(moved.toDF("node", "target", "changed"), n_links)
-        distinct = aggregate(downward, ["node", "target", "best"], changed="max(changed)")
-        rewired = distinct.selectExpr(
+        rewired = _with_smallest_target(moved, "node", n_links).selectExpr(
             "IF(target = best, node, target)", "best", "changed OR target != best"
         )
         links = materialize(rewired.toDF("node", "target", "changed"), "links")
@@ -48,10 +48,9 @@ def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return root
 
 
-def _with_smallest_target(links: DataFrame, n_links: int) -> DataFrame:
-    """Add the node's smallest target as `best`. Hubs are looked for only if there could be any."""
-    by_node = Grouping(("node",), count=2 * n_links, largest=n_links)
-    if not by_node.fits_one_task(links):
-        links = materialize(links, "links")
-        by_node = Grouping.of(links, ["node"])
-    return with_aggregates(links, by_node, best="min(target)")
+def _with_smallest_target(links: DataFrame, end: str, n_links: int) -> DataFrame:
+    """Add as `best` the smallest target that the given end of each link has. It may be a hub."""
+    smallest = aggregate(links, ["node"], best="min(target)").toDF(end, "best")
+    if n_links <= max_group_rows(links.sparkSession):
+        return links.join(F.broadcast(smallest), end, "left")
+    return salted_join(links, smallest, [end], "left")

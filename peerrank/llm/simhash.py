@@ -78,7 +78,7 @@ def close_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFram
     tiles = aggregate(
         derive(met, low="least(salt, other)", high="greatest(salt, other)"),
         ["blocks", "bucket", "low", "high"],
-        members="collect_list(struct(fingerprint, node))",
+        members="sort_array(collect_list(struct(node, fingerprint)))",
     )
     shared = tiles.where("size(members) > 1").select("members")
     verify = partial(_spanning_links, max_distance=max_distance)
@@ -121,11 +121,10 @@ def _spanning_links(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tiles = batch.column("members")
-        prints, nodes = (field.to_numpy() for field in tiles.flatten().flatten())
+        nodes, prints = (field.to_numpy() for field in tiles.flatten().flatten())
         sizes = tiles.value_lengths().to_numpy()
         roots = nodes[_close_groups(prints.view(np.uint64), sizes, max_distance)]
-        nodes, roots = nodes[nodes != roots], roots[nodes != roots]
-        yield pa.record_batch({"node": np.maximum(nodes, roots), "target": np.minimum(nodes, roots)})
+        yield pa.record_batch({"node": nodes[nodes > roots], "target": roots[nodes > roots]})
 
 
 def _close_groups(prints: np.ndarray, sizes: np.ndarray, max_distance: int) -> np.ndarray:

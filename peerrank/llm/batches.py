@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,22 +24,36 @@ SAFE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 def text_column(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
     """A column computed from `text`, slice by slice.
 
-    `prepare` runs once in each task that has rows, and returns the function for its slices.
+    `prepare` runs once in each Python worker, and returns the function for its slices.
     """
+    spark = SparkSession.active()
+    prepared = once_per_worker(spark, prepare)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = None
         for texts in batches:
-            work = work or prepare()
             for rows in text_slices(texts):
-                yield work(texts[rows])
-        del work
+                yield prepared()(texts[rows])
         release_memory()
 
-    limit_batches(SparkSession.active())
+    limit_batches(spark)
     return F.arrow_udf(compute, result_type)(F.expr(SAFE_TEXT))
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], Any]:
+    """A function for tasks that returns what `build` made earlier in the same Python worker.
+
+    A worker holds on to a broadcast value for as long as its tasks use it, and then lets it go.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def built() -> Any:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return built
+
+
 def flat_map(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """All rows that `function` yields when it is called with the values of each row of `df`."""
     fields = StructType.fromDDL(schema)

@@ -1,20 +1,21 @@
-"""Tokenizing each distinct word of a task only once."""
+"""Tokenizing frequent words only once."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from peerrank.llm.batches import cut_bytes, text_bytes
-from peerrank.llm.words import is_alphanumeric, is_space
+from peerrank.llm.batches import cut_bytes, offsets_of, text_bytes
+from peerrank.llm.words import is_alphanumeric, is_space, scrambled
 
-# The cache starts afresh beyond this size, counting a fixed overhead for each entry.
-MAX_CACHE_BYTES = 128 << 20
-_ENTRY_BYTES = 140
+CACHE_SLOTS = 1 << 20
+# A slot holds a chunk of fewer bytes than this, and then its length.
+KEY_BYTES = 24
 
 
 def read_tokenizer(path: str) -> str:
@@ -28,30 +29,42 @@ def read_tokenizer(path: str) -> str:
 class ChunkCache:
     """Turns texts into bytes chunk by chunk, and remembers what each chunk gave.
 
-    `convert` maps a list of chunks to their bytes.
+    `convert` maps a list of chunks to their bytes. The cache is a hash table of fixed size, where a
+    new chunk takes over its slot. Results of `result_bytes` or more are not kept.
     """
 
-    def __init__(self, convert: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(
+        self, convert: Callable[[list[str]], list[bytes]], result_bytes: int = 2 * KEY_BYTES
+    ) -> None:
         self._convert = convert
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._keys = np.zeros((CACHE_SLOTS, KEY_BYTES // 8), np.uint64)
+        self._results = np.zeros((CACHE_SLOTS, result_bytes), np.uint8)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts end to end, and the offsets that part them."""
         chunks, first_chunks = split_chunks(texts)
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._size > MAX_CACHE_BYTES:
-            self._known, self._size = {}, 0
-        results = list(map(self._known.get, distinct))
-        missing = [place for place, result in enumerate(results) if result is None]
-        new = [distinct[place] for place in missing]
-        for place, chunk, result in zip(missing, new, self._convert(new), strict=True):
-            self._known[chunk] = results[place] = result
-        self._size += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
-        data, offsets = text_bytes(pa.array(results, pa.large_binary()).take(encoded.indices))
+        data, offsets = text_bytes(self._converted(encoded.dictionary).take(encoded.indices))
         return data, offsets[first_chunks]
 
+    def _converted(self, chunks: pa.Array) -> pa.Array:
+        padded, has_key = _as_rows(chunks, KEY_BYTES)
+        keys = padded.view(np.uint64)
+        hashes = reduce(lambda mixed, part: scrambled(mixed ^ part), keys.T, 0)
+        slots = (hashes % CACHE_SLOTS).astype(np.int64)
+        is_known = has_key & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        recalled = _from_rows(self._results.take(slots[known], axis=0))
+        unknown = chunks.take(new).to_numpy(zero_copy_only=False).tolist()
+        computed = pa.array(self._convert(unknown), pa.large_binary())
+
+        results, fits = _as_rows(computed, self._results.shape[1])
+        kept = np.flatnonzero(fits & has_key[new])
+        taken, firsts = np.unique(slots[new[kept]], return_index=True)
+        self._keys[taken], self._results[taken] = keys[new[kept[firsts]]], results[kept[firsts]]
+        in_order = np.argsort(np.concatenate([known, new]), kind="stable")
+        return pa.concat_arrays([recalled, computed]).take(in_order)
+
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts, and the number of each text's first chunk.
@@ -79,3 +92,18 @@ def keeps_added_tokens(definition: dict) -> bool:
     options = ("lstrip", "rstrip", "single_word", "normalized")
     chunks, _ = split_chunks(pa.array([f"a{token['content']}" for token in added], pa.string()))
     return len(chunks) == len(added) and not any(t[option] for t in added for option in options)
+
+
+def _as_rows(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each value padded to a row that ends in its length, and whether it is short enough."""
+    data, offsets = text_bytes(values)
+    lengths = np.diff(offsets)
+    fits, rows = lengths < width, np.zeros((len(values), width), np.uint8)
+    rows[:, -1] = lengths * fits
+    rows[np.arange(width, dtype=np.uint8) < rows[:, -1:]] = data[np.repeat(fits, lengths)]
+    return rows, fits
+
+
+def _from_rows(rows: np.ndarray) -> pa.Array:
+    data = rows[np.arange(rows.shape[1], dtype=np.uint8) < rows[:, -1:]]
+    return cut_bytes(data, offsets_of(rows[:, -1]), pa.large_binary())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import json
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -72,8 +71,6 @@ def _from_tables(
     check_supported(json.loads(definition))
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        # The memos of this worker's previous task refer to themselves, so they are still around.
-        gc.collect()
         steps_of = ChunkCache(ChunkPrefixes(definition).steps)
         return lambda texts: summarize(_tables(*steps_of(texts)))
 

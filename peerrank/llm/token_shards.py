@@ -7,7 +7,7 @@ must lie on a file system that all of them share and that Arrow can open.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, chain, groupby, pairwise
 
@@ -24,6 +24,7 @@ from peerrank.llm.batches import (
     SAFE_TEXT,
     limit_batches,
     offsets_of,
+    once_per_worker,
     release_memory,
     slices_by_size,
     text_slices,
@@ -70,7 +71,8 @@ def write_token_shards(
     )
     ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
     ordered = ranged.sortWithinPartitions(*order).selectExpr("doc_id", f"{SAFE_TEXT} AS text")
-    write = partial(_write_shard, folder=uri, encoder=partial(Encoder, definition, id_type, end_id))
+    encoder = once_per_worker(spark, partial(Encoder, definition, id_type, end_id))
+    write = partial(_write_shard, folder=uri, encoder=encoder)
     limit_batches(spark)
     ordered.mapInArrow(write, _RECORD).write.parquet(f"{folder}/catalog")
 
@@ -114,8 +116,8 @@ def read_token_shards(spark: SparkSession, folder: str, keys: DataFrame | None =
 class Encoder:
     """Turns slices of texts into ids with the `tokenizers` library.
 
-    A byte-level tokenizer never merges across the chunks of `split_chunks`, so it is asked about
-    each distinct chunk only once. Any other tokenizer gets the whole texts.
+    A byte-level tokenizer never merges across the chunks of `split_chunks`, so it is asked only
+    about chunks that are not cached. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str, id_type: str, end_id: int) -> None:
@@ -125,7 +127,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._id_type, self._end_id = np.dtype(id_type), end_id
         encode_chunks = partial(_encode_chunks, self._tokenizer, self._id_type)
-        self._cache = ChunkCache(encode_chunks) if is_chunked else None
+        self._cache = ChunkCache(encode_chunks, 12 * self._id_type.itemsize) if is_chunked else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and how many each has."""
@@ -157,7 +159,7 @@ def _is_byte_level(definition: dict) -> bool:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: partial[Encoder]
+    batches: Iterator[pa.RecordBatch], folder: str, encoder: Callable[[], Encoder]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return

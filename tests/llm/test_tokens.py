@@ -95,6 +95,14 @@ def test_encoding_chunk_by_chunk_equals_encoding_whole_texts(encoder, texts):
     assert each == [[*library_ids(name, text), 2] for text in texts]
 
 
+def test_a_crowded_cache_never_confuses_two_chunks(monkeypatch):
+    monkeypatch.setattr("peerrank.llm.chunks.CACHE_SLOTS", 16)
+    shout = ChunkCache(lambda chunks: [chunk.upper().encode() for chunk in chunks], result_bytes=9)
+    for seed in range(30):
+        text = f"{sentence(seed % 3, 20)} a a\x00 {'long' * 6}{seed}"
+        assert shout(pa.array([text]))[0].tobytes().decode() == text.upper()
+
+
 @pytest.mark.parametrize("n_keys", [0, 1, 2, 50_000])
 def test_the_hash_is_perfect_minimal_and_small(n_keys):
     keys = np.random.default_rng(1).integers(2**64, size=(n_keys, 2), dtype=np.uint64)

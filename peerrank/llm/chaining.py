@@ -161,6 +161,7 @@ def _wavefronts(words: list[str], source: list[str]) -> Iterator[dict[int, int]]
         yield front
         reached = {}
         for shift, length in front.items():
-            for moved, longer in ((shift, length + 1), (shift - 1, length + 1), (shift + 1, length)):
+            edited = (shift, length + 1), (shift - 1, length + 1), (shift + 1, length)
+            for moved, longer in edited:
                 if reached.get(moved, -1) < longer <= min(len(words), len(source) - moved):
                     reached[moved] = longer

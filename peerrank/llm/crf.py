@@ -112,7 +112,7 @@ def _messages(odds: np.ndarray, stay: float, linked: np.ndarray) -> np.ndarray:
 
 
 def _minimize(objective: Callable, point: np.ndarray, tolerance: float = 1e-3) -> np.ndarray:
-    """L-BFGS with backtracking, until three steps in a row gain less than `tolerance` of the loss."""
+    """L-BFGS with backtracking, until three steps gain less than `tolerance` of the loss."""
     loss, gradient = objective(point)
     memory, losses = deque(maxlen=8), [loss]
     while gradient.any() and (len(losses) < 4 or losses[-4] - loss > tolerance * abs(loss)):

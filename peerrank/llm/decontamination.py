@@ -159,7 +159,7 @@ def _matches_by_index(
         raise ValueError("shingles need a word, and the threshold lies above 0 and up to 1")
     distinct = items.selectExpr("item_id", f"{SAFE_TEXT} AS text").distinct()
     sized = running_totals(derive(distinct, chars="length(text) + 1"), ["chars"], distinct.columns)
-    numbered = materialize(derive(sized, index=f"(chars_so_far - chars) div {index_chars}"), "items")
+    numbered = materialize(derive(sized, index=f"(chars_so_far - chars) div {index_chars}"))
     for number in range(aggregate(numbered, n="coalesce(max(index), 0) + 1").first().n):
         held = numbered.where(f"index = {number}").select("item_id", "text").toArrow()
         index = ContainmentIndex(held, shingle_words, threshold)

@@ -68,10 +68,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, its source's size and target, and the words that the mix takes."""
     docs = read_documents(spark, data_dir)
-    sized = materialize(docs.selectExpr("doc_id", "source", f"{mixing.WORD_COUNT} AS size"), "sizes")
+    sized = materialize(docs.selectExpr("doc_id", "source", f"{mixing.WORD_COUNT} AS size"))
     plan = mix_plan(mixing.source_sizes(sized, "size"))
     # Every document is listed once with no copy, so that those left out keep their row.
-    listed = sized.selectExpr("*", "0 AS copies").union(mixing.mix(sized, plan).selectExpr("*", "1"))
+    emitted = mixing.mix(sized, plan).selectExpr("*", "1 AS copies")
+    listed = emitted.union(sized.selectExpr("*", "0 AS copies"))
     counted = aggregate(listed, sized.columns, copies="sum(copies)")
     return mixing.with_plan(counted, plan).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
@@ -119,7 +120,8 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards in scratch space, and describe what is read back."""
-    return write_and_verify(read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens"))
+    docs = read_table(spark, data_dir, "documents")
+    return write_and_verify(docs, scratch_folder(spark, "tokens"))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

@@ -74,7 +74,8 @@ def close_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> DataFram
     keys = f"transform({literal(masks)}, mask -> fingerprint & mask)"
     entries = nodes.selectExpr("fingerprint", "node", f"posexplode({keys}) AS (blocks, bucket)")
     salted = Salting.of(entries, ["blocks", "bucket"], tile_rows).deal(entries, "fingerprint")
-    met = derive(salted, other="explode(filter(sequence(0, parts - 1), p -> p != salt OR parts = 1))")
+    others = "filter(sequence(0, parts - 1), part -> part != salt OR parts = 1)"
+    met = derive(salted, other=f"explode({others})")
     tiles = aggregate(
         derive(met, low="least(salt, other)", high="greatest(salt, other)"),
         ["blocks", "bucket", "low", "high"],

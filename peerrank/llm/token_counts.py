@@ -51,7 +51,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, budget: int) -> DataFrame
 
     found = _from_tables(tokenizer_path, answers, ", ".join(f"{name} bigint" for name in fields))
     n_bytes = F.expr("bigint(octet_length(coalesce(text, ''))) AS n_bytes")
-    return docs.select("doc_id", n_bytes, found.alias("found")).select("doc_id", "n_bytes", "found.*")
+    counted = docs.select("doc_id", n_bytes, found.alias("found"))
+    return counted.select("doc_id", "n_bytes", "found.*")
 
 
 def tokens_up_to(table: str, chars: str) -> str:

@@ -69,7 +69,7 @@ def write_token_shards(
         "spark_partition_id() AS origin",
         "text",
     )
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*((shards, *order) if shards else order))
     ordered = ranged.sortWithinPartitions(*order).selectExpr("doc_id", f"{SAFE_TEXT} AS text")
     encoder = once_per_worker(spark, partial(Encoder, definition, id_type, end_id))
     write = partial(_write_shard, folder=uri, encoder=encoder)
@@ -78,7 +78,8 @@ def write_token_shards(
 
     summaries = _shard_summaries(spark, folder)
     manifest = {"id_type": id_type, "end_id": end_id, "shards": _shard_entries(summaries)}
-    manifest["indexes"] = _write_indexes(_catalog(spark, folder, manifest), uri, len(summaries) or 1)
+    catalog = _catalog(spark, folder, manifest)
+    manifest["indexes"] = _write_indexes(catalog, uri, len(summaries) or 1)
     SharedPath(spark, f"{folder}/{MANIFEST}").create_text(json.dumps(manifest))
 
 

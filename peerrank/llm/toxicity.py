@@ -31,7 +31,7 @@ MAX_VOTES = 3
 # Marginals below this are the hum of ordinary words, which must not add up in a long text.
 BACKGROUND = 0.02
 
-_NEGLIGIBLE_WEIGHT = 1e-3
+_NEGLIGIBLE = 1e-3
 _SKETCH_SIZE = 8
 _USUAL_WORDS = 100
 _ASSESSMENT = "struct<score: double, spans: array<struct<start: int, end: int, score: double>>>"
@@ -57,7 +57,7 @@ class ToxicityModel:
         weights, bias, coupling = crf.fit(features, words.codes, tags, _links(words), penalty)
         by_slice = np.split(weights, offsets_of(list(map(len, names)))[1:-1])
         tables = [
-            pa.table({"feature": feature, "weight": weight}).filter(abs(weight) > _NEGLIGIBLE_WEIGHT)
+            pa.table({"feature": feature, "weight": weight}).filter(abs(weight) > _NEGLIGIBLE)
             for feature, weight in zip(names, by_slice)
         ]
         return cls(tables, bias, coupling)

@@ -75,7 +75,8 @@ def test_texts_and_roles_that_imitate_markers_come_back_unchanged(table):
         (rng.choice(["assistant", None, "".join(rng.choices(bits, k=2))]), text)
         for text in ("".join(rng.choices(bits, k=n % 9)) for n in range(400))
     ]
-    windows = read_back(format_conversations(table([(1, n, *t) for n, t in enumerate(said)], TURNS)))
+    turns = table([(1, n, *turn) for n, turn in enumerate(said)], TURNS)
+    windows = read_back(format_conversations(turns))
     assert [tuple(turn) for window in windows for turn in window.new] == said
     assert "".join(w.loss for w in windows) == "".join(t for r, t in said if r == "assistant")
 
@@ -92,7 +93,8 @@ def test_digests_cover_nulls_ties_repeats_and_a_very_long_turn(table):
         (7, 5, "system", "alone"),
     ]
     digests = conversation_digests(format_conversations(table(rows, TURNS)))
-    transcript = "user\na\nuser\nb\nassistant\n\n" + f"assistant\n{long}\n" * 2 + "assistant\nlast\n"
+    transcript = "user\na\nuser\nb\nassistant\n\n"
+    transcript += f"assistant\n{long}\n" * 2 + "assistant\nlast\n"
 
     def sha(text):
         return hashlib.sha256(text.encode()).hexdigest()

@@ -81,7 +81,8 @@ def test_token_counts(spark):
 def test_benchmark_leaks(spark):
     items = column(LARGER, "benchmark", "item_id", "text")
     expected = contained_pairs(texts_of(LARGER).items(), items.items())
-    assert expected and rows_of(queries.benchmark_leaks(spark, LARGER).drop("containment")) == expected
+    assert expected
+    assert rows_of(queries.benchmark_leaks(spark, LARGER).drop("containment")) == expected
 
 
 def test_toxicity_scores_are_right_on_held_out_labels_and_never_depend_on_them(spark, tmp_path):
@@ -93,7 +94,8 @@ def test_toxicity_scores_are_right_on_held_out_labels_and_never_depend_on_them(s
     assert np.mean(right) >= 0.97
 
     flipped = [toxic ^ (doc_id in held_out) for doc_id, toxic in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    relabelled = pa.table({"doc_id": list(labels), "toxic": flipped})
+    pq.write_table(relabelled, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{LARGER}/documents.parquet")
     again = queries.toxicity_scores(spark, str(tmp_path))
     assert rows_of(again, "doc_id", "held_out", "score") == scored

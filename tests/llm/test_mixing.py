@@ -16,7 +16,7 @@ SOURCES = "source string, source_size bigint, weight double"
 def reshared_targets(sources, budget, max_repeats):
     """Fill the sources that overflow and share out the rest, until none overflows."""
     targets = {}
-    while open_ones := [(name, size, weight) for name, size, weight in sources if name not in targets]:
+    while open_ones := [source for source in sources if source[0] not in targets]:
         level = (budget - sum(targets.values())) / sum(weight for *_, weight in open_ones)
         full = {n: max_repeats * size for n, size, w in open_ones if level * w > max_repeats * size}
         targets |= full or {name: level * weight for name, _, weight in open_ones}

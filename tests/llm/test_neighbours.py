@@ -39,7 +39,7 @@ def test_clustered_vectors_need_few_candidates_and_blocks_change_nothing(table):
 
 
 def test_trees_ascend_together_from_the_longest_match():
-    forest = np.array([[0b0001, 0b0100, 0b0110, 0b1100], [0b0000, 0b1000, 0b1001, 0b1111]], np.uint64)
+    forest = np.uint64([[0b0001, 0b0100, 0b0110, 0b1100], [0b0000, 0b1000, 0b1001, 0b1111]])
     probes = np.array([[0b0111] * 3, [0b1011] * 3], np.uint64)
     starts, ends = prefix_ranges(forest << 60, probes << 60, np.array([1, 2, 99]), at_least=1)
     assert starts.T.tolist() == [[2, 3], [1, 1], [0, 0]]

@@ -14,7 +14,12 @@ from tokenizers import Tokenizer
 from peerrank.llm.chunks import ChunkCache, read_tokenizer
 from peerrank.llm.perfect_hash import PerfectHash
 from peerrank.llm.prefix_bpe import ChunkPrefixes
-from peerrank.llm.token_counts import count_tokens, longest_prefix, prefix_token_counts, tokens_up_to
+from peerrank.llm.token_counts import (
+    count_tokens,
+    longest_prefix,
+    prefix_token_counts,
+    tokens_up_to,
+)
 from peerrank.llm.token_files import TokenFiles
 from peerrank.llm.token_shards import Encoder, read_token_shards, write_token_shards
 from tests.helpers import rows_of
@@ -65,7 +70,8 @@ def test_the_prefixes_of_vocabulary_words_are_counted_right(prefix_counts):
 
 def test_counts_and_budget_answers_for_odd_rows(table):
     short = sentence(1, 30)
-    rows = [(1, None), (2, ""), (3, short), (3, short), (None, "x" * 50_000), (4, sentence(2, 9000))]
+    rows = [(1, None), (2, ""), (3, short), (3, short)]
+    rows += [(None, "x" * 50_000), (4, sentence(2, 9000))]
     docs = with_clashes(table(rows, DOCS))
     counts = count_tokens(docs, WORD_BPE, budget=20)
     expected = [(n, len((t or "").encode()), len(library_ids(WORD_BPE, t))) for n, t in rows]
@@ -115,7 +121,8 @@ def test_shards_hold_every_row_in_id_order_and_answer_by_key(spark, table, tmp_p
     rows = [(None, "nameless")] * 2 + [(-5, None), (0, ""), (1, sentence(0, 60_000))]
     rows += [(7, "hot <|endoftext|>")] * 150 + [(n, sentence(n, n % 9)) for n in range(10, 110)]
     folder = tmp_path / "token files"
-    write_token_shards(with_clashes(table(rows[::-1], DOCS)).repartition(6), str(folder), BYTE_BPE, 2, 8)
+    docs = with_clashes(table(rows[::-1], DOCS)).repartition(6)
+    write_token_shards(docs, str(folder), BYTE_BPE, end_id=2, shards=8)
 
     ids = [[*library_ids(BYTE_BPE, text), 2] for _, text in rows]
     shards = list(filter(None, json.loads((folder / "manifest.json").read_text())["shards"]))
@@ -130,7 +137,8 @@ def test_shards_hold_every_row_in_id_order_and_answer_by_key(spark, table, tmp_p
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in read] == ids
 
     keys = table([(7, 149), (7, 150), (999, 0), (None, 1), (7, None)], "doc_id bigint, copy int")
-    assert rows_of(read_token_shards(spark, str(folder), keys), *keys.columns) == [(None, 1), (7, 149)]
+    fetched = read_token_shards(spark, str(folder), keys)
+    assert rows_of(fetched, *keys.columns) == [(None, 1), (7, 149)]
     files = TokenFiles(str(folder))
     assert files.get(109).tolist() == ids[-1] and files.get(None, 1).tolist() == ids[0]
     assert all(files.get(absent) is None for absent in range(200, 400))

@@ -43,7 +43,8 @@ def test_verdicts_equal_those_of_trying_every_rule(table):
 
 def test_odd_urls_and_rules(table):
     long = "/p" * 100_000
-    urls = [None, "", "a.test/", "x://a.test", "x://a.test#/p", f"x://É.A.test{long}", "x://b.test/p"]
+    urls = [None, "", "a.test/", "x://a.test", "x://a.test#/p"]
+    urls += [f"x://É.A.test{long}", "x://b.test/p"]
     rules = [("A.test", "p", "allow"), ("b.test", None, "allow"), ("b.test", "", "block")]
     rules += [(None, "/", "allow"), ("", "", "allow"), ("test", "", None)]
     pages = table([*enumerate(urls), (None, urls[-1]), (None, urls[-1])], PAGES)

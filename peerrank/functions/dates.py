@@ -8,6 +8,7 @@ _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _ONLY_DAY = literal(rf"^{_DAY}\z")
 _LEADING_DAY = literal(rf"^\s*({_DAY})(?:[\sT]|\z)")
 _ENDS_WITH_ZONE = literal(r":\d{2}(\.\d+)? ?(Z|[+-]\d{2}(:?\d{2})?)\s*\z")
+_ENDS_AT_MINUTE = literal(r"([T ]\d{1,2}:\d{2})(?= ?[Z+-])")
 _SECONDS_PER_DAY = 86_400
 
 
@@ -23,7 +24,9 @@ def wall_clock_date(text: str) -> str:
 
 def utc_date(text: str) -> str:
     """The date in UTC of the moment that the text names; without a zone, the date it shows."""
-    seconds = f"unix_seconds(try_cast({text} AS TIMESTAMP))"
+    # Spark accepts a zone only after seconds.
+    complete = f"regexp_replace({text}, {_ENDS_AT_MINUTE}, '$1:00')"
+    seconds = f"unix_seconds(try_cast({complete} AS TIMESTAMP))"
     in_utc = f"date_from_unix_date(int(floor({seconds} / {_SECONDS_PER_DAY})))"
     return f"coalesce(IF({text} RLIKE {_ENDS_WITH_ZONE}, {in_utc}, NULL), {wall_clock_date(text)})"
 

@@ -30,7 +30,8 @@ _BY_BARE_NAME = literal(f"^({'|'.join(sorted(_BARE, key=len, reverse=True))})")
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>"""
 _ANY_TAG = literal(f"</?[A-Za-z]{_TAG_REST}")
 _UNSEEN = literal(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>")
-_FIRST_TABLE = literal(rf"(?is)<table(?=[\s>]){_TAG_REST}(.*?)(?:</table\s*>|\z)")
+_BEFORE_TABLE_TAG = literal(r"(?i)(?=</?table[\s>])")
+_OPENS_TABLE = literal(r"(?i)^<table[\s>]")
 _ROW_START = literal(rf"(?i)<tr(?=[\s>]){_TAG_REST}")
 _CELL_START = literal(rf"(?i)<t[dh](?=[\s/>]){_TAG_REST}")
 _CELL_END = literal(r"(?is)</t[dhr]\s*>.*")
@@ -70,8 +71,21 @@ def _numbered_character(piece: str) -> str:
 
 
 def first_table_rows(page: str) -> str:
-    """The markup of each row of the page's first table. Closing tags are optional, as in HTML."""
-    table = f"regexp_extract(regexp_replace({page}, {_UNSEEN}, ''), {_FIRST_TABLE})"
+    """The markup of each row of the page's first table. Closing tags are optional, as in HTML.
+
+    A table within a cell loses its tags, so it adds to that cell's text but starts no row.
+    """
+    pieces = f"split(regexp_replace({page}, {_UNSEEN}, ''), {_BEFORE_TABLE_TAG})"
+    depth = f"seen.depth + IF(part RLIKE {_OPENS_TABLE}, 1, -1)"
+    table = f"""aggregate(
+        {pieces},
+        struct(0 AS depth, '' AS markup),
+        (seen, part) -> CASE
+            WHEN {depth} <= 0 OR seen.depth = 0 AND seen.markup <> ''
+            THEN struct(0 AS depth, seen.markup AS markup)
+            ELSE struct({depth} AS depth, seen.markup
+                || IF({depth} = 1, part, regexp_replace(part, {_ANY_TAG}, '')) AS markup) END,
+        seen -> seen.markup)"""
     return _pieces_after(table, _ROW_START)
 
 

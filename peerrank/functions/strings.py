@@ -10,6 +10,7 @@ CIK_DIGITS = 10
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _SPACE_RUN = literal(f"{_SPACE}+")
 _OUTER_SPACE = literal(rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z")
+_DIGITS = literal(r"^\d+\z")
 _NUMBER = literal(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,4})?\s*\z")
 
 
@@ -35,6 +36,12 @@ def to_whole_number(text: str) -> str:
     return f"IF({is_whole}, try_cast({exact} AS BIGINT), NULL)"
 
 
+def to_digits(text: str) -> str:
+    """The digits of the natural number that the text spells, however long, else null."""
+    spelled = f"IF({text} RLIKE {_DIGITS}, {text}, string({to_whole_number(text)}))"
+    return f"nullif(regexp_extract({spelled}, {_DIGITS}, 0), '')"
+
+
 def normalize_ticker(symbol: str) -> str:
     """An index page's share class notation (BRK.B) in the form other sources use (BRK-B)."""
     return f"replace({symbol}, '.', '-')"

@@ -1,32 +1,44 @@
 """Strict parsing of landed JSON, so that one bad download is set aside and never half-read.
 
 On its own, `from_json` ignores whatever follows the first value and returns the leading members
-of a document that was cut off. A payload is therefore parsed inside an envelope whose last member
-can only be reached if the payload is exactly one complete value.
+of a document that was cut off. A payload is therefore parsed inside an envelope, which comes out
+with exactly its own members only if the payload is one complete value. The envelope's names are
+random, so no payload can imitate them.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StructType
 
-from peerrank.functions.sql import derive, derive_once, literal
+from peerrank.functions.sql import derive_once, literal, quoted
 
 _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'trouble')"
 _ANY_OBJECT = "struct<>"
 _HAS_CONTENT = literal(r"\P{IsWhite_Space}")
+_OPENS_OBJECT = literal(r"^\s*\{")
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
-def parse_payloads(landed: DataFrame, schema: str) -> DataFrame:
-    """Replace `payload` by `document` of the declared type, leaving out unreadable payloads.
+def read_payloads(landed: DataFrame, schema: str) -> DataFrame:
+    """Add `document` of the declared type, which is null if the payload is unreadable.
 
-    A member of an unexpected type becomes null and the document is kept. Only a payload on which
-    the parser met trouble is read a second time, to tell such a member from broken syntax.
+    A member of an unexpected type becomes null and costs the document nothing else. Only a payload
+    on which the parser met trouble is read again, to tell such a member from broken syntax.
     """
     parsed = derive_once(landed, _envelope=_parse_in_envelope(schema))
-    readable = parsed.where(
-        f"{_is_whole('_envelope')} AND (_envelope.trouble IS NULL OR {_is_json_object()})"
-    )
-    return derive(readable, document="_envelope.content[0]").drop("payload", "_envelope")
+    document = f"""CASE
+        WHEN {_is_whole("_envelope")} THEN {_content("_envelope")}[0]
+        WHEN {_is_json_object()} THEN {_level_by_level("payload", DataType.fromDDL(schema))} END"""
+    return derive_once(parsed, document=document).drop("_envelope")
+
+
+def parse_payloads(landed: DataFrame, schema: str) -> DataFrame:
+    """The readable rows with `document` for `payload`. Rows that were read already may be given."""
+    read = landed if "document" in landed.columns else read_payloads(landed, schema)
+    return read.where("document IS NOT NULL").drop("payload")
 
 
 def readable_payloads(landed: DataFrame) -> DataFrame:
@@ -36,7 +48,8 @@ def readable_payloads(landed: DataFrame) -> DataFrame:
 
 def rejected_payloads(landed: DataFrame, source_table: str, key: str) -> DataFrame:
     """All other rows, each with a reason and its payload."""
-    return landed.where(f"NOT coalesce({_is_json_object()}, false)").selectExpr(
+    is_read = "document IS NOT NULL" if "document" in landed.columns else _is_json_object()
+    return landed.where(f"NOT coalesce({is_read}, false)").selectExpr(
         f"{literal(source_table)} AS source_table",
         f"string({key}) AS record_key",
         f"IF(payload RLIKE {_HAS_CONTENT}, 'malformed', 'missing') AS reason",
@@ -46,15 +59,48 @@ def rejected_payloads(landed: DataFrame, source_table: str, key: str) -> DataFra
 
 
 def _parse_in_envelope(schema: str) -> str:
-    envelope = literal(f"content array<{schema}>, closed boolean, trouble string")
-    wrapped = """concat('{"content":[', payload, '],"closed":true}')"""
+    envelope = literal(f"{_SEAL} map<string, array<{schema}>>, trouble string")
+    wrapped = f"""concat('{{"{_SEAL}":{{"content":[', payload, '],"{_SEAL}":[]}}}}')"""
     return f"from_json({wrapped}, {envelope}, {_STRICT})"
 
 
+def _content(envelope: str) -> str:
+    return f"{envelope}.{_SEAL}['content']"
+
+
 def _is_whole(envelope: str) -> str:
-    content = f"{envelope}.content"
-    return f"({envelope}.closed AND size({content}) = 1 AND get({content}, 0) IS NOT NULL)"
+    content, members = _content(envelope), f"map_keys({envelope}.{_SEAL})"
+    return f"""({envelope}.trouble IS NULL AND {members} = array('content', '{_SEAL}')
+        AND size({content}) = 1 AND get({content}, 0) IS NOT NULL)"""
 
 
 def _is_json_object() -> str:
     return f"exists(array({_parse_in_envelope(_ANY_OBJECT)}), parsed -> {_is_whole('parsed')})"
+
+
+def _level_by_level(text: str, kind: DataType, depth: int = 0) -> str:
+    """Parse each level into JSON texts first, so that a mistyped member spares its siblings."""
+    member = f"member_{depth}"
+
+    def parsed(inner: str, inner_kind: DataType) -> str:
+        return _level_by_level(inner, inner_kind, depth + 1)
+
+    match kind:
+        case MapType():
+            members = f"from_json({text}, 'map<string, string>')"
+            value = parsed(member, kind.valueType)
+            return f"transform_values({members}, (name_{depth}, {member}) -> {value})"
+        case ArrayType():
+            element = parsed(member, kind.elementType)
+            return f"transform(from_json({text}, 'array<string>'), {member} -> {element})"
+        case StructType() if all(isinstance(field.dataType, AtomicType) for field in kind):
+            return f"from_json({text}, {literal(kind.json())})"
+        case StructType():
+            texts = literal(", ".join(f"{quoted(name)} string" for name in kind.names))
+            fields = ", ".join(
+                f"{parsed(f'{member}.{name}', field.dataType)} AS {name}"
+                for name, field in zip(map(quoted, kind.names), kind)
+            )
+            whole = f"transform(array(from_json({text}, {texts})), {member} -> struct({fields}))[0]"
+            return f"IF({text} RLIKE {_OPENS_OBJECT}, {whole}, NULL)"
+    return f"try_cast({text} AS {kind.simpleString()})"

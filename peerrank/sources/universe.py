@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from peerrank.functions.markup import cell_text, first_table_rows, row_cells
 from peerrank.functions.sql import aggregate, derive, derive_once, literal
-from peerrank.functions.strings import normalize_ticker, pad_cik
+from peerrank.functions.strings import normalize_ticker, pad_cik, to_digits
 from peerrank.operators.joins import salted_join
 from peerrank.sources.payloads import parse_payloads
 
@@ -34,11 +34,12 @@ def universe_tickers(pages: DataFrame) -> DataFrame:
 
 
 def cik_lookup(cik_maps: DataFrame) -> DataFrame:
-    """(ticker, cik), where the last entry of the latest map wins."""
+    """(ticker, cik), where the last entry of the latest map wins among those with a number."""
     entries = (
         parse_payloads(cik_maps, CIK_MAP_SCHEMA)
         .selectExpr("map_id", "posexplode(map_values(document)) AS (pos, entry)")
         .selectExpr("map_id", "pos", f"inline(array(from_json(entry, '{CIK_ENTRY_SCHEMA}')))")
+        .selectExpr("map_id", "pos", "ticker", f"{to_digits('cik_str')} AS cik_str")
         .dropna()
     )
     latest = aggregate(entries, ["ticker"], cik="max_by(cik_str, struct(map_id, pos))")

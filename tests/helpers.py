@@ -16,6 +16,8 @@ from peerrank.sources.landed import SCHEMAS
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -99,6 +99,11 @@ def test_dates_of_timestamps_do_not_depend_on_the_session_zone(evaluate, configu
     assert evaluate(dates.utc_date("x"), ["date", "2021-13-01", "2021-03-123", None]) == [None] * 4
 
 
+def test_a_zone_counts_even_without_seconds(evaluate):
+    texts = ["2021-03-12T20:00-08:00", "2021-03-12 01:00 +09:00"]
+    assert [day.day for day in evaluate(dates.utc_date("x"), texts)] == [13, 11]
+
+
 def test_quarter_bounds(evaluate):
     days = [date(2024, 2, 29), date(2024, 12, 31)]
     assert evaluate(dates.quarter_start("x"), days, "date") == [date(2024, 1, 1), date(2024, 10, 1)]

@@ -59,6 +59,9 @@ def test_each_payload_is_either_parsed_or_rejected(payloads):
         '{"other": {"a": 1,}, "n": 1}': "malformed",
         "{'n': 1}": "malformed",
         '[{"n": 1}]': "malformed",
+        '{"val":1}],"shares":[{"val":2}': "malformed",
+        '{"n": 1}],"x":[1': "malformed",
+        '{"n": 1}],"content":[{"n": 2}': "malformed",
         "null": "malformed",
         "7": "malformed",
         '""': "malformed",
@@ -112,6 +115,33 @@ def test_the_last_entry_of_the_latest_map_wins(table):
     ]
 
 
+def test_only_whole_numbers_are_company_numbers(table):
+    given = {"A": 320193.0, "B": "n/a", "C": "", "D": 1.5, "E": "42", "F": -7, "G": 10**22}
+    payload = json.dumps({t: {"ticker": t, "cik_str": number} for t, number in given.items()})
+    found = universe.cik_lookup(table([(1, payload)], SCHEMAS["cik_maps"]))
+    assert rows_of(found) == [("A", "0000320193"), ("E", "0000000042"), ("G", str(10**22))]
+
+
+def test_a_nested_table_ends_no_list_and_adds_no_ticker(table):
+    inner = "<table><tr><td>inner<table><tr><td>deeper</table></td></tr></table>"
+    page = f"</table><table><tr><th>Symbol<th>Note<tr><td>AAA<td>{inner}<tr><td>BBB<tr><td>CCC"
+    found = universe.universe_tickers(table([(1, page)], SCHEMAS["universe_pages"]))
+    assert rows_of(found, "ticker") == [("AAA",), ("BBB",), ("CCC",)]
+
+
+def test_a_mistyped_member_costs_its_siblings_nothing(payloads):
+    noted = {"note": "text", "Revenues": {"units": {"USD": [fact(1)]}}}
+    landed = payloads(
+        {"facts": {"us-gaap": noted}},
+        company(Revenues={"note": "text", "USD": [fact(2)]}),
+        company(Revenues={"USD": [fact(3), 7, fact("n/a"), fact(4)]}),
+    )
+    healthy = [("0", 0, 1), ("1", 0, 2), ("2", 0, 3), ("2", 2, None), ("2", 3, 4)]
+    assert rows_of(facts.quarterly_facts(landed), "cik", "pos", "val") == healthy
+    flat = rows_of(facts.flatten_facts(landed), "cik", "pos", "val")
+    assert flat == [*healthy[:3], ("2", 1, None), *healthy[3:]]
+
+
 def test_flattening_keeps_positions_and_counts_empty_units(payloads):
     document = company(Odd={"EUR": [], "USD": [fact(1), fact(1), {"end": ""}]})
     flat = facts.flatten_facts(payloads(document, {"facts": {}}))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+import re
+from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from peerrank.plans import stages, upkeep
+from peerrank.factors.prices import windows_of
+from peerrank.plans import runner, stages, tables, upkeep
 from peerrank.plans.checks import InputCheckError
 from peerrank.plans.dashboard import publish_dashboard
-from peerrank.plans.ranking import top_picks
 from peerrank.plans.reports import extent
 from peerrank.plans.research import Research
 from peerrank.plans.runner import JOBS, LAST_STAGE, export_stage_tables, run_stages, summarize_store
@@ -38,6 +40,15 @@ STREAMED_TABLES = {
     "sentiment": "company_submissions",
     "hit-rates": "scored_calls",
 }
+# How the option for a setting of each type is read.
+_OPTION_FORMS = {
+    "date": {"type": date.fromisoformat, "metavar": "DATE"},
+    "int": {"type": int, "metavar": "N"},
+    "float": {"type": float, "metavar": "X"},
+    "bool": {"action": "store_true"},
+    "int | None": {"type": lambda n: None if n.lower() == "none" else int(n), "metavar": "N|none"},
+    "tuple[int, int, int]": {"type": lambda n: tuple(map(int, n.split(","))), "metavar": "N,N,N"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -66,6 +77,8 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(command=command)
         for option in needed:
             added.add_argument(option, required=True, metavar="FOLDER", help=folders[option])
+        if "--inputs" in needed:
+            _add_settings(added)
         return added
 
     run = add(_run, "--inputs", "--store")
@@ -74,11 +87,8 @@ def build_parser() -> ArgumentParser:
     which.add_argument("--from", dest="start", type=int, metavar="N", help="start at stage N")
     which.add_argument("--only", type=int, metavar="N", help="run stage N alone")
     run.add_argument("--through", type=int, default=LAST_STAGE, metavar="N", help="stop after N")
-    run.add_argument("--run-date", type=date.fromisoformat, help="first day left out (today)")
-    run.add_argument("--trials", type=int, default=Settings.trials, help="parameter sets to try")
-    run.add_argument("--max-trees", type=int, help="lower the trees per fit, for a quick run")
-    run.add_argument("--lags", action="store_true", help="use inputs only once they were public")
 
+    add(_refresh, "--inputs", "--store")
     add(_forecast, "--inputs", "--store")
     add(_dashboard, "--store")
     add(_export, "--store").add_argument("--url", required=True, help="the JDBC address")
@@ -96,18 +106,44 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def settings_from(arguments: Namespace) -> Settings:
+    """The settings that the options name; all others keep their defaults."""
+    names = [setting.name for setting in fields(Settings) if setting.name in arguments]
+    settings = Settings(**{name: getattr(arguments, name) for name in names})
+    return settings.with_publication_lags() if arguments.lags else settings
+
+
+def _add_settings(command: ArgumentParser) -> None:
+    """One option for each setting, explained as in the documentation of `Settings`."""
+    _, *entries = re.split(r"\n +(\w+): ", Settings.__doc__)
+    explained = dict(zip(entries[::2], entries[1::2]))
+    options = command.add_argument_group("settings")
+    for setting in fields(Settings):
+        option, form = "--" + setting.name.replace("_", "-"), _OPTION_FORMS[setting.type]
+        options.add_argument(option, default=SUPPRESS, help=explained[setting.name], **form)
+    options.add_argument("--lags", action="store_true", help="use inputs only once published")
+
+
 def _run(arguments: Namespace) -> None:
     """Run the stages, from landed inputs to rankings and their backtest."""
-    run_date = arguments.run_date or date.today()
-    settings = Settings(run_date, trials=arguments.trials, max_trees=arguments.max_trees)
-    run = _open(arguments, settings.with_publication_lags() if arguments.lags else settings)
+    run = _open(arguments)
     if run_stages(run, arguments.start, arguments.only, arguments.through):
         _show(summarize_store(run.store))
 
 
 def _forecast(arguments: Namespace) -> None:
     """Score the newest month with the stored model and show each sector's picks."""
-    _show(top_picks(stages.forecast(_open(arguments))).orderBy("sector", "sector_rank"))
+    run = _open(arguments)
+    stages.forecast(run)
+    _show_picks(run.store)
+
+
+def _refresh(arguments: Namespace) -> None:
+    """Carry merged prices and streamed texts into the dataset, refit, and show the new picks."""
+    run = _open(arguments)
+    runner.refresh_stages(run)
+    stages.refit_forecast(run)
+    _show_picks(run.store)
 
 
 def _dashboard(arguments: Namespace) -> None:
@@ -124,14 +160,17 @@ def _export(arguments: Namespace) -> None:
 def _merge_quotes(arguments: Namespace) -> None:
     """Merge a batch of daily quotes into the live prices and refresh their factors."""
     run = _open(arguments)
-    factors = upkeep.refresh_price_factors(run.store, run.landed["daily_quotes"])
+    quotes = run.landed["daily_quotes"]
+    factors = upkeep.refresh_price_factors(run.store, quotes, windows_of(run.settings))
     log.info("live price factors: %s", extent(factors))
 
 
 def _backfill(arguments: Namespace) -> None:
-    """Fill gaps in the live prices from wide quote sheets."""
+    """Fill gaps in the live prices from wide quote sheets, and refresh their factors."""
     run = _open(arguments)
     filled = upkeep.backfill_from_sheets(run.store, run.landed["quote_sheets"])
+    asked = run.landed["quote_sheets"].selectExpr("explode(array_compact(tickers)) AS ticker")
+    upkeep.recompute_factors(run.store, asked.distinct(), windows_of(run.settings))
     log.info("live prices: %s", extent(filled))
 
 
@@ -144,7 +183,8 @@ def _stream(arguments: Namespace) -> None:
 
 def _query(arguments: Namespace) -> None:
     """Run one ready-made query and show its first rows, or write all of them."""
-    result = all_queries()[arguments.name](get_session(), arguments.inputs)
+    query = all_queries()[arguments.name]
+    result = query(get_session(), arguments.inputs, settings=settings_from(arguments))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -160,25 +200,32 @@ def _list_queries(_arguments: Namespace) -> None:
 def _start_stream(job: str, arrivals: DataFrame, run: stages.Run, every: str) -> StreamingQuery:
     static = Research(run.landed, run.settings)
     if job == "texts":
-        return filings.keep_new_texts(arrivals, static.uncached_filings, run.store, every=every)
+        uncached, max_chars = static.uncached_filings, run.settings.max_text_chars
+        return filings.keep_new_texts(arrivals, uncached, run.store, max_chars, every)
     if job == "sentiment":
         scorer = filings.QuarterlySentimentStream.over(
             run.landed, static.reporting_companies, run.store, run.settings
         )
         return scorer.start(arrivals, every)
+    if job == "momentum":
+        return prices.keep_momentum(arrivals, run.store, every, windows_of(run.settings))
     keepers = {
         "prices": prices.keep_prices,
         "month-ends": prices.keep_month_ends,
-        "momentum": prices.keep_momentum,
         "hit-rates": calls.keep_hit_rates,
     }
     return keepers[job](arrivals, run.store, every)
 
 
-def _open(arguments: Namespace, settings: Settings | None = None) -> stages.Run:
+def _open(arguments: Namespace) -> stages.Run:
     spark = get_session()
     landed, store = LandedTables(spark, arguments.inputs), TableStore(spark, arguments.store)
-    return stages.Run(landed, store, settings or Settings())
+    return stages.Run(landed, store, settings_from(arguments))
+
+
+def _show_picks(store: TableStore) -> None:
+    _show(store.read(tables.FORECAST_PICKS).orderBy("sector", "sector_rank"))
+    log.info("all picks are in table %s", tables.FORECAST_PICKS)
 
 
 def _show(rows: DataFrame) -> None:

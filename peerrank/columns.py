@@ -69,19 +69,19 @@ NUMERIC_COLUMNS = (
     "log_market_cap",
     "shares_outstanding",
 )
-DATASET_COLUMNS = (*NUMERIC_COLUMNS, *SENTIMENT, *TOPICS, FORWARD_RETURN)
 
-# The 52 inputs of the classifier, in the order of its feature vector.
-FEATURES = (
-    "mom_3m",
-    "mom_6m",
-    "mom_12m",
-    "vol_6m",
-    "return",
-    *RATIOS,
-    "log_market_cap",
-    *SENTIMENT,
-    *TOPICS,
-    *COMPOSITES,
-    *SECTOR_SCORES,
-)
+
+def dataset_columns(n_topics: int = N_TOPICS) -> tuple[str, ...]:
+    """The columns of the model dataset."""
+    return (*NUMERIC_COLUMNS, *SENTIMENT, *topic_names(n_topics), FORWARD_RETURN)
+
+
+def feature_names(n_topics: int = N_TOPICS) -> tuple[str, ...]:
+    """The inputs of the classifier, 52 by default, in the order of its feature vector."""
+    prices = ("mom_3m", "mom_6m", "mom_12m", "vol_6m", "return")
+    text = (*SENTIMENT, *topic_names(n_topics))
+    return (*prices, *RATIOS, "log_market_cap", *text, *COMPOSITES, *SECTOR_SCORES)
+
+
+DATASET_COLUMNS = dataset_columns()
+FEATURES = feature_names()

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from peerrank.columns import (
-    DATASET_COLUMNS,
     FORWARD_RETURN,
     GROWTH_RATES,
     LEVEL_RATIOS,
+    N_TOPICS,
     NUMERIC_COLUMNS,
     PRICE_FACTORS,
     RATIOS,
     SENTIMENT,
-    TOPICS,
+    dataset_columns,
+    topic_names,
 )
 from peerrank.factors.fundamentals import attach_reports
 from peerrank.factors.prices import month_end_returns
@@ -25,11 +26,11 @@ from peerrank.operators.groups import Grouping
 from peerrank.runtime import materialize
 from peerrank.settings import Settings
 
-# What a stock-month without any earlier filing gets.
-NEUTRAL_TEXT = dict.fromkeys((*SENTIMENT, *TOPICS), 0.0) | {
-    "sentiment_bullish": 0.5,
-    "sentiment_bearish": 0.5,
-}
+
+def neutral_text(n_topics: int = N_TOPICS) -> dict[str, float]:
+    """The text features of a stock-month without any earlier filing."""
+    zeros = dict.fromkeys((*SENTIMENT, *topic_names(n_topics)), 0.0)
+    return zeros | {"sentiment_bullish": 0.5, "sentiment_bearish": 0.5}
 
 
 def monthly_factors(price_factors: DataFrame, settings: Settings) -> DataFrame:
@@ -46,8 +47,11 @@ def numeric_panel(
     Forward returns were taken before the floor applies, so a stock that later shrinks keeps its
     label. Recent months, whose forward return is not known yet, stay.
     """
-    reports = fundamental_factors.select("ticker", "report_date", "shares_outstanding", *RATIOS)
-    valued = attach_reports(months, reports, settings.report_lag_days)
+    counts_from = "filed" if settings.wait_for_filing else "report_date"
+    reports = fundamental_factors.selectExpr(
+        "ticker", "report_date", f"{counts_from} AS date", "shares_outstanding", *RATIOS
+    )
+    valued = attach_reports(months, reports, "date")
     sizeable = valued.where(f"market_cap > {literal(settings.microcap_floor)}")
     panel = materialize(
         sizeable.select(*NUMERIC_COLUMNS, FORWARD_RETURN).fillna(0.0, GROWTH_RATES), "stock-months"
@@ -58,33 +62,40 @@ def numeric_panel(
 
 
 def attach_sentiment(
-    panel: DataFrame, sentiment_features: DataFrame | None, wait_for_quarter_end: bool = False
+    panel: DataFrame,
+    sentiment_features: DataFrame | None,
+    wait_for_quarter_end: bool = False,
+    n_topics: int = N_TOPICS,
 ) -> DataFrame:
     """Add the text features of the latest quarter; all zero without the table.
 
     By default a quarter counts from its first day, so January already sees the filings of March.
     """
+    neutral = neutral_text(n_topics)
     if sentiment_features is None:
-        return panel.selectExpr("*", *(f"0D AS {column}" for column in NEUTRAL_TEXT))
-    quarters = sentiment_features.select("ticker", "date", *NEUTRAL_TEXT)
+        return panel.selectExpr("*", *(f"0D AS {column}" for column in neutral))
+    quarters = sentiment_features.select("ticker", "date", *neutral)
     if wait_for_quarter_end:
-        return attach_finished_quarters(panel, quarters).drop("quarter_start")
-    return asof_join(panel, quarters).fillna(NEUTRAL_TEXT)
+        return attach_finished_quarters(panel, quarters, n_topics).drop("quarter_start")
+    return asof_join(panel, quarters).fillna(neutral)
 
 
-def attach_finished_quarters(panel: DataFrame, quarters: DataFrame) -> DataFrame:
+def attach_finished_quarters(
+    panel: DataFrame, quarters: DataFrame, n_topics: int = N_TOPICS
+) -> DataFrame:
     """Add `quarter_start` and the text features of the latest quarter that is over."""
-    columns = [column for column in NEUTRAL_TEXT if column in quarters.columns]
+    neutral = neutral_text(n_topics)
+    columns = [column for column in neutral if column in quarters.columns]
     finished = quarters.selectExpr(
         "ticker", f"{quarter_end('date')} AS date", "date AS quarter_start", *columns
     )
-    return asof_join(panel, finished).fillna({column: NEUTRAL_TEXT[column] for column in columns})
+    return asof_join(panel, finished).fillna({column: neutral[column] for column in columns})
 
 
 def model_dataset(numeric: DataFrame, sentiment: DataFrame | None, settings: Settings) -> DataFrame:
     """The numeric panel with its text features, in the stored column order."""
-    rows = attach_sentiment(numeric, sentiment, settings.wait_for_quarter_end)
-    return rows.select(*DATASET_COLUMNS)
+    rows = attach_sentiment(numeric, sentiment, settings.wait_for_quarter_end, settings.n_topics)
+    return rows.select(*dataset_columns(settings.n_topics))
 
 
 def sentiment_coverage(panel: DataFrame, quarters: DataFrame) -> DataFrame:

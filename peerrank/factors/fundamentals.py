@@ -79,14 +79,14 @@ def sector_filled_factors(financials: DataFrame, sectors: DataFrame) -> DataFram
     return null_non_finite(impute_median(by_sector, RATIOS, ["sector"]), RATIOS)
 
 
-def attach_reports(months: DataFrame, reports: DataFrame, lag_days: int = 0) -> DataFrame:
+def attach_reports(
+    months: DataFrame, reports: DataFrame, counts_from: str = "report_date"
+) -> DataFrame:
     """Give each stock-month its latest report, and the market value that this implies.
 
-    A report counts from `lag_days` after the end of its period, so by default weeks before it is
-    published. `attach_filed_figures` goes by the true filing dates.
+    By default a report counts from the end of its period, which is weeks before it is published.
     """
-    available = derive(reports, date=f"date_add(report_date, {lag_days})")
-    matched = asof_join(months, available)
+    matched = asof_join(months, derive(reports, date=counts_from), tie_break="report_date")
     valued = derive(matched, market_cap="close * shares_outstanding")
     return derive(valued, log_market_cap=floored_log("market_cap", 1.0))
 

@@ -94,6 +94,11 @@ def feature_panel(dataset: DataFrame, sectors: DataFrame, cutoff: date | None =
     return label_outperformance(engineer_factors(panel, by_date), by_date)
 
 
+def newest_features(dataset: DataFrame, sectors: DataFrame) -> DataFrame:
+    """The latest date of `feature_panel`, without its label. No other month is worked on."""
+    return engineer_factors(latest_snapshot(attach_sectors(dataset, sectors)))
+
+
 def labelled(panel: DataFrame) -> DataFrame:
     """The rows that a model can learn from or be judged on."""
     return panel.where(f"{FORWARD_RETURN} IS NOT NULL")
@@ -104,9 +109,9 @@ def sector_leaders(panel: DataFrame, score: str, k: int = LEADERS_PER_SECTOR) ->
     return top_per_group(panel, ["sector"], f"{score} DESC NULLS LAST, ticker", k, "sector_rank")
 
 
-def momentum_leaders(panel: DataFrame) -> DataFrame:
+def momentum_leaders(dataset: DataFrame, sectors: DataFrame) -> DataFrame:
     """The stocks of each sector with the strongest composite momentum in the latest month."""
-    return sector_leaders(latest_snapshot(panel), "mom_composite").select(
+    return sector_leaders(newest_features(dataset, sectors), "mom_composite").select(
         "sector", "sector_rank", "ticker", "date", "mom_composite", "mom_composite_rel"
     )
 

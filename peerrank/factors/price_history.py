@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
 from peerrank.operators.cross_section import CLIP_QUANTILES
 
-# Trading days that each return looks back.
-MOMENTUM_ROWS = {"return": 1, "mom_3m": 63, "mom_6m": 126, "mom_12m": 252}
-VOLATILITY_ROWS = 126
-MIN_RETURNS = 20
 VOLATILITY_FLOOR = 1e-8
 
 # Below this ratio of spread to magnitude, a difference of sums loses too many digits.
 _NEARLY_CONSTANT = 1e-3
 
 
-def with_factors(prices: pa.Table) -> pa.Table:
+class Windows(NamedTuple):
+    """The trading days that each return and the volatility look back."""
+
+    momentum_rows: dict[str, int]
+    volatility_rows: int
+    min_returns: int
+
+
+def with_factors(prices: pa.Table, windows: Windows) -> pa.Table:
     """One stock's prices in date order, with the four returns and the log volatility."""
     prices = prices.sort_by("date")
     close = prices["close"].to_numpy()
     base = np.where(close == 0, np.nan, close)
-    changes = {name: np.full(len(close), np.nan) for name in MOMENTUM_ROWS}
-    for name, rows in MOMENTUM_ROWS.items():
+    changes = {name: np.full(len(close), np.nan) for name in windows.momentum_rows}
+    for name, rows in windows.momentum_rows.items():
         changes[name][rows:] = close[rows:] / base[:-rows] - 1
         filled = np.where(np.isnan(changes[name]), 0.0, changes[name])
         prices = prices.append_column(name, pa.array(_clipped(filled)))
 
-    volatility = _rolling_std(changes["return"])
+    volatility = _rolling_std(changes["return"], windows)
     unknown = np.isnan(volatility)
     if unknown.all():
         return prices.append_column("vol_6m", pa.nulls(len(close), pa.float64()))
@@ -37,9 +43,9 @@ def with_factors(prices: pa.Table) -> pa.Table:
     return prices.append_column("vol_6m", pa.array(logarithm))
 
 
-def with_month_end_factors(prices: pa.Table) -> pa.Table:
+def with_month_end_factors(prices: pa.Table, windows: Windows) -> pa.Table:
     """Those rows of `with_factors` that hold some column's last value of a month."""
-    factors = with_factors(prices)
+    factors = with_factors(prices, windows)
     months = factors["date"].to_numpy().astype("datetime64[M]")
     wanted = _last_of_month(months, np.arange(len(months)))
     for column in factors.columns:
@@ -63,17 +69,17 @@ def _clipped(values: np.ndarray) -> np.ndarray:
     return values.clip(*_quantiles(values, CLIP_QUANTILES))
 
 
-def _rolling_std(returns: np.ndarray) -> np.ndarray:
+def _rolling_std(returns: np.ndarray, windows: Windows) -> np.ndarray:
     """Each frame is summed on its own, so an outlier leaves no trace once it is out of frame."""
     known = ~np.isnan(returns)
     values = np.where(known, returns, 0.0)
     count, total, squares = (
-        np.convolve(series, np.ones(VOLATILITY_ROWS))[: len(returns)]
+        np.convolve(series, np.ones(windows.volatility_rows))[: len(returns)]
         for series in (known, values, values**2)
     )
-    count[count < MIN_RETURNS] = np.nan
+    count[count < windows.min_returns] = np.nan
     spread = squares - total**2 / count
     for row in np.flatnonzero(spread < _NEARLY_CONSTANT * squares):
-        frame = returns[max(0, row + 1 - VOLATILITY_ROWS) : row + 1]
+        frame = returns[max(0, row + 1 - windows.volatility_rows) : row + 1]
         spread[row] = np.nanvar(frame) * count[row]
     return np.sqrt(spread / (count - 1))

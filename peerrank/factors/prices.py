@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from peerrank.columns import FORWARD_RETURN, PRICE_FACTORS
 from peerrank.factors import price_history
-from peerrank.factors.price_history import MIN_RETURNS, MOMENTUM_ROWS, VOLATILITY_ROWS
+from peerrank.factors.price_history import Windows
 from peerrank.functions.sql import aggregate
 from peerrank.operators.selection import top_per_group
 from peerrank.operators.timeseries import (
@@ -21,24 +21,36 @@ from peerrank.operators.timeseries import (
 from peerrank.runtime import ship_with_tasks
 from peerrank.settings import Settings
 
-# How many of a stock's latest prices its current momentum and volatility depend on.
-LOOKBACK_ROWS = max(*MOMENTUM_ROWS.values(), VOLATILITY_ROWS) + 1
+RETURNS = ("return", "mom_3m", "mom_6m", "mom_12m")
 
 ship_with_tasks(price_history)
 
 
-def momentum(prices: DataFrame) -> DataFrame:
+def windows_of(settings: Settings) -> Windows:
+    """The trading days behind each price factor."""
+    momentum_rows = dict(zip(RETURNS, (1, *settings.momentum_rows), strict=True))
+    return Windows(momentum_rows, settings.volatility_rows, settings.min_returns)
+
+
+USUAL_WINDOWS = windows_of(Settings())
+
+
+def momentum(prices: DataFrame, windows: Windows = USUAL_WINDOWS) -> DataFrame:
     """Add the daily return and three momentum horizons. No row depends on a later one."""
-    return relative_changes(prices, {name: ("close", rows) for name, rows in MOMENTUM_ROWS.items()})
+    changes = {name: ("close", rows) for name, rows in windows.momentum_rows.items()}
+    return relative_changes(prices, changes)
 
 
-def rolling_volatility(prices: DataFrame) -> DataFrame:
-    """Add `return`, and `n_returns` and `volatility` over the trailing six months of prices."""
+def rolling_volatility(prices: DataFrame, windows: Windows = USUAL_WINDOWS) -> DataFrame:
+    """Add `return`, and `n_returns` and `volatility` over the trailing window of prices."""
     returns = relative_changes(prices, {"return": ("close", 1)})
-    return rolling_std(returns, "return", "volatility", "n_returns", VOLATILITY_ROWS, MIN_RETURNS)
+    frame = windows.volatility_rows, windows.min_returns
+    return rolling_std(returns, "return", "volatility", "n_returns", *frame)
 
 
-def price_factors(prices: DataFrame, month_ends_only: bool = False) -> DataFrame:
+def price_factors(
+    prices: DataFrame, month_ends_only: bool = False, windows: Windows = USUAL_WINDOWS
+) -> DataFrame:
     """Add the five price factors, filled and clipped per stock, with volatility as a logarithm.
 
     The values equal those of `momentum`, `rolling_volatility`, `impute_median` and `winsorize` by
@@ -51,23 +63,24 @@ def price_factors(prices: DataFrame, month_ends_only: bool = False) -> DataFrame
     added = [StructField(name, DoubleType()) for name in PRICE_FACTORS]
     schema = StructType([*prices.schema.toNullable(), *added])
     step = price_history.with_month_end_factors if month_ends_only else price_history.with_factors
-    return prices.groupBy("ticker").applyInArrow(step, schema)
+    return prices.groupBy("ticker").applyInArrow(lambda stock: step(stock, windows), schema)
 
 
-def recent_prices(prices: DataFrame) -> DataFrame:
-    """Each stock's latest `LOOKBACK_ROWS` prices, with `age` 1 for the newest."""
-    return top_per_group(prices, ["ticker"], "date DESC", LOOKBACK_ROWS, rank="age")
+def recent_prices(prices: DataFrame, windows: Windows = USUAL_WINDOWS) -> DataFrame:
+    """The prices that each stock's current factors depend on, with `age` 1 for the newest."""
+    lookback = max(*windows.momentum_rows.values(), windows.volatility_rows) + 1
+    return top_per_group(prices, ["ticker"], "date DESC", lookback, rank="age")
 
 
-def current_momentum(prices: DataFrame) -> DataFrame:
+def current_momentum(prices: DataFrame, windows: Windows = USUAL_WINDOWS) -> DataFrame:
     """One row per stock: its latest price with that day's momentum and volatility."""
-    framed = f"IF(age <= {VOLATILITY_ROWS}, `return`, NULL)"
+    framed = f"IF(age <= {windows.volatility_rows}, `return`, NULL)"
     return aggregate(
-        momentum(recent_prices(prices)),
+        momentum(recent_prices(prices, windows), windows),
         ["ticker"],
         date="max(date)",
-        **{name: f"max_by(`{name}`, date)" for name in ("close", *MOMENTUM_ROWS)},
-        volatility=f"IF(count({framed}) >= {MIN_RETURNS}, stddev_samp({framed}), NULL)",
+        **{name: f"max_by(`{name}`, date)" for name in ("close", *RETURNS)},
+        volatility=f"IF(count({framed}) >= {windows.min_returns}, stddev_samp({framed}), NULL)",
     )
 
 

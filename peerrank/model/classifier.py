@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerrank.columns import LABEL
 from peerrank.files import SharedPath
+from peerrank.functions.sql import derive
 from peerrank.model.folds import Fold
-from peerrank.model.training import TrainingSet, with_vectors
+from peerrank.model.training import MISSING, TrainingSet, with_vectors
 from peerrank.settings import Settings
 
-# Candidate thresholds per feature.
-SPLIT_BINS = 64
+# Early stopping watches this share of the latest rows, and ends at a tree that lowers their loss
+# by less than the tolerance.
+WATCHED_SHARE = 0.2
+STOPPING_TOLERANCE = 1e-5
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -30,11 +33,16 @@ class TreeParams:
     max_depth: int = 4
     learning_rate: float = 0.05
     min_leaf_rows: int = 35
+    split_bins: int = Settings.split_bins
 
     def within(self, max_trees: int | None) -> TreeParams:
         """The same settings with no more than `max_trees` trees."""
         return self if max_trees is None else replace(self, n_trees=min(self.n_trees, max_trees))
 
+    def under(self, settings: Settings) -> TreeParams:
+        """The same settings within a run's budget of trees and bins."""
+        return replace(self.within(settings.max_trees), split_bins=settings.split_bins)
+
     def to_json(self) -> str:
         """The settings as a JSON object."""
         return json.dumps(asdict(self))
@@ -47,6 +55,7 @@ class RankingModel:
     trees: GBTClassificationModel
     features: tuple[str, ...]
     params: TreeParams
+    flagged: tuple[int, ...] = ()
 
     @classmethod
     def fit(
@@ -57,22 +66,12 @@ class RankingModel:
         fold: Fold | None = None,
     ) -> RankingModel:
         """Fit on all weighted rows, or on the training rows of one fold."""
-        learner = GBTClassifier(
-            labelCol=LABEL,
-            weightCol="weight",
-            maxIter=params.n_trees,
-            maxDepth=params.max_depth,
-            stepSize=params.learning_rate,
-            minInstancesPerNode=params.min_leaf_rows,
-            maxBins=SPLIT_BINS,
-            seed=seed,
-        )
         rows = training.rows if fold is None else training.rows.where(fold.trains_on)
-        return cls(learner.fit(rows), training.features, params)
+        return cls(_learner(params, seed).fit(rows), training.features, params, training.flagged)
 
     def vectorize(self, panel: DataFrame) -> DataFrame:
         """Add the vector `features` in this model's order."""
-        return with_vectors(panel, self.features)
+        return with_vectors(panel, self.features, self.flagged)
 
     def score(self, panel: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of outperforming. Features are found by name and may be null."""
@@ -88,13 +87,15 @@ class RankingModel:
         """For the position of each feature that the trees use, the values they split it at."""
         points: dict[int, list[float]] = {}
         for position, value in sorted(set(_SPLIT.findall(self.trees.toDebugString))):
+            if (flag := int(position) - len(self.features)) >= 0:
+                position, value = self.flagged[flag], MISSING
             points.setdefault(int(position), []).append(float(value))
         return points
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         self.trees.write().session(spark).save(f"{path}/trees")
-        about = {"features": self.features, "params": asdict(self.params)}
+        about = {"features": self.features, "flagged": self.flagged, "params": asdict(self.params)}
         SharedPath(spark, f"{path}/about.json").create_text(json.dumps(about, indent=2))
 
     @classmethod
@@ -102,4 +103,29 @@ class RankingModel:
         """Read a model written by `save`."""
         about = json.loads(SharedPath(spark, f"{path}/about.json").read_text())
         trees = GBTClassificationModel.read().session(spark).load(f"{path}/trees")
-        return cls(trees, tuple(about["features"]), TreeParams(**about["params"]))
+        features, flagged = tuple(about["features"]), tuple(about.get("flagged", ()))
+        return cls(trees, features, TreeParams(**about["params"]), flagged)
+
+
+def stopped_early(training: TrainingSet, params: TreeParams, seed: int) -> TreeParams:
+    """`params` with as many trees as help on the latest rows when fitted on the earlier ones."""
+    first_watched = int((1 - WATCHED_SHARE) * training.n_rows)
+    if not first_watched:
+        return params
+    rows = derive(training.rows, watched=f"row_index >= {first_watched}")
+    watching = {"validationIndicatorCol": "watched", "validationTol": STOPPING_TOLERANCE}
+    return params.within(_learner(params, seed, **watching).fit(rows).getNumTrees)
+
+
+def _learner(params: TreeParams, seed: int, **more: object) -> GBTClassifier:
+    return GBTClassifier(
+        labelCol=LABEL,
+        weightCol="weight",
+        maxIter=params.n_trees,
+        maxDepth=params.max_depth,
+        stepSize=params.learning_rate,
+        minInstancesPerNode=params.min_leaf_rows,
+        maxBins=params.split_bins,
+        seed=seed,
+        **more,
+    )

@@ -13,6 +13,7 @@ from peerrank.columns import LABEL, PANEL_KEY
 from peerrank.evaluation.calls import predicted_class
 from peerrank.functions.sql import aggregate, derive, literal, name_list, over
 from peerrank.model.classifier import RankingModel
+from peerrank.model.training import with_missing_flags
 from peerrank.runtime import small_table
 from peerrank.settings import Settings
 
@@ -43,7 +44,8 @@ def permutation_importance(
     n_rows, baseline = aggregate(judged, n_rows="count(*)", accuracy="avg(was_right)").first()
     lost = {}
     if n_rows and (splits := model.split_points()):
-        variants = _one_feature_swapped(shuffled_partners(judged, n_rows, repeats, seed), splits)
+        partners = shuffled_partners(judged, n_rows, repeats, seed)
+        variants = _one_feature_swapped(partners, splits, model)
         losses = aggregate(
             model.score_vectors(variants), ["position"], lost=f"sum(was_right - {_IS_RIGHT})"
         )
@@ -76,14 +78,17 @@ def shuffled_partners(rows: DataFrame, n_rows: int, repeats: int, seed: int) ->
     return derive(dealt, drawn=f"coalesce(lead(own) {ring}, first(own) {ring})")
 
 
-def _one_feature_swapped(partners: DataFrame, splits: dict[int, list[float]]) -> DataFrame:
+def _one_feature_swapped(
+    partners: DataFrame, splits: dict[int, list[float]], model: RankingModel
+) -> DataFrame:
     """Each row once per feature whose drawn value lies across a split point from its own."""
     listed = json.dumps([{"at": position, "points": points} for position, points in splits.items()])
     crossed = f"""filter(
         from_json({literal(listed)}, 'array<struct<at: int, points: array<double>>>'),
         f -> exists(f.points, point -> (own[f.at] <= point) <> (drawn[f.at] <= point))).at"""
-    before, after = "slice(own, 1, position)", "slice(own, position + 2, size(own))"
-    swapped = f"concat({before}, array(drawn[position]), {after})"
+    after = f"slice(own, position + 2, {len(model.features)} - position - 1)"
+    values = f"concat(slice(own, 1, position), array(drawn[position]), {after})"
+    swapped = with_missing_flags(values, model.flagged)
     return (
         partners.selectExpr("*", f"explode({crossed}) AS position")
         .selectExpr("position", LABEL, "was_right", f"{swapped} AS features")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peerrank.columns import FEATURES, LABEL, PANEL_KEY
 from peerrank.functions.numeric import is_finite
-from peerrank.functions.sql import derive, is_in, literal, name_list, quoted
+from peerrank.functions.sql import aggregate, derive, is_in, literal, name_list, quoted
 from peerrank.model.folds import number_rows
 from peerrank.operators.groups import rows_per_date
 from peerrank.runtime import checkpoint
@@ -21,12 +21,14 @@ from peerrank.settings import Settings
 
 OLDEST_WEIGHT = 0.1
 DAYS_PER_MONTH = 30.44
-# MLlib's trees take no missing values. One far below any real value lets a split set them apart.
+# MLlib's trees take no missing values, so one far below any real value stands in.
 MISSING = -1e30
 
 # Rows per task: enough to outweigh a task's overhead, few enough to keep its bins in memory.
 _FEWEST_ROWS_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 500_000
+# Up to this many tasks get the fewest rows; beyond it, tasks grow first.
+_MOST_SMALL_TASKS = 64
 
 
 def feature_matrix(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -37,8 +39,10 @@ def feature_matrix(panel: DataFrame, features: Sequence[str] = FEATURES) -> Data
     return derive(values, n_missing="size(filter(features, value -> value IS NULL))")
 
 
-def with_vectors(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add the MLlib vector `features`.
+def with_vectors(
+    panel: DataFrame, features: Sequence[str] = FEATURES, flagged: Sequence[int] = ()
+) -> DataFrame:
+    """Add the MLlib vector `features`: the values, and then `with_missing_flags`.
 
     Values are cut to single precision. Sums over a shuffle can differ in their last bits from run
     to run, and a tree would otherwise treat that noise as a difference between rows.
@@ -47,7 +51,18 @@ def with_vectors(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
         f"IF({is_finite(f'float({name})')}, double(float({name})), {literal(MISSING)})"
         for name in map(quoted, features)
     )
-    return panel.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    vectors = derive(panel, features=f"array({values})")
+    flagged_values = F.expr(with_missing_flags("features", flagged))
+    return vectors.withColumn("features", array_to_vector(flagged_values))
+
+
+def with_missing_flags(values: str, flagged: Sequence[int]) -> str:
+    """The array `values`, followed by whether it is missing at each of the `flagged` positions.
+
+    A rare stand-in shares the lowest bin with real values, so only a flag lets a split isolate it.
+    """
+    flags = ", ".join(f"double(vector[{at}] = {literal(MISSING)})" for at in flagged)
+    return f"transform(array({values}), vector -> concat(vector, array({flags})))[0]"
 
 
 def with_recency_weights(
@@ -68,11 +83,13 @@ class TrainingSet:
         rows: The panel's key, `row_index`, the label, `weight` and `features`.
         dates: The number of rows on each date, in date order.
         features: The names behind the positions of the vector.
+        flagged: The positions at which some row has no value.
     """
 
     rows: DataFrame
     dates: Mapping[date, int]
     features: tuple[str, ...]
+    flagged: tuple[int, ...] = ()
 
     @classmethod
     def prepare(
@@ -85,18 +102,19 @@ class TrainingSet:
         """Number, weight and vectorise the rows on the dates that have enough of them.
 
         MLlib samples split candidates partition by partition. The rows are therefore laid out by
-        their index alone, so that the same rows always give the same model.
+        their index alone, so that the same rows give the same model on a cluster of any size.
         """
         dates = rows_per_date(panel, min_rows=min_rows_per_date)
-        vectors = with_vectors(panel, features).select(*PANEL_KEY, LABEL, "features")
+        gaps = ", ".join(f"count_if({is_finite(quoted(name))}) < count(*)" for name in features)
+        has_gaps = aggregate(panel, gaps=f"array({gaps})").first().gaps
+        flagged = tuple(position for position, has_gap in enumerate(has_gaps) if has_gap)
+        vectors = with_vectors(panel, features, flagged).select(*PANEL_KEY, LABEL, "features")
         rows = number_rows(with_recency_weights(vectors, dates, half_life_months), dates)
         n_rows = sum(dates.values())
-        cores = panel.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, 2 + n_rows // _FEWEST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK)
-        )
+        small_tasks = min(_MOST_SMALL_TASKS, 2 + n_rows // _FEWEST_ROWS_PER_TASK)
+        tasks = max(small_tasks, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
         laid_out = rows.repartition(tasks, "row_index").sortWithinPartitions("row_index")
-        return cls(checkpoint(laid_out) if n_rows else rows, dates, tuple(features))
+        return cls(checkpoint(laid_out) if n_rows else rows, dates, tuple(features), flagged)
 
     @property
     def n_rows(self) -> int:

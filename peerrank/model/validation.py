@@ -7,7 +7,7 @@ import logging
 import math
 import random
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from statistics import fmean, pstdev
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerrank.columns import LABEL
 from peerrank.evaluation.metrics import roc_auc
-from peerrank.model.classifier import RankingModel, TreeParams
+from peerrank.model.classifier import RankingModel, TreeParams, stopped_early
 from peerrank.model.folds import Fold, plan_folds
 from peerrank.model.training import TrainingSet
 from peerrank.operators.groups import Grouping
@@ -104,7 +104,10 @@ class Search:
         rows = [
             (
                 number,
-                *astuple(trial.params),
+                trial.params.n_trees,
+                trial.params.max_depth,
+                trial.params.learning_rate,
+                trial.params.min_leaf_rows,
                 None,
                 None,
                 trial.aucs,
@@ -156,10 +159,14 @@ def search_params(training: TrainingSet, settings: Settings) -> Search:
     """Score random parameter sets on time-ordered folds. No trial waits for another's result."""
     report_budget(settings)
     folds = settings.search_folds, settings.seed, settings.fold_gap_months
-    trials = [
-        partial(cross_validate, training, params.within(settings.max_trees), *folds)
-        for params in draw_params(settings.trials, settings.seed)
-    ]
+
+    def try_out(drawn: TreeParams) -> Validation:
+        params = drawn.under(settings)
+        if settings.early_stopping:
+            params = stopped_early(training, params, settings.seed)
+        return cross_validate(training, params, *folds)
+
+    trials = [partial(try_out, drawn) for drawn in draw_params(settings.trials, settings.seed)]
     search = Search(concurrently(training.rows.sparkSession, *trials, at_once=_TRIALS_AT_ONCE))
     log.info("best mean AUC %s with %s", search.best.mean_auc, search.best.params.to_json())
     return search
@@ -170,9 +177,10 @@ def report_budget(settings: Settings) -> None:
     lowered = settings.trials < Settings.trials or settings.max_trees is not None
     log.log(
         logging.WARNING if lowered else logging.INFO,
-        "model budget: %d trials (full: %d), at most %d trees per fit (full: %d), all rows",
+        "model budget: %d trials (full: %d), at most %d trees (full: %d), %d bins, all rows",
         settings.trials,
         Settings.trials,
         settings.max_trees or TREES_RANGE[1],
         TREES_RANGE[1],
+        settings.split_bins,
     )

@@ -7,7 +7,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from peerrank.columns import FEATURES, FORWARD_RETURN, LABEL
+from peerrank.columns import FORWARD_RETURN, LABEL, feature_names
 from peerrank.evaluation.calls import backtest_calls, classify, snapshot, snapshot_accuracy
 from peerrank.evaluation.metrics import metrics_by_sector, metrics_by_year
 from peerrank.evaluation.report import backtest_summary, render_report
@@ -15,10 +15,10 @@ from peerrank.functions.sql import derive
 from peerrank.model.classifier import RankingModel
 from peerrank.model.importance import permutation_importance, unmeasured_importance
 from peerrank.model.training import TrainingSet
-from peerrank.model.validation import search_params
+from peerrank.model.validation import Search, search_params
 from peerrank.operators.selection import split_by_date
 from peerrank.plans import tables
-from peerrank.plans.reports import Report, excerpt
+from peerrank.plans.reports import Report, extent, listing
 from peerrank.runtime import concurrently, small_table
 from peerrank.settings import Settings
 from peerrank.sources.store import TableStore
@@ -39,16 +39,21 @@ RESULT_COLUMNS = (
 
 def backtest(panel: DataFrame, store: TableStore, settings: Settings) -> Report:
     """Search and fit on the training window only, then store and grade every later prediction."""
-    spark = store.spark
+    spark, features = store.spark, feature_names(settings.n_topics)
     train, test = split_by_date(panel, settings.train_end, settings.test_start)
-    training = TrainingSet.prepare(train, half_life_months=settings.half_life_months)
+    training = TrainingSet.prepare(train, 1, settings.half_life_months, features)
     if not training.n_rows or test.isEmpty():
         log.warning("the training or the test window is empty: nothing is backtested")
-        _store_results(store, derive(test.limit(0), pred_prob="double(NULL)"), "{}")
-        store.replace(tables.BACKTEST_IMPORTANCE, unmeasured_importance(spark, FEATURES))
-        return {"overall": excerpt(write_backtest_report(store, settings))}
+        nothing = _store_results(store, derive(test.limit(0), pred_prob="double(NULL)"), "{}")
+        store.replace(tables.BACKTEST_IMPORTANCE, unmeasured_importance(spark, features))
+        store.replace(tables.BACKTEST_TRIALS, Search([]).table(spark))
+        store.replace(tables.BACKTEST_SECTORS, metrics_by_sector(backtest_calls(nothing)))
+        overall = listing(write_backtest_report(store, settings))
+        return {"overall": overall, "train": extent(train), "test": extent(test)}
 
-    params = search_params(training, settings).best.params
+    search = search_params(training, settings)
+    store.replace(tables.BACKTEST_TRIALS, search.table(spark).coalesce(1))
+    params = search.best.params
     model = RankingModel.fit(training, params, settings.seed)
     calls = backtest_calls(_store_results(store, model.score(test, "pred_prob"), params.to_json()))
 
@@ -59,15 +64,21 @@ def backtest(panel: DataFrame, store: TableStore, settings: Settings) -> Report:
         store.replace(tables.BACKTEST_IMPORTANCE, importance.coalesce(1))
         return importance.where("in_top").select("feature", "importance")
 
+    def by_sector() -> DataFrame:
+        return store.replace(tables.BACKTEST_SECTORS, metrics_by_sector(calls)).sort("auc_rank")
+
     sections = {
-        "overall": lambda: excerpt(write_backtest_report(store, settings)),
-        "by_year": lambda: excerpt(metrics_by_year(calls)),
-        "by_sector": lambda: excerpt(metrics_by_sector(calls)),
-        "snapshot": lambda: excerpt(snapshot_accuracy(snapshot(calls))),
-        "top_features": lambda: excerpt(top_features()),
+        "overall": lambda: listing(write_backtest_report(store, settings)),
+        "by_year": lambda: listing(metrics_by_year(calls)),
+        "by_sector": lambda: listing(by_sector()),
+        "train": lambda: extent(train),
+        "test": lambda: extent(test),
+        "snapshot": lambda: listing(snapshot_accuracy(snapshot(calls))),
+        "top_features": lambda: listing(top_features()),
     }
     graded = dict(zip(sections, concurrently(spark, *sections.values())))
-    return {"trials": settings.trials, "best_params": asdict(params), **graded}
+    chosen = {"best_params": asdict(params), "search_auc": search.best.mean_auc}
+    return {"trials": settings.trials, **chosen, **graded}
 
 
 def write_backtest_report(store: TableStore, settings: Settings) -> DataFrame:

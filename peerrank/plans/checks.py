@@ -5,24 +5,33 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerrank.functions.sql import derive
 from peerrank.operators.quantiles import median
 from peerrank.operators.selection import union_all
-from peerrank.runtime import small_table
+from peerrank.runtime import concurrently, materialize, small_table, spread
+from peerrank.sources.facts import facts_schema
+from peerrank.sources.filings import SUBMISSION_SCHEMA
 from peerrank.sources.landed import LandedTables
-from peerrank.sources.payloads import readable_payloads, rejected_payloads
+from peerrank.sources.payloads import parse_payloads, read_payloads, rejected_payloads
 from peerrank.sources.store import TableStore
+from peerrank.sources.universe import CIK_MAP_SCHEMA
 
 log = logging.getLogger(__name__)
 
 # A typical company's assets are far above this, unless they were scaled or logged on the way in.
 MIN_MEDIAN_ASSETS = 1000
 
-# The key column of each landed table that holds JSON.
-PAYLOAD_KEYS = {"cik_maps": "map_id", "company_facts": "cik", "company_submissions": "cik"}
-JSON_TABLES = tuple(PAYLOAD_KEYS)
+# The key column and the type of the documents of each landed table that holds JSON.
+PAYLOADS = {
+    "cik_maps": ("map_id", CIK_MAP_SCHEMA),
+    "company_facts": ("cik", facts_schema()),
+    "company_submissions": ("cik", SUBMISSION_SCHEMA),
+}
+JSON_TABLES = tuple(PAYLOADS)
 
 
 class InputCheckError(RuntimeError):
@@ -78,8 +87,7 @@ class Screening:
     Attributes:
         rejected: The stored quarantine table, with each payload and its reason.
         n_rejected: Its number of rows.
-        readable: The other rows of each table. The parsers skip the same payloads by themselves,
-            so this is for other consumers.
+        readable: The other rows of each table, parsed and stored, so that none is parsed again.
     """
 
     rejected: DataFrame
@@ -91,8 +99,15 @@ def screen_payloads(
     landed: LandedTables, store: TableStore, quarantine: str, sources: Sequence[str] = JSON_TABLES
 ) -> Screening:
     """Replace the table `quarantine` by the unreadable payloads, and pass all others on."""
-    found = union_all(rejected_payloads(landed[name], name, PAYLOAD_KEYS[name]) for name in sources)
-    rejected = store.replace(quarantine, found)
+
+    def read(name: str) -> tuple[DataFrame, DataFrame]:
+        key, schema = PAYLOADS[name]
+        rows = read_payloads(spread(landed[name], key), schema)
+        rows = materialize(derive(rows, payload="IF(document IS NULL, payload, NULL)"), name)
+        return parse_payloads(rows, schema), rejected_payloads(rows, name, key)
+
+    readable, found = zip(*concurrently(store.spark, *(partial(read, name) for name in sources)))
+    rejected = store.replace(quarantine, union_all(found))
     if count := rejected.count():
         log.warning("skipped %d unreadable payloads; see table %s", count, quarantine)
-    return Screening(rejected, count, {name: readable_payloads(landed[name]) for name in sources})
+    return Screening(rejected, count, dict(zip(sources, readable)))

@@ -7,21 +7,22 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
-from peerrank.columns import FEATURES, LABEL
+from peerrank.columns import LABEL, feature_names
 from peerrank.factors.panel import sector_leaders
+from peerrank.files import SharedPath
 from peerrank.functions.sql import derive, literal
-from peerrank.model.classifier import RankingModel
+from peerrank.model.classifier import RankingModel, TreeParams
 from peerrank.model.folds import plan_folds
 from peerrank.model.importance import permutation_importance, unmeasured_importance
 from peerrank.model.training import TrainingSet
-from peerrank.model.validation import cross_validate, search_params
+from peerrank.model.validation import Search, Validation, cross_validate, search_params
 from peerrank.operators.cross_section import zscores
 from peerrank.operators.profile import value_shares
 from peerrank.plans import tables
-from peerrank.plans.reports import Report, excerpt
+from peerrank.plans.reports import Report, listing
 from peerrank.runtime import concurrently
 from peerrank.settings import Settings
-from peerrank.sources.store import TableStore
+from peerrank.sources.store import MissingTableError, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +51,25 @@ def train_and_rank(panel: DataFrame, store: TableStore, settings: Settings) -> R
     The predictions are for the latest labelled month, which is months old and part of the
     training rows. `stages.forecast` scores the newest month with the stored model.
     """
-    spark = store.spark
-    training = TrainingSet.prepare(panel, settings.min_rows_per_date, settings.half_life_months)
+    spark, features = store.spark, feature_names(settings.n_topics)
+    training = TrainingSet.prepare(
+        panel, settings.min_rows_per_date, settings.half_life_months, features
+    )
+    shares = value_shares(panel, ["sector", LABEL])
     if not training.n_rows:
         log.warning("no date has %d labelled rows: nothing is ranked", settings.min_rows_per_date)
         nothing = derive(panel.limit(0), outperform_prob="double(NULL)")
-        store.replace(tables.RANKING_IMPORTANCE, unmeasured_importance(spark, FEATURES))
+        publish_model(store, tables.RANKING_MODEL, None)
+        unvalidated = Validation(TreeParams(), folds=[], aucs=[])
+        store.write_text(tables.VALIDATION_RECORD, unvalidated.record(training))
+        store.replace(tables.RANKING_TRIALS, Search([]).table(spark))
+        store.replace(tables.CLASS_BALANCE, shares)
+        store.replace(tables.RANKING_IMPORTANCE, unmeasured_importance(spark, features))
         store.replace(tables.PREDICTIONS, nothing.select(*PREDICTION_COLUMNS))
         return {"n_training_rows": 0}
 
-    best = search_params(training, settings).best
+    search = search_params(training, settings)
+    best = search.best
 
     def fit_and_explain() -> tuple[RankingModel, DataFrame]:
         model = RankingModel.fit(training, best.params, settings.seed)
@@ -74,13 +84,14 @@ def train_and_rank(panel: DataFrame, store: TableStore, settings: Settings) -> R
         spark,
         lambda: cross_validate(training, best.params, *folds),
         fit_and_explain,
-        lambda: excerpt(value_shares(panel, ["sector", LABEL])),
+        lambda: listing(store.replace(tables.CLASS_BALANCE, shares)),
     )
     latest = model.score(panel.where(f"date = {literal(max(training.dates))}"), "outperform_prob")
     record = validation.record(training, best.mean_auc)
     concurrently(
         spark,
-        lambda: store.publish(tables.RANKING_MODEL, lambda path: model.save(spark, path)),
+        lambda: publish_model(store, tables.RANKING_MODEL, model),
+        lambda: store.replace(tables.RANKING_TRIALS, search.table(spark).coalesce(1)),
         lambda: store.write_text(tables.VALIDATION_RECORD, record),
         lambda: store.replace(tables.RANKING_IMPORTANCE, importance.coalesce(1)),
         lambda: store.replace(tables.PREDICTIONS, latest.select(*PREDICTION_COLUMNS)),
@@ -93,10 +104,23 @@ def train_and_rank(panel: DataFrame, store: TableStore, settings: Settings) -> R
         "search_auc": best.mean_auc,
         "fold_aucs": validation.aucs,
         "mean_auc": validation.mean_auc,
-        "top_features": excerpt(importance.where("in_top").select("feature", "importance")),
+        "top_features": listing(importance.where("in_top").select("feature", "importance")),
     }
 
 
+def publish_model(store: TableStore, name: str, model: RankingModel | None) -> None:
+    """Make `model` the current one. None withdraws the earlier model."""
+    store.publish(name, lambda path: model and model.save(store.spark, path))
+
+
+def stored_model(store: TableStore, name: str = tables.RANKING_MODEL) -> RankingModel:
+    """The current model; there has to be one."""
+    path = store.location(name)
+    if not SharedPath(store.spark, path).exists():
+        raise MissingTableError(f"the latest run had no rows to fit '{name}' on")
+    return RankingModel.load(store.spark, path)
+
+
 def top_picks(predictions: DataFrame) -> DataFrame:
     """Each sector's likeliest outperformers, with three factors scored against the whole sector."""
     shown = zscores(predictions, SHOWN_FACTORS, "_display", ["sector"])

@@ -9,19 +9,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from peerrank.operators.profile import panel_summary
+from peerrank.runtime import collect_bounded
 from peerrank.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
-# A report shows summaries with a row per sector, year or feature. No reader wants more than this.
-MAX_EXCERPT_ROWS = 200
+# A report holds summaries with a row per sector, year or feature. A larger table is no summary.
+MAX_SUMMARY_ROWS = 100_000
 
 
-def excerpt(summary: DataFrame) -> list[Report]:
-    """The rows of a summary table, for a report."""
-    return [row.asDict() for row in summary.take(MAX_EXCERPT_ROWS)]
+def listing(summary: DataFrame) -> list[Report]:
+    """All rows of a summary table, for a report."""
+    return [row.asDict() for row in collect_bounded(summary, MAX_SUMMARY_ROWS, "summary rows")]
 
 
 def extent(table: DataFrame, time: str = "date") -> Report:

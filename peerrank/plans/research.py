@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from peerrank.columns import feature_names
 from peerrank.factors import dataset, fundamentals, panel, prices
 from peerrank.model.classifier import RankingModel, TreeParams
 from peerrank.model.training import TrainingSet
@@ -23,7 +24,7 @@ from peerrank.sources.landed import LandedTables
 from peerrank.text import documents, quarterly
 from peerrank.text.cleaning import clean_documents
 from peerrank.text.lexicon import stop_words, word_traits
-from peerrank.text.topics import TopicFit, fit_topics
+from peerrank.text.topics import TopicFit, fit_topics, topic_options
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ class Research:
     @_built_once
     def company_reports(self) -> DataFrame:
         """The amounts of every company per report date."""
-        return materialize(facts.company_reports(self.quarterly_facts), "reports")
+        return materialize(facts.reports_under(self.quarterly_facts, self.settings), "reports")
 
     @_built_once
     def financials(self) -> DataFrame:
@@ -147,7 +148,8 @@ class Research:
         """The topic weights of the selected filings that have real text."""
         texts, ignored = self.side_by_side("filing_texts", "stop_words")
         corpus = quarterly.topic_documents(texts)
-        return fit_topics(corpus, "score_text", ignored, self.settings.seed).document_topics()
+        fit = fit_topics(corpus, "score_text", ignored, **topic_options(self.settings))
+        return fit.document_topics()
 
     @_built_once
     def sentiment_features(self) -> DataFrame:
@@ -159,7 +161,8 @@ class Research:
         """Stage 4's factors at month end, for all matched stocks so as not to wait for stage 1."""
         window = self.settings.run_date, self.settings.price_start
         daily = quotes.build_prices(self.landed["daily_quotes"], self.companies, *window)
-        factors = prices.price_factors(daily, month_ends_only=True)
+        windows = prices.windows_of(self.settings)
+        factors = prices.price_factors(daily, month_ends_only=True, windows=windows)
         return materialize(dataset.monthly_factors(factors, self.settings), "monthly-factors")
 
     @_built_once
@@ -184,7 +187,8 @@ class Research:
     def feature_panel(self) -> DataFrame:
         """All features of every stock-month. No engineered factor uses text, so it comes last."""
         numeric, sentiment = self.side_by_side("text_free_panel", "sentiment_features")
-        rows = dataset.attach_sentiment(numeric, sentiment, self.settings.wait_for_quarter_end)
+        timing = self.settings.wait_for_quarter_end
+        rows = dataset.attach_sentiment(numeric, sentiment, timing, self.settings.n_topics)
         return materialize(rows, "feature-panel")
 
     @_built_once
@@ -201,13 +205,14 @@ class Research:
     def training_set(self) -> TrainingSet:
         """The rows of the training window, ready to be fitted."""
         train, _ = self.train_and_test
-        return TrainingSet.prepare(train, half_life_months=self.settings.half_life_months)
+        features = feature_names(self.settings.n_topics)
+        return TrainingSet.prepare(train, 1, self.settings.half_life_months, features)
 
     @_built_once
     def params(self) -> TreeParams:
         """The tree settings used where no search is run."""
         report_budget(self.settings)
-        params = TreeParams().within(self.settings.max_trees)
+        params = TreeParams().under(self.settings)
         log.info("fitting with %s", params.to_json())
         return params
 
@@ -251,4 +256,5 @@ class Research:
     @_built_once
     def corpus_fit(self) -> TopicFit:
         """Topics fitted on the whole document corpus."""
-        return fit_topics(self.document_corpus, "clean_text", self.stop_words, self.settings.seed)
+        options = topic_options(self.settings)
+        return fit_topics(self.document_corpus, "clean_text", self.stop_words, **options)

@@ -95,6 +95,12 @@ def run_stages(
     return jobs
 
 
+def refresh_stages(run: Run) -> None:
+    """Carry merged prices and streamed texts into the model dataset. The accounts stay as built."""
+    for job in (BUILD_PRICES, PRICE_FACTORS, FILING_SENTIMENT, SENTIMENT_FEATURES, MODEL_DATASET):
+        job.run(run)
+
+
 def finished_jobs(store: TableStore) -> list[Job]:
     """The jobs whose tables the store holds; there has to be one."""
     finished = [job for job in JOBS if store.has(job.table)]

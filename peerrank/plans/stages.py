@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from peerrank.columns import RATIOS
+from peerrank.columns import RATIOS, feature_names
 from peerrank.factors import dataset, fundamentals, panel, prices
-from peerrank.functions.sql import aggregate
-from peerrank.model.classifier import RankingModel
+from peerrank.functions.sql import aggregate, derive, literal
+from peerrank.model.classifier import RankingModel, TreeParams
+from peerrank.model.training import TrainingSet
+from peerrank.model.validation import report_budget
 from peerrank.operators.joins import salted_join
 from peerrank.operators.profile import null_rates
-from peerrank.operators.selection import latest_snapshot
 from peerrank.plans import backtesting, checks, ranking, tables, upkeep
-from peerrank.plans.reports import Report, excerpt, extent
+from peerrank.plans.reports import Report, extent, listing
 from peerrank.runtime import concurrently, materialize, spread
 from peerrank.settings import Settings
 from peerrank.sources import facts, filings, quotes, universe
@@ -23,7 +25,7 @@ from peerrank.sources.landed import LandedTables
 from peerrank.sources.store import TableStore
 from peerrank.text import documents, quarterly
 from peerrank.text.lexicon import stop_words, word_traits
-from peerrank.text.topics import fit_topics
+from peerrank.text.topics import fit_topics, topic_options
 
 log = logging.getLogger(__name__)
 
@@ -43,32 +45,35 @@ class Run:
 def build_financials(run: Run) -> Report:
     """Stage 1: quarterly amounts of every listed stock that has a company number."""
     landed, store = run.landed, run.store
-    matches = universe.match_universe(landed["universe_pages"], landed["cik_maps"])
-    figures = facts.quarterly_facts(landed["company_facts"], run.settings.min_year)
-    listed, reports, rejected = concurrently(
-        store.spark,
-        lambda: materialize(matches, "universe"),
-        lambda: materialize(facts.company_reports(figures), "reports"),
-        lambda: _quarantine(run, tables.REJECTED_FACTS, "cik_maps", "company_facts"),
-    )
-    report = universe_counts(listed) | rejected
+    sources = ("cik_maps", "company_facts")
+    screening = checks.screen_payloads(landed, store, tables.REJECTED_FACTS, sources)
+    matches = universe.match_universe(landed["universe_pages"], screening.readable["cik_maps"])
+    listed = materialize(matches, "universe")
+    wanted = screening.readable["company_facts"].join(listed, "cik", "left_semi")
+    figures = facts.quarterly_facts(wanted, run.settings.min_year)
+    reports = facts.reports_under(figures, run.settings)
+    report = universe_counts(listed) | {"n_rejected_payloads": screening.n_rejected}
 
     def audit(written: DataFrame) -> None:
         report.update(extent(written, "report_date"))
         if not report["n_rows"]:
-            checks.Check("facts_found", figures.join(listed, "cik", "left_semi").count()).require()
+            checks.Check("facts_found", figures.count()).require()
 
     store.replace(tables.FINANCIALS, facts.build_financials(listed, reports), audit=audit)
     return report
 
 
 def build_prices(run: Run) -> Report:
-    """Stage 2: one price per day for the stocks that have financials."""
+    """Stage 2: one price per day for the stocks that have financials.
+
+    Prices that were merged, backfilled or streamed into the store count like landed downloads.
+    """
     store, settings = run.store, run.settings
     financials = store.read(tables.FINANCIALS)
-    daily = quotes.build_prices(
-        run.landed["daily_quotes"], financials, settings.run_date, settings.price_start
-    )
+    downloads = run.landed["daily_quotes"]
+    if store.has(tables.LIVE_PRICES):
+        downloads = downloads.unionByName(quotes.as_downloads(store.read(tables.LIVE_PRICES)))
+    daily = quotes.build_prices(downloads, financials, settings.run_date, settings.price_start)
     stored = store.replace(tables.PRICES, daily)
     unquoted = quotes.unquoted_tickers(financials, stored)
     report, n_unquoted = concurrently(
@@ -95,7 +100,8 @@ def fundamental_factors(run: Run) -> Report:
 
 def price_factors(run: Run) -> Report:
     """Stage 4: return, momentum and volatility, cleaned per stock."""
-    factors = prices.price_factors(run.store.read(tables.PRICES))
+    windows = prices.windows_of(run.settings)
+    factors = prices.price_factors(run.store.read(tables.PRICES), windows=windows)
     return extent(run.store.replace(tables.PRICE_FACTORS, factors))
 
 
@@ -103,19 +109,29 @@ def filing_sentiment(run: Run) -> Report:
     """Stage 5, first part: select event filings, bring the text cache up to date, score them."""
     landed, store, settings = run.landed, run.store, run.settings
 
-    def select() -> DataFrame:
+    def select() -> tuple[DataFrame, Report]:
+        source = "company_submissions"
+        screening = checks.screen_payloads(landed, store, tables.REJECTED_SUBMISSIONS, [source])
         lookup = universe.cik_lookup(landed["cik_maps"])
         companies = filings.reporting_companies(lookup, store.read(tables.FINANCIALS))
-        index = filings.filing_index(landed["company_submissions"])
-        chosen = filings.select_filings(companies, index, settings.min_year, settings.max_filings)
-        chosen = materialize(chosen, "filings")
-        checks.filings_not_empty(chosen).require()
-        return chosen
-
-    selected, rejected, traits, phrases, _ = concurrently(
+        companies = materialize(companies, "companies")
+        index = filings.filing_index(screening.readable[source])
+        limits = settings.min_year, settings.max_filings
+        chosen, n_events = concurrently(
+            store.spark,
+            lambda: materialize(filings.select_filings(companies, index, *limits), "filings"),
+            lambda: filings.select_filings(companies, index, settings.min_year, None).count(),
+        )
+        check = checks.filings_not_empty(chosen)
+        check.require()
+        return chosen, {
+            "n_rejected_payloads": screening.n_rejected,
+            "n_filings_over_limit": n_events - int(check.observed),
+        }
+
+    (selected, left_out), traits, phrases, _ = concurrently(
         store.spark,
         select,
-        lambda: _quarantine(run, tables.REJECTED_SUBMISSIONS, "company_submissions"),
         lambda: word_traits(landed["lexicon_terms"]),
         lambda: documents.item_phrases(landed["item_descriptions"]),
         lambda: upkeep.open_text_cache(store, landed["filing_text_cache"]),
@@ -125,8 +141,11 @@ def filing_sentiment(run: Run) -> Report:
     )
     texts = documents.with_score_text(selected, documents.current_texts(cache), phrases)
     scores = quarterly.score_filings(spread(texts, "ticker", "pos"), traits)
-    stored = store.replace(tables.FILING_SENTIMENT, scores)
-    return documents.text_coverage(stored).first().asDict() | rejected
+    at_limit = texts.where(f"length(score_text) = {literal(settings.max_text_chars)}")
+    stored, left_out["n_texts_at_limit"] = concurrently(
+        store.spark, lambda: store.replace(tables.FILING_SENTIMENT, scores), at_limit.count
+    )
+    return documents.text_coverage(stored).first().asDict() | left_out
 
 
 def sentiment_features(run: Run) -> Report:
@@ -137,7 +156,7 @@ def sentiment_features(run: Run) -> Report:
     matched = salted_join(scored, texts.toDF("accession", "score_text"), ["accession"])
     corpus = spread(quarterly.topic_documents(matched), "ticker", "pos")
     ignored = stop_words(run.landed["lexicon_terms"])
-    fit = fit_topics(corpus, "score_text", ignored, run.settings.seed)
+    fit = fit_topics(corpus, "score_text", ignored, **topic_options(run.settings))
 
     def build() -> Report:
         features = quarterly.sentiment_features(scored, fit.document_topics())
@@ -146,8 +165,8 @@ def sentiment_features(run: Run) -> Report:
     report, variance, terms = concurrently(
         store.spark,
         build,
-        lambda: excerpt(fit.explained_variance()),
-        lambda: excerpt(fit.model.leading_terms()),
+        lambda: listing(fit.explained_variance()),
+        lambda: listing(fit.model.leading_terms()),
     )
     return report | {"topic_variance": variance, "leading_terms": terms}
 
@@ -171,23 +190,37 @@ def model_dataset(run: Run) -> Report:
 
 def train_and_rank(run: Run) -> Report:
     """Stage 7: the ranking model and its predictions."""
-    return ranking.train_and_rank(_training_panel(run), run.store, run.settings)
+    return ranking.train_and_rank(stored_training_panel(run), run.store, run.settings)
 
 
 def backtest(run: Run) -> Report:
     """Stage 8: the out-of-sample backtest."""
-    return backtesting.backtest(_training_panel(run), run.store, run.settings)
+    return backtesting.backtest(stored_training_panel(run), run.store, run.settings)
 
 
 def forecast(run: Run) -> DataFrame:
-    """Store and return the saved model's scores for the newest month, whose outcome is open."""
-    store = run.store
-    model = RankingModel.load(store.spark, store.location(tables.RANKING_MODEL))
-    # Engineered factors only compare stocks of one date, so older months need not be read.
-    newest = latest_snapshot(store.read(tables.MODEL_DATASET))
-    features = panel.feature_panel(newest, run.landed["ticker_sectors"])
-    scored = model.score(features, "outperform_prob")
-    return store.replace(tables.FORECAST, scored.select(*ranking.PREDICTION_COLUMNS))
+    """Store and return the ranking model's scores for the newest month, whose outcome is open."""
+    return _store_forecast(run, ranking.stored_model(run.store))
+
+
+def refit_forecast(run: Run) -> DataFrame:
+    """`forecast` by a model fitted anew on the training window, without a search."""
+    store, settings, model = run.store, run.settings, None
+    train = stored_training_panel(run, through=settings.train_end)
+    features = feature_names(settings.n_topics)
+    training = TrainingSet.prepare(train, 1, settings.half_life_months, features)
+    if training.n_rows:
+        report_budget(settings)
+        model = RankingModel.fit(training, TreeParams().under(settings), settings.seed)
+    ranking.publish_model(store, tables.FORECAST_MODEL, model)
+    return _store_forecast(run, model and ranking.stored_model(store, tables.FORECAST_MODEL))
+
+
+def stored_training_panel(run: Run, through: date | None = None) -> DataFrame:
+    """The labelled rows of the stored model dataset, with all their features."""
+    dataset_rows = run.store.read(tables.MODEL_DATASET)
+    rows = panel.feature_panel(dataset_rows, run.landed["ticker_sectors"], through)
+    return materialize(panel.labelled(rows), "training-panel")
 
 
 def universe_counts(listed: DataFrame) -> Report:
@@ -195,15 +228,17 @@ def universe_counts(listed: DataFrame) -> Report:
     return aggregate(listed, n_listed="count(*)", n_matched="count(cik)").first().asDict()
 
 
-def _training_panel(run: Run) -> DataFrame:
-    rows = panel.feature_panel(run.store.read(tables.MODEL_DATASET), run.landed["ticker_sectors"])
-    return materialize(panel.labelled(rows), "training-panel")
-
-
-def _quarantine(run: Run, table: str, *sources: str) -> Report:
-    screening = checks.screen_payloads(run.landed, run.store, table, sources)
-    return {"n_rejected_payloads": screening.n_rejected}
+def _store_forecast(run: Run, model: RankingModel | None) -> DataFrame:
+    store = run.store
+    newest = panel.newest_features(store.read(tables.MODEL_DATASET), run.landed["ticker_sectors"])
+    if model is None:
+        scored = derive(newest.limit(0), outperform_prob="double(NULL)")
+    else:
+        scored = model.score(newest, "outperform_prob")
+    stored = store.replace(tables.FORECAST, scored.select(*ranking.PREDICTION_COLUMNS))
+    store.replace(tables.FORECAST_PICKS, ranking.top_picks(stored))
+    return stored
 
 
 def _flagged(rates: DataFrame) -> dict[str, float]:
-    return {row["column_name"]: row["null_rate"] for row in excerpt(rates.where("flagged"))}
+    return {row["column_name"]: row["null_rate"] for row in listing(rates.where("flagged"))}

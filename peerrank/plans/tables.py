@@ -12,9 +12,13 @@ MODEL_DATASET = "model_dataset"
 PREDICTIONS = "predictions"
 RANKING_MODEL = "ranking_model"
 RANKING_IMPORTANCE = "ranking_importance"
+RANKING_TRIALS = "ranking_trials"
+CLASS_BALANCE = "class_balance"
 VALIDATION_RECORD = "validation.json"
 BACKTEST_RESULTS = "backtest_results"
 BACKTEST_IMPORTANCE = "backtest_importance"
+BACKTEST_TRIALS = "backtest_trials"
+BACKTEST_SECTORS = "backtest_sectors"
 BACKTEST_PARAMS = "backtest_params.json"
 BACKTEST_REPORT = "backtest_report.txt"
 
@@ -39,6 +43,8 @@ LIVE_HIT_RATES = "live_hit_rates"
 
 # Written on request.
 FORECAST = "forecast"
+FORECAST_PICKS = "forecast_picks"
+FORECAST_MODEL = "forecast_model"
 TOPIC_MODEL = "topic_model"
 TRAINING_ROWS = "training_rows"
 TEST_ROWS = "test_rows"

@@ -6,8 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerrank.factors.prices import price_factors
-from peerrank.functions.sql import aggregate, derive
+from peerrank.factors.price_history import Windows
+from peerrank.factors.prices import USUAL_WINDOWS, price_factors
+from peerrank.functions.sql import aggregate, derive, literal
 from peerrank.plans import tables
 from peerrank.runtime import empty_table, spread, staged
 from peerrank.settings import Settings
@@ -15,7 +16,7 @@ from peerrank.sources.landed import SCHEMAS
 from peerrank.sources.quotes import PRICE_KEY, last_fetched, usable_quotes
 from peerrank.sources.sheets import sheet_prices, skipped_tickers
 from peerrank.sources.store import TableStore, hash_buckets
-from peerrank.text.documents import chosen_documents, new_texts, uncached_filings
+from peerrank.text.documents import chosen_documents, current_texts, new_texts, uncached_filings
 
 log = logging.getLogger(__name__)
 
@@ -25,40 +26,46 @@ SHEET_FETCH_TIME = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
 WAVES_PER_COMMIT = 4
 
 
-def calendar_layout(spark: SparkSession, day: str = "date") -> str:
-    """Partitions by year and ticker bucket.
+def price_layout(spark: SparkSession) -> str:
+    """Partitions by month and ticker bucket.
 
-    A day's batch rewrites one year, and one stock's re-adjusted history rewrites one bucket.
+    A day's batch rewrites one month, and one stock's re-adjusted history rewrites one bucket.
     """
-    return f"concat(year({day}), '-', {hash_buckets(spark, 'ticker')})"
+    return f"concat(left(string(date), 7), '-', {hash_buckets(spark, 'ticker')})"
 
 
-def upsert_quotes(
-    store: TableStore, daily_quotes: DataFrame, layout: str | None = None
-) -> DataFrame:
+def upsert_quotes(store: TableStore, daily_quotes: DataFrame) -> DataFrame:
     """Merge downloads into the live price table and return it.
 
-    The table keeps each row's download time and the later one wins, so neither the order of
-    batches nor a replay matters. `layout` partitions a table that is being created.
+    The table keeps each row's download time and the later one wins, so the order of batches does
+    not matter. Only partitions that gain something are rewritten, so a replay writes nothing.
     """
-    return store.merge(
-        tables.LIVE_PRICES,
-        usable_quotes(daily_quotes),
-        lambda stored, arrived: last_fetched(stored.unionByName(arrived)),
-        layout or calendar_layout(store.spark),
-    )
+    arrived, layout = last_fetched(usable_quotes(daily_quotes)), price_layout(store.spark)
+    if not store.has(tables.LIVE_PRICES):
+        return store.replace(tables.LIVE_PRICES, arrived, layout)
+    with (
+        staged(arrived, store.spark) as offered,
+        staged(_news_among(store, offered), store.spark) as news,
+    ):
+        return store.replace_keys(tables.LIVE_PRICES, news, news.select(*PRICE_KEY), layout)
 
 
 def backfill_from_sheets(store: TableStore, sheets: DataFrame) -> DataFrame:
     """Append the sheets' prices for the days that the live price table lacks, and return it."""
     skipped = store.replace(tables.SKIPPED_SHEET_TICKERS, skipped_tickers(sheets))
     report_skipped(skipped)
-    with staged(sheet_prices(sheets), store.spark) as offered:
-        # An anti join cannot broadcast its small left side, so the stored rows are narrowed first.
-        key = list(PRICE_KEY)
-        known = store.read(tables.LIVE_PRICES, like=offered).join(offered, key, "left_semi")
-        gaps = derive(offered.join(known, key, "left_anti"), fetched_at=SHEET_FETCH_TIME)
-        return store.append(tables.LIVE_PRICES, gaps)
+    prices = derive(sheet_prices(sheets), fetched_at=SHEET_FETCH_TIME)
+    if not store.has(tables.LIVE_PRICES):
+        return store.replace(tables.LIVE_PRICES, prices, price_layout(store.spark))
+    with staged(prices, store.spark) as offered:
+        return store.append(tables.LIVE_PRICES, _news_among(store, offered))
+
+
+def live_prices_of(store: TableStore, tickers: DataFrame) -> DataFrame:
+    """The whole histories of some stocks, read from their buckets alone."""
+    months = sorted({f"{label[:7]}-01" for label in store.partitions(tables.LIVE_PRICES)})
+    each_month = derive(tickers, date=f"explode(CAST({literal(months)} AS array<date>))")
+    return store.read(tables.LIVE_PRICES, like=each_month).join(tickers, "ticker", "left_semi")
 
 
 def report_skipped(skipped: DataFrame) -> None:
@@ -73,18 +80,37 @@ def quoted_tickers(daily_quotes: DataFrame) -> DataFrame:
     return usable_quotes(daily_quotes).select("ticker").distinct()
 
 
-def refresh_price_factors(store: TableStore, daily_quotes: DataFrame) -> DataFrame:
-    """Merge downloads, recompute the factors of the stocks they touch, and return all factors.
+def refresh_price_factors(
+    store: TableStore, daily_quotes: DataFrame, windows: Windows = USUAL_WINDOWS
+) -> DataFrame:
+    """Merge downloads, recompute the factors of the stocks they touch, and return all factors."""
+    upsert_quotes(store, daily_quotes)
+    return recompute_factors(store, quoted_tickers(daily_quotes), windows)
+
 
-    A touched stock's whole history is replaced, since its medians and clip bounds may move.
-    """
-    prices = upsert_quotes(store, daily_quotes).drop("fetched_at")
+def recompute_factors(store: TableStore, tickers: DataFrame, windows: Windows) -> DataFrame:
+    """Replace the live factors of some stocks whole, as their medians and clip bounds may move."""
     layout = hash_buckets(store.spark, "ticker", per_core=3)
-    with staged(quoted_tickers(daily_quotes), store.spark) as touched:
-        fresh = price_factors(prices.join(touched, "ticker", "left_semi"))
+    with staged(tickers, store.spark) as touched:
+        fresh = price_factors(live_prices_of(store, touched).drop("fetched_at"), windows=windows)
         return store.replace_keys(tables.LIVE_PRICE_FACTORS, fresh, touched, layout)
 
 
+def read_new_texts(store: TableStore) -> DataFrame:
+    """(accession, cached_text) that the document stream has ready for the cache."""
+    chosen = store.read(tables.LIVE_DOCUMENTS)
+    return chosen.where("cached_text <> ''").select("accession", "cached_text")
+
+
+def cache_streamed_texts(store: TableStore) -> DataFrame:
+    """Append the streamed texts that the cache lacks, and return the cache."""
+    cache = open_text_cache(store, empty_table(store.spark, SCHEMAS["filing_text_cache"]))
+    if not store.has(tables.LIVE_DOCUMENTS):
+        return cache
+    missing = read_new_texts(store).join(current_texts(cache), "accession", "left_anti")
+    return cache if missing.isEmpty() else _append_texts(store, missing)
+
+
 def open_text_cache(store: TableStore, earlier_texts: DataFrame) -> DataFrame:
     """The stored text cache, which starts as a copy of `earlier_texts`."""
     if store.has(tables.TEXT_CACHE):
@@ -105,7 +131,7 @@ def update_text_cache(
     stopped run loses at most one group, and the next run finds the others cached.
     """
     spark = store.spark
-    cache = open_text_cache(store, empty_table(spark, SCHEMAS["filing_text_cache"]))
+    cache = cache_streamed_texts(store)
     group = files_per_commit or WAVES_PER_COMMIT * spark.sparkContext.defaultParallelism
     with (
         staged(uncached_filings(filings, cache), spark) as uncached,
@@ -114,8 +140,20 @@ def update_text_cache(
         files = sorted(pending.inputFiles())
         for first in range(0, len(files), group):
             bodies = spark.read.schema(pending.schema).parquet(*files[first : first + group])
-            last_seq = aggregate(cache, seq="coalesce(max(seq), 0)").first().seq
-            texts = new_texts(spread(bodies, "accession"), max_chars)
-            numbered = derive(texts, seq=f"{last_seq} + 1 + monotonically_increasing_id()")
-            cache = store.append(tables.TEXT_CACHE, numbered)
+            cache = _append_texts(store, new_texts(spread(bodies, "accession"), max_chars))
     return cache
+
+
+def _append_texts(store: TableStore, texts: DataFrame) -> DataFrame:
+    last_seq = aggregate(store.read(tables.TEXT_CACHE), seq="coalesce(max(seq), 0)").first().seq
+    numbered = derive(texts, seq=f"{last_seq} + 1 + monotonically_increasing_id()")
+    return store.append(tables.TEXT_CACHE, numbered)
+
+
+def _news_among(store: TableStore, offered: DataFrame) -> DataFrame:
+    """The offered prices that the live table lacks, or holds from an earlier download."""
+    key = list(PRICE_KEY)
+    # An outer join cannot broadcast its small left side, so the stored rows are narrowed first.
+    known = store.read(tables.LIVE_PRICES, like=offered).join(offered, key, "left_semi")
+    compared = offered.join(known.selectExpr(*key, "fetched_at AS stored_at"), key, "left")
+    return compared.where("stored_at IS NULL OR fetched_at > stored_at").drop("stored_at")

@@ -13,14 +13,14 @@ from peerrank.settings import Settings
 from peerrank.sources.landed import LandedTables
 from peerrank.sources.store import TableStore
 
-# A fixed run date makes results repeatable. The model budget suits a quick look at all the rows;
-# the stages default to the full one.
-QUERY_SETTINGS = Settings(run_date=date(2024, 12, 31), trials=2, max_trees=5)
+# What queries use unless they are given settings. A fixed run date makes results repeatable, and
+# the model budget suits a quick look at all the rows. `Settings()` runs up to today, in full.
+QUERY_SETTINGS = Settings(run_date=date(2024, 12, 31), trials=2, max_trees=5, split_bins=64)
 
 
-def research(spark: SparkSession, data_dir: str) -> Research:
+def research(spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS) -> Research:
     """Tables derived from the landed inputs in `data_dir`."""
-    return Research(LandedTables(spark, data_dir), QUERY_SETTINGS)
+    return Research(LandedTables(spark, data_dir), settings)
 
 
 def scratch_store(spark: SparkSession) -> TableStore:
@@ -28,6 +28,6 @@ def scratch_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, scratch_folder(spark, "store"))
 
 
-def new_run(spark: SparkSession, data_dir: str) -> Run:
+def new_run(spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS) -> Run:
     """A run from the landed inputs in `data_dir` into an empty store."""
-    return Run(LandedTables(spark, data_dir), scratch_store(spark), QUERY_SETTINGS)
+    return Run(LandedTables(spark, data_dir), scratch_store(spark), settings)

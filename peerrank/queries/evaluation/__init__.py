@@ -10,77 +10,104 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerrank.columns import COMPOSITES
 from peerrank.evaluation import calls, distribution, metrics
-from peerrank.factors.panel import labelled
+from peerrank.factors.panel import feature_panel, labelled
 from peerrank.functions.sql import literal
 from peerrank.operators.groups import Grouping
-from peerrank.queries.context import research
+from peerrank.queries.context import QUERY_SETTINGS, research
+from peerrank.runtime import materialize
+from peerrank.settings import Settings
 from peerrank.sources.landed import LandedTables
 
 
-def classify_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_calls(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each call with its predicted class, its confidence tier and whether it was right."""
     classified = calls.classify(_settled(spark, data_dir))
     return classified.drop("pred_prob", "realized_return", "actual_class")
 
 
-def call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def call_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """All calls graded in one row: AUC, hit rate and the long-short spread."""
     return metrics.ranking_metrics(_settled(spark, data_dir), _groups(spark, data_dir))
 
 
-def metrics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_year(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Whether the calls hold up year by year."""
     years = _groups(spark, data_dir, "call_year")
     return metrics.metrics_by_year(_settled(spark, data_dir), by=years)
 
 
-def metrics_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_sector(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The sectors, ranked by how well the calls tell their winners from their losers."""
     sectors = _groups(spark, data_dir, "sector")
     return metrics.metrics_by_sector(_settled(spark, data_dir), by=sectors)
 
 
-def confidence_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_tiers(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Whether confident calls deserve it: claimed chance and outcome per tier."""
     return calls.confidence_record(_settled(spark, data_dir))
 
 
-def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_report(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The top five calls per sector beside their outcomes, on the latest well-covered date."""
     return calls.snapshot(_settled(spark, data_dir))
 
 
-def snapshot_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_accuracy(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How often the calls of `snapshot_report` were right."""
-    return calls.snapshot_accuracy(snapshot_report(spark, data_dir))
+    return calls.snapshot_accuracy(snapshot_report(spark, data_dir, settings))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The predicted probabilities of winners and of losers, in thirty bins each."""
     return distribution.score_histogram(_settled(spark, data_dir))
 
 
-def quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def quintile_returns(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The mean realised return in each fifth of the predicted probabilities."""
     return metrics.quintile_returns(_settled(spark, data_dir), _groups(spark, data_dir))
 
 
-def cumulative_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_curves(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The compounded returns of each date's top fifth, bottom fifth and all calls."""
     dates = _groups(spark, data_dir, "call_date")
     return metrics.cumulative_curves(_settled(spark, data_dir), dates)
 
 
-def approx_call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_call_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """AUC and the long-short spread from sketches, for sets of calls too large to sort."""
     return distribution.estimate_metrics(_settled(spark, data_dir))
 
 
-def single_factor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_factor_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How well each composite factor alone would have ranked the test window."""
-    derived = research(spark, data_dir)
-    test = derived.text_free_panel.where(f"date >= {literal(derived.settings.test_start)}")
-    return metrics.factor_metrics(labelled(test), COMPOSITES)
+    derived = research(spark, data_dir, settings)
+    test = derived.numeric_panel.where(f"date >= {literal(settings.test_start)}")
+    rows = labelled(feature_panel(test, derived.landed["ticker_sectors"]))
+    return metrics.factor_metrics(materialize(rows, "test-panel"), COMPOSITES)
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:

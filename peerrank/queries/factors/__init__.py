@@ -6,115 +6,145 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerrank import columns
 from peerrank.factors import dataset, fundamentals, panel, prices
-from peerrank.factors.price_history import MOMENTUM_ROWS
 from peerrank.functions.dates import quarter_start
 from peerrank.functions.sql import derive, literal
 from peerrank.operators import profile
-from peerrank.plans.research import Research
 from peerrank.plans.stages import TOLERATED_NULL_RATE
 from peerrank.queries.context import QUERY_SETTINGS, research
 from peerrank.runtime import materialize
+from peerrank.settings import Settings
 from peerrank.sources.landed import LandedTables
 from peerrank.sources.quotes import daily_prices
 from peerrank.text.quarterly import quarterly_sentiment
 
 
-def accounting_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounting_ratios(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The plain ratios of each quarterly report, before any cleaning."""
-    ratios = fundamentals.accounting_ratios(research(spark, data_dir).financials)
+    ratios = fundamentals.accounting_ratios(research(spark, data_dir, settings).financials)
     return ratios.select("ticker", "report_date", *columns.LEVEL_RATIOS)
 
 
-def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The growth of revenue, income and assets over four reports."""
-    rates = fundamentals.growth_rates(research(spark, data_dir).financials)
+    rates = fundamentals.growth_rates(research(spark, data_dir, settings).financials)
     return rates.select("ticker", "report_date", *columns.GROWTH_RATES)
 
 
-def sector_filled_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_filled_ratios(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The ten cleaned ratios with gaps filled from the stock's sector, not from the market."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     sectors = panel.sector_memberships(derived.landed["ticker_sectors"])
     ratios = fundamentals.sector_filled_factors(derived.financials, sectors)
     return ratios.select("ticker", "report_date", "sector", *columns.RATIOS)
 
 
-def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_momentum(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The daily return and three momentum horizons of every quoted stock, uncleaned."""
-    return prices.momentum(_daily_closes(spark, data_dir))
+    return prices.momentum(_daily_closes(spark, data_dir), prices.windows_of(settings))
 
 
-def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_volatility(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The trailing six-month volatility of every quoted stock on every day."""
-    volatility = prices.rolling_volatility(_daily_closes(spark, data_dir))
+    closes = _daily_closes(spark, data_dir)
+    volatility = prices.rolling_volatility(closes, prices.windows_of(settings))
     return volatility.select("ticker", "date", "n_returns", "volatility")
 
 
-def approx_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_clip_bounds(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Market-wide clip bounds and medians of the daily return factors, from sketches."""
-    factors = materialize(price_momentum(spark, data_dir).select(*MOMENTUM_ROWS), "momentum")
-    return profile.estimate_clip_bounds(factors, list(MOMENTUM_ROWS))
+    factors = price_momentum(spark, data_dir, settings).select(*prices.RETURNS)
+    return profile.estimate_clip_bounds(materialize(factors, "momentum"), prices.RETURNS)
 
 
-def month_end_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_returns(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Every quoted stock on a gapless month-end grid, with its six-month forward return."""
-    return research(spark, data_dir).quoted_months
+    return research(spark, data_dir, settings).quoted_months
 
 
-def asof_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_fundamentals(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each stock-month with its latest report and its market value against the size floor."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     valued = fundamentals.attach_reports(
-        derived.quoted_months.select("ticker", "date", "close"),
+        derived.monthly_returns.select("ticker", "date", "close"),
         derived.financials.select("ticker", "report_date", "revenue", "shares_outstanding"),
     )
     floor = literal(derived.settings.microcap_floor)
     return derive(valued, above_floor=f"coalesce(market_cap > {floor}, false)")
 
 
-def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_fundamentals(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each stock-month with only the accounting figures that were public by then."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     months = derived.monthly_returns.select("ticker", "date")
     return fundamentals.attach_filed_figures(months, derived.companies, derived.quarterly_facts)
 
 
-def lagged_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagged_sentiment(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each stock-month with the sentiment of the latest quarter that was over by then."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     months = derived.monthly_returns.select("ticker", "date")
     return dataset.attach_finished_quarters(months, quarterly_sentiment(derived.filing_sentiment))
 
 
-def lagged_model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model dataset with reports counted from their filing deadline, quarters once over."""
-    cautious = QUERY_SETTINGS.with_publication_lags()
-    return Research(LandedTables(spark, data_dir), cautious).model_dataset
+def lagged_model_dataset(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
+    """The model dataset with reports as first filed and from then on, and quarters once over."""
+    return research(spark, data_dir, settings.with_publication_lags()).model_dataset
 
 
-def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Per month, the share of quoted stocks whose sentiment features rest on actual filings."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     quarters = derive(derived.filings, date=quarter_start("date"))
     return dataset.sentiment_coverage(derived.monthly_returns, quarters)
 
 
-def engineered_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def engineered_factors(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The composite factors and sector-relative scores of every stock-month, labelled or not."""
-    return research(spark, data_dir).text_free_panel.select(
+    return research(spark, data_dir, settings).text_free_panel.select(
         *columns.PANEL_KEY, *columns.COMPOSITES, *columns.SECTOR_SCORES, columns.FORWARD_RETURN
     )
 
 
-def sector_momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_momentum_leaders(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The five stocks per sector with the strongest momentum in the latest month."""
-    return panel.momentum_leaders(research(spark, data_dir).text_free_panel)
+    derived = research(spark, data_dir, settings)
+    return panel.momentum_leaders(derived.numeric_panel, derived.landed["ticker_sectors"])
 
 
-def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The share of missing values per column of the ratio table and the model dataset."""
-    derived = research(spark, data_dir)
-    months = profile.null_rates(derived.model_dataset, columns.DATASET_COLUMNS)
+    derived = research(spark, data_dir, settings)
+    months = profile.null_rates(derived.model_dataset, derived.model_dataset.columns)
     ratios = profile.null_rates(derived.fundamental_factors, columns.RATIOS, TOLERATED_NULL_RATE)
     return ratios.selectExpr("'fundamental_factors' AS job", "*").unionByName(
         months.selectExpr("'model_dataset' AS job", "*")

@@ -1 +1 @@
-SELECT DATE '2024-12-31' AS run_date, 45 AS report_lag_days, true AS wait_for_quarter_end
+SELECT DATE '2024-12-31' AS run_date, true AS wait_for_quarter_end

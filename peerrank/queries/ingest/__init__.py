@@ -9,25 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from peerrank.plans import checks, tables
 from peerrank.plans.stages import universe_counts
 from peerrank.plans.upkeep import report_skipped
-from peerrank.queries.context import research, scratch_store
+from peerrank.queries.context import QUERY_SETTINGS, research, scratch_store
 from peerrank.runtime import concurrently, materialize
+from peerrank.settings import Settings
 from peerrank.sources import facts, filings, quotes, sheets, universe
 from peerrank.sources.landed import LandedTables
 
 log = logging.getLogger(__name__)
 
 
-def universe_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe_tickers(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The stocks that index pages list, and on how many pages."""
     return universe.universe_tickers(LandedTables(spark, data_dir)["universe_pages"])
 
 
-def cik_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def cik_lookup(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The current company number of each ticker in the ticker maps."""
     return universe.cik_lookup(LandedTables(spark, data_dir)["cik_maps"])
 
 
-def matched_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_universe(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The listed stocks that have a company number, and how many share it."""
     landed = LandedTables(spark, data_dir)
     listed = materialize(universe.match_universe(landed["universe_pages"], landed["cik_maps"]))
@@ -35,63 +42,85 @@ def matched_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return universe.with_share_classes(listed)
 
 
-def rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_payloads(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The JSON downloads that cannot be read, and why. They are kept in a quarantine table."""
     landed, store = LandedTables(spark, data_dir), scratch_store(spark)
     return checks.screen_payloads(landed, store, tables.REJECTED_PAYLOADS).rejected.drop("payload")
 
 
-def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_company_facts(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Every reported figure of every company, with its place in the source document."""
     return facts.flatten_facts(LandedTables(spark, data_dir)["company_facts"])
 
 
-def quarterly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_facts(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The quarterly figures behind the eleven amounts, from one tag and unit per company."""
-    return research(spark, data_dir).quarterly_facts
+    return research(spark, data_dir, settings).quarterly_facts
 
 
-def filing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_index(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Every filing that a company's submission document lists."""
     return filings.filing_index(LandedTables(spark, data_dir)["company_submissions"])
 
 
-def selected_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_filings(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The event filings that are scored for each stock with financials."""
-    return research(spark, data_dir).filings
+    return research(spark, data_dir, settings).filings
 
 
-def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_quotes(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """One quote per stock and day, with how often it was downloaded and whether it was revised."""
     return quotes.price_revisions(LandedTables(spark, data_dir)["daily_quotes"])
 
 
-def unquoted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unquoted_tickers(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The stocks that have financials but no price, and so never reach the panel."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     return quotes.unquoted_tickers(derived.financials, derived.prices)
 
 
-def approx_quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_quote_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The size of the raw quote archive per year, with sketched distinct counts."""
     return quotes.archive_profile(LandedTables(spark, data_dir)["daily_quotes"])
 
 
-def unpivot_quote_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_quote_sheets(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The quotes of all wide downloads as one long table."""
     wide = LandedTables(spark, data_dir)["quote_sheets"]
     report_skipped(sheets.skipped_tickers(wide))
     return sheets.unpivot_sheets(wide)
 
 
-def skipped_sheet_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_sheet_tickers(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The tickers that a wide download was asked for but did not deliver, to request again."""
     return sheets.skipped_tickers(LandedTables(spark, data_dir)["quote_sheets"])
 
 
-def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_checks(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The outcome of each guard that would stop a run."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     financials = derived.financials
     outcomes = concurrently(
         spark,

@@ -8,64 +8,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerrank.columns import (
     COMPOSITES,
-    DATASET_COLUMNS,
-    FEATURES,
     FORWARD_RETURN,
     LABEL,
     PANEL_KEY,
     SECTOR_SCORES,
+    dataset_columns,
+    feature_names,
 )
+from peerrank.factors.panel import attach_sectors, label_outperformance, labelled
 from peerrank.functions.sql import derive, literal
 from peerrank.model import folds, importance, training, validation
 from peerrank.model.classifier import RankingModel
 from peerrank.operators.groups import rows_per_date
 from peerrank.operators.profile import panel_summary, value_shares
-from peerrank.operators.selection import latest_snapshot, union_all
+from peerrank.operators.selection import drop_thin_dates, latest_snapshot, union_all
 from peerrank.plans import tables
 from peerrank.queries.context import QUERY_SETTINGS, research, scratch_store
 from peerrank.runtime import concurrently
+from peerrank.settings import Settings
 
 
-def outperformance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def outperformance_labels(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Whether each quoted stock-month went on to beat its sector's median return."""
-    labels = research(spark, data_dir).sector_labels
+    labels = research(spark, data_dir, settings).sector_labels
     return labels.select(*PANEL_KEY, FORWARD_RETURN, "sector_median", LABEL)
 
 
-def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_weights(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The recency weight of each labelled row on a well-covered date."""
-    labels = research(spark, data_dir).sector_labels.select(*PANEL_KEY)
-    dates = rows_per_date(labels, min_rows=QUERY_SETTINGS.min_rows_per_date)
-    return training.with_recency_weights(labels, dates)
+    labels = research(spark, data_dir, settings).sector_labels.select(*PANEL_KEY)
+    covered = drop_thin_dates(labels, settings.min_rows_per_date)
+    return training.with_recency_weights(covered, rows_per_date(covered), settings.half_life_months)
 
 
-def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_series_folds(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each labelled row's place in time order, and the validation fold that tests it."""
-    return folds.assign_folds(research(spark, data_dir).sector_labels.select(*PANEL_KEY))
+    labels = research(spark, data_dir, settings).sector_labels.select(*PANEL_KEY)
+    return folds.assign_folds(labels, settings.validation_folds)
 
 
 def purged_folds(
-    spark: SparkSession, data_dir: str, gap_months: int = QUERY_SETTINGS.horizon_months
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = QUERY_SETTINGS,
+    gap_months: int | None = None,
 ) -> DataFrame:
     """The validation folds with a gap, so that no training label reaches into a test period."""
-    return folds.describe_folds(research(spark, data_dir).sector_labels, gap_months=gap_months)
+    labels = research(spark, data_dir, settings).sector_labels
+    gap = settings.horizon_months if gap_months is None else gap_months
+    return folds.describe_folds(labels, settings.validation_folds, gap)
 
 
-def training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_panel(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The labelled stock-months with their sector and every feature."""
-    panel = research(spark, data_dir).training_panel
-    return panel.select(*DATASET_COLUMNS, "sector", *COMPOSITES, *SECTOR_SCORES, LABEL)
+    panel = research(spark, data_dir, settings).training_panel
+    stored = dataset_columns(settings.n_topics)
+    return panel.select(*stored, "sector", *COMPOSITES, *SECTOR_SCORES, LABEL)
 
 
-def sector_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_class_balance(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How the training panel is spread over sectors and over the two classes."""
-    return value_shares(research(spark, data_dir).training_panel, ["sector", LABEL])
+    derived = research(spark, data_dir, settings)
+    returns = labelled(derived.numeric_panel.select("ticker", "date", FORWARD_RETURN))
+    labels = label_outperformance(attach_sectors(returns, derived.landed["ticker_sectors"]))
+    return value_shares(labels, ["sector", LABEL])
 
 
-def train_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Store the training and the test rows apart, and describe each side."""
     store = scratch_store(spark)
-    train, test = research(spark, data_dir).train_and_test
+    train, test = research(spark, data_dir, settings).train_and_test
 
     def keep(side: str, table: str, rows: DataFrame) -> DataFrame:
         summary = panel_summary(store.replace(table, rows), outperform_rate=f"avg({LABEL})")
@@ -75,29 +99,40 @@ def train_test_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, *(partial(keep, *side) for side in sides)))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The label and the ordered feature values of every training row."""
-    return training.feature_matrix(research(spark, data_dir).training_panel)
+    panel = research(spark, data_dir, settings).training_panel
+    return training.feature_matrix(panel, feature_names(settings.n_topics))
 
 
-def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_classifier(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Fit the classifier on the training window and score every labelled row."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     side = f"IF(date <= {literal(derived.settings.train_end)}, 'train', 'test')"
     scored = _score(derived.model, derive(derived.training_panel, side=side), "probability")
     return scored.select(*PANEL_KEY, "side", LABEL, "probability")
 
 
-def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_classifier(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The trials of a parameter search on the training window."""
-    search = validation.search_params(research(spark, data_dir).training_set, QUERY_SETTINGS)
+    search = validation.search_params(research(spark, data_dir, settings).training_set, settings)
     return search.table(spark)
 
 
-def cross_validate(spark: SparkSession, data_dir: str, gap_months: int = 0) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS, gap_months: int = 0
+) -> DataFrame:
     """The classifier's AUC on eight expanding folds, which is also kept as a JSON record."""
-    derived, settings = research(spark, data_dir), QUERY_SETTINGS
-    rows = training.TrainingSet.prepare(derived.training_panel, settings.min_rows_per_date)
+    derived, features = research(spark, data_dir, settings), feature_names(settings.n_topics)
+    rows = training.TrainingSet.prepare(
+        derived.training_panel, settings.min_rows_per_date, settings.half_life_months, features
+    )
     result = validation.cross_validate(
         rows, derived.params, settings.validation_folds, settings.seed, gap_months
     )
@@ -105,23 +140,31 @@ def cross_validate(spark: SparkSession, data_dir: str, gap_months: int = 0) -> D
     return result.table(spark)
 
 
-def purged_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def purged_cross_validate(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """`cross_validate` without the training rows whose labels overlap the test period."""
-    return cross_validate(spark, data_dir, gap_months=QUERY_SETTINGS.horizon_months)
+    return cross_validate(spark, data_dir, settings, gap_months=settings.horizon_months)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The features ranked by the test accuracy that is lost when each is shuffled."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     if derived.model is None:
-        return importance.unmeasured_importance(spark, FEATURES)
+        return importance.unmeasured_importance(spark, feature_names(settings.n_topics))
     _, test = derived.train_and_test
-    return importance.permutation_importance(derived.model, derived.model.vectorize(test))
+    return importance.permutation_importance(
+        derived.model, derived.model.vectorize(test), settings.importance_repeats, settings.seed
+    )
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Score the newest month with a saved and reloaded model, beside the model before saving."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     fitted = reloaded = derived.model
     if fitted is not None:
         saved = scratch_store(spark).publish(tables.RANKING_MODEL, partial(fitted.save, spark))

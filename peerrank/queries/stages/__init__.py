@@ -11,48 +11,88 @@ from peerrank.functions.sql import derive, is_in
 from peerrank.plans import backtesting, ranking, runner, tables
 from peerrank.plans.dashboard import publish_dashboard
 from peerrank.plans.reports import file_report
+from peerrank.plans.research import Research
 from peerrank.plans.runner import Job, run_stages, summarize_store
 from peerrank.plans.stages import Run
+from peerrank.plans.study import study_rows
 from peerrank.queries.context import QUERY_SETTINGS, new_run, research, scratch_store
 from peerrank.runtime import concurrently
+from peerrank.settings import Settings
 from peerrank.sources.store import TableStore
 
-
-def build_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+# A study of large stocks over a quarter's horizon, with short windows and all of the filing text.
+QUARTERLY_STUDY = replace(
+    QUERY_SETTINGS,
+    price_start=date(2015, 1, 1),
+    run_date=date(2024, 10, 1),
+    momentum_rows=(21, 63, 189),
+    volatility_rows=63,
+    min_returns=10,
+    max_filings=None,
+    max_text_chars=None,
+    n_topics=10,
+    vocabulary_size=10_000,
+    microcap_floor=1e9,
+    horizon_months=3,
+    min_rows_per_date=10,
+    half_life_months=12.0,
+    train_end=date(2023, 6, 30),
+    test_start=date(2023, 10, 1),
+)
+
+
+def build_financials(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 1: the quarterly amounts of every listed stock."""
-    return _in_order(new_run(spark, data_dir), runner.BUILD_FINANCIALS)
+    return _in_order(new_run(spark, data_dir, settings), runner.BUILD_FINANCIALS)
 
 
-def build_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 2: the daily prices of the stocks that have financials."""
-    return _in_order(new_run(spark, data_dir), runner.BUILD_FINANCIALS, runner.BUILD_PRICES)
+    jobs = runner.BUILD_FINANCIALS, runner.BUILD_PRICES
+    return _in_order(new_run(spark, data_dir, settings), *jobs)
 
 
-def fundamental_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def fundamental_factors(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 3: the financials with ten clipped and filled ratios."""
-    return _in_order(new_run(spark, data_dir), runner.BUILD_FINANCIALS, runner.FUNDAMENTAL_FACTORS)
+    jobs = runner.BUILD_FINANCIALS, runner.FUNDAMENTAL_FACTORS
+    return _in_order(new_run(spark, data_dir, settings), *jobs)
 
 
-def price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_factors(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 4: the prices with return, momentum and log volatility."""
     jobs = runner.BUILD_FINANCIALS, runner.BUILD_PRICES, runner.PRICE_FACTORS
-    return _in_order(new_run(spark, data_dir), *jobs)
+    return _in_order(new_run(spark, data_dir, settings), *jobs)
 
 
-def filing_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_sentiment(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 5: the sentiment of each selected filing."""
-    return _in_order(new_run(spark, data_dir), runner.BUILD_FINANCIALS, runner.FILING_SENTIMENT)
+    jobs = runner.BUILD_FINANCIALS, runner.FILING_SENTIMENT
+    return _in_order(new_run(spark, data_dir, settings), *jobs)
 
 
-def sentiment_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_features(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 5: sentiment statistics and mean topic weights per stock and quarter."""
     jobs = runner.BUILD_FINANCIALS, runner.FILING_SENTIMENT, runner.SENTIMENT_FEATURES
-    return _in_order(new_run(spark, data_dir), *jobs)
+    return _in_order(new_run(spark, data_dir, settings), *jobs)
 
 
-def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_dataset(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 6: the monthly panel. Its three independent inputs are built side by side."""
-    run = new_run(spark, data_dir)
+    run = new_run(spark, data_dir, settings)
     _in_order(run, runner.BUILD_FINANCIALS)
     concurrently(
         spark,
@@ -63,47 +103,70 @@ def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return _in_order(run, runner.MODEL_DATASET)
 
 
-def train_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_rank(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Stage 7: each stock's chance of beating its sector, in the latest labelled month."""
-    return _rank(research(spark, data_dir).training_panel, scratch_store(spark))
+    return _rank(research(spark, data_dir, settings), scratch_store(spark))
 
 
-def top_picks_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_picks_per_sector(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The five stocks per sector that stage 7 ranks highest, with sector-relative context."""
-    return ranking.top_picks(train_and_rank(spark, data_dir))
+    return ranking.top_picks(train_and_rank(spark, data_dir, settings))
 
 
-def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest(spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS) -> DataFrame:
     """Stage 8: a prediction for every labelled month after the training window."""
-    return _backtest(research(spark, data_dir).training_panel, scratch_store(spark))
+    return _backtest(research(spark, data_dir, settings), scratch_store(spark))
 
 
-def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_report(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The stored backtest in one graded row, which is also written as a text report."""
     store = scratch_store(spark)
-    _backtest(research(spark, data_dir).training_panel, store)
-    return backtesting.write_backtest_report(store, QUERY_SETTINGS)
+    _backtest(research(spark, data_dir, settings), store)
+    return backtesting.write_backtest_report(store, settings)
 
 
-def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extracts(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Publish the dashboard's tables from stages 7 and 8, and list them with their sizes."""
-    panel, store = research(spark, data_dir).training_panel, scratch_store(spark)
-    concurrently(spark, lambda: _rank(panel, store), lambda: _backtest(panel, store))
+    derived, store = research(spark, data_dir, settings), scratch_store(spark)
+    concurrently(spark, lambda: _rank(derived, store), lambda: _backtest(derived, store))
     return publish_dashboard(store)
 
 
-def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_stages(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Run all eight stages in order and summarise each stored table."""
-    run = new_run(spark, data_dir)
+    run = new_run(spark, data_dir, settings)
     run_stages(run)
     return summarize_store(run.store)
 
 
+def run_with_settings(
+    spark: SparkSession, data_dir: str, settings: Settings = QUARTERLY_STUDY
+) -> DataFrame:
+    """Run all stages under a study's own settings, and show what became of each labelled row."""
+    run = new_run(spark, data_dir, settings)
+    run_stages(run)
+    return study_rows(run)
+
+
 def resume_from_stage(
-    spark: SparkSession, data_dir: str, stage: int = 3, first_run_date: date = date(2024, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = QUERY_SETTINGS,
+    stage: int = 3,
+    first_run_date: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Finish, from `stage` on, an earlier run that got no further; mark what was rebuilt."""
-    run = new_run(spark, data_dir)
+    run = new_run(spark, data_dir, settings)
     earlier = replace(run, settings=replace(run.settings, run_date=first_run_date))
     run_stages(earlier, through=stage - 1)
     before = {job: run.store.version(job.table) for job in runner.JOBS}
@@ -112,9 +175,11 @@ def resume_from_stage(
     return derive(summarize_store(run.store), rebuilt=is_in("job", rebuilt))
 
 
-def run_single_stage(spark: SparkSession, data_dir: str, stage: int = 6) -> DataFrame:
+def run_single_stage(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS, stage: int = 6
+) -> DataFrame:
     """Run one stage alone over the tables of stages 1 to 4, so without any sentiment."""
-    run = new_run(spark, data_dir)
+    run = new_run(spark, data_dir, settings)
     run_stages(run, through=4)
     finished = run_stages(run, only=stage)
     return run.store.read(finished[-1].table) if finished else summarize_store(run.store)
@@ -124,12 +189,13 @@ def _in_order(run: Run, *jobs: Job) -> DataFrame:
     return [job.run(run) for job in jobs][-1]
 
 
-def _rank(panel: DataFrame, store: TableStore) -> DataFrame:
-    report = ranking.train_and_rank(panel, store, QUERY_SETTINGS)
+def _rank(derived: Research, store: TableStore) -> DataFrame:
+    report = ranking.train_and_rank(derived.training_panel, store, derived.settings)
     file_report(store, runner.TRAIN_AND_RANK.name, report)
     return store.read(tables.PREDICTIONS)
 
 
-def _backtest(panel: DataFrame, store: TableStore) -> DataFrame:
-    file_report(store, runner.BACKTEST.name, backtesting.backtest(panel, store, QUERY_SETTINGS))
+def _backtest(derived: Research, store: TableStore) -> DataFrame:
+    report = backtesting.backtest(derived.training_panel, store, derived.settings)
+    file_report(store, runner.BACKTEST.name, report)
     return store.read(tables.BACKTEST_RESULTS)

@@ -9,8 +9,7 @@ WITH traded AS (
     LEFT JOIN traded AS later
       ON later.ticker = this.ticker AND later.date = last_day(this.date + INTERVAL 6 MONTH)
 ), reports AS (
-    SELECT *, report_date + (SELECT report_lag_days FROM run_settings) AS counts_from
-    FROM fundamental_factors
+    SELECT * FROM reports_from_period_end
 ), sizeable AS (
     SELECT months.*, reports.* EXCLUDE (ticker),
            close * shares_outstanding AS market_cap, ln(close * shares_outstanding) AS log_market_cap

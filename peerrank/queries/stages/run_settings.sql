@@ -1 +1 @@
-SELECT DATE '2024-12-31' AS run_date, 0 AS report_lag_days, false AS wait_for_quarter_end
+SELECT DATE '2024-12-31' AS run_date, false AS wait_for_quarter_end

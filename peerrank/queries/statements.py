@@ -2,7 +2,7 @@
 
 The statements are written independently of the Spark code, in the plainest way that works on
 small data, and the tests compare the two. A statement reads the landed tables and may read other
-statements under their file names. A first line `-- Here A means B.` has all of those read B
+statements under their file names. A line `-- Here A means B.` has all of those read B
 wherever they name A.
 """
 
@@ -14,7 +14,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _READS = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-_STANDS_FOR = re.compile(r"^-- Here (\w+) means (\w+)\.")
+_STANDS_FOR = re.compile(r"^-- Here (\w+) means (\w+)\.", re.MULTILINE)
 
 
 def statement_names() -> list[str]:
@@ -27,9 +27,13 @@ def statement(name: str) -> str:
     return with_dependencies(_sources()[name])
 
 
-def with_dependencies(sql: str) -> str:
-    """`sql` preceded by every statement that it reads, directly or not, as table expressions."""
-    sources = _sources() | {name: _sources()[other] for name, other in _STANDS_FOR.findall(sql)}
+def with_dependencies(sql: str, **replaced: str) -> str:
+    """`sql` preceded by every statement that it reads, directly or not, as table expressions.
+
+    `replaced` gives some of those statements another text.
+    """
+    stand_ins = {name: _sources()[other] for name, other in _STANDS_FOR.findall(sql)}
+    sources = _sources() | stand_ins | replaced
     needs: dict[str, list[str]] = {}
     pending = _statements_read(sql)
     while pending:

@@ -4,45 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerrank.plans import tables
-from peerrank.queries.context import research, scratch_store
+from peerrank.plans import tables, upkeep
+from peerrank.queries.context import QUERY_SETTINGS, research, scratch_store
+from peerrank.settings import Settings
 from peerrank.sources.landed import LandedTables
 from peerrank.streaming import calls, filings, prices
 from peerrank.streaming.base import replay
 
 
-def stream_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The daily prices, kept current from a stream of downloads, corrections and repeats."""
     store = scratch_store(spark)
     prices.keep_prices(_quote_stream(spark, data_dir), store).awaitTermination()
     return store.read(tables.LIVE_PRICES).drop("fetched_at")
 
 
-def stream_month_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_month_end_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The last price of each stock and month, kept current from the same stream."""
     store = scratch_store(spark)
     prices.keep_month_ends(_quote_stream(spark, data_dir), store).awaitTermination()
     return store.read(tables.LIVE_MONTH_ENDS)
 
 
-def stream_latest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_momentum(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Each stock's momentum and volatility as of its latest price, kept current likewise."""
     store = scratch_store(spark)
     prices.keep_momentum(_quote_stream(spark, data_dir), store).awaitTermination()
     return store.read(tables.LIVE_MOMENTUM)
 
 
-def stream_text_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_text_cache(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The texts that are new to the cache, cleaned as their documents land."""
-    derived, store = research(spark, data_dir), scratch_store(spark)
+    derived, store = research(spark, data_dir, settings), scratch_store(spark)
     documents = replay(derived.landed, "filing_documents", "doc_name", "accession")
-    filings.keep_new_texts(documents, derived.uncached_filings, store).awaitTermination()
-    return filings.read_new_texts(store)
+    uncached = derived.uncached_filings
+    filings.keep_new_texts(documents, uncached, store, settings.max_text_chars).awaitTermination()
+    return upkeep.read_new_texts(store)
 
 
-def stream_quarterly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarterly_sentiment(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Sentiment per stock and quarter, kept current as submission documents land."""
-    derived, store = research(spark, data_dir), scratch_store(spark)
+    derived, store = research(spark, data_dir, settings), scratch_store(spark)
     job = filings.QuarterlySentimentStream.over(
         derived.landed, derived.reporting_companies, store, derived.settings
     )
@@ -50,7 +62,9 @@ def stream_quarterly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(tables.LIVE_QUARTERS).drop("sentiment_count")
 
 
-def stream_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hit_rate(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The hit rate per month and sector, kept current as settled calls land."""
     store = scratch_store(spark)
     stream = replay(LandedTables(spark, data_dir), "scored_calls", "call_date", "ticker")

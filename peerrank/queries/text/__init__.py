@@ -4,114 +4,153 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerrank.functions.sql import derive_once, literal
+from peerrank.functions.sql import literal
 from peerrank.plans import tables
-from peerrank.queries.context import research, scratch_store
+from peerrank.queries.context import QUERY_SETTINGS, research, scratch_store
 from peerrank.runtime import materialize
+from peerrank.settings import Settings
 from peerrank.sources.landed import LandedTables
 from peerrank.text import documents, lexicon, terms
-from peerrank.text.cleaning import DOCUMENT_KEY, distinct_bodies, readable_text
+from peerrank.text.cleaning import DOCUMENT_KEY, document_texts, readable_text
 from peerrank.text.full_rules import score_with_full_rules
 from peerrank.text.quarterly import topic_documents
 from peerrank.text.sentiment import score_sentiment
-from peerrank.text.topics import TopicModel, fit_topics
+from peerrank.text.topics import TopicModel, fit_topics, topic_options
 
 
-def current_text_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_text_cache(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The current text of each cached filing, and how often it was written."""
     cache = LandedTables(spark, data_dir)["filing_text_cache"]
     return documents.current_texts(cache, n_writes="count(*)")
 
 
-def filing_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_fetch_list(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The selected filings that are not cached yet, with their archive paths."""
-    return research(spark, data_dir).uncached_filings
+    return research(spark, data_dir, settings).uncached_filings
 
 
-def resolve_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The landed document that stands for each uncached filing, and how it was found."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     return documents.resolve_documents(derived.uncached_filings, derived.landed["filing_documents"])
 
 
-def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Every landed document as plain lower-case words."""
-    return research(spark, data_dir).clean_documents
+    return research(spark, data_dir, settings).clean_documents
 
 
-def filing_score_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_score_text(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The text that each selected filing is scored on: its own, or that of its item codes."""
-    texts = research(spark, data_dir).filing_texts
+    texts = research(spark, data_dir, settings).filing_texts
     return texts.select("ticker", "pos", "date", "accession", "score_source", "score_text")
 
 
-def text_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How many filings are scored on their own text."""
-    return documents.text_coverage(research(spark, data_dir).filing_texts)
+    return documents.text_coverage(research(spark, data_dir, settings).filing_texts)
 
 
-def merged_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_lexicon(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The base sentiment lexicon adapted to company news."""
     return lexicon.merge_lexicon(LandedTables(spark, data_dir)["lexicon_terms"])
 
 
-def document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_sentiment(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The score and label of every cleaned document."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     return score_sentiment(derived.clean_documents, derived.word_traits, "clean_text")
 
 
-def document_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_sentiment_full_rules(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The tone of every whole document as written, with its capitals, punctuation and idioms."""
     landed = LandedTables(spark, data_dir)
-    texts = derive_once(distinct_bodies(landed["filing_documents"]), text=readable_text("body"))
+    texts = document_texts(landed["filing_documents"], text=readable_text("body"))
     traits = lexicon.word_traits(landed["lexicon_terms"])
-    return score_with_full_rules(texts.drop("body"), traits, "text")
+    return score_with_full_rules(texts, traits, "text")
 
 
-def filing_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_terms(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """How often each word and word pair occurs in each document."""
-    return terms.term_rows(_counted_terms(spark, data_dir))
+    return terms.term_rows(_counted_terms(spark, data_dir, settings))
 
 
-def filing_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_vocabulary(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The terms that the topic model uses, with their rarity."""
-    counted = materialize(_counted_terms(spark, data_dir), "term-counts")
-    return terms.build_vocabulary(counted, counted.count())
+    counted = materialize(_counted_terms(spark, data_dir, settings), "term-counts")
+    return _vocabulary(counted, settings)
 
 
-def filing_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_tfidf(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The weight of each vocabulary term in each document."""
-    counted = materialize(_counted_terms(spark, data_dir), "term-counts")
-    vocabulary = terms.build_vocabulary(counted, counted.count())
+    counted = materialize(_counted_terms(spark, data_dir, settings), "term-counts")
+    vocabulary = _vocabulary(counted, settings)
     return terms.tfidf(counted, vocabulary).select(*DOCUMENT_KEY, "term", "weight")
 
 
-def filing_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def filing_topics(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Fifteen topic weights of unit length for each document."""
-    return research(spark, data_dir).corpus_fit.document_topics().drop("known_terms")
+    return research(spark, data_dir, settings).corpus_fit.document_topics().drop("known_terms")
 
 
-def topic_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_variance(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The strength of each topic, and how much term variance the topics explain together."""
-    return research(spark, data_dir).corpus_fit.explained_variance()
+    return research(spark, data_dir, settings).corpus_fit.explained_variance()
 
 
-def top_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_topic_terms(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """What the first five topics are about: their eight leading terms."""
-    return research(spark, data_dir).corpus_fit.model.leading_terms()
+    return research(spark, data_dir, settings).corpus_fit.model.leading_terms()
 
 
-def frozen_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def frozen_topics(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """Topic weights of later filings under a saved model that knows only the training window."""
-    derived = research(spark, data_dir)
+    derived = research(spark, data_dir, settings)
     corpus = topic_documents(derived.filing_texts)
     early = f"date <= {literal(derived.settings.train_end)}"
-    fit = fit_topics(corpus.where(early), "score_text", derived.stop_words, derived.settings.seed)
+    options = topic_options(settings)
+    fit = fit_topics(corpus.where(early), "score_text", derived.stop_words, **options)
     saved = scratch_store(spark).publish(tables.TOPIC_MODEL, fit.model.save)
     return TopicModel.load(spark, saved).transform(corpus.where(f"NOT {early}"), "score_text")
 
 
-def _counted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    derived = research(spark, data_dir)
+def _counted_terms(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    derived = research(spark, data_dir, settings)
     return terms.count_terms(derived.document_corpus, "clean_text", derived.stop_words)
+
+
+def _vocabulary(counted: DataFrame, settings: Settings) -> DataFrame:
+    limits = settings.vocabulary_size, settings.min_term_documents, settings.max_term_share
+    return terms.build_vocabulary(counted, counted.count(), *limits)

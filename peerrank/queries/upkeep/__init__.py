@@ -6,9 +6,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerrank.factors.prices import windows_of
 from peerrank.functions.sql import aggregate, derive, literal
 from peerrank.plans import tables, upkeep
-from peerrank.queries.context import research, scratch_store
+from peerrank.queries.context import QUERY_SETTINGS, research, scratch_store
+from peerrank.settings import Settings
 from peerrank.sources.database import Database
 from peerrank.sources.landed import LandedTables
 from peerrank.text.documents import current_texts
@@ -16,16 +18,21 @@ from peerrank.text.documents import current_texts
 DATABASE_URL_SETTING = "spark.peerrank.databaseUrl"
 
 
-def update_text_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_text_cache(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The text cache after the documents of newly selected filings were cleaned into it."""
-    derived, store = research(spark, data_dir), scratch_store(spark)
+    derived, store = research(spark, data_dir, settings), scratch_store(spark)
     earlier = upkeep.open_text_cache(store, derived.landed["filing_text_cache"])
     last_seq = aggregate(earlier, seq="coalesce(max(seq), 0)").first().seq
-    cache = upkeep.update_text_cache(store, derived.filings, derived.landed["filing_documents"])
+    documents = derived.landed["filing_documents"]
+    cache = upkeep.update_text_cache(store, derived.filings, documents, settings.max_text_chars)
     return current_texts(cache, is_new=f"min(seq) > {last_seq}")
 
 
-def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
+) -> DataFrame:
     """The stored prices with their gaps filled from wide downloads, and each row's origin."""
     landed, store = LandedTables(spark, data_dir), scratch_store(spark)
     upkeep.upsert_quotes(store, landed["daily_quotes"])
@@ -35,19 +42,26 @@ def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_price_factors(
-    spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2025, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = QUERY_SETTINGS,
+    loaded_at: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
     """Price factors first stored at `loaded_at`, then refreshed with the quotes fetched since."""
     quotes, store = LandedTables(spark, data_dir)["daily_quotes"], scratch_store(spark)
     late = quotes.where(f"fetched_at >= {literal(loaded_at)}")
-    upkeep.refresh_price_factors(store, quotes.where(f"fetched_at < {literal(loaded_at)}"))
-    factors = upkeep.refresh_price_factors(store, late)
+    for batch in (quotes.where(f"fetched_at < {literal(loaded_at)}"), late):
+        factors = upkeep.refresh_price_factors(store, batch, windows_of(settings))
     touched = derive(upkeep.quoted_tickers(late), refreshed="true")
     return factors.join(touched, "ticker", "left").fillna({"refreshed": False})
 
 
 def database_stage_tables(
-    spark: SparkSession, data_dir: str, url: str | None = None, append_from: date = date(2023, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = QUERY_SETTINGS,
+    url: str | None = None,
+    append_from: date = date(2023, 1, 1),
 ) -> DataFrame:
     """Keep the financials in a database: load, reload the history, append the rest, read back.
 
@@ -56,7 +70,7 @@ def database_stage_tables(
     """
     url = url or spark.conf.get(DATABASE_URL_SETTING, None)
     database = Database(spark, url) if url else Database.in_process(spark)
-    financials, key = research(spark, data_dir).financials, ["ticker", "report_date"]
+    financials, key = research(spark, data_dir, settings).financials, ["ticker", "report_date"]
     recent = f"report_date >= {literal(append_from)}"
     database.replace(tables.FINANCIALS, financials, key)
     database.replace(tables.FINANCIALS, financials.where(f"NOT {recent}"), key)

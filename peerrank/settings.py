@@ -5,8 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-# A quarterly report is due this many days after its period ends, at the latest.
-FILING_DEADLINE_DAYS = 45
+from peerrank.columns import N_TOPICS
 
 
 @dataclass(frozen=True)
@@ -21,8 +20,15 @@ class Settings:
         max_text_chars: Length of the cleaned text kept per filing. None keeps all of it.
         microcap_floor: Stock-months at or under this market value leave the panel.
         horizon_months: How far ahead the forward return looks.
-        report_lag_days: Days after its period's end from which a report counts. With 0 the panel
-            sees reports before they were filed.
+        momentum_rows: Trading days that the three momentum factors look back.
+        volatility_rows: Trading days over which volatility is measured.
+        min_returns: The fewest returns that give a volatility.
+        n_topics: Topics that describe each filing.
+        vocabulary_size: The most terms that the topics are made of.
+        min_term_documents: A term of fewer documents is too rare for the topics.
+        max_term_share: A term of a larger share of the documents is too common for them.
+        wait_for_filing: Whether a report holds its figures as first filed, and counts from that
+            day. Otherwise it holds restatements too, and counts from the end of its period.
         wait_for_quarter_end: Whether a quarter's text features count only once it is over.
             Otherwise they count from its first day, and January sees the filings of March.
         min_rows_per_date: Months with fewer labelled rows are left out of the ranking model.
@@ -31,6 +37,8 @@ class Settings:
         half_life_months: A training row weighs half as much as one this many months younger.
         trials: Parameter sets tried by the search.
         max_trees: Lowers the number of trees of every fit, for quick runs. None lowers nothing.
+        split_bins: Candidate thresholds per feature.
+        early_stopping: Whether each trial keeps only the trees that still help on its latest rows.
         search_folds: Time-ordered folds that score one trial.
         validation_folds: Time-ordered folds that validate the best trial.
         fold_gap_months: Months left out before each fold's test rows. With less than the horizon,
@@ -46,7 +54,14 @@ class Settings:
     max_text_chars: int | None = 6000
     microcap_floor: float = 300_000_000.0
     horizon_months: int = 6
-    report_lag_days: int = 0
+    momentum_rows: tuple[int, int, int] = (63, 126, 252)
+    volatility_rows: int = 126
+    min_returns: int = 20
+    n_topics: int = N_TOPICS
+    vocabulary_size: int = 8000
+    min_term_documents: int = 3
+    max_term_share: float = 0.85
+    wait_for_filing: bool = False
     wait_for_quarter_end: bool = False
     min_rows_per_date: int = 80
     train_end: date = date(2022, 12, 31)
@@ -54,6 +69,8 @@ class Settings:
     half_life_months: float = 36.0
     trials: int = 50
     max_trees: int | None = None
+    split_bins: int = 255
+    early_stopping: bool = False
     search_folds: int = 3
     validation_folds: int = 8
     fold_gap_months: int = 0
@@ -65,12 +82,14 @@ class Settings:
             raise ValueError("test_start must lie after train_end, or rows would be on both sides")
         if self.trials < 1:
             raise ValueError("the search needs at least one trial")
+        if min(*self.momentum_rows, self.volatility_rows, self.min_returns - 1, self.n_topics) < 1:
+            raise ValueError("windows and topics must be positive, and min_returns above 1")
 
     def with_publication_lags(self) -> Settings:
         """The same settings, but reports, quarters and labels count only once they are known."""
         return replace(
             self,
-            report_lag_days=FILING_DEADLINE_DAYS,
+            wait_for_filing=True,
             wait_for_quarter_end=True,
             fold_gap_months=self.horizon_months,
         )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from peerrank.functions.dates import strict_date
-from peerrank.functions.sql import aggregate, literal, quoted
+from peerrank.functions.sql import aggregate, derive, literal, over, quoted
 from peerrank.runtime import spread
 from peerrank.settings import Settings
 from peerrank.sources.payloads import parse_payloads
@@ -45,7 +45,7 @@ _PREFERRED_UNIT = """
 def flatten_facts(company_facts: DataFrame) -> DataFrame:
     """One row per reported figure of every tag and unit, with its position in the document."""
     return (
-        _concepts(company_facts, f"map<string, {_CONCEPT}>")
+        _concepts(company_facts, _document_of(f"map<string, {_CONCEPT}>"))
         .selectExpr("cik", "explode(concepts) AS (tag, concept)")
         .selectExpr("cik", "tag", "posexplode(concept.units) AS (unit_pos, unit, facts)")
         .selectExpr("cik", "tag", "unit", "unit_pos", "posexplode(facts) AS (pos, fact)")
@@ -61,6 +61,12 @@ def flatten_facts(company_facts: DataFrame) -> DataFrame:
     )
 
 
+def facts_schema(field_tags: Mapping[str, Sequence[str]] = FIELD_TAGS) -> str:
+    """The type of a fact document, with only the tags that report the fields."""
+    used = dict.fromkeys(tag for tags in field_tags.values() for tag in tags)
+    return _document_of(f"struct<{', '.join(f'{quoted(tag)}: {_CONCEPT}' for tag in used)}>")
+
+
 def quarterly_facts(
     company_facts: DataFrame,
     min_year: int = Settings.min_year,
@@ -73,14 +79,12 @@ def quarterly_facts(
     tags are skipped by the parser, so neither choice needs a shuffle. A fact without a fiscal
     year is kept.
     """
-    used = dict.fromkeys(tag for tags in field_tags.values() for tag in tags)
-    wanted = f"struct<{', '.join(f'{quoted(tag)}: {_CONCEPT}' for tag in used)}>"
     fields = ", ".join(
         f"{literal(field)}, coalesce({', '.join(f'concepts.{quoted(tag)}' for tag in tags)}).units"
         for field, tags in field_tags.items()
     )
     return (
-        _concepts(company_facts, wanted)
+        _concepts(company_facts, facts_schema(field_tags))
         .selectExpr("cik", f"explode(map({fields})) AS (field, units)")
         .selectExpr("cik", "field", f"posexplode({_PREFERRED_UNIT}) AS (pos, fact)")
         .where(f"fact.form = {literal(QUARTERLY_FORM)}")
@@ -107,12 +111,35 @@ def company_reports(facts: DataFrame, fields: Sequence[str] = AMOUNTS) -> DataFr
     return aggregate(facts, ["cik", "report_date"], **last).dropna(subset="revenue")
 
 
+def first_filed_reports(facts: DataFrame, fields: Sequence[str] = AMOUNTS) -> DataFrame:
+    """`company_reports` as each read on the day `filed`, when its revenue was first published.
+
+    Restatements and figures without a filing date are left out. So is a report that appeared only
+    after a later one, whose growth rates would otherwise lean on it.
+    """
+    first = f"min(IF(field = 'revenue', filed, NULL)) {over(['cik', 'report_date'])}"
+    known = derive(facts, first_filed=first).where("filed <= first_filed")
+    last = {field: f"max_by(val, IF(field = {literal(field)}, pos, NULL))" for field in fields}
+    filed = "greatest(max(first_filed), report_date)"
+    reports = aggregate(known, ["cik", "report_date"], **last, filed=filed).dropna(subset="revenue")
+    soonest = derive(reports, soonest=f"min(filed) {over(['cik'], 'report_date DESC')}")
+    return soonest.where("filed = soonest").drop("soonest")
+
+
+def reports_under(facts: DataFrame, settings: Settings) -> DataFrame:
+    """The reports as first filed or as last restated, whichever the settings ask for."""
+    return first_filed_reports(facts) if settings.wait_for_filing else company_reports(facts)
+
+
 def build_financials(companies: DataFrame, reports: DataFrame) -> DataFrame:
     """Each ticker with its company's reports; share classes of one company all get them."""
     return per_ticker(companies, reports).drop("cik")
 
 
-def _concepts(company_facts: DataFrame, concepts_type: str) -> DataFrame:
-    schema = f"struct<facts: struct<`us-gaap`: {concepts_type}>>"
+def _document_of(concepts_type: str) -> str:
+    return f"struct<facts: struct<`us-gaap`: {concepts_type}>>"
+
+
+def _concepts(company_facts: DataFrame, schema: str) -> DataFrame:
     documents = parse_payloads(spread(company_facts, "cik"), schema)
     return documents.selectExpr("cik", "document.facts.`us-gaap` AS concepts")

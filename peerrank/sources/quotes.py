@@ -32,6 +32,11 @@ def usable_quotes(daily_quotes: DataFrame) -> DataFrame:
     )
 
 
+def as_downloads(prices: DataFrame) -> DataFrame:
+    """The inverse of `usable_quotes`: stored prices under the column names of the archive."""
+    return prices.withColumnsRenamed({"date": "trade_date", "close": "close_price"})
+
+
 def last_fetched(quotes: DataFrame) -> DataFrame:
     """The latest of the usable quotes per stock and day, with the same columns."""
     return aggregate(quotes, PRICE_KEY, **_LAST_FETCHED, fetched_at="max(fetched_at)")

@@ -69,6 +69,10 @@ class TableStore:
         commit = self._require(name)
         return self._paths(name, commit, commit.folders)
 
+    def partitions(self, name: str) -> list[str]:
+        """The labels of the table's partitions."""
+        return sorted(self._require(name).folders)
+
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
 

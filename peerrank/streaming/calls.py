@@ -7,19 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerrank.evaluation.calls import IS_SETTLED, hit_rates
 from peerrank.plans import tables
-from peerrank.runtime import staged
+from peerrank.runtime import configured, staged
 from peerrank.sources.store import TableStore
 from peerrank.streaming.base import start_merging
 
 _RATE_KEY = ["call_date", "sector"]
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def keep_hit_rates(calls: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep the hit rate of each date and sector, counting a repeated call once.
 
     The stream's state holds the key of every call seen and four counters per group, and only the
-    groups that changed are merged. That state grows with the calls, so large streams should set
-    `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider.
+    groups that changed are merged. That state grows with the calls, so it lives in RocksDB and not
+    on the heap.
     """
     settled = calls.where(f"{IS_SETTLED} AND sector IS NOT NULL")
     rates = hit_rates(settled.dropDuplicates(["ticker", "call_date"]), _RATE_KEY)
@@ -29,4 +35,5 @@ def keep_hit_rates(calls: DataFrame, store: TableStore, every: str | None = None
             keys = changed.select(*_RATE_KEY)
             store.replace_keys(tables.LIVE_HIT_RATES, changed, keys, "year(call_date)")
 
-    return start_merging(rates, store, tables.LIVE_HIT_RATES, merge, every)
+    with configured(rates.sparkSession, _STATE_ON_DISK):
+        return start_merging(rates, store, tables.LIVE_HIT_RATES, merge, every)

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from peerrank.functions.sql import derive_once
+from peerrank.functions.sql import derive, derive_once
+from peerrank.functions.strings import strip
 from peerrank.operators.joins import salted_join
 from peerrank.plans import tables
-from peerrank.runtime import concurrently, materialize, staged
+from peerrank.runtime import concurrently, materialize, scratch_folder, staged
 from peerrank.settings import Settings
 from peerrank.sources.filings import filing_index, select_filings
 from peerrank.sources.landed import LandedTables
@@ -39,7 +40,8 @@ def keep_new_texts(
     """Keep, for each uncached filing, the cleaned text of the best document landed so far.
 
     A choice without a usable text stays stored too: it still outranks what lands after it.
-    `uncached` is read for every batch, so it should be a stored table.
+    `uncached` is read for every batch, so it should be a stored table. Stage 5 moves the texts
+    into its cache.
     """
 
     def merge(batch: DataFrame) -> None:
@@ -56,12 +58,6 @@ def keep_new_texts(
     return start_merging(documents, store, tables.LIVE_DOCUMENTS, merge, every)
 
 
-def read_new_texts(store: TableStore) -> DataFrame:
-    """(accession, cached_text) that `keep_new_texts` has ready for the cache."""
-    chosen = store.read(tables.LIVE_DOCUMENTS)
-    return chosen.where("cached_text <> ''").select("accession", "cached_text")
-
-
 @dataclass(frozen=True)
 class QuarterlySentimentStream:
     """Scores the filings of arriving submission documents and keeps their quarters current.
@@ -71,7 +67,7 @@ class QuarterlySentimentStream:
     """
 
     store: TableStore
-    landed: LandedTables
+    archive: TableStore
     settings: Settings
     companies: DataFrame
     traits: DataFrame
@@ -81,14 +77,24 @@ class QuarterlySentimentStream:
     def over(
         cls, landed: LandedTables, companies: DataFrame, store: TableStore, settings: Settings
     ) -> QuarterlySentimentStream:
-        """Prepare the static side once: the (ticker, cik) to cover, and the word lists."""
-        prepared = concurrently(
-            store.spark,
+        """Prepare the static side once: the (ticker, cik) to cover, the word lists and the texts.
+
+        Texts are laid out by filer, which an accession begins with, so that a batch reads only the
+        buckets of the companies that it is about.
+        """
+        spark = store.spark
+        archive = TableStore(spark, scratch_folder(spark, "archive"))
+        by_filer = hash_buckets(spark, "substring_index(accession, '-', 1)", per_core=2)
+        cache = derive(landed["filing_text_cache"], accession=strip("accession"))
+        *prepared, _, _ = concurrently(
+            spark,
             lambda: materialize(companies, "companies"),
             lambda: word_traits(landed["lexicon_terms"]),
             lambda: docs.item_phrases(landed["item_descriptions"]),
+            lambda: archive.replace("cache", cache, by_filer),
+            lambda: archive.replace("documents", landed["filing_documents"], by_filer),
         )
-        return cls(store, landed, settings, *prepared)
+        return cls(store, archive, settings, *prepared)
 
     def start(self, submissions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of submission documents, at most one per company and batch."""
@@ -112,7 +118,7 @@ class QuarterlySentimentStream:
             listings = stage(self._with_joint_listings(arrived, resubmitted))
             cache, touched = concurrently(
                 self.store.spark,
-                lambda: stage(docs.cache_rows_of(self.landed["filing_text_cache"], listings)),
+                lambda: stage(docs.cache_rows_of(self.archive.read("cache", listings), listings)),
                 lambda: stage(listings.select("ticker").union(resubmitted).distinct()),
             )
             uncached = stage(docs.uncached_filings(listings, cache))
@@ -123,13 +129,14 @@ class QuarterlySentimentStream:
         if not self.store.has(tables.LIVE_FILINGS):
             return arrived
         stored = self.store.read(tables.LIVE_FILINGS).select(*arrived.columns)
-        replaced = stored.join(resubmitted, "ticker", "left_semi")
+        nearby = self.store.read(tables.LIVE_FILINGS, like=resubmitted).select(*arrived.columns)
+        replaced = nearby.join(resubmitted, "ticker", "left_semi")
         changed = arrived.unionByName(replaced).where("accession <> ''").select("accession")
         joint = salted_join(stored, changed.distinct(), ["accession"])
         return arrived.unionByName(joint.join(resubmitted, "ticker", "left_anti"))
 
     def _score(self, listings: DataFrame, cache: DataFrame, uncached: DataFrame) -> DataFrame:
-        chosen = docs.chosen_documents(uncached, self.landed["filing_documents"])
+        chosen = docs.chosen_documents(uncached, self.archive.read("documents", like=uncached))
         texts = docs.all_texts(cache, chosen, self.settings.max_text_chars)
         described = docs.with_score_text(listings, texts, self.phrases)
         return score_sentiment(described, self.traits, "score_text")
@@ -143,7 +150,7 @@ class QuarterlySentimentStream:
         store, filings = self.store, scored
         if store.has(tables.LIVE_FILINGS):
             unchanged = (
-                store.read(tables.LIVE_FILINGS)
+                store.read(tables.LIVE_FILINGS, like=touched)
                 .join(touched.subtract(resubmitted), "ticker", "left_semi")
                 .join(scored, ["ticker", "pos"], "left_anti")
             )

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from peerrank.factors.prices import current_momentum, recent_prices
+from peerrank.factors.price_history import Windows
+from peerrank.factors.prices import USUAL_WINDOWS, current_momentum, recent_prices
 from peerrank.functions.sql import aggregate, derive
 from peerrank.operators.timeseries import last_known
 from peerrank.plans import tables
-from peerrank.plans.upkeep import calendar_layout, quoted_tickers, upsert_quotes
+from peerrank.plans.upkeep import quoted_tickers, upsert_quotes
 from peerrank.runtime import staged
 from peerrank.sources.quotes import last_fetched, usable_quotes
 from peerrank.sources.store import TableStore, hash_buckets
@@ -32,9 +33,12 @@ def keep_month_ends(
     return start_merging(quotes, store, tables.LIVE_MONTH_ENDS, partial(merge_months, store), every)
 
 
-def keep_momentum(quotes: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def keep_momentum(
+    quotes: DataFrame, store: TableStore, every: str | None = None, windows: Windows = USUAL_WINDOWS
+) -> StreamingQuery:
     """Keep one row per stock with its current momentum and volatility."""
-    return start_merging(quotes, store, tables.LIVE_MOMENTUM, partial(merge_momentum, store), every)
+    merge = partial(merge_momentum, store, windows=windows)
+    return start_merging(quotes, store, tables.LIVE_MOMENTUM, merge, every)
 
 
 def merge_months(store: TableStore, daily_quotes: DataFrame) -> None:
@@ -55,11 +59,11 @@ def merge_months(store: TableStore, daily_quotes: DataFrame) -> None:
             volume=last_known("volume"),
             n_days="count(*)",
         )
-        layout = calendar_layout(store.spark, "month_end")
+        layout = f"concat(year(month_end), '-', {hash_buckets(store.spark, 'ticker')})"
         store.replace_keys(tables.LIVE_MONTH_ENDS, fresh, touched, layout)
 
 
-def merge_momentum(store: TableStore, daily_quotes: DataFrame) -> None:
+def merge_momentum(store: TableStore, daily_quotes: DataFrame, windows: Windows) -> None:
     """Merge downloads and recompute the current momentum of the stocks they touch.
 
     Only each stock's latest year of prices is kept. No download removes a day, so a price that
@@ -67,10 +71,11 @@ def merge_momentum(store: TableStore, daily_quotes: DataFrame) -> None:
     """
 
     def keep_recent(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return recent_prices(last_fetched(stored.unionByName(arrived))).drop("age")
+        return recent_prices(last_fetched(stored.unionByName(arrived)), windows).drop("age")
 
     quotes, layout = usable_quotes(daily_quotes), hash_buckets(store.spark, "ticker", per_core=1)
-    recent = store.merge(tables.LIVE_RECENT_PRICES, quotes, keep_recent, layout)
+    store.merge(tables.LIVE_RECENT_PRICES, quotes, keep_recent, layout)
     with staged(quoted_tickers(daily_quotes), store.spark) as touched:
-        fresh = current_momentum(recent.join(touched, "ticker", "left_semi"))
+        recent = store.read(tables.LIVE_RECENT_PRICES, like=touched)
+        fresh = current_momentum(recent.join(touched, "ticker", "left_semi"), windows)
         store.replace_keys(tables.LIVE_MOMENTUM, fresh, touched, layout)

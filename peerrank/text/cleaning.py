@@ -50,18 +50,21 @@ def clean_text(body: str, max_chars: int | None = Settings.max_text_chars) -> st
     return words if max_chars is None else f"substring({words}, 1, {max_chars})"
 
 
-def distinct_bodies(documents: DataFrame) -> DataFrame:
-    """(accession, pos, body) once per available document; copies collapse before the shuffle."""
+def document_texts(documents: DataFrame, /, **from_body: str) -> DataFrame:
+    """(accession, pos) once per available document, with the named expressions of its `body`.
+
+    They are computed where the document is read, so no markup is shuffled to remove copies.
+    """
     available = documents.where("body IS NOT NULL").select(*DOCUMENT_KEY, "body")
-    return spread(available.dropDuplicates(list(DOCUMENT_KEY)), *DOCUMENT_KEY)
+    texts = derive_once(spread(available, *DOCUMENT_KEY), **from_body).drop("body")
+    return texts.dropDuplicates(list(DOCUMENT_KEY))
 
 
 def clean_documents(
     documents: DataFrame, max_chars: int | None = Settings.max_text_chars
 ) -> DataFrame:
     """(accession, pos, clean_text) for every document that has a body."""
-    cleaned = derive_once(distinct_bodies(documents), clean_text=clean_text("body", max_chars))
-    return cleaned.drop("body")
+    return document_texts(documents, clean_text=clean_text("body", max_chars))
 
 
 def _without_tags(text: str) -> str:

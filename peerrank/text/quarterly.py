@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from peerrank.columns import SENTIMENT, TOPICS
+from peerrank.columns import SENTIMENT
 from peerrank.functions.dates import quarter_start
 from peerrank.functions.numeric import share
 from peerrank.functions.sql import aggregate, derive
@@ -53,7 +53,8 @@ def sentiment_features(scored: DataFrame, filing_topics: DataFrame) -> DataFrame
     Filings without text count as zero topic weights. Scores and weights are therefore stacked
     and meet in one aggregate, with no join.
     """
-    mean_topics = {name: f"coalesce(sum({name}), 0D) / count(sentiment_score)" for name in TOPICS}
+    topics = [name for name in filing_topics.columns if name.startswith("topic_")]
+    mean_topics = {name: f"coalesce(sum({name}), 0D) / count(sentiment_score)" for name in topics}
     quarters = quarterly_sentiment(union_all([scored, filing_topics]), **mean_topics)
-    features = quarters.select("ticker", "date", *SENTIMENT, "text_coverage", *TOPICS)
+    features = quarters.select("ticker", "date", *SENTIMENT, "text_coverage", *topics)
     return winsorize(materialize(features, "quarters"), ["sentiment_avg", "sentiment_vol"])

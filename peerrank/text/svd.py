@@ -8,7 +8,6 @@ and the vocabulary's size bounds them however many documents there are.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -18,8 +17,6 @@ from pyspark.sql import DataFrame
 from peerrank.runtime import ship_with_tasks
 from peerrank.text import sparse_product
 
-log = logging.getLogger(__name__)
-
 BLOCK_PER_COMPONENT = 3
 MAX_PASSES = 30
 # The shares of up to this many tasks, a few megabytes each, are added up without a shuffle.
@@ -70,7 +67,7 @@ def leading_eigenpairs(
             break
         candidates = residuals[:, errors > noise]
     else:
-        log.warning("topics have not fully converged after %d passes", MAX_PASSES)
+        raise ArithmeticError(f"the decomposition has not converged after {MAX_PASSES} passes")
     return values[:wanted], vectors[:, :wanted]
 
 

@@ -9,10 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from peerrank.functions.sql import aggregate, derive, derive_once, is_in, over, quoted
-
-VOCABULARY_SIZE = 8000
-MIN_DOCUMENT_COUNT = 3
-MAX_DOCUMENT_SHARE = 0.85
+from peerrank.settings import Settings
 
 # A term's weight in a document before the document is scaled to unit length.
 RAW_WEIGHT = "(1 + ln(tf)) * idf"
@@ -51,9 +48,9 @@ def term_rows(counted: DataFrame) -> DataFrame:
 def build_vocabulary(
     counted: DataFrame,
     n_documents: int,
-    size: int = VOCABULARY_SIZE,
-    min_documents: int = MIN_DOCUMENT_COUNT,
-    max_share: float = MAX_DOCUMENT_SHARE,
+    size: int = Settings.vocabulary_size,
+    min_documents: int = Settings.min_term_documents,
+    max_share: float = Settings.max_term_share,
 ) -> DataFrame:
     """The `size` most used terms that are neither rare nor nearly universal, with their idf."""
     max_documents = math.floor(Fraction(str(max_share)) * n_documents)

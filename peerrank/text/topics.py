@@ -191,3 +191,14 @@ def fit_topics(
     terms = vocabulary.append_column("loadings", pa.array(list(loadings), pa.list_(pa.float64())))
     model = TopicModel(spark.createDataFrame(terms), tuple(stop_words), n_documents, n_topics)
     return TopicFit(model, counted, matrix, tuple(singular_values.tolist()))
+
+
+def topic_options(settings: Settings) -> dict[str, float]:
+    """The keyword arguments of `fit_topics` that a run's settings stand for."""
+    return {
+        "seed": settings.seed,
+        "n_topics": settings.n_topics,
+        "size": settings.vocabulary_size,
+        "min_documents": settings.min_term_documents,
+        "max_share": settings.max_term_share,
+    }

@@ -5,14 +5,14 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from peerrank.columns import PRICE_FACTORS
+from peerrank.columns import COMPOSITES, LEVEL_RATIOS, PRICE_FACTORS
 from peerrank.factors import dataset, fundamentals, panel, prices
-from peerrank.factors.price_history import MOMENTUM_ROWS, VOLATILITY_FLOOR
+from peerrank.factors.price_history import VOLATILITY_FLOOR
 from peerrank.functions.numeric import divide_to_infinity, floored_log
 from peerrank.functions.sql import derive
 from peerrank.operators.cross_section import impute_median, winsorize
 from peerrank.settings import Settings
-from peerrank.sources.facts import AMOUNTS
+from peerrank.sources.facts import AMOUNTS, first_filed_reports
 from tests.helpers import assert_same_rows, rows_of
 
 FACTS = "cik string, field string, pos int, report_date date, val double, filed date"
@@ -111,12 +111,44 @@ def test_only_figures_filed_by_then_are_attached(table):
     ]
 
 
-def test_price_factors_equal_the_chain_of_general_operators(odd_prices):
-    raw = prices.momentum(prices.rolling_volatility(odd_prices))
-    filled = derive(raw.fillna(0.0, list(MOMENTUM_ROWS)), vol_6m="volatility")
+def test_ratios_market_value_and_composites_of_a_worked_example(financials, table):
+    amounts = [200, 90, 50, 20, 400, 60, 40, 100, 150, 28, 10]
+    report = financials(**{name: [amount] for name, amount in zip(AMOUNTS, amounts)})
+    month = derive(table([("A", day(30), 3.0, 1)], PRICES), sector="'x'")
+    valued = fundamentals.attach_reports(month, fundamentals.accounting_ratios(report))
+    known = {"mom_3m": "0.1D", "mom_6m": "0.2D", "mom_12m": "0.6D", "asset_growth": "0.2D"}
+    row = panel.engineer_factors(derive(valued, **known, vol_6m="0D")).first()
+    assert [row[name] for name in LEVEL_RATIOS] == approx([0.05, 0.2, 0.25, 1.5, 0.375, 1.5, -0.02])
+    assert (row.market_cap, row.log_market_cap) == approx((30, math.log(30)))
+    assert [row[name] for name in COMPOSITES] == approx([-0.5, 0.15, 0.02, 0.3, 0.3, 0.25])
+
+
+def test_no_late_filing_or_restatement_reaches_a_month_before_it(table):
+    q1, q2, q3 = date(2020, 3, 31), date(2020, 6, 30), date(2020, 9, 30)
+    figures = [
+        ("1", "revenue", 0, q1, 10.0, date(2020, 7, 1)),
+        ("1", "revenue", 1, q1, 11.0, date(2021, 5, 1)),
+        ("1", "total_debt", 0, q1, 5.0, date(2021, 5, 1)),
+        ("1", "revenue", 2, q2, 20.0, date(2021, 1, 5)),
+        ("1", "revenue", 3, q3, 30.0, date(2020, 11, 1)),
+    ]
+    reports = derive(first_filed_reports(table(figures, FACTS)), ticker="'A'")
+    ends = [q2, q3, date(2020, 11, 30), date(2021, 1, 31)]
+    months = table([("A", end, 1.0) for end in ends], "ticker string, date date, close double")
+    known = fundamentals.attach_reports(months, reports, "filed")
+    assert rows_of(known, "date", "revenue", "total_debt") == [
+        (end, revenue, None) for end, revenue in zip(ends, [None, 10, 30, 30])
+    ]
+
+
+@pytest.mark.parametrize("chosen", [{}, {"momentum_rows": (5, 21, 63), "volatility_rows": 40}])
+def test_price_factors_equal_the_chain_of_general_operators(odd_prices, chosen):
+    windows = prices.windows_of(Settings(**chosen))
+    raw = prices.momentum(prices.rolling_volatility(odd_prices, windows), windows)
+    filled = derive(raw.fillna(0.0, list(prices.RETURNS)), vol_6m="volatility")
     clipped = winsorize(impute_median(filled, ["vol_6m"], ["ticker"]), PRICE_FACTORS, ["ticker"])
     chained = derive(clipped, vol_6m=floored_log("vol_6m", VOLATILITY_FLOOR))
-    factors = prices.price_factors(odd_prices)
+    factors = prices.price_factors(odd_prices, windows=windows)
     assert_same_rows(factors, chained.select(factors.columns))
     unknown = factors.where("vol_6m IS NULL").select("ticker").distinct()
     assert rows_of(unknown) == [("ALL_ZERO",), ("ONE_DAY",), ("TOO_SHORT",)]
@@ -141,7 +173,7 @@ def test_sentiment_counts_from_the_start_or_from_the_end_of_its_quarter(table):
     ends = [date(2019, 12, 31), date(2020, 1, 31), date(2020, 3, 31), date(2024, 1, 31)]
     months = table([("A", end) for end in ends], "ticker string, date date")
     quarter = table([("A", date(2020, 1, 1))], "ticker string, date date")
-    quarters = derive(quarter, **dict.fromkeys(dataset.NEUTRAL_TEXT, "0.9D"))
+    quarters = derive(quarter, **dict.fromkeys(dataset.neutral_text(), "0.9D"))
 
     def bullish(attached):
         return [share for _, share in rows_of(attached, "date", "sentiment_bullish")]

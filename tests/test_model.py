@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -11,8 +12,9 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from peerrank.evaluation.metrics import roc_auc
+from peerrank.functions.sql import derive
 from peerrank.model import folds, importance, validation
-from peerrank.model.classifier import RankingModel, TreeParams
+from peerrank.model.classifier import RankingModel, TreeParams, stopped_early
 from peerrank.model.training import TrainingSet, feature_matrix, with_recency_weights, with_vectors
 from peerrank.settings import Settings
 from tests.helpers import assert_same_rows, rows_of
@@ -105,6 +107,49 @@ def test_the_layout_of_the_input_does_not_change_the_model(panel, model):
     assert_same_rows(scores(again, panel), scores(model, panel))
 
 
+def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
+    rows = spark.range(48_000).selectExpr(
+        "string(id) AS ticker",
+        "DATE '2020-01-31' AS date",
+        "'x' AS sector",
+        "double(hash(id)) AS signal",
+        "int(hash(id) > hash(id, 1)) AS outperforms",
+    )
+    fits = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fits.append(RankingModel.fit(TrainingSet.prepare(rows, features=["signal"]), PARAMS))
+    assert_same_rows(*(scores(fit, rows) for fit in fits))
+
+
+def test_rare_missing_values_can_be_split_off(panel):
+    rare = derive(panel, noise="IF(signal > 2.6, NULL, noise)", outperforms="int(signal > 2.6)")
+    params = replace(PARAMS, min_leaf_rows=1, split_bins=16)
+    fitted = RankingModel.fit(TrainingSet.prepare(rare, features=["noise"]), params)
+    assert fitted.score(rare).where("int(probability >= 0.5) != outperforms").isEmpty()
+
+
+def test_recent_rows_outweigh_more_older_ones(panel):
+    turned = derive(panel, outperforms=f"int((signal > 0) != ({EARLY}))")
+    for half_life, favours_high_signal in ((1000, False), (1, True)):
+        fitted = RankingModel.fit(TrainingSet.prepare(turned, 1, half_life, ["signal"]), PARAMS)
+        chance = fitted.score(panel.where("signal > 0.5")).selectExpr("avg(probability)").first()[0]
+        assert (chance > 0.5) == favours_high_signal
+
+
+def test_the_labels_of_test_rows_change_no_probability(panel, training):
+    fold = folds.plan_folds(training.dates, 2)[-1]
+    flipped = derive(training.rows, outperforms=f"int((outperforms = 1) = ({fold.trains_on}))")
+    sets = training, replace(training, rows=flipped)
+    assert_same_rows(*(scores(RankingModel.fit(rows, PARAMS, fold=fold), panel) for rows in sets))
+
+
+def test_early_stopping_keeps_trees_only_while_they_help(panel, training):
+    params = replace(PARAMS, n_trees=8)
+    assert stopped_early(training, params, seed=1) == params
+    assert stopped_early(TrainingSet.prepare(panel, features=["noise"]), params, 1).n_trees < 8
+
+
 def test_a_reloaded_model_scores_alike_in_any_column_order(spark, panel, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     reloaded = RankingModel.load(spark, str(tmp_path / "model"))
@@ -133,7 +178,8 @@ def test_importance_agrees_with_shuffling_in_memory(spark, panel, model):
 
 def test_split_points_cover_the_features_that_the_trees_use(model):
     used = model.trees.featureImportances.toArray().nonzero()[0]
-    assert sorted(model.split_points()) == used.tolist()
+    feature_at = [*range(len(FEATURES)), *model.flagged]
+    assert model.split_points().keys() == {feature_at[position] for position in used}
 
 
 def test_every_value_is_drawn_once_per_shuffle(panel, monkeypatch):

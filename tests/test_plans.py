@@ -86,3 +86,10 @@ def test_document_bodies_are_never_broadcast(landed, either_plan, monkeypatch):
     assert "BuildRight" in plan_of(few) and "SortMergeJoin" in plan_of(many)
     assert "BuildLeft" not in plan_of(few) + plan_of(many)
     assert_same_rows(few, many)
+
+
+def test_no_markup_and_no_daily_row_is_shuffled_needlessly(landed, as_if_large):
+    cleaning = plan_of(all_queries()["clean_documents"](landed.spark, landed.folder))
+    assert "first(clean_text" in cleaning and "first(body" not in cleaning
+    valuing = plan_of(all_queries()["asof_fundamentals"](landed.spark, landed.folder))
+    assert "recency" in valuing and "volume" not in valuing

@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import cache
 
 import numpy as np
@@ -158,10 +159,40 @@ def test_topics_are_close_to_an_exact_decomposition(frame):
 
 @checks("frozen_topics")
 def test_frozen_topics_have_unit_length_wherever_a_term_is_known(frame):
-    found = frame("frozen_topics")
+    found, later = frame("frozen_topics"), stated("frozen_topics_without_topics").to_pandas()
+    assert len(later) > 0
+    assert_same_keys(found, later, ["ticker", "pos", "date", "known_terms"])
     np.testing.assert_allclose(np.linalg.norm(found[list(TOPICS)], axis=1), found.known_terms > 0)
 
 
+def test_the_features_have_their_documented_order():
+    accounts = "roa roe operating_margin debt_to_equity debt_to_assets current_ratio"
+    assert list(FEATURES) == [
+        *f"mom_3m mom_6m mom_12m vol_6m return {accounts}".split(),
+        *"revenue_yoy income_yoy asset_growth accrual_ratio log_market_cap".split(),
+        *(f"sentiment_{name}" for name in ("avg", "bullish", "bearish", "vol", "count")),
+        *(f"topic_{number}" for number in range(15)),
+        *"mom_reversal quality_spread earnings_quality leverage_growth mom_composite".split(),
+        *"roic_proxy mom_3m_rel mom_6m_rel mom_12m_rel vol_6m_rel log_market_cap_rel".split(),
+        *"roa_rel roe_rel mom_composite_rel earnings_quality_rel roic_proxy_rel".split(),
+    ]
+
+
+@checks("run_with_settings")
+def test_a_study_follows_its_own_settings(frame):
+    rows = frame("run_with_settings")
+    assert rows.date.max() == date(2024, 6, 30) and rows.market_cap.min() > 1e9
+    assert set(rows.topics.map(len)) == {10} and not rows.duplicated(KEY).any()
+    sides = rows.groupby("side").date
+    assert (sides.max().train, sides.min().test) == (date(2023, 6, 30), date(2023, 10, 31))
+    assert (rows.pred_prob.notna() == (rows.side == "test")).all()
+
+    covered = rows[rows.groupby("date").date.transform("size") >= 10]
+    days = covered.date.map(date.toordinal) - covered.date.min().toordinal()
+    np.testing.assert_allclose(rows.weight.dropna(), 0.1 * 2 ** (days / 30.44 / 12))
+    assert (rows.outperform_prob.notna() == (rows.date == covered.date.max())).all()
+
+
 @checks("feature_matrix")
 def test_the_feature_matrix_holds_the_panel_in_order(frame):
     found, panel = frame("feature_matrix").sort_values(KEY), stated_panel().sort_values(KEY)

@@ -8,10 +8,10 @@ from peerrank.cli import main
 from peerrank.columns import FEATURES
 from peerrank.functions.sql import derive
 from peerrank.model.classifier import RankingModel
-from peerrank.plans import backtesting, ranking, runner, tables
+from peerrank.plans import backtesting, ranking, runner, stages, tables, upkeep
 from peerrank.plans.checks import JSON_TABLES, InputCheckError, screen_payloads
 from peerrank.plans.dashboard import publish_dashboard
-from peerrank.plans.reports import read_report
+from peerrank.plans.reports import listing, read_report
 from peerrank.plans.research import Research
 from peerrank.plans.stages import Run
 from peerrank.settings import Settings
@@ -193,3 +193,54 @@ def test_the_command_line_writes_a_query_and_lists_all(spark, landed, tmp_path,
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["term", "valence", "origin"]
     main(["list-queries"])
     assert "sector_momentum_leaders" in capsys.readouterr().out
+
+
+def test_a_report_lists_every_row_of_a_summary(spark):
+    assert len(listing(spark.range(300))) == 300
+
+
+def test_stages_keep_their_trials_and_report_what_limits_left_out(finished, research):
+    store = finished.store
+    trials = store.read(tables.BACKTEST_TRIALS).first()
+    report = read_report(store, "backtest")
+    assert report["search_auc"] == trials.best_so_far
+    assert report["train"]["n_rows"] == research.train_and_test[0].count()
+    assert store.read(tables.RANKING_TRIALS).count() == SETTINGS.trials
+
+    unlimited = Research(finished.landed, replace(SETTINGS, max_filings=None)).filings.count()
+    report = read_report(store, "filing_sentiment")
+    assert report["n_filings"] + report["n_filings_over_limit"] == unlimited
+
+
+def test_a_rerun_without_rows_leaves_no_stale_model(store, finished, research):
+    ranking.publish_model(store, tables.RANKING_MODEL, ranking.stored_model(finished.store))
+    ranking.train_and_rank(research.training_panel.limit(0), store, SETTINGS)
+    assert json.loads(store.read_text(tables.VALIDATION_RECORD))["fold_aucs"] == []
+    with pytest.raises(MissingTableError, match="no rows"):
+        stages.forecast(replace(finished, store=store))
+
+
+def test_corrected_prices_reach_the_dataset_and_the_forecast(store, finished):
+    run = replace(finished, store=store)
+    for name in (tables.FINANCIALS, tables.FUNDAMENTAL_FACTORS):
+        store.replace(name, finished.store.read(name))
+    december = run.landed["daily_quotes"].where("trade_date >= '2024-12-01'")
+    corrected = derive(december, close_price="777D", fetched_at="TIMESTAMP_NTZ '2030-01-01'")
+    upkeep.upsert_quotes(store, corrected)
+    runner.refresh_stages(run)
+
+    newest = store.read(tables.MODEL_DATASET).where("date = '2024-12-31'")
+    forecast = stages.refit_forecast(run)
+    assert set(rows_of(newest, "close")) == {(777,)}
+    assert set(rows_of(forecast, "market_cap")) <= set(rows_of(newest, "market_cap"))
+    assert 0 < store.read(tables.FORECAST_PICKS).count() <= forecast.count()
+
+
+def test_a_query_on_the_command_line_runs_up_to_today(spark, landed, tmp_path):
+    later = derive(landed["daily_quotes"], trade_date="date_add(trade_date, 364)")
+    later.write.parquet(str(tmp_path / "daily_quotes.parquet"))
+    for name in SCHEMAS.keys() - {"daily_quotes"}:
+        (tmp_path / f"{name}.parquet").symlink_to(landed.path(name))
+    output = str(tmp_path / "leaders")
+    main(["query", "sector_momentum_leaders", "--inputs", str(tmp_path), "--output", output])
+    assert set(rows_of(spark.read.parquet(output), "date")) == {(date(2025, 12, 31),)}

@@ -99,6 +99,19 @@ def test_a_saved_model_scores_new_documents_alike(spark, table, fit, corpus, tmp
     assert rows_of(projected, "id", "known_terms")[1:] == [(1, 0), (2, 0)]
 
 
+def test_adding_later_documents_changes_no_other_row(table, fit, corpus):
+    later = [(0, corpus[3]), (1, corpus[4]), *((n, corpus[5]) for n in range(2, 60))]
+    few, many = (table(rows, "id int, text string") for rows in (later[:2], later))
+    among_many = fit.model.transform(many, "text").where("id < 2")
+    assert_same_rows(fit.model.transform(few, "text"), among_many)
+
+
+def test_an_unconverged_decomposition_is_an_error(monkeypatch):
+    monkeypatch.setattr("peerrank.text.svd.MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        leading_eigenpairs(np.diag(np.arange(200.0)).__matmul__, 200, 3, seed=1)
+
+
 @pytest.mark.parametrize("count", [0, 49])
 def test_too_few_documents_give_zero_topics(fit_on, count):
     small = fit_on(themed_texts(count))

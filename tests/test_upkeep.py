@@ -74,12 +74,19 @@ def test_upserts_give_the_same_table_in_any_order_and_on_replay(store, quotes):
     assert rows_of(stored) == sorted([late[0], early[1], early[2], late[2]])
 
 
-def test_an_upsert_leaves_other_years_alone(store, quotes):
-    upkeep.upsert_quotes(store, quotes(quote("A", 0, 1.0), quote("A", 400, 2.0)))
+def test_an_upsert_rewrites_only_months_that_gain_and_a_replay_nothing(store, quotes):
+    upkeep.upsert_quotes(store, quotes(quote("A", 0, 1.0), quote("A", 40, 2.0)))
     before = set(store.live_folders(tables.LIVE_PRICES))
-    upkeep.upsert_quotes(store, quotes(quote("A", 401, 3.0)))
+    for _ in range(2):
+        upkeep.upsert_quotes(store, quotes(quote("A", 0, 1.0), quote("A", 41, 3.0)))
     (untouched,) = before & set(store.live_folders(tables.LIVE_PRICES))
-    assert "=2020-" in untouched
+    assert "=2020-01-" in untouched and store.version(tables.LIVE_PRICES) == 2
+
+
+def test_a_stock_is_read_from_its_own_bucket(store, quotes, table):
+    stored = upkeep.upsert_quotes(store, quotes(*(quote(ticker, 0, 1.0) for ticker in "ABCDEFGH")))
+    history = upkeep.live_prices_of(store, table([("A",)], "ticker string"))
+    assert history.count() == len(history.inputFiles()) == 1 < len(stored.inputFiles())
 
 
 def test_sheets_fill_gaps_only_and_yield_to_later_quotes(store, quotes, table, caplog):
@@ -179,7 +186,13 @@ def test_a_later_document_replaces_or_withdraws_an_earlier_choice(store, land, t
     ]
     for batch in ([*first, ("blocked", 0, "lost", "8-K", None, None)], second + first):
         filings.keep_new_texts(land("filing_documents", batch), uncached, store).awaitTermination()
-    assert rows_of(filings.read_new_texts(store)) == [("kept", "first"), ("replaced", "second")]
+    streamed = [("kept", "first"), ("replaced", "second")]
+    assert rows_of(upkeep.read_new_texts(store)) == streamed
+
+    listed = table([("A", 0, "1", "kept", "main")], LISTINGS)
+    for _ in range(2):
+        cache = upkeep.update_text_cache(store, listed, table([], SCHEMAS["filing_documents"]))
+        assert rows_of(cache, "accession", "cached_text") == streamed
 
 
 def test_streamed_quarters_follow_joint_filings_and_resubmissions(
@@ -225,6 +238,8 @@ def test_a_call_repeated_in_another_batch_counts_once(store, land, table, stop_a
     stop_after("merge", 2)
     with pytest.raises(StreamingQueryException, match="stopped"):
         calls.keep_hit_rates(stream, store).awaitTermination()
-    calls.keep_hit_rates(stream, store).awaitTermination()
+    resumed = calls.keep_hit_rates(stream, store)
+    resumed.awaitTermination()
+    assert "rocksdb" in resumed.lastProgress.json
     settled = settled_calls(table(rows, SCHEMAS["scored_calls"])).where("sector IS NOT NULL")
     assert_same_rows(store.read(tables.LIVE_HIT_RATES), hit_rates(settled, ["call_date", "sector"]))

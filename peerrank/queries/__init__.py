@@ -2,6 +2,6 @@
 
 `data_dir` is a folder of landed tables. Its `settings` default to `context.QUERY_SETTINGS`, which
 end with 2024. A query builds all it needs from the tables, shares nothing with other calls, and
-keeps what it stores in scratch space. Where SQL can state a result, that
-statement lies beside the query as `<query>.sql`; `peerrank.queries.statements` loads it.
+keeps what it stores in scratch space. Where SQL can state a result, that statement lies beside the
+query as `<query>.sql`; `peerrank.queries.statements` loads it.
 """

@@ -1,4 +1,4 @@
-"""Equi-joins in which one key may hold much of the larger side."""
+"""Equi-joins in which one key may hold much of the larger side, or few of its rows match."""
 
 from __future__ import annotations
 
@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerrank.functions.sql import aggregate, derive
+from peerrank.functions.sql import aggregate, derive, quoted
 from peerrank.runtime import max_group_rows, small_table
 
 # Only this many of the hottest keys are split. Any other key holds under one part in as many of
 # the rows, and is joined whole.
 MAX_HOT_KEYS = 100_000
+# A Bloom filter is broadcast as at most this many 64-bit words. Beyond some 17 million keys it
+# stops growing and lets more rows through instead.
+MAX_FILTER_WORDS = 1 << 22
+
+# With these, about one in 200 of the rows without a match passes the filter.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
 
 # The partition's number tells copies of a row apart, and a retried task has the same one.
 _ONE_SALT = "pmod(xxhash64(*) ^ xxhash64(spark_partition_id()), coalesce(_parts, 1))"
@@ -40,3 +47,19 @@ def salted_join(
         lookup = derive(lookup.join(hot, keys, "left"), _salt=_EVERY_SALT).drop("_parts")
         keys.append("_salt")
     return rows.join(lookup.hint(strategy) if strategy else lookup, keys, how).drop("_salt")
+
+
+def bloom_filtered(rows: DataFrame, hashed: str, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The rows whose expression `hashed` is among the column `hash` of `wanted`, and a few others.
+
+    This thins out wide rows where they are read, ahead of a join whose other side is too large to
+    broadcast. Each 64-bit hash sets a few bits within one word, so a row needs a single lookup.
+    """
+    n_words = min(MAX_FILTER_WORDS, 1 + n_wanted // _KEYS_PER_WORD)
+    word = f"shiftrightunsigned(_hash, {6 * _BITS_PER_KEY}) % {n_words}"
+    places = (f"int(shiftright(_hash, {6 * number}) & 63)" for number in range(_BITS_PER_KEY))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    keys = derive(wanted.selectExpr("hash AS _hash"), _word=word)
+    words = aggregate(keys, ["_word"], _bits=f"bit_or({bits})")
+    probed = derive(derive(rows, _hash=hashed), _word=word).join(F.broadcast(words), "_word")
+    return probed.where(f"({bits}) & ~_bits = 0").select(*map(quoted, rows.columns))

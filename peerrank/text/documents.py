@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerrank.functions.numeric import share
 from peerrank.functions.sql import aggregate, derive, derive_once, literal, lookup
 from peerrank.functions.strings import document_path, index_path, strip
-from peerrank.operators.joins import salted_join
+from peerrank.operators.joins import bloom_filtered, salted_join
 from peerrank.runtime import collect_bounded
 from peerrank.settings import Settings
 from peerrank.text.cleaning import clean_text
@@ -59,19 +59,32 @@ def document_candidates(uncached: DataFrame, documents: DataFrame) -> DataFrame:
     """(accession, fallback, pos, doc_name, body) of the documents that could stand for a filing.
 
     A routine run has few uncached filings; they are broadcast and no unwanted body is shuffled.
-    The documents themselves never are: compressed text looks far smaller than it is. `uncached`
-    is read more than once, so it should be a stored table.
+    The documents themselves never are: compressed text looks far smaller than it is. With many
+    uncached filings, a Bloom filter keeps exhibits and cached filings out of the shuffle.
+    `uncached` is read more than once, so it should be a stored table.
     """
     wanted = uncached.select("accession", "primary_document")
-    if wanted.count() <= MAX_BROADCAST_FILINGS:
+    if (n_wanted := wanted.count()) <= MAX_BROADCAST_FILINGS:
         matched = documents.join(F.broadcast(wanted), "accession")
     else:
-        matched = salted_join(documents, wanted, ["accession"], strategy="merge")
+        likely = likely_candidates(wanted, n_wanted, documents)
+        matched = salted_join(likely, wanted, ["accession"], strategy="merge")
     return matched.where(f"({_IS_PRIMARY}) OR {_IS_MAIN_ENTRY}").selectExpr(
         "accession", f"NOT ({_IS_PRIMARY}) AS fallback", "pos", "doc_name", "body"
     )
 
 
+def likely_candidates(uncached: DataFrame, n_uncached: int, documents: DataFrame) -> DataFrame:
+    """The primary documents and main entries of the uncached filings, and a few other documents.
+
+    A main entry is wanted whatever it is called, so it is looked up under an empty name.
+    """
+    names = uncached.selectExpr("accession", "explode(array('', primary_document)) AS name")
+    wanted = names.selectExpr("xxhash64(accession, name) AS hash")
+    hashed = f"xxhash64(accession, IF({_IS_MAIN_ENTRY}, '', doc_name))"
+    return bloom_filtered(documents, hashed, wanted, 2 * n_uncached)
+
+
 def best_candidates(candidates: DataFrame) -> DataFrame:
     """Per filing its primary document, else the first main entry of its index, available or not.
 

@@ -88,6 +88,27 @@ def test_document_bodies_are_never_broadcast(landed, either_plan, monkeypatch):
     assert_same_rows(few, many)
 
 
+@pytest.mark.parametrize(("filter_words", "most_rows"), [(1 << 22, 1100), (1, 10_000)])
+def test_exhibits_and_cached_filings_stay_out_of_the_shuffle(
+    spark, as_if_large, monkeypatch, filter_words, most_rows
+):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_FILINGS", 0)
+    monkeypatch.setattr("peerrank.operators.joins.MAX_FILTER_WORDS", filter_words)
+    filed = spark.range(10_000).selectExpr(
+        "string(id div 10) AS accession",
+        "int(id % 10) AS pos",
+        "concat('file', id % 10) AS doc_name",
+        "CASE id % 10 WHEN 0 THEN '8-K' WHEN 3 THEN NULL ELSE 'EX-99.1' END AS doc_type",
+        "string(NULL) AS doc_sequence",
+        "string(id) AS body",
+    )
+    uncached = spark.range(500).selectExpr("string(id) AS accession", "'file3' AS primary_document")
+    candidates = documents.document_candidates(uncached, filed)
+    assert dict(candidates.groupBy("pos").count().collect()) == {0: 500, 3: 500}
+    assert re.search("SortMergeJoin.*Exchange.*BroadcastHashJoin", plan_of(candidates), re.DOTALL)
+    assert documents.likely_candidates(uncached, 500, filed).count() <= most_rows
+
+
 def test_no_markup_and_no_daily_row_is_shuffled_needlessly(landed, as_if_large):
     cleaning = plan_of(all_queries()["clean_documents"](landed.spark, landed.folder))
     assert "first(clean_text" in cleaning and "first(body" not in cleaning

@@ -34,7 +34,9 @@ class ChunkCache:
     """
 
     def __init__(
-        self, convert: Callable[[list[str]], list[bytes]], result_bytes: int = 2 * KEY_BYTES
+        self,
+        convert: Callable[[list[str]], list[bytes] | pa.Array],
+        result_bytes: int = 2 * KEY_BYTES,
     ) -> None:
         self._convert = convert
         self._keys = np.zeros((CACHE_SLOTS, KEY_BYTES // 8), np.uint64)

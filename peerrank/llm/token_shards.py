@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain, groupby, pairwise
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,12 @@ from peerrank.llm.batches import (
     slices_by_size,
     text_slices,
 )
-from peerrank.llm.chunks import ChunkCache, keeps_added_tokens, read_tokenizer
+from peerrank.llm.byte_bpe import ChunkEncoder, is_byte_level
+from peerrank.llm.chunks import ChunkCache, read_tokenizer
 from peerrank.llm.token_files import MANIFEST, SLOT, TokenFiles, new_file, write_index
 from peerrank.runtime import collect_bounded, small_table
 
 MAX_SHARDS = 1_000_000
-# The library keeps about a kilobyte for each chunk that it is given.
-_CHUNKS_AT_ONCE = 2048
 
 # `key_name` in SQL.
 _KEY = "concat(coalesce(string(doc_id), ''), '/', copy)"
@@ -122,12 +121,12 @@ class Encoder:
     """
 
     def __init__(self, definition: str, id_type: str, end_id: int) -> None:
-        is_chunked = _is_byte_level(json.loads(definition))
+        is_chunked = is_byte_level(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type, self._end_id = np.dtype(id_type), end_id
-        encode_chunks = partial(_encode_chunks, self._tokenizer, self._id_type)
+        encode_chunks = ChunkEncoder(self._tokenizer, self._id_type)
         self._cache = ChunkCache(encode_chunks, 12 * self._id_type.itemsize) if is_chunked else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,23 +141,6 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
 
-def _encode_chunks(tokenizer: Tokenizer, id_type: np.dtype, chunks: list[str]) -> list[bytes]:
-    results = []
-    for some in batched(chunks, _CHUNKS_AT_ONCE):
-        encoded = tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoded.ids, id_type).tobytes()
-        edges = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * id_type.itemsize
-        results += [data[start:end] for start, end in pairwise(edges.tolist())]
-    return results
-
-
-def _is_byte_level(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    is_plain = definition["normalizer"] is None and expected.items() <= splitter.items()
-    return is_plain and keeps_added_tokens(definition)
-
-
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Callable[[], Encoder]
 ) -> Iterator[pa.RecordBatch]:

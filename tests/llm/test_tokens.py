@@ -101,6 +101,21 @@ def test_encoding_chunk_by_chunk_equals_encoding_whole_texts(encoder, texts):
     assert each == [[*library_ids(name, text), 2] for text in texts]
 
 
+def test_every_character_of_the_common_scripts_is_split_as_the_library_splits_it(encoder):
+    name, encode = encoder
+    texts = [f"{c} a{c}s{c}!?\n{c}e; the{c}\n" for c in map(chr, range(0x600))]
+    expected = [token for text in texts for token in (*library_ids(name, text), 2)]
+    assert encode(pa.array(texts))[0].tolist() == expected
+
+
+def test_a_vocabulary_that_merges_the_fence_is_still_encoded_right():
+    definition = json.loads(read_tokenizer(BYTE_BPE))
+    definition["model"]["vocab"]["eÿ"] = 50_257
+    definition["model"]["merges"].insert(0, ["e", "ÿ"])
+    ids, _ = Encoder(json.dumps(definition), "<u4", 2)(pa.array(["the same one"]))
+    assert ids.tolist() == [*library_ids(BYTE_BPE, "the same one"), 2]
+
+
 def test_a_crowded_cache_never_confuses_two_chunks(monkeypatch):
     monkeypatch.setattr("peerrank.llm.chunks.CACHE_SLOTS", 16)
     shout = ChunkCache(lambda chunks: [chunk.upper().encode() for chunk in chunks], result_bytes=9)

@@ -7,9 +7,13 @@ pose as a marker and `parsed_turns` recovers every turn. Everything here is Spar
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 from peerrank.functions.sql import aggregate, derive, literal, over
+from peerrank.llm.keys import lookup_table
+from peerrank.operators.selection import union_all
 
 TURN_START = "### "
 TURN_END = "</turn>\n"
@@ -21,9 +25,10 @@ ESTIMATED_TOKENS = r"regexp_count(text, '[\\p{L}\\p{M}\\p{N}]+|\\S')"
 _TEXT_ESCAPES = {"\\": r"\s", "###": r"\h", "</turn>": r"\e"}
 _ROLE_ESCAPES = _TEXT_ESCAPES | {"\n": r"\n"}
 _NO_ROLE = literal(r"\0")
-# Prefix sums run over blocks of this many turn numbers, so no task holds a long conversation.
+# A conversation of more turns is summed in blocks of this many turn numbers, so no task holds it.
 _BLOCK_TURNS = 1024
 _LAST_PLACE = 2**63 - 1
+_TURN_ORDER = "place, role, text, tokens"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -45,12 +50,23 @@ def format_conversations(
     conversation. Rows without a `turn` come last, ties go by role and text, and repeated rows are
     separate turns. An empty table gives no windows.
     """
+    return union_all(windows_by_length(turns, budget, history, tokens))
+
+
+def windows_by_length(
+    turns: DataFrame, budget: int = 1024, history: int = 256, tokens: str = ESTIMATED_TOKENS
+) -> list[DataFrame]:
+    """The parts of `format_conversations`: the ordinary conversations, then any very long ones.
+
+    Ordinary conversations are shuffled once and stay partitioned by `conv_id`. Work per
+    conversation needs no further shuffle of them if it is applied to each part before the union.
+    """
     if budget < 1 or history < 0:
         raise ValueError("the budget must be positive, and the history not negative")
-    placed = _with_prefix_sums(turns, tokens)
     room = f"IF(system_tokens < {budget}, {budget} - system_tokens, {budget})"
-    sized = derive(placed, room=room, history=f"least({history}, ({room}) div 2)")
-    return _rendered(_windows(_cells(sized)), budget)
+    limits = {"room": room, "history": f"least({history}, ({room}) div 2)"}
+    parts = (derive(placed, **limits) for placed in _placed_turns(turns, tokens))
+    return [_rendered(_windows(_cells(part)), budget) for part in parts]
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
@@ -103,17 +119,35 @@ def loss_text(text: str, spans: str) -> str:
     return _unescaped(f"array_join({masked}, '')", _TEXT_ESCAPES)
 
 
-def _with_prefix_sums(turns: DataFrame, tokens: str) -> DataFrame:
-    """Add each turn's `rank`, the `system` turn, and the tokens between the two as `start`."""
-    place = f"coalesce(bigint(turn), {_LAST_PLACE})"
+def _placed_turns(turns: DataFrame, tokens: str) -> Iterator[DataFrame]:
+    """The turns with their prefix sums: those of ordinary conversations, then any others."""
     sized = turns.selectExpr(
+        "conv_id",
         # Inside a struct, null ids are equal to each other.
-        f"struct(conv_id, floor({place} / {_BLOCK_TURNS}) AS number) AS block",
-        f"{place} AS place",
+        "struct(conv_id) AS conversation",
+        f"coalesce(bigint(turn), {_LAST_PLACE}) AS place",
         "role",
         f"greatest(bigint({tokens}), 0) + {MARKER_TOKENS} AS tokens",
         "coalesce(text, '') AS text",
     )
+    lengths = aggregate(turns, ["conv_id"], n_turns="count(*)").where(f"n_turns > {_BLOCK_TURNS}")
+    long = lookup_table(lengths.selectExpr("struct(conv_id) AS conversation"))
+
+    so_far = over(["conv_id"], _TURN_ORDER, "ROWS UNBOUNDED PRECEDING")
+    ordinary = derive(
+        sized.join(long, "conversation", "left_anti"),
+        turns_before="0",
+        tokens_before="0",
+        system=f"first(IF(role = 'system', struct(role, text, tokens), NULL)) {so_far}",
+    )
+    yield _with_prefix_sums(ordinary, "conv_id")
+    if not long.isEmpty():
+        yield _with_prefix_sums(_in_blocks(sized.join(long, "conversation", "left_semi")), "block")
+
+
+def _in_blocks(turns: DataFrame) -> DataFrame:
+    """Add each turn's `block`, the turns and tokens of earlier blocks, and the `system` turn."""
+    sized = derive(turns, block=f"struct(conv_id, floor(place / {_BLOCK_TURNS}) AS number)")
     blocks = aggregate(
         sized,
         ["block"],
@@ -129,10 +163,14 @@ def _with_prefix_sums(turns: DataFrame, tokens: str) -> DataFrame:
         f"coalesce(sum(n_tokens) OVER ({in_order} {_BEFORE}), 0) AS tokens_before",
         f"IF(({opening}).role = 'system', {opening}, NULL) AS system",
     )
-    earlier = over(["block"], "place, role, text, tokens", _BEFORE)
+    return sized.join(offsets, "block")
+
+
+def _with_prefix_sums(turns: DataFrame, group: str) -> DataFrame:
+    """Add each turn's `rank`, and the tokens between the system turn and itself as `start`."""
+    earlier = over([group], _TURN_ORDER, _BEFORE)
     return derive(
-        derive(sized.join(offsets, "block"), system_tokens="coalesce(system.tokens, 0)"),
-        conv_id="block.conv_id",
+        derive(turns, system_tokens="coalesce(system.tokens, 0)"),
         rank=f"turns_before + count(*) {earlier}",
         start=f"tokens_before + coalesce(sum(tokens) {earlier}, 0) - system_tokens",
         previous_tokens=f"last(tokens) {earlier}",

@@ -11,6 +11,7 @@ from peerrank.llm.chat import (
     format_conversations,
     loss_text,
     parsed_turns,
+    windows_by_length,
 )
 from tests.helpers import rows_of
 from tests.llm.corpora import plan_of, sentence, with_clashes
@@ -105,6 +106,24 @@ def test_digests_cover_nulls_ties_repeats_and_a_very_long_turn(table):
     ]
 
 
+def test_summing_in_blocks_gives_the_same_windows(table, monkeypatch):
+    rng = random.Random(3)
+    roles, places = ["system", "user", "assistant", None], [None, *range(12)]
+    rows = [(conv_id, -1, "system", "be brief") for conv_id in (None, 1, 9)]
+    rows += [
+        (rng.choice([None, 1, 2]), rng.choice(places), rng.choice(roles), sentence(n, n % 14))
+        for n in range(90)
+    ]
+    whole = rows_of(format_conversations(table(rows, TURNS), 50, 20))
+    monkeypatch.setattr("peerrank.llm.chat._BLOCK_TURNS", 3)
+    assert rows_of(format_conversations(table(rows, TURNS), 50, 20)) == whole
+
+
+def test_ordinary_conversations_are_formatted_and_audited_in_one_shuffle(table):
+    (windows,) = windows_by_length(table([(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS))
+    assert plan_of(conversation_digests(windows)).count("Exchange hashpartitioning") == 1
+
+
 def test_formatting_runs_no_python_and_accepts_an_empty_table(table):
     plan = plan_of(format_conversations(table([(1, 0, "user", "a")], TURNS)))
     assert "Python" not in plan and "Arrow" not in plan

@@ -4,7 +4,9 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from peerrank.plans import stages
 from peerrank.queries.catalog import all_queries
 from peerrank.sources import quotes
 from peerrank.sources.landed import LandedTables
@@ -114,3 +116,15 @@ def test_no_markup_and_no_daily_row_is_shuffled_needlessly(landed, as_if_large):
     assert "first(clean_text" in cleaning and "first(body" not in cleaning
     valuing = plan_of(all_queries()["asof_fundamentals"](landed.spark, landed.folder))
     assert "recency" in valuing and "volume" not in valuing
+
+
+def test_the_first_stage_stores_everything_from_one_scan_of_the_facts(landed, store, monkeypatch):
+    scanned, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        scanned.extend(writer._df.inputFiles())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert stages.build_financials(stages.Run(landed, store))["n_rows"] > 0
+    assert {scanned.count(file) for file in landed["company_facts"].inputFiles()} == {1}

@@ -5,6 +5,10 @@ Seeds are hashes of `seed_words` words, thinned to the smallest of every `window
 occurrence of a seed is matched with its first occurrence in the corpus. That links all copies of a
 passage to its first holder with as many matches as there are seeds, however common it is. Matches
 are chained per pair of documents, and only the text around a chain is fetched and aligned.
+
+A seed's first holder may have a mere fragment of the passage. Long runs of matches that led to no
+passage are therefore searched again, with every run of `min_words` in them as a seed. The first
+holder of such a seed has a whole passage, so fragments hide nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerrank.functions.sql import aggregate, derive, over
@@ -30,9 +34,12 @@ from peerrank.runtime import materialize, max_group_rows
 SEEDS_PER_REQUEST = 4096
 
 _WORD = re.compile(SPACED_WORD)
+_FIRST_WINDOW = "position - lead"
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_SIDE = "doc_id bigint, chain int, owner bigint, seeds binary"
 _PASSAGE = (
     "doc_id bigint, start int, end int, source_doc_id bigint, source_start int, source_end int, "
-    "n_words int, identity double"
+    "n_words int, identity double, first_word int"
 )
 
 
@@ -47,8 +54,8 @@ def repeated_passages(
 
     Returns `doc_id`, `start` and `end` (code points from 0), the same for the earlier document as
     `source_doc_id`, `source_start` and `source_end`, `n_words`, and `identity`: one minus the word
-    edits per word, `min_identity` at least. Words lie between ASCII white space. A passage is found
-    if one of its seeds first occurs in a copy of it.
+    edits per word, `min_identity` at least. Words lie between ASCII white space. Every run of
+    `min_words` that an earlier document has overlaps a passage, so none survives `cut_passages`.
 
     Texts of any length are searched whole. Null, empty and short texts have no passages, and
     repeats within one document do not count. Rows without an id take no part, and of rows that
@@ -58,14 +65,20 @@ def repeated_passages(
         raise ValueError("a passage of min_words must hold a whole window of seeds")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id")
     texts = one_row_per_id(texts)
-    matches = _seed_matches(texts, seed_words, window)
-    pairs = aggregate(matches, ["doc_id", "source_doc_id"], matches="collect_list(match)")
-    sides = flat_map(pairs, _chain_sides, "doc_id bigint, chain int, owner bigint, seeds binary")
-    excerpts = _excerpts(materialize(sides, "chains"), texts, seed_words, margin=min_words)
-    both = "sort_array(collect_list(struct(owner, seeds, offset, excerpt)))"
-    chains = aggregate(excerpts, ["doc_id", "chain"], sides=both).select("sides")
-    align = partial(_aligned, seed_words=seed_words, min_words=min_words, min_identity=min_identity)
-    return _outermost(flat_map(chains, align, _PASSAGE))
+    follow = partial(_passages_along, texts=texts, min_words=min_words, min_identity=min_identity)
+    seeds = materialize(texts.select("doc_id", _seeds(seed_words, window)), "seeds")
+    matches = materialize(_seed_matches(seeds), "matches")
+    found = materialize(follow(matches, seed_words), "passages")
+
+    window_words = seed_words + window - 1
+    long_runs = partial(_long_runs, min_windows=min_words - window_words + 1)
+    doubtful = long_runs(_unexplained(matches, found, window_words))
+    doubtful = lookup_table(doubtful.select("seed").distinct())
+    if not doubtful.isEmpty():
+        runs = long_runs(seeds.join(doubtful, "seed", "left_semi"))
+        whole_seeds = materialize(_whole_seeds(runs, texts, window_words, min_words), "seeds")
+        found = found.union(follow(_seed_matches(whole_seeds), min_words))
+    return _outermost(found.drop("first_word"))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -86,13 +99,17 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return salted_join(rows, cuts, ["doc_id"], "left").select(changed.alias("row")).select("row.*")
 
 
-def _seed_matches(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
-    """Each seed that an earlier document has, with both positions packed into `match`."""
+def _seeds(seed_words: int, window: int) -> Column:
+    """A row for each seed of `text`, which `n_windows` chose, beginning `lead` words before it."""
     minimizers = text_column(
         lambda: partial(_minimizers, seed_words=seed_words, window=window),
-        "array<struct<seed: bigint, position: int, is_first: boolean>>",
+        "array<struct<seed: bigint, position: int, is_first: boolean, lead: int, n_windows: int>>",
     )
-    seeds = materialize(texts.select("doc_id", F.inline(minimizers)), "seeds")
+    return F.inline(minimizers)
+
+
+def _seed_matches(seeds: DataFrame) -> DataFrame:
+    """Each seed that an earlier document has, with `source_doc_id` and `source_position`."""
     firsts = aggregate(
         seeds,
         ["seed"],
@@ -101,18 +118,68 @@ def _seed_matches(texts: DataFrame, seed_words: int, window: int) -> DataFrame:
         occurrences="count(*)",
     )
     shared = materialize(firsts.where("occurrences > 1"), "seeds")
-    part_size = max(1, max_group_rows(texts.sparkSession))
+    part_size = max(1, max_group_rows(seeds.sparkSession))
     salting = Salting.of(shared, ["seed"], part_size, size="sum(occurrences)")
     dealt = salting.deal(seeds, "doc_id, position")
     met = dealt.join(salting.repeat(shared), ["seed", "salt"]).where("doc_id > source_doc_id")
-    return derive(met, match="shiftleft(bigint(position), 32) + source_position")
+    return met.drop("is_first", "occurrences", "salt", "parts")
+
+
+def _passages_along(
+    matches: DataFrame, seed_words: int, texts: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """Chain the matches of each pair of documents, and align the texts along every chain."""
+    packed = "collect_list(shiftleft(bigint(position), 32) + source_position)"
+    pairs = aggregate(matches, ["doc_id", "source_doc_id"], matches=packed)
+    sides = materialize(flat_map(pairs, _chain_sides, _SIDE), "chains")
+    excerpts = _excerpts(sides, texts, seed_words, margin=min_words)
+    both = "sort_array(collect_list(struct(owner, seeds, offset, excerpt)))"
+    chains = aggregate(excerpts, ["doc_id", "chain"], sides=both).select("chain", "sides")
+    align = partial(_aligned, seed_words=seed_words, min_words=min_words, min_identity=min_identity)
+    return flat_map(chains, align, _PASSAGE)
+
+
+def _unexplained(matches: DataFrame, passages: DataFrame, window_words: int) -> DataFrame:
+    """The matches, but for those whose windows all overlap one passage of their document."""
+    reaches = passages.selectExpr(
+        "doc_id", f"first_word - {window_words - 1} AS place", "first_word + n_words AS end_word"
+    )
+    seeds = matches.select("doc_id", "seed", "position", "lead", "n_windows")
+    events = derive(seeds, place=_FIRST_WINDOW).unionByName(reaches, allowMissingColumns=True)
+    so_far = over(["doc_id"], "place, n_windows NULLS FIRST", _UP_TO_HERE)
+    swept = derive(events, covered=f"coalesce(max(end_word) {so_far}, 0)")
+    return swept.where("place + n_windows > covered").select(seeds.columns)
+
+
+def _long_runs(seeds: DataFrame, min_windows: int) -> DataFrame:
+    """The seeds that, as one `run`, account for at least `min_windows` windows in a row."""
+    so_far = over(["doc_id"], "position", _UP_TO_HERE)
+    runs = derive(seeds, run=f"{_FIRST_WINDOW} + n_windows - sum(n_windows) {so_far}")
+    sized = derive(runs, run_windows="sum(n_windows) OVER (PARTITION BY doc_id, run)")
+    return sized.where(f"run_windows >= {min_windows}")
+
+
+def _whole_seeds(runs: DataFrame, texts: DataFrame, window_words: int, min_words: int) -> DataFrame:
+    """A seed of `min_words` at every position within the windows of each run."""
+
+    def as_side(doc_id: int, first: int, n_windows: int) -> Iterator[tuple]:
+        yield doc_id, first, doc_id, np.array([first, first + n_windows - 1], "<i4").tobytes()
+
+    bounds = aggregate(runs, ["doc_id", "run"], first=f"min({_FIRST_WINDOW})", n="sum(n_windows)")
+    sides = materialize(flat_map(bounds.drop("run"), as_side, _SIDE), "runs")
+    stretches = _excerpts(sides, texts, window_words, margin=0).withColumnRenamed("excerpt", "text")
+    seeds = stretches.select("doc_id", "chain", _seeds(min_words, window=1))
+    placed = seeds.selectExpr("doc_id", "seed", "chain + position AS position")
+    return derive(placed, is_first="position = min(position) OVER (PARTITION BY doc_id, seed)")
 
 
 def _minimizers(texts: pa.Array, seed_words: int, window: int) -> pa.Array:
     hashes, owners = Words.as_written(texts).shingles(seed_words)
-    chosen = np.flatnonzero(owners[: max(len(owners) - window + 1, 0)] == owners[window - 1 :])
-    if len(chosen):
-        chosen += np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)[chosen]
+    windows = np.flatnonzero(owners[: max(len(owners) - window + 1, 0)] == owners[window - 1 :])
+    leads = np.zeros(len(windows), np.int32)
+    if len(windows):
+        leads[:] = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)[windows]
+    chosen = windows + leads
     text_starts = np.searchsorted(owners, np.arange(len(texts) + 1))
     seeds, owners = hashes[chosen].view(np.int64), owners[chosen]
     positions = chosen - text_starts[owners]
@@ -124,8 +191,14 @@ def _minimizers(texts: pa.Array, seed_words: int, window: int) -> pa.Array:
     order = np.argsort(seeds, kind="stable")
     is_first = np.zeros(len(seeds), bool)
     is_first[order] = np.diff(np.stack([seeds[order], owners[order]]), prepend=-1).any(axis=0)
-    offsets = np.searchsorted(chosen, text_starts)
-    return lists_of(offsets, seed=seeds, position=positions.astype(np.int32), is_first=is_first)
+    return lists_of(
+        np.searchsorted(chosen, text_starts),
+        seed=seeds,
+        position=positions.astype(np.int32),
+        is_first=is_first,
+        lead=leads[is_kept],
+        n_windows=np.diff(np.flatnonzero(is_kept), append=len(is_kept)).astype(np.int32),
+    )
 
 
 def _chain_sides(doc_id: int, source_doc_id: int, matches: list[int]) -> Iterator[tuple]:
@@ -164,7 +237,7 @@ def _excerpts(sides: DataFrame, texts: DataFrame, seed_words: int, margin: int)
 
 
 def _aligned(
-    sides: list[dict], seed_words: int, min_words: int, min_identity: float
+    first_position: int, sides: list[dict], seed_words: int, min_words: int, min_identity: float
 ) -> Iterator[tuple]:
     source, copy = sides
     words, source_words = _WORD.findall(copy["excerpt"]), _WORD.findall(source["excerpt"])
@@ -175,8 +248,9 @@ def _aligned(
         for piece in passages:
             here = spans[piece.start][0], spans[piece.end - 1][1]
             there = source_spans[piece.source_start][0], source_spans[piece.source_end - 1][1]
-            n_words = piece.end - piece.start
-            yield copy["owner"], *here, source["owner"], *there, n_words, piece.identity()
+            first_word = first_position - chain[0][0] + piece.start
+            measures = piece.end - piece.start, piece.identity(), first_word
+            yield copy["owner"], *here, source["owner"], *there, *measures
 
 
 def _word_spans(side: dict) -> np.ndarray:

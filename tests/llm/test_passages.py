@@ -76,6 +76,43 @@ def test_exact_and_edited_passages_are_traced_to_their_first_holder(table, confi
     assert [row.identity for row in found] == [1 - 5 / 200] + [1] * 42
 
 
+def test_earlier_fragments_of_a_passage_do_not_hide_it(table):
+    words = prose(1, 50)
+    passage = " ".join(words)
+    held = [" ".join(words[:49]), " ".join(words[1:]), passage, passage]
+    texts = [f"{sentence(10 + n, 70)} {part} {sentence(20 + n, 70)}" for n, part in enumerate(held)]
+    (found,) = repeated_passages(table(list(enumerate(texts)), DOCS)).collect()
+    assert (found.doc_id, found.source_doc_id) == (3, 2)
+    assert texts[3][found.start : found.end] == passage
+    assert texts[2][found.source_start : found.source_end] == passage
+
+
+def test_every_repeated_run_that_brute_force_finds_overlaps_a_passage(table):
+    rng, stock, texts = random.Random(0), [*prose(1, 400), *["la", "di"] * 40, *prose(2, 400)], []
+    for doc_id in range(150):
+        texts.append([])
+        for part in range(3):
+            start, size = rng.randrange(len(stock)), rng.randrange(30, 50 if doc_id < 60 else 62)
+            texts[-1] += [*prose(100 + 3 * doc_id + part, 20 * part), *stock[start : start + size]]
+    first_holders, repeats = {}, []
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            if first_holders.setdefault(tuple(words[start : start + 50]), doc_id) < doc_id:
+                ends = (len(" ".join(words[:end])) for end in (start, start + 50))
+                repeats.append((doc_id, *ends))
+
+    docs = table([(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)], DOCS)
+    found = repeated_passages(docs).collect()
+    assert len(repeats) > 100
+    for doc_id, start, end in repeats:
+        assert any(row.doc_id == doc_id and row.start < end and start < row.end for row in found)
+    for row in found:
+        ours = " ".join(texts[row.doc_id])[row.start : row.end].split()
+        theirs = " ".join(texts[row.source_doc_id])[row.source_start : row.source_end].split()
+        assert len(ours) == row.n_words >= 50
+        assert edit_distance(ours, theirs) <= 0.2 * max(len(ours), len(theirs))
+
+
 def test_cutting_leaves_first_holders_and_odd_rows_alone(table):
     passage, stutter, long = sentence(1, 80), " ".join(["la"] * 500), sentence(3, 40_000)
     twice = f"{sentence(2, 60)} {sentence(2, 60)}"

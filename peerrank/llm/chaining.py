@@ -79,8 +79,8 @@ def collinear_chains(matches: Sequence[tuple[int, int]]) -> Iterator[list[tuple[
 
 
 def align_chain(
-    words: list[str],
-    source: list[str],
+    words: Sequence,
+    source: Sequence,
     chain: Sequence[tuple[int, int]],
     seed_words: int,
     min_identity: float,
@@ -90,10 +90,15 @@ def align_chain(
     The chain breaks where a gap needs too many edits or would spoil the identity, so unrelated
     text between two passages hides neither. Seeds whose words differ are skipped.
     """
+    (first, source_first), (last, source_last) = chain[0], chain[-1]
+    whole = Alignment(first, last + seed_words, source_first, source_last + seed_words, 0)
+    if _is_verbatim(words, source, whole):
+        return [_grown(words, source, whole, min_identity)]
+
     pieces: list[Alignment] = []
     for start, source_start in chain:
         seed = Alignment(start, start + seed_words, source_start, source_start + seed_words, 0)
-        if words[seed.start : seed.end] != source[seed.source_start : seed.source_end]:
+        if not _is_verbatim(words, source, seed):
             continue
         joined = _joined(words, source, pieces[-1], seed) if pieces else None
         if joined and joined.identity() >= min_identity:
@@ -103,8 +108,12 @@ def align_chain(
     return [_grown(words, source, piece, min_identity) for piece in pieces]
 
 
+def _is_verbatim(words: Sequence, source: Sequence, piece: Alignment) -> bool:
+    return words[piece.start : piece.end] == source[piece.source_start : piece.source_end]
+
+
 def _joined(
-    words: list[str], source: list[str], piece: Alignment, seed: Alignment
+    words: Sequence, source: Sequence, piece: Alignment, seed: Alignment
 ) -> Alignment | None:
     overlap = max(0, piece.end - seed.start, piece.source_end - seed.source_start)
     gap = words[piece.end : seed.start + overlap]
@@ -118,7 +127,7 @@ def _joined(
     return None
 
 
-def _grown(words: list[str], source: list[str], piece: Alignment, min_identity: float) -> Alignment:
+def _grown(words: Sequence, source: Sequence, piece: Alignment, min_identity: float) -> Alignment:
     before = words[: piece.start][::-1], source[: piece.source_start][::-1]
     after = words[piece.end :], source[piece.source_end :]
     left, source_left, left_edits = _extension(*before, min_identity)
@@ -132,10 +141,16 @@ def _grown(words: list[str], source: list[str], piece: Alignment, min_identity:
     )
 
 
-def _extension(words: list[str], source: list[str], min_identity: float) -> tuple[int, int, int]:
+def _extension(words: Sequence, source: Sequence, min_identity: float) -> tuple[int, int, int]:
     """The lengths and edits of the beginnings that have the most edits to spare (X-drop)."""
-    best, most_spare = (0, 0, 0), 0.0
-    for edits, front in enumerate(_wavefronts(words, source)):
+    fronts = _wavefronts(words, source)
+    exact = next(fronts)[0]
+    best, most_spare = (exact, exact, 0), (1 - min_identity) * exact
+    # Without a word in common this close by, every front would be dropped.
+    nearby = slice(exact, exact + int(MAX_END_EDITS / min_identity) + 2)
+    if set(words[nearby]).isdisjoint(source[nearby]):
+        return best
+    for edits, front in enumerate(fronts, 1):
         for shift, length in list(front.items()):
             spare = (1 - min_identity) * (length + min(shift, 0)) - edits
             if spare >= most_spare:
@@ -145,7 +160,7 @@ def _extension(words: list[str], source: list[str], min_identity: float) -> tupl
     return best
 
 
-def _wavefronts(words: list[str], source: list[str]) -> Iterator[dict[int, int]]:
+def _wavefronts(words: Sequence, source: Sequence) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, how many words they align, by the shift of the source (Ukkonen, 1985).
 
     Shifts that the caller removes from a front are not followed any further.

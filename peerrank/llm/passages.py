@@ -13,7 +13,6 @@ holder of such a seed has a whole passage, so fragments hide nothing.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -26,14 +25,13 @@ from peerrank.functions.sql import aggregate, derive, over
 from peerrank.llm.batches import SAFE_TEXT, flat_map, lists_of, text_column
 from peerrank.llm.chaining import align_chain, collinear_chains
 from peerrank.llm.keys import Salting, lookup_table, one_row_per_id
-from peerrank.llm.words import SPACED_WORD, Words
+from peerrank.llm.words import Words, is_space
 from peerrank.operators.joins import salted_join
 from peerrank.runtime import materialize, max_group_rows
 
 # A document that many others copy hands out the text for about this many seeds per task.
 SEEDS_PER_REQUEST = 4096
 
-_WORD = re.compile(SPACED_WORD)
 _FIRST_WINDOW = "position - lead"
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _SIDE = "doc_id bigint, chain int, owner bigint, seeds binary"
@@ -63,6 +61,8 @@ def repeated_passages(
     """
     if min(seed_words, window) < 1 or seed_words + window - 1 > min_words:
         raise ValueError("a passage of min_words must hold a whole window of seeds")
+    if not 0 < min_identity <= 1:
+        raise ValueError("the identity lies above 0 and up to 1")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id")
     texts = one_row_per_id(texts)
     follow = partial(_passages_along, texts=texts, min_words=min_words, min_identity=min_identity)
@@ -77,7 +77,8 @@ def repeated_passages(
     if not doubtful.isEmpty():
         runs = long_runs(seeds.join(doubtful, "seed", "left_semi"))
         whole_seeds = materialize(_whole_seeds(runs, texts, window_words, min_words), "seeds")
-        found = found.union(follow(_seed_matches(whole_seeds), min_words))
+        whole_matches = _first_per_block(_seed_matches(whole_seeds), min_words)
+        found = found.union(follow(whole_matches, min_words))
     return _outermost(found.drop("first_word"))
 
 
@@ -173,6 +174,20 @@ def _whole_seeds(runs: DataFrame, texts: DataFrame, window_words: int, min_words
     return derive(placed, is_first="position = min(position) OVER (PARTITION BY doc_id, seed)")
 
 
+def _first_per_block(matches: DataFrame, seed_words: int) -> DataFrame:
+    """The first match in each block of `seed_words` positions. Its seed overlaps all the others.
+
+    A text that repeats one line would otherwise start a chain at every repeat.
+    """
+    return aggregate(
+        derive(matches, block=f"position div {seed_words}"),
+        ["doc_id", "block"],
+        source_doc_id="min_by(source_doc_id, position)",
+        source_position="min_by(source_position, position)",
+        position="min(position)",
+    )
+
+
 def _minimizers(texts: pa.Array, seed_words: int, window: int) -> pa.Array:
     hashes, owners = Words.as_written(texts).shingles(seed_words)
     windows = np.flatnonzero(owners[: max(len(owners) - window + 1, 0)] == owners[window - 1 :])
@@ -223,7 +238,7 @@ def _excerpts(sides: DataFrame, texts: DataFrame, seed_words: int, margin: int)
     asked = texts.selectExpr("doc_id AS owner", "text").join(owners, "owner", "left_semi")
 
     def cut(owner: int, text: str, wanted: list[dict]) -> Iterator[tuple]:
-        starts = [*(word.start() for word in _WORD.finditer(text)), len(text)]
+        starts = np.append(_word_spans(text)[:, 0], len(text))
         for side in wanted:
             seeds = np.frombuffer(side["seeds"], "<i4")
             first = max(int(seeds[0]) - margin, 0)
@@ -240,11 +255,12 @@ def _aligned(
     first_position: int, sides: list[dict], seed_words: int, min_words: int, min_identity: float
 ) -> Iterator[tuple]:
     source, copy = sides
-    words, source_words = _WORD.findall(copy["excerpt"]), _WORD.findall(source["excerpt"])
+    words, source_words = (side["excerpt"].encode().split() for side in (copy, source))
     chain = list(zip(*(np.frombuffer(side["seeds"], "<i4").tolist() for side in (copy, source))))
     found = align_chain(words, source_words, chain, seed_words, min_identity)
     if passages := [piece for piece in found if piece.end - piece.start >= min_words]:
-        spans, source_spans = _word_spans(copy), _word_spans(source)
+        spans = copy["offset"] + _word_spans(copy["excerpt"])
+        source_spans = source["offset"] + _word_spans(source["excerpt"])
         for piece in passages:
             here = spans[piece.start][0], spans[piece.end - 1][1]
             there = source_spans[piece.source_start][0], source_spans[piece.source_end - 1][1]
@@ -253,8 +269,10 @@ def _aligned(
             yield copy["owner"], *here, source["owner"], *there, *measures
 
 
-def _word_spans(side: dict) -> np.ndarray:
-    return side["offset"] + np.array([word.span() for word in _WORD.finditer(side["excerpt"])])
+def _word_spans(text: str) -> np.ndarray:
+    """The start and end of each word, in code points."""
+    blank = is_space(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

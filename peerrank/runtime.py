@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One full run generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Have Spark remove a checkpoint of this session once nothing refers to its rows.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # The most rows of one group that a single task may hold, and the setting that changes it.

@@ -6,6 +6,7 @@ PRICES = "prices"
 FUNDAMENTAL_FACTORS = "fundamental_factors"
 PRICE_FACTORS = "price_factors"
 TEXT_CACHE = "text_cache"
+TEXT_LIMITS = "text_limits.json"
 FILING_SENTIMENT = "filing_sentiment"
 SENTIMENT_FEATURES = "sentiment_features"
 MODEL_DATASET = "model_dataset"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,9 +129,11 @@ def update_text_cache(
     """Clean the documents of the filings not cached yet, append them and return the cache.
 
     The chosen documents are staged, then cleaned and committed a group of files at a time. A
-    stopped run loses at most one group, and the next run finds the others cached.
+    stopped run loses at most one group, and the next run finds the others cached. Texts that were
+    cut at a lower limit than `max_chars` are restored, where their document is still landed.
     """
     spark = store.spark
+    limits = record_text_limit(store, max_chars)
     cache = cache_streamed_texts(store)
     group = files_per_commit or WAVES_PER_COMMIT * spark.sparkContext.defaultParallelism
     with (
@@ -141,9 +144,44 @@ def update_text_cache(
         for first in range(0, len(files), group):
             bodies = spark.read.schema(pending.schema).parquet(*files[first : first + group])
             cache = _append_texts(store, new_texts(spread(bodies, "accession"), max_chars))
+    if lower := [limit for limit in limits if max_chars is None or limit < max_chars]:
+        cut = current_texts(cache).where(f"array_contains({literal(lower)}, length(cached_text))")
+        cache = _restore_texts(store, cut, filings, documents, max_chars)
     return cache
 
 
+def record_text_limit(store: TableStore, max_chars: int | None) -> list[int]:
+    """Note that texts are about to be cut at `max_chars`, and return all limits used so far.
+
+    Texts that came from elsewhere are taken to be cut at the default limit.
+    """
+    limits = [Settings.max_text_chars]
+    if store.has(tables.TEXT_LIMITS):
+        limits = json.loads(store.read_text(tables.TEXT_LIMITS))
+    if max_chars is not None and max_chars not in limits:
+        limits.append(max_chars)
+        store.write_text(tables.TEXT_LIMITS, json.dumps(limits))
+    return limits
+
+
+def _restore_texts(
+    store: TableStore,
+    cut_texts: DataFrame,
+    filings: DataFrame,
+    documents: DataFrame,
+    max_chars: int | None,
+) -> DataFrame:
+    """Clean the documents of `cut_texts` again, and append those texts that continue them."""
+    spark, cache = store.spark, store.read(tables.TEXT_CACHE)
+    with staged(cut_texts.toDF("accession", "cut_text"), spark) as cut:
+        listings = filings.join(cut, "accession", "left_semi")
+        with staged(uncached_filings(listings, cache.limit(0)), spark) as wanted:
+            again = new_texts(chosen_documents(wanted, documents), max_chars).join(cut, "accession")
+            longer = again.where("startswith(cached_text, cut_text) AND cached_text <> cut_text")
+            with staged(longer.drop("cut_text"), spark) as restored:
+                return cache if restored.isEmpty() else _append_texts(store, restored)
+
+
 def _append_texts(store: TableStore, texts: DataFrame) -> DataFrame:
     last_seq = aggregate(store.read(tables.TEXT_CACHE), seq="coalesce(max(seq), 0)").first().seq
     numbered = derive(texts, seq=f"{last_seq} + 1 + monotonically_increasing_id()")

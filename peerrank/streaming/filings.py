@@ -13,6 +13,7 @@ from peerrank.functions.sql import derive, derive_once
 from peerrank.functions.strings import strip
 from peerrank.operators.joins import salted_join
 from peerrank.plans import tables
+from peerrank.plans.upkeep import record_text_limit
 from peerrank.runtime import concurrently, materialize, scratch_folder, staged
 from peerrank.settings import Settings
 from peerrank.sources.filings import filing_index, select_filings
@@ -55,6 +56,7 @@ def keep_new_texts(
                 hash_buckets(store.spark, "accession"),
             )
 
+    record_text_limit(store, max_chars)
     return start_merging(documents, store, tables.LIVE_DOCUMENTS, merge, every)
 
 

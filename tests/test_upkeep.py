@@ -134,6 +134,22 @@ def test_a_stopped_cache_update_keeps_its_appends_and_repeats_none(
     assert texts == {f"new-{i}": "fresh" for i in range(30)} | {"known": None}
 
 
+def test_a_raised_limit_restores_the_texts_that_a_lower_one_cut(store, table):
+    bodies = {"long": "abcdefghijkl", "exact": "abcd", "other": "not what was cached"}
+    listed = table([("A", i, "1", name, "main") for i, name in enumerate(bodies)], LISTINGS)
+    documents = table(
+        [(name, 0, "main", None, None, body) for name, body in bodies.items()],
+        SCHEMAS["filing_documents"],
+    )
+    earlier = [(1, "other", "wxyz"), (2, "unlanded", "mnop")]
+    upkeep.open_text_cache(store, table(earlier, SCHEMAS["filing_text_cache"]))
+    unchanged = {"exact": "abcd", "other": "wxyz", "unlanded": "mnop"}
+    for limit in (4, 8, None, None):
+        cache = upkeep.update_text_cache(store, listed, documents, limit)
+        assert dict(current_texts(cache).collect()) == unchanged | {"long": bodies["long"][:limit]}
+    assert cache.count() == 6
+
+
 def test_month_ends_survive_a_stop_between_their_two_merges(store, land, stop_after):
     stream = land(
         "daily_quotes",
@@ -227,6 +243,38 @@ def test_streamed_quarters_follow_joint_filings_and_resubmissions(
     assert after() == [("A", q1, 0)]
 
 
+def test_a_batch_of_filings_reads_only_the_texts_of_its_filer(
+    spark, store, land, table, tmp_path, monkeypatch
+):
+    filers = range(40)
+    land("filing_documents", [(f"{n}-20-1", 0, "main", None, None, "Sales beat") for n in filers])
+    land("filing_text_cache", [(n, f" {n}-20-2", "sales beat") for n in filers])
+    for name in ("item_descriptions", "lexicon_terms"):
+        land(name, [])
+    companies = table([("A", "7")], "ticker string, cik string")
+    landed = LandedTables(spark, str(tmp_path / "landed"))
+    job = filings.QuarterlySentimentStream.over(landed, companies, store, Settings())
+    read, files_read = job.archive.read, {}
+
+    def watched(name, like=None):
+        rows = read(name, like)
+        files_read[name] = len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(job.archive, "read", watched)
+    recent = {
+        "form": ["8-K"] * 2,
+        "accessionNumber": ["7-20-1", "7-20-2"],
+        "filingDate": ["2020-02-02"] * 2,
+        "primaryDocument": ["main"] * 2,
+    }
+    payload = json.dumps({"filings": {"recent": recent}})
+    job.merge(table([("7", payload)], SCHEMAS["company_submissions"]))
+    assert rows_of(store.read(tables.LIVE_FILINGS), "score_source") == [("text",), ("text",)]
+    assert files_read == {"cache": 1, "documents": 1}
+    assert len(read("cache").inputFiles()) > 1 and len(read("documents").inputFiles()) > 1
+
+
 def test_a_call_repeated_in_another_batch_counts_once(store, land, table, stop_after):
     chance = random.Random(13)
     rows = [

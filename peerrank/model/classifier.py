@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 from dataclasses import asdict, dataclass, replace
 
@@ -108,13 +109,19 @@ class RankingModel:
 
 
 def stopped_early(training: TrainingSet, params: TreeParams, seed: int) -> TreeParams:
-    """`params` with as many trees as help on the latest rows when fitted on the earlier ones."""
+    """`params` with as many trees as help on the latest rows when fitted on the earlier ones.
+
+    MLlib stops at the first tree that does not help, and gives the very first one full weight. So
+    enough trees are kept for the later ones to weigh about as much, up to half of the budget.
+    """
     first_watched = int((1 - WATCHED_SHARE) * training.n_rows)
     if not first_watched:
         return params
     rows = derive(training.rows, watched=f"row_index >= {first_watched}")
     watching = {"validationIndicatorCol": "watched", "validationTol": STOPPING_TOLERANCE}
-    return params.within(_learner(params, seed, **watching).fit(rows).getNumTrees)
+    helpful = _learner(params, seed, **watching).fit(rows).getNumTrees
+    fewest = min(math.ceil(1 / params.learning_rate), params.n_trees // 2)
+    return params.within(max(helpful, fewest))
 
 
 def _learner(params: TreeParams, seed: int, **more: object) -> GBTClassifier:

@@ -150,6 +150,11 @@ def test_early_stopping_keeps_trees_only_while_they_help(panel, training):
     assert stopped_early(TrainingSet.prepare(panel, features=["noise"]), params, 1).n_trees < 8
 
 
+def test_early_stopping_does_not_leave_the_first_tree_alone(panel):
+    noise = TrainingSet.prepare(panel, features=["noise"])
+    assert stopped_early(noise, replace(PARAMS, n_trees=200, learning_rate=0.02), 1).n_trees == 50
+
+
 def test_a_reloaded_model_scores_alike_in_any_column_order(spark, panel, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     reloaded = RankingModel.load(spark, str(tmp_path / "model"))

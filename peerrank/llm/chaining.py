@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise, product
 from typing import NamedTuple
 
 # What each word between two chained matches costs, in either document, if a match gains 1.
@@ -12,6 +13,9 @@ GAP_COST = 1 / 256
 MAX_GAP_EDITS = 12
 MAX_END_EDITS = 3
 
+# Keeps one edit in five words from counting as just under an identity of 0.8.
+_ROUNDING = 1e-9
+
 
 class Alignment(NamedTuple):
     """Words `start` to `end` of a text, which `edits` turn into those of its source."""
@@ -26,6 +30,16 @@ class Alignment(NamedTuple):
         """One minus the edits per word of the longer side."""
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
+    def extended(self, left: tuple[int, int, int], right: tuple[int, int, int]) -> Alignment:
+        """With so many more words, source words and edits at each end."""
+        return Alignment(
+            self.start - left[0],
+            self.end + right[0],
+            self.source_start - left[1],
+            self.source_end + right[1],
+            self.edits + left[2] + right[2],
+        )
+
 
 class PrefixMaxima:
     """A Fenwick tree of (score, match) that finds the best entry below a rank in log time."""
@@ -84,16 +98,18 @@ def align_chain(
     chain: Sequence[tuple[int, int]],
     seed_words: int,
     min_identity: float,
+    min_words: int = 0,
 ) -> list[Alignment]:
     """Align the gaps between the seeds of a chain, and grow the result at both ends.
 
     The chain breaks where a gap needs too many edits or would spoil the identity, so unrelated
-    text between two passages hides neither. Seeds whose words differ are skipped.
+    text between two passages hides neither. Seeds whose words differ are skipped. A piece of under
+    `min_words` spends the edits that it has to spare, if that takes it to this length.
     """
     (first, source_first), (last, source_last) = chain[0], chain[-1]
     whole = Alignment(first, last + seed_words, source_first, source_last + seed_words, 0)
     if _is_verbatim(words, source, whole):
-        return [_grown(words, source, whole, min_identity)]
+        return _finished(words, source, [whole], min_identity, min_words)
 
     pieces: list[Alignment] = []
     for start, source_start in chain:
@@ -105,7 +121,19 @@ def align_chain(
             pieces[-1] = joined
         else:
             pieces.append(seed)
-    return [_grown(words, source, piece, min_identity) for piece in pieces]
+    return _finished(words, source, pieces, min_identity, min_words)
+
+
+def _finished(
+    words: Sequence, source: Sequence, pieces: list[Alignment], min_identity: float, min_words: int
+) -> list[Alignment]:
+    done: list[Alignment] = []
+    for piece in pieces:
+        piece = _grown(words, source, piece, min_identity)
+        if piece.end - piece.start < min_words:
+            piece = _lengthened(words, source, piece, min_identity, min_words)
+        done.append(piece)
+    return done
 
 
 def _is_verbatim(words: Sequence, source: Sequence, piece: Alignment) -> bool:
@@ -130,15 +158,42 @@ def _joined(
 def _grown(words: Sequence, source: Sequence, piece: Alignment, min_identity: float) -> Alignment:
     before = words[: piece.start][::-1], source[: piece.source_start][::-1]
     after = words[piece.end :], source[piece.source_end :]
-    left, source_left, left_edits = _extension(*before, min_identity)
-    right, source_right, right_edits = _extension(*after, min_identity)
-    return Alignment(
-        piece.start - left,
-        piece.end + right,
-        piece.source_start - source_left,
-        piece.source_end + source_right,
-        piece.edits + left_edits + right_edits,
-    )
+    return piece.extended(_extension(*before, min_identity), _extension(*after, min_identity))
+
+
+def _lengthened(
+    words: Sequence, source: Sequence, piece: Alignment, min_identity: float, min_words: int
+) -> Alignment:
+    """The longest alignment around a short piece that has `min_words`, or else the piece."""
+    first, source_first = max(piece.start - min_words, 0), max(piece.source_start - min_words, 0)
+    last, source_last = piece.end + min_words, piece.source_end + min_words
+    # An edit parts at most two pairs of neighbouring words.
+    pairs = set(pairwise(source[source_first:source_last]))
+    shared = sum(map(pairs.__contains__, pairwise(words[first:last])))
+    if shared + 1 + _ROUNDING < (2 * min_identity - 1) * min_words:
+        return piece
+    lefts = _ends(words[first : piece.start][::-1], source[source_first : piece.source_start][::-1])
+    rights = _ends(words[piece.end : last], source[piece.source_end : source_last])
+    longer = (piece.extended(left, right) for left, right in product(lefts, rights))
+    fitting = [x for x in longer if x.end - x.start >= min_words and x.identity() >= min_identity]
+    if not fitting:
+        return piece
+    longest = max(fitting, key=lambda x: (x.end - x.start - x.edits, -x.edits))
+    return _grown(words, source, longest, min_identity)
+
+
+def _ends(words: Sequence, source: Sequence) -> list[tuple[int, int, int]]:
+    """The lengths and edits of the beginnings that are empty or end in two agreeing words."""
+    ends = {(0, 0): 0}
+    if not set(pairwise(words)).isdisjoint(pairwise(source)):
+        for edits, front in enumerate(islice(_wavefronts(words, source), MAX_GAP_EDITS + 1)):
+            for shift, length in front.items():
+                other = length + shift
+                if min(length, other) < 2:
+                    continue
+                if words[length - 2 : length] == source[other - 2 : other]:
+                    ends.setdefault((length, other), edits)
+    return [(*lengths, edits) for lengths, edits in ends.items()]
 
 
 def _extension(words: Sequence, source: Sequence, min_identity: float) -> tuple[int, int, int]:
@@ -153,7 +208,7 @@ def _extension(words: Sequence, source: Sequence, min_identity: float) -> tuple[
     for edits, front in enumerate(fronts, 1):
         for shift, length in list(front.items()):
             spare = (1 - min_identity) * (length + min(shift, 0)) - edits
-            if spare >= most_spare:
+            if spare >= most_spare - _ROUNDING:
                 best, most_spare = (length, length + shift, edits), spare
             elif spare < most_spare - MAX_END_EDITS:
                 del front[shift]

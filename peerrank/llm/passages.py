@@ -45,8 +45,8 @@ def repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
     min_identity: float = 0.8,
-    seed_words: int = 8,
-    window: int = 16,
+    seed_words: int = 4,
+    window: int = 4,
 ) -> DataFrame:
     """Passages of at least `min_words` that a document with a smaller id also has.
 
@@ -55,6 +55,9 @@ def repeated_passages(
     edits per word, `min_identity` at least. Words lie between ASCII white space. Every run of
     `min_words` that an earlier document has overlaps a passage, so none survives `cut_passages`.
 
+    Any 50 words at identity 0.8 have four unedited words in a row, hence the length of a seed. A
+    shared seed is certain with `seed_words + window - 1` such words, and likely with fewer.
+
     Texts of any length are searched whole. Null, empty and short texts have no passages, and
     repeats within one document do not count. Rows without an id take no part, and of rows that
     share an id only the one whose text sorts last does. An empty table gives no rows.
@@ -200,8 +203,8 @@ def _minimizers(texts: pa.Array, seed_words: int, window: int) -> pa.Array:
     positions = chosen - text_starts[owners]
 
     # Neighbouring windows mostly choose the same seed, and a text that stutters chooses an equal
-    # one at every word. One per stretch of `window` words is enough.
-    is_kept = np.diff(np.stack([seeds, owners, positions // window]), prepend=-1).any(axis=0)
+    # one at every word. One per `window` whole windows is enough.
+    is_kept = np.diff(np.stack([seeds, owners, positions // window**2]), prepend=-1).any(axis=0)
     chosen, seeds, owners, positions = (x[is_kept] for x in (chosen, seeds, owners, positions))
     order = np.argsort(seeds, kind="stable")
     is_first = np.zeros(len(seeds), bool)
@@ -257,7 +260,7 @@ def _aligned(
     source, copy = sides
     words, source_words = (side["excerpt"].encode().split() for side in (copy, source))
     chain = list(zip(*(np.frombuffer(side["seeds"], "<i4").tolist() for side in (copy, source))))
-    found = align_chain(words, source_words, chain, seed_words, min_identity)
+    found = align_chain(words, source_words, chain, seed_words, min_identity, min_words)
     if passages := [piece for piece in found if piece.end - piece.start >= min_words]:
         spans = copy["offset"] + _word_spans(copy["excerpt"])
         source_spans = source["offset"] + _word_spans(source["excerpt"])

@@ -21,6 +21,18 @@ def edit_distance(ours, theirs):
     return row[-1]
 
 
+def surrounded(parts):
+    """Each list of words within a text of its own."""
+    return [
+        " ".join([*prose(10_000 + n, 70), *part, *prose(20_000 + n, 70)])
+        for n, part in enumerate(parts)
+    ]
+
+
+def with_typos(words, places):
+    return [f"typo{n}" if n in places else word for n, word in enumerate(words)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_best_chain_scores_what_the_quadratic_program_finds(seed):
     rng = random.Random(seed)
@@ -113,6 +125,31 @@ def test_every_repeated_run_that_brute_force_finds_overlaps_a_passage(table):
         assert edit_distance(ours, theirs) <= 0.2 * max(len(ours), len(theirs))
 
 
+def test_short_passages_with_many_edits_are_found_like_by_brute_force(table):
+    rng, parts = random.Random(0), []
+    for number in range(200):
+        source = prose(number, rng.randint(50, 100))
+        inner, step = range(2, len(source) - 2), rng.choice([5, 6, 7, 10, 20])
+        places = rng.sample(inner, len(source) // step) if number % 2 else inner[2::step]
+        copy = list(source)
+        for place in sorted(places, reverse=True):
+            copy[place : place + 1] = rng.choice([["typo"], [], ["typo", copy[place]]])
+        identity = 1 - edit_distance(copy, source) / max(len(copy), len(source))
+        if len(copy) >= 50 and identity >= 0.8:
+            parts += [source, copy]
+
+    texts = surrounded(parts)
+    found = repeated_passages(table(list(enumerate(texts)), DOCS)).collect()
+    assert len(parts) > 350
+    pairs = {(row.doc_id, row.source_doc_id) for row in found}
+    assert pairs == {(n + 1, n) for n in range(0, len(parts), 2)}
+    for row in found:
+        ours = texts[row.doc_id][row.start : row.end].split()
+        theirs = texts[row.source_doc_id][row.source_start : row.source_end].split()
+        assert len(ours) == row.n_words >= 50
+        assert 0.8 <= row.identity <= 1 - edit_distance(ours, theirs) / max(len(ours), len(theirs))
+
+
 def test_cutting_leaves_first_holders_and_odd_rows_alone(table):
     passage, stutter, long = sentence(1, 80), " ".join(["la"] * 500), sentence(3, 40_000)
     twice = f"{sentence(2, 60)} {sentence(2, 60)}"

@@ -8,7 +8,11 @@ are chained per pair of documents, and only the text around a chain is fetched a
 
 A seed's first holder may have a mere fragment of the passage. Long runs of matches that led to no
 passage are therefore searched again, with every run of `min_words` in them as a seed. The first
-holder of such a seed has a whole passage, so fragments hide nothing.
+holder of such a seed has a whole passage, so fragments hide no exact copy.
+
+An edited copy may have no such run. Stretches that are still unexplained therefore meet the later
+holders of their short seeds. Equal stretches collapse to their first holder, and two stretches meet
+only if they agree in two places a passage apart, so a common line yields no pairs.
 """
 
 from __future__ import annotations
@@ -25,16 +29,21 @@ from peerrank.functions.sql import aggregate, derive, over
 from peerrank.llm.batches import SAFE_TEXT, flat_map, lists_of, text_column
 from peerrank.llm.chaining import align_chain, collinear_chains
 from peerrank.llm.keys import Salting, lookup_table, one_row_per_id
+from peerrank.llm.spans import SPAN, common_seeds, keyed_spans
 from peerrank.llm.words import Words, is_space
 from peerrank.operators.joins import salted_join
-from peerrank.runtime import materialize, max_group_rows
+from peerrank.runtime import empty_table, materialize, max_group_rows
 
 # A document that many others copy hands out the text for about this many seeds per task.
 SEEDS_PER_REQUEST = 4096
+# A task compares about this many unexplained spans of one key with that key's holders.
+SPANS_PER_TASK = 64
 
 _FIRST_WINDOW = "position - lead"
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_SIDE = "doc_id bigint, chain int, owner bigint, seeds binary"
+_CHAIN_KEY = ["doc_id", "source_doc_id", "chain"]
+_MATCH = "doc_id bigint, position int, source_doc_id bigint, source_position int"
+_SIDE = "doc_id bigint, source_doc_id bigint, chain int, owner bigint, seeds binary"
 _PASSAGE = (
     "doc_id bigint, start int, end int, source_doc_id bigint, source_start int, source_end int, "
     "n_words int, identity double, first_word int"
@@ -71,17 +80,31 @@ def repeated_passages(
     follow = partial(_passages_along, texts=texts, min_words=min_words, min_identity=min_identity)
     seeds = materialize(texts.select("doc_id", _seeds(seed_words, window)), "seeds")
     matches = materialize(_seed_matches(seeds), "matches")
-    found = materialize(follow(matches, seed_words), "passages")
+    found = follow(matches, seed_words)
 
     window_words = seed_words + window - 1
     long_runs = partial(_long_runs, min_windows=min_words - window_words + 1)
-    doubtful = long_runs(_unexplained(matches, found, window_words))
-    doubtful = lookup_table(doubtful.select("seed").distinct())
+    matches = matches.drop("source_doc_id", "source_position")
+    matches = materialize(_unexplained(matches, found, window_words), "matches")
+    doubtful = lookup_table(long_runs(matches).select("seed").distinct())
     if not doubtful.isEmpty():
         runs = long_runs(seeds.join(doubtful, "seed", "left_semi"))
         whole_seeds = materialize(_whole_seeds(runs, texts, window_words, min_words), "seeds")
         whole_matches = _first_per_block(_seed_matches(whole_seeds), min_words)
         found = found.union(follow(whole_matches, min_words))
+        matches = _unexplained(matches, found, window_words)
+
+    spans = _spans_around(matches, seeds, texts, seed_words, min_words, min_identity)
+    whole = spans.where("n_windows > 0")
+    unexplained = whole.where("doc_id > array_max(key)")
+    # The first holder of a whole span settles most copies, which then need not meet each other.
+    for held, equal_in in ((whole, ["key"]), (spans, ["key", "seeds"])):
+        unexplained = materialize(_unexplained(unexplained, found, min_words), "spans")
+        if unexplained.isEmpty():
+            break
+        later = _span_matches(unexplained, held, equal_in, min_words - seed_words)
+        if not later.isEmpty():
+            found = found.union(follow(later, seed_words))
     return _outermost(found.drop("first_word"))
 
 
@@ -114,6 +137,11 @@ def _seeds(seed_words: int, window: int) -> Column:
 
 def _seed_matches(seeds: DataFrame) -> DataFrame:
     """Each seed that an earlier document has, with `source_doc_id` and `source_position`."""
+    return _shared_seeds(seeds).where("doc_id > source_doc_id")
+
+
+def _shared_seeds(seeds: DataFrame) -> DataFrame:
+    """Each seed that occurs more than once, with the place where it first does."""
     firsts = aggregate(
         seeds,
         ["seed"],
@@ -125,7 +153,7 @@ def _seed_matches(seeds: DataFrame) -> DataFrame:
     part_size = max(1, max_group_rows(seeds.sparkSession))
     salting = Salting.of(shared, ["seed"], part_size, size="sum(occurrences)")
     dealt = salting.deal(seeds, "doc_id, position")
-    met = dealt.join(salting.repeat(shared), ["seed", "salt"]).where("doc_id > source_doc_id")
+    met = dealt.join(salting.repeat(shared), ["seed", "salt"])
     return met.drop("is_first", "occurrences", "salt", "parts")
 
 
@@ -138,9 +166,9 @@ def _passages_along(
     sides = materialize(flat_map(pairs, _chain_sides, _SIDE), "chains")
     excerpts = _excerpts(sides, texts, seed_words, margin=min_words)
     both = "sort_array(collect_list(struct(owner, seeds, offset, excerpt)))"
-    chains = aggregate(excerpts, ["doc_id", "chain"], sides=both).select("chain", "sides")
+    chains = aggregate(excerpts, _CHAIN_KEY, sides=both).select("chain", "sides")
     align = partial(_aligned, seed_words=seed_words, min_words=min_words, min_identity=min_identity)
-    return flat_map(chains, align, _PASSAGE)
+    return materialize(flat_map(chains, align, _PASSAGE), "passages")
 
 
 def _unexplained(matches: DataFrame, passages: DataFrame, window_words: int) -> DataFrame:
@@ -148,11 +176,10 @@ def _unexplained(matches: DataFrame, passages: DataFrame, window_words: int) ->
     reaches = passages.selectExpr(
         "doc_id", f"first_word - {window_words - 1} AS place", "first_word + n_words AS end_word"
     )
-    seeds = matches.select("doc_id", "seed", "position", "lead", "n_windows")
-    events = derive(seeds, place=_FIRST_WINDOW).unionByName(reaches, allowMissingColumns=True)
+    events = derive(matches, place=_FIRST_WINDOW).unionByName(reaches, allowMissingColumns=True)
     so_far = over(["doc_id"], "place, n_windows NULLS FIRST", _UP_TO_HERE)
     swept = derive(events, covered=f"coalesce(max(end_word) {so_far}, 0)")
-    return swept.where("place + n_windows > covered").select(seeds.columns)
+    return swept.where("place + n_windows > covered").select(matches.columns)
 
 
 def _long_runs(seeds: DataFrame, min_windows: int) -> DataFrame:
@@ -165,16 +192,75 @@ def _long_runs(seeds: DataFrame, min_windows: int) -> DataFrame:
 
 def _whole_seeds(runs: DataFrame, texts: DataFrame, window_words: int, min_words: int) -> DataFrame:
     """A seed of `min_words` at every position within the windows of each run."""
+    last = f"min({_FIRST_WINDOW}) + sum(n_windows) - 1"
+    bounds = aggregate(runs, ["doc_id", "run"], first=f"min({_FIRST_WINDOW})", last=last)
+    placed = _every_seed(bounds, texts, window_words, min_words)
+    return derive(placed, is_first="position = min(position) OVER (PARTITION BY doc_id, seed)")
 
-    def as_side(doc_id: int, first: int, n_windows: int) -> Iterator[tuple]:
-        yield doc_id, first, doc_id, np.array([first, first + n_windows - 1], "<i4").tobytes()
 
-    bounds = aggregate(runs, ["doc_id", "run"], first=f"min({_FIRST_WINDOW})", n="sum(n_windows)")
-    sides = materialize(flat_map(bounds.drop("run"), as_side, _SIDE), "runs")
-    stretches = _excerpts(sides, texts, window_words, margin=0).withColumnRenamed("excerpt", "text")
-    seeds = stretches.select("doc_id", "chain", _seeds(min_words, window=1))
-    placed = seeds.selectExpr("doc_id", "seed", "chain + position AS position")
-    return derive(placed, is_first="position = min(position) OVER (PARTITION BY doc_id, seed)")
+def _every_seed(bounds: DataFrame, texts: DataFrame, last_words: int, seed_words: int) -> DataFrame:
+    """All seeds, unthinned, from word `first` of a text to the `last_words` that `last` begins."""
+
+    def as_side(doc_id: int, first: int, last: int) -> Iterator[tuple]:
+        yield doc_id, doc_id, first, doc_id, np.array([first, last], "<i4").tobytes()
+
+    sides = materialize(flat_map(bounds.select("doc_id", "first", "last"), as_side, _SIDE), "runs")
+    stretches = _excerpts(sides, texts, last_words, margin=0).withColumnRenamed("excerpt", "text")
+    seeds = stretches.select("doc_id", "chain", _seeds(seed_words, window=1))
+    return seeds.selectExpr("doc_id", "seed", "chain + position AS position", "is_first")
+
+
+def _stretches(seeds: DataFrame, max_step: int, min_reach: int, /, **measures: str) -> DataFrame:
+    """Groups of seeds at most `max_step` apart, whose `first` and `last` are `min_reach` apart."""
+    step = f"position - lag(position) {over(['doc_id'], 'position')}"
+    marked = derive(seeds, begins=f"IF({step} <= {max_step}, 0, 1)")
+    numbered = derive(marked, run=f"sum(begins) {over(['doc_id'], 'position', _UP_TO_HERE)}")
+    ends = {"first": "min(position)", "last": "max(position)"}
+    stretches = aggregate(numbered, ["doc_id", "run"], **ends, **measures)
+    return stretches.where(f"last - first >= {min_reach}")
+
+
+def _spans_around(
+    matches: DataFrame,
+    seeds: DataFrame,
+    texts: DataFrame,
+    seed_words: int,
+    min_words: int,
+    min_identity: float,
+) -> DataFrame:
+    """The `keyed_spans` of all holders of the matches that stretch over half a passage or more.
+
+    Their text is seeded again at every word, as minimizers cannot tell a passage from a fragment
+    that is a word shorter.
+    """
+    half = (min_words + 1) // 2
+    doubtful = _stretches(matches, half, half - seed_words, seeds="collect_set(seed)")
+    doubtful = lookup_table(doubtful.selectExpr("explode(seeds) AS seed").distinct())
+    if doubtful.isEmpty():
+        return empty_table(seeds.sparkSession, SPAN)
+    held = _stretches(seeds.join(doubtful, "seed", "left_semi"), half, half - seed_words)
+    taken = f"lag(last + {half}) {over(['doc_id'], 'first')}"
+    bounds = derive(held, first=f"greatest(first - {half}, {taken} + 1, 0)", last=f"last + {half}")
+    dense = materialize(_every_seed(bounds, texts, seed_words, seed_words), "seeds")
+    listed = "sort_array(collect_list(struct(position, seed, source_doc_id)))"
+    shortest = int(min_identity * min_words) - seed_words
+    shared = _stretches(_shared_seeds(dense), half, shortest, seeds=listed)
+    shared = shared.select("doc_id", "seeds.position", "seeds.seed", "seeds.source_doc_id")
+    key = partial(keyed_spans, seed_words=seed_words, min_words=min_words, identity=min_identity)
+    return materialize(flat_map(shared, key, SPAN), "spans")
+
+
+def _span_matches(spans: DataFrame, held: DataFrame, equal_in: list[str], reach: int) -> DataFrame:
+    """The seeds that spans share with earlier ones of `held`, the first of those that are equal."""
+    held = held.join(lookup_table(spans.select("key").distinct()), "key", "left_semi")
+    firsts = aggregate(held, equal_in, source="min(struct(doc_id, position, seeds))")
+    salting = Salting.of(spans, ["key"], SPANS_PER_TASK)
+    sources = salting.repeat(firsts.select("key", "source"))
+    met = salting.deal(spans, "doc_id, position").join(sources, ["key", "salt"])
+    pairs = met.where("doc_id > source.doc_id").select("doc_id", "position", "seeds", "source")
+    matches = flat_map(pairs, partial(common_seeds, reach=reach), _MATCH)
+    place = ["doc_id", "source_doc_id", "position"]
+    return materialize(aggregate(matches, place, source_position="min(source_position)"), "matches")
 
 
 def _first_per_block(matches: DataFrame, seed_words: int) -> DataFrame:
@@ -223,7 +309,7 @@ def _chain_sides(doc_id: int, source_doc_id: int, matches: list[int]) -> Iterato
     """Two rows per chain, one for each document. A chain is named by its first position."""
     for chain in collinear_chains([divmod(match, 1 << 32) for match in sorted(matches)]):
         for owner, positions in zip((doc_id, source_doc_id), np.array(chain, "<i4").T):
-            yield doc_id, chain[0][0], owner, positions.tobytes()
+            yield doc_id, source_doc_id, chain[0][0], owner, positions.tobytes()
 
 
 def _excerpts(sides: DataFrame, texts: DataFrame, seed_words: int, margin: int) -> DataFrame:
@@ -233,9 +319,9 @@ def _excerpts(sides: DataFrame, texts: DataFrame, seed_words: int, margin: int)
     """
     salting = Salting.of(sides, ["owner"], SEEDS_PER_REQUEST, size="sum(length(seeds) / 4)")
     requests = aggregate(
-        salting.deal(sides, "doc_id, chain"),
+        salting.deal(sides, "doc_id, source_doc_id, chain"),
         ["owner", "salt"],
-        sides="collect_list(struct(doc_id, chain, seeds))",
+        sides="collect_list(struct(doc_id, source_doc_id, chain, seeds))",
     )
     owners = lookup_table(sides.select("owner").distinct())
     asked = texts.selectExpr("doc_id AS owner", "text").join(owners, "owner", "left_semi")
@@ -247,10 +333,10 @@ def _excerpts(sides: DataFrame, texts: DataFrame, seed_words: int, margin: int)
             first = max(int(seeds[0]) - margin, 0)
             last = min(int(seeds[-1]) + seed_words + margin, len(starts) - 1)
             offset, excerpt = starts[first], text[starts[first] : starts[last]]
-            yield side["doc_id"], side["chain"], owner, (seeds - first).tobytes(), offset, excerpt
+            yield *map(side.get, _CHAIN_KEY), owner, (seeds - first).tobytes(), offset, excerpt
 
     met = requests.join(salting.repeat(asked).hint("merge"), ["owner", "salt"])
-    schema = "doc_id bigint, chain int, owner bigint, seeds binary, offset int, excerpt string"
+    schema = f"{_SIDE}, offset int, excerpt string"
     return flat_map(met.selectExpr("owner", SAFE_TEXT + " AS text", "sides"), cut, schema)
 
 

@@ -99,6 +99,17 @@ def test_earlier_fragments_of_a_passage_do_not_hide_it(table):
     assert texts[2][found.source_start : found.source_end] == passage
 
 
+@pytest.mark.parametrize(("size", "fragment"), [(60, 45), (50, 49)])
+def test_earlier_fragments_do_not_hide_an_edited_passage(table, size, fragment):
+    words = prose(1, size)
+    copies = [with_typos(words, [place]) for place in range(20, 31)]
+    texts = surrounded([words[:fragment], words[-fragment:]] * 2 + [words, *copies])
+    found = repeated_passages(table(list(enumerate(texts)), DOCS)).sort("doc_id").collect()
+    assert [(row.doc_id, row.source_doc_id) for row in found] == [(n, 4) for n in range(5, 16)]
+    assert [texts[row.doc_id][row.start : row.end].split() for row in found] == copies
+    assert {row.identity for row in found} == {1 - 1 / size}
+
+
 def test_every_repeated_run_that_brute_force_finds_overlaps_a_passage(table):
     rng, stock, texts = random.Random(0), [*prose(1, 400), *["la", "di"] * 40, *prose(2, 400)], []
     for doc_id in range(150):

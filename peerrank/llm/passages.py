@@ -18,7 +18,7 @@ only if they agree in two places a passage apart, so a common line yields no pai
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,10 @@ from peerrank.runtime import empty_table, materialize, max_group_rows
 SEEDS_PER_REQUEST = 4096
 # A task compares about this many unexplained spans of one key with that key's holders.
 SPANS_PER_TASK = 64
+# An alignment that ends this close to the edge of its excerpt may go on beyond it.
+EDGE_WORDS = 25
+# Its excerpt is then fetched again, with a margin this many times as wide.
+WIDENING = 16
 
 _FIRST_WINDOW = "position - lead"
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -46,7 +50,7 @@ _MATCH = "doc_id bigint, position int, source_doc_id bigint, source_position int
 _SIDE = "doc_id bigint, source_doc_id bigint, chain int, owner bigint, seeds binary"
 _PASSAGE = (
     "doc_id bigint, start int, end int, source_doc_id bigint, source_start int, source_end int, "
-    "n_words int, identity double, first_word int"
+    "n_words int, identity double, first_word int, open_chain int"
 )
 
 
@@ -160,15 +164,40 @@ def _shared_seeds(seeds: DataFrame) -> DataFrame:
 def _passages_along(
     matches: DataFrame, seed_words: int, texts: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
-    """Chain the matches of each pair of documents, and align the texts along every chain."""
+    """Chain the matches of each pair of documents, and align the texts along every chain.
+
+    A chain whose alignment nears the edge of its excerpts gets wider ones, until the texts differ.
+    """
     packed = "collect_list(shiftleft(bigint(position), 32) + source_position)"
     pairs = aggregate(matches, ["doc_id", "source_doc_id"], matches=packed)
     sides = materialize(flat_map(pairs, _chain_sides, _SIDE), "chains")
-    excerpts = _excerpts(sides, texts, seed_words, margin=min_words)
     both = "sort_array(collect_list(struct(owner, seeds, offset, excerpt)))"
-    chains = aggregate(excerpts, _CHAIN_KEY, sides=both).select("chain", "sides")
     align = partial(_aligned, seed_words=seed_words, min_words=min_words, min_identity=min_identity)
-    return materialize(flat_map(chains, align, _PASSAGE), "passages")
+    found, margin = [], max(min_words, 2 * EDGE_WORDS)
+    while True:
+        excerpts = _excerpts(sides, texts, seed_words, margin)
+        chains = aggregate(excerpts, _CHAIN_KEY, sides=both).select("chain", "sides")
+        aligned = materialize(flat_map(chains, partial(align, margin=margin), _PASSAGE), "passages")
+        found.append(aligned.where("open_chain IS NULL").drop("open_chain"))
+        still_open = derive(aligned, chain="open_chain").select(_CHAIN_KEY).dropna()
+        if still_open.isEmpty():
+            return reduce(DataFrame.union, found)
+        sides = materialize(_sides_to_widen(sides, still_open, margin - EDGE_WORDS), "chains")
+        margin *= WIDENING
+
+
+def _sides_to_widen(sides: DataFrame, chains: DataFrame, agreed_words: int) -> DataFrame:
+    """Both sides of the chains, whose texts agree for `agreed_words` beyond their seeds.
+
+    Chains that lead to the same place from closer together than that lie in a text that stutters.
+    The outer two reach as far as all of them.
+    """
+    sources = sides.where("owner = source_doc_id").join(lookup_table(chains), _CHAIN_KEY)
+    blocks = derive(sources, block=f"chain div {agreed_words}")
+    alike = ["doc_id", "source_doc_id", "seeds", "block"]
+    outer = aggregate(blocks, alike, chains="array(min(chain), max(chain))")
+    wanted = derive(outer, chain="explode(chains)").select(_CHAIN_KEY)
+    return sides.join(lookup_table(wanted), _CHAIN_KEY, "left_semi")
 
 
 def _unexplained(matches: DataFrame, passages: DataFrame, window_words: int) -> DataFrame:
@@ -341,12 +370,23 @@ def _excerpts(sides: DataFrame, texts: DataFrame, seed_words: int, margin: int)
 
 
 def _aligned(
-    first_position: int, sides: list[dict], seed_words: int, min_words: int, min_identity: float
+    first_position: int,
+    sides: list[dict],
+    seed_words: int,
+    min_words: int,
+    min_identity: float,
+    margin: int,
 ) -> Iterator[tuple]:
+    """The passages along a chain, and a row that names it `open_chain` if they may be longer."""
     source, copy = sides
     words, source_words = (side["excerpt"].encode().split() for side in (copy, source))
     chain = list(zip(*(np.frombuffer(side["seeds"], "<i4").tolist() for side in (copy, source))))
     found = align_chain(words, source_words, chain, seed_words, min_identity, min_words)
+    (first, source_first), (last, source_last) = chain[0], chain[-1]
+    before = (max(first - x.start, source_first - x.source_start) for x in found)
+    after = (max(x.end - last, x.source_end - source_last) - seed_words for x in found)
+    if max([0, *before, *after]) > margin - EDGE_WORDS:
+        yield copy["owner"], None, None, source["owner"], *[None] * 5, first_position
     if passages := [piece for piece in found if piece.end - piece.start >= min_words]:
         spans = copy["offset"] + _word_spans(copy["excerpt"])
         source_spans = source["offset"] + _word_spans(source["excerpt"])
@@ -355,7 +395,7 @@ def _aligned(
             there = source_spans[piece.source_start][0], source_spans[piece.source_end - 1][1]
             first_word = first_position - chain[0][0] + piece.start
             measures = piece.end - piece.start, piece.identity(), first_word
-            yield copy["owner"], *here, source["owner"], *there, *measures
+            yield copy["owner"], *here, source["owner"], *there, *measures, None
 
 
 def _word_spans(text: str) -> np.ndarray:

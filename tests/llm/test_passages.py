@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from peerrank.llm.chaining import GAP_COST, Alignment, align_chain, collinear_chains
-from peerrank.llm.passages import cut_passages, repeated_passages
+from peerrank.llm.passages import _outermost, _passages_along, cut_passages, repeated_passages
 from peerrank.runtime import MAX_GROUP_ROWS_SETTING, materialize
 from tests.helpers import rows_of
 from tests.llm.corpora import DOCS, prose, sentence, with_clashes
@@ -161,6 +161,25 @@ def test_short_passages_with_many_edits_are_found_like_by_brute_force(table):
         assert 0.8 <= row.identity <= 1 - edit_distance(ours, theirs) / max(len(ours), len(theirs))
 
 
+def test_a_copy_that_begins_and_ends_in_common_lines_is_reported_whole(table):
+    ends = [prose(n, size) for n, size in enumerate([70, 80, 1000, 60])]
+    lines = [end[max(n, 0) : n + 30] for end in ends for n in range(-15, len(end), 15)]
+    passages = [[*ends[n], *prose(50 + n, 60), *ends[n + 1]] for n in (0, 2)]
+    texts = surrounded([*lines, *passages, *passages])
+    found = repeated_passages(table(list(enumerate(texts)), DOCS)).sort("doc_id").collect()
+    assert [texts[row.doc_id][row.start : row.end].split() for row in found] == passages
+    assert [row.n_words for row in found] == [210, 1120]
+
+
+def test_alignment_goes_on_however_far_the_texts_agree_beyond_a_lone_seed(table):
+    words = prose(1, 2000)
+    texts = table(list(enumerate(surrounded([words, with_typos(words, [951, 1052])]))), DOCS)
+    columns = "doc_id bigint, position int, source_doc_id bigint, source_position int"
+    match = table([(1, 1070, 0, 1070)], columns)
+    found = _outermost(_passages_along(match, 4, texts, min_words=50, min_identity=0.8))
+    assert rows_of(found, "n_words", "identity") == [(2000, 0.999)]
+
+
 def test_cutting_leaves_first_holders_and_odd_rows_alone(table):
     passage, stutter, long = sentence(1, 80), " ".join(["la"] * 500), sentence(3, 40_000)
     twice = f"{sentence(2, 60)} {sentence(2, 60)}"

@@ -181,6 +181,22 @@ def test_importance_agrees_with_shuffling_in_memory(spark, panel, model):
     assert rows_of(again) == rows_of(ranked)
 
 
+def test_rescoring_by_ranks_loses_exactly_the_calls_that_the_model_loses(spark, panel, model):
+    rows = model.vectorize(panel.where(f"NOT {EARLY}"))
+    judged = derive(model.score_vectors(rows), was_right=importance._IS_RIGHT)
+    lost = dict(importance._calls_lost(model, judged, 900, repeats=2, seed=1).collect())
+    partners = importance.shuffled_partners(judged.drop("probability"), 900, repeats=2, seed=1)
+    assert lost.keys() == model.split_points().keys()
+    for position in lost:
+        values = {
+            name: f"nullif({'drawn' if at == position else 'own'}[{at}], -1e30D)"
+            for at, name in enumerate(FEATURES)
+        }
+        scored = model.score(derive(partners, **values))
+        (expected,) = scored.selectExpr(f"sum(was_right - {importance._IS_RIGHT})").first()
+        assert lost[position] == expected
+
+
 def test_split_points_cover_the_features_that_the_trees_use(model):
     used = model.trees.featureImportances.toArray().nonzero()[0]
     feature_at = [*range(len(FEATURES)), *model.flagged]

@@ -44,21 +44,22 @@ def keep_momentum(
 def merge_months(store: TableStore, daily_quotes: DataFrame) -> None:
     """Merge downloads and recompute the stock-months they touch.
 
-    A correction can take a volume away, so a month is rebuilt from its stored days.
+    A correction can take a volume away, so a month is rebuilt from its stored days. Days are reduced
+    to months where they are read, and only then narrowed to the touched ones, so none is shuffled.
     """
     upsert_quotes(store, daily_quotes)
     months = usable_quotes(daily_quotes).selectExpr("ticker", "last_day(date) AS month_end")
     with staged(months.distinct(), store.spark) as touched:
         nearby = store.read(tables.LIVE_PRICES, like=derive(touched, date="month_end"))
-        days = derive(nearby, month_end="last_day(date)")
-        fresh = aggregate(
-            days.join(touched, _MONTH_KEY, "left_semi"),
+        rebuilt = aggregate(
+            derive(nearby, month_end="last_day(date)"),
             _MONTH_KEY,
             last_trade_date="max(date)",
             close=last_known("close"),
             volume=last_known("volume"),
             n_days="count(*)",
         )
+        fresh = rebuilt.join(touched, _MONTH_KEY, "left_semi")
         layout = f"concat(year(month_end), '-', {hash_buckets(store.spark, 'ticker')})"
         store.replace_keys(tables.LIVE_MONTH_ENDS, fresh, touched, layout)
 

@@ -10,6 +10,7 @@ from peerrank.operators import joins
 from peerrank.plans import tables, upkeep
 from peerrank.runtime import MAX_GROUP_ROWS_SETTING
 from peerrank.sources import quotes
+from peerrank.streaming.prices import merge_months
 from tests.helpers import assert_same_rows, rows_of
 
 STOCKS, DAYS = 100, 60
@@ -67,3 +68,13 @@ def test_too_many_keys_to_broadcast_are_taken_out_exactly(spark, monkeypatch, fi
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
     kept = joins.without_keys(spark.range(3000), spark.range(0, 4000, 3), "id % 2")
     assert rows_of(kept) == [(n,) for n in range(3000) if n % 3]
+
+
+def test_month_ends_are_rebuilt_without_shuffling_stored_days(spark, store, downloads, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    merge_months(store, downloads(0))
+    with shuffled(spark) as moved:
+        merge_months(store, downloads(1).where("ticker = 'T7'"))
+    assert moved.rows < N_ROWS / 4
+    months = store.read(tables.LIVE_MONTH_ENDS).where("ticker = 'T7'")
+    assert rows_of(months, "n_days", "close") == [(29, 5), (31, 10)]

@@ -78,3 +78,13 @@ def test_month_ends_are_rebuilt_without_shuffling_stored_days(spark, store, down
     assert moved.rows < N_ROWS / 4
     months = store.read(tables.LIVE_MONTH_ENDS).where("ticker = 'T7'")
     assert rows_of(months, "n_days", "close") == [(29, 5), (31, 10)]
+
+
+def test_a_batch_of_new_stocks_is_shuffled_once_and_alone(spark, store, downloads, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    first, second = (downloads(0).where(f"ticker {side} 'T5'") for side in ("<", ">="))
+    upkeep.upsert_quotes(store, first)
+    with shuffled(spark) as moved:
+        stored = upkeep.upsert_quotes(store, second)
+    assert moved.rows < 1.5 * second.count()
+    assert_same_rows(stored, quotes.usable_quotes(downloads(0)))

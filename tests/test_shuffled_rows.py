@@ -88,3 +88,11 @@ def test_a_batch_of_new_stocks_is_shuffled_once_and_alone(spark, store, download
         stored = upkeep.upsert_quotes(store, second)
     assert moved.rows < 1.5 * second.count()
     assert_same_rows(stored, quotes.usable_quotes(downloads(0)))
+
+
+def test_further_columns_outlive_the_download_that_they_came_with(downloads):
+    known = quotes.usable_quotes(downloads(0)).selectExpr("ticker", "date", "true AS was_known")
+    later = quotes.usable_quotes(downloads(1))
+    both = later.unionByName(known.where("ticker = 'T7'"), allowMissingColumns=True)
+    expected = later.selectExpr("*", "nullif(ticker = 'T7', false) AS was_known")
+    assert_same_rows(quotes.last_fetched(both), expected)

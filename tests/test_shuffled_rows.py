@@ -96,3 +96,14 @@ def test_further_columns_outlive_the_download_that_they_came_with(downloads):
     both = later.unionByName(known.where("ticker = 'T7'"), allowMissingColumns=True)
     expected = later.selectExpr("*", "nullif(ticker = 'T7', false) AS was_known")
     assert_same_rows(quotes.last_fetched(both), expected)
+
+
+@pytest.mark.parametrize("group_rows", [DAYS, N_ROWS])
+def test_revisions_take_one_shuffle(spark, downloads, configure, group_rows):
+    configure(MAX_GROUP_ROWS_SETTING, str(group_rows))
+    again = downloads(1).where("ticker = 'T7'")
+    with shuffled(spark) as moved:
+        days = quotes.price_revisions(downloads(0).union(again).union(again)).collect()
+    assert len(days) == N_ROWS <= moved.rows < 1.1 * N_ROWS
+    found = {(day.ticker == "T7", day.n_fetches, day.revised) for day in days}
+    assert found == {(True, 2, True), (False, 1, False)}

@@ -7,7 +7,7 @@ import pytest
 
 from peerrank.factors.prices import price_factors
 from peerrank.operators import joins
-from peerrank.plans import tables, upkeep
+from peerrank.plans import stages, tables, upkeep
 from peerrank.runtime import MAX_GROUP_ROWS_SETTING
 from peerrank.sources import quotes
 from peerrank.streaming.prices import merge_months
@@ -107,3 +107,10 @@ def test_revisions_take_one_shuffle(spark, downloads, configure, group_rows):
     assert len(days) == N_ROWS <= moved.rows < 1.1 * N_ROWS
     found = {(day.ticker == "T7", day.n_fetches, day.revised) for day in days}
     assert found == {(True, 2, True), (False, 1, False)}
+
+
+def test_the_factor_stage_takes_more_tasks_for_more_prices(store, downloads, monkeypatch):
+    monkeypatch.setattr("peerrank.runtime.ROWS_PER_TASK", N_ROWS // 20)
+    store.replace(tables.PRICES, quotes.daily_prices(downloads(0)))
+    assert stages.price_factors(stages.Run(None, store))["n_rows"] == N_ROWS
+    assert len(store.read(tables.PRICE_FACTORS).inputFiles()) > 15

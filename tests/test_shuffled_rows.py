@@ -114,3 +114,13 @@ def test_the_factor_stage_takes_more_tasks_for_more_prices(store, downloads, mon
     store.replace(tables.PRICES, quotes.daily_prices(downloads(0)))
     assert stages.price_factors(stages.Run(None, store))["n_rows"] == N_ROWS
     assert len(store.read(tables.PRICE_FACTORS).inputFiles()) > 15
+
+
+def test_scattered_corrections_do_not_shuffle_the_rest_of_their_months(spark, store, downloads):
+    corrections = downloads(1).where("day(trade_date) = 9")
+    upkeep.upsert_quotes(store, downloads(0))
+    with shuffled(spark) as moved:
+        stored = upkeep.upsert_quotes(store, corrections)
+    assert moved.rows < N_ROWS / 3
+    expected = quotes.daily_prices(downloads(0).union(corrections))
+    assert_same_rows(stored.drop("fetched_at"), expected)

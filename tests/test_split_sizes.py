@@ -39,3 +39,18 @@ def test_upserts_write_from_small_splits(spark, store, table, monkeypatch):
         quote = "A", date(2020, 1, 1), 1.0, 1, datetime(2024, 1, 1, hour)
         upkeep.upsert_quotes(store, table([quote], SCHEMAS["daily_quotes"]))
     assert sizes == [str(8 << 20)] * 2
+
+
+def test_a_backfill_compares_in_small_splits(spark, store, table, monkeypatch):
+    quote = "A", date(2020, 1, 1), 1.0, 1, datetime(2024, 1, 1)
+    upkeep.upsert_quotes(store, table([quote], SCHEMAS["daily_quotes"]))
+    compare, sizes = upkeep.last_fetched, []
+
+    def watched(*args):
+        sizes.append(spark.conf.get(SPLIT_BYTES))
+        return compare(*args)
+
+    monkeypatch.setattr(upkeep, "last_fetched", watched)
+    sheets = table([(1, ["A"], "date,A_Close,A_Volume\n2020-01-02,8,8")], SCHEMAS["quote_sheets"])
+    upkeep.backfill_from_sheets(store, sheets)
+    assert sizes == [str(8 << 20)]

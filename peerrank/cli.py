@@ -6,6 +6,7 @@ import logging
 import re
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields
 from datetime import date
 
@@ -20,7 +21,7 @@ from peerrank.plans.reports import extent
 from peerrank.plans.research import Research
 from peerrank.plans.runner import JOBS, LAST_STAGE, export_stage_tables, run_stages, summarize_store
 from peerrank.queries.catalog import all_queries
-from peerrank.runtime import get_session
+from peerrank.runtime import get_session, small_splits
 from peerrank.settings import Settings
 from peerrank.sources.database import Database
 from peerrank.sources.landed import LandedTables
@@ -178,7 +179,8 @@ def _stream(arguments: Namespace) -> None:
     """Keep a live table current from the files that land in one input table's folder."""
     run, table = _open(arguments), STREAMED_TABLES[arguments.job]
     arrivals = read_landing(run.store.spark, table, run.landed.path(table))
-    _start_stream(arguments.job, arrivals, run, arguments.every).awaitTermination()
+    with small_splits(run.store.spark) if table == "daily_quotes" else nullcontext():
+        _start_stream(arguments.job, arrivals, run, arguments.every).awaitTermination()
 
 
 def _query(arguments: Namespace) -> None:

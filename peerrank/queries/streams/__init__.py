@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerrank.plans import tables, upkeep
 from peerrank.queries.context import QUERY_SETTINGS, research, scratch_store
+from peerrank.runtime import small_splits
 from peerrank.settings import Settings
 from peerrank.sources.landed import LandedTables
+from peerrank.sources.store import TableStore
 from peerrank.streaming import calls, filings, prices
 from peerrank.streaming.base import replay
 
@@ -16,8 +20,7 @@ def stream_prices(
     spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:
     """The daily prices, kept current from a stream of downloads, corrections and repeats."""
-    store = scratch_store(spark)
-    prices.keep_prices(_quote_stream(spark, data_dir), store).awaitTermination()
+    store = _replay_quotes(spark, data_dir, prices.keep_prices)
     return store.read(tables.LIVE_PRICES).drop("fetched_at")
 
 
@@ -25,8 +28,7 @@ def stream_month_end_prices(
     spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:
     """The last price of each stock and month, kept current from the same stream."""
-    store = scratch_store(spark)
-    prices.keep_month_ends(_quote_stream(spark, data_dir), store).awaitTermination()
+    store = _replay_quotes(spark, data_dir, prices.keep_month_ends)
     return store.read(tables.LIVE_MONTH_ENDS)
 
 
@@ -34,8 +36,7 @@ def stream_latest_momentum(
     spark: SparkSession, data_dir: str, settings: Settings = QUERY_SETTINGS
 ) -> DataFrame:
     """Each stock's momentum and volatility as of its latest price, kept current likewise."""
-    store = scratch_store(spark)
-    prices.keep_momentum(_quote_stream(spark, data_dir), store).awaitTermination()
+    store = _replay_quotes(spark, data_dir, prices.keep_momentum)
     return store.read(tables.LIVE_MOMENTUM)
 
 
@@ -72,6 +73,10 @@ def stream_hit_rate(
     return store.read(tables.LIVE_HIT_RATES)
 
 
-def _quote_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = LandedTables(spark, data_dir)
-    return replay(landed, "daily_quotes", "fetched_at", "trade_date", "ticker")
+def _replay_quotes(spark: SparkSession, data_dir: str, keep: Callable) -> TableStore:
+    landed, store = LandedTables(spark, data_dir), scratch_store(spark)
+    # The files of each batch are split by the session's settings at that moment.
+    with small_splits(spark):
+        quotes = replay(landed, "daily_quotes", "fetched_at", "trade_date", "ticker")
+        keep(quotes, store).awaitTermination()
+    return store

@@ -76,3 +76,34 @@ def test_no_text_is_fetched_for_a_chance_match(table, monkeypatch):
     found = passages.repeated_passages(table(rows, DOCS))
     assert rows_of(found, "doc_id", "source_doc_id") == [(3, 2)]
     assert fetched == {2, 3}
+
+
+def test_whole_columns_are_screened_like_single_stretches():
+    rng = random.Random(1)
+    drawn = [bytes(rng.choices([0, 1, 7, 128, 255], k=rng.randrange(30))) for _ in range(200)]
+    marks, sources = [None, b"a", *drawn[:100]], [b"", None, *drawn[100:]]
+    expected = [repeats.may_align(*both, 12, 0.8) for both in zip(marks, sources)]
+    assert repeats.which_may_align(pa.array(marks), pa.array(sources), 12, 0.8).tolist() == expected
+    assert 20 < sum(expected) < 80
+
+
+def test_pairs_with_one_match_are_chained_as_columns():
+    lone = [(5, 1, [(7 << 32) + 300]), (6, 2, [0])]
+    others = [(5, 2, [(1 << 32) + 1, (9 << 32) + 9])]
+    for easy in (lone, []):
+        pairs = pa.record_batch(list(zip(*others, *easy)), ["doc_id", "source_doc_id", "matches"])
+        columns, left = passages._lone_sides(pairs)
+        found = zip(*(pa.array(column).to_pylist() for column in columns))
+        assert sorted(found) == sorted(row for pair in easy for row in passages._chain_sides(*pair))
+        assert [tuple(row.values()) for row in left.to_pylist()] == others
+
+
+def test_seeding_holds_little_text_at_a_time(table):
+    def seeds_of(texts):
+        if texts.nbytes > 300_000:
+            raise MemoryError(f"{texts.nbytes} bytes at once")
+        return passages._minimizers(texts, seed_words=4, window=4)
+
+    texts = table([(n, f"{'x' * 10_000} {sentence(1, 9)}") for n in range(100)], DOCS).coalesce(1)
+    seeds = repeats.repeated_seeds(texts, seeds_of, passages._SEED)
+    assert seeds.select("doc_id").distinct().count() == 100

@@ -95,6 +95,19 @@ def test_a_few_chains_are_widened_without_the_other_texts(table, monkeypatch):
     assert offered == [2, 2]
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+def test_texts_and_seeds_are_shuffled_only_beyond_the_broadcast_limit(table, monkeypatch, limit):
+    monkeypatch.setattr(passages, "FEW_STRETCHES", limit)
+    monkeypatch.setattr(passages, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(passages, "max_group_rows", lambda spark: 1)
+    texts = table([(1, "a b c d e"), (2, "x y b c d e")], DOCS)
+    bounds = table([(1, 0, 2), (2, 1, 3)], "doc_id bigint, first int, last int")
+    seeds = passages._every_seed(bounds, texts, 3, 3)
+    assert ("SortMergeJoin" in seeds._jdf.queryExecution().executedPlan().toString()) == (not limit)
+    found = rows_of(passages._shared_seeds(seeds), "doc_id", "position", "source_doc_id")
+    assert found == [(1, 1, 1), (1, 2, 1), (2, 2, 1), (2, 3, 1)]
+
+
 def test_a_seed_that_the_source_repeats_continues_the_match_before_it():
     def packed(*seeds):
         return np.array(list(seeds), spans._SEED).tobytes()
